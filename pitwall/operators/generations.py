@@ -1,0 +1,93 @@
+"""Tables rewritten as whole generations, switched by a versioned pointer.
+
+Plain Parquet has no transactions: deleting rows or overwriting a table
+that is being read both fail.  Upkeep jobs (compaction, retention) therefore
+write a complete new generation beside the old one and then publish it by
+creating the next numbered pointer file, ``<root>/_generations/<n>``, whose
+content names the generation folder plus any metadata (e.g. the last
+micro-batch folded in).  Creating a file that must not exist yet is atomic
+on every Hadoop file system, so a second concurrent writer fails instead of
+overwriting, and readers always see either the old or the new generation,
+never a half-written one.  Source data is untouched until the switch.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+POINTERS = "_generations"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _list_pointers(spark: SparkSession, root: str) -> list[int]:
+    hpath, fs = _fs(spark, f"{root}/{POINTERS}")
+    if not fs.exists(hpath):
+        return []
+    return sorted(int(s.getPath().getName()) for s in fs.listStatus(hpath) if s.getPath().getName().isdigit())
+
+
+def current_generation(spark: SparkSession, root: str) -> dict | None:
+    """Metadata of the published generation (``{"number", "path", ...}``), or None."""
+    numbers = _list_pointers(spark, root)
+    if not numbers:
+        return None
+    n = numbers[-1]
+    hpath, fs = _fs(spark, f"{root}/{POINTERS}/{n:09d}")
+    stream = fs.open(hpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    meta = json.loads(text)
+    meta["number"] = n
+    return meta
+
+
+def publish_generation(
+    spark: SparkSession,
+    root: str,
+    df: DataFrame,
+    partition_by: list[str] | None = None,
+    sort_within: list[str] | None = None,
+    metadata: dict | None = None,
+) -> dict:
+    """Write ``df`` as the next generation of the table at ``root`` and switch readers to it."""
+    prev = current_generation(spark, root)
+    number = (prev["number"] + 1) if prev else 1
+    gen_path = f"{root}/gen-{number:09d}-{uuid.uuid4().hex[:8]}"
+    out = df
+    if partition_by:
+        # Cluster rows by storage partition so each task writes few files, then sort for min/max skipping.
+        out = out.repartition(*partition_by)
+    if sort_within:
+        out = out.sortWithinPartitions(*((partition_by or []) + sort_within))
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(gen_path)
+    meta = dict(metadata or {})
+    meta["path"] = gen_path
+    hpath, fs = _fs(spark, f"{root}/{POINTERS}/{number:09d}")
+    stream = fs.create(hpath, False)  # fails if another writer published this number first
+    try:
+        stream.write(bytearray(json.dumps(meta).encode("utf-8")))
+    finally:
+        stream.close()
+    meta["number"] = number
+    return meta
+
+
+def read_generation(spark: SparkSession, root: str) -> DataFrame:
+    meta = current_generation(spark, root)
+    if meta is None:
+        raise FileNotFoundError(f"no published generation under {root}")
+    return spark.read.parquet(meta["path"])
