@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitwall.functions.jsontext import json_object, json_value
+from pitwall.functions.jsontext import json_object_sql, json_value_sql
+from pitwall.functions.sqltext import ident, lit
 from pitwall.specs import TableSpec
 
 # Namespace under which the publisher derives event ids.
@@ -34,14 +35,27 @@ def uuid5(name: Column, namespace: uuid.UUID = EVENT_NAMESPACE) -> Column:
     )
 
 
-def row_json(spec: TableSpec, columns: Sequence[str] | None = None, compact: bool = True, sort_keys: bool = True) -> Column:
-    """JSON text of a row's data columns (``loaded_at`` excluded)."""
-    cols = [c for c in spec.data_columns if columns is None or c.name in columns]
-    if sort_keys:
-        cols = sorted(cols, key=lambda c: c.name)
-    return json_object([(c.name, json_value(F.col(c.name), c.dtype)) for c in cols], compact=compact)
+def uuid5_sql(name_sql: str, namespace: uuid.UUID = EVENT_NAMESPACE) -> str:
+    """SQL text of :func:`uuid5` over a string expression."""
+    h = f"sha1(concat(unhex('{namespace.hex}'), encode({name_sql}, 'UTF-8')))"
+    variant = f"lower(conv(CAST((CAST(conv(substring({h}, 17, 1), 16, 10) AS INT) & 3) | 8 AS STRING), 10, 16))"
+    return (
+        f"concat_ws('-', substring({h}, 1, 8), substring({h}, 9, 4), concat('5', substring({h}, 14, 3)), "
+        f"concat({variant}, substring({h}, 18, 3)), substring({h}, 21, 12))"
+    )
+
+
+def row_json_sql(spec: TableSpec, columns: Sequence[str] | None = None, keep_double: bool = False) -> str:
+    """Compact, key-sorted JSON text of a row's data columns (``loaded_at`` excluded)."""
+    cols = sorted((c for c in spec.data_columns if columns is None or c.name in columns), key=lambda c: c.name)
+    return json_object_sql([(c.name, json_value_sql(ident(c.name), c.dtype)) for c in cols], compact=True)
+
+
+def event_id_sql(spec: TableSpec, columns: Sequence[str] | None = None) -> str:
+    """SQL text of the id a publisher keys a row's message with."""
+    return uuid5_sql(f"concat({lit(spec.name + ':')}, {row_json_sql(spec, columns)})")
 
 
 def event_id(spec: TableSpec, columns: Sequence[str] | None = None) -> Column:
     """The id a publisher keys a row's message with: uuid5 of ``'<table>:' + compact sorted JSON``."""
-    return uuid5(F.concat(F.lit(spec.name + ":"), row_json(spec, columns, compact=True, sort_keys=True)))
+    return F.expr(event_id_sql(spec, columns))

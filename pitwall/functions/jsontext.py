@@ -6,7 +6,8 @@ unquoted, and strings escaped with every character outside printable ASCII
 as a ``\\uXXXX`` escape (astral characters as surrogate pairs).  Spark's
 ``to_json`` writes raw UTF-8 instead, so strings are escaped here with
 built-in expressions; only values that hold such characters take the
-per-character path.
+per-character path.  Expressions are produced as SQL text (one JVM call per
+value, see :mod:`pitwall.functions.sqltext`).
 """
 
 from __future__ import annotations
@@ -17,69 +18,63 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _escape_char(ch: Column) -> Column:
-    cp = F.ascii(ch)
-    astral = cp - F.lit(65536)
+from pitwall.functions.sqltext import ident, lit, raw
+
+_ESCAPE_CHAR = (
+    "CASE"
+    f" WHEN ch = {raw(chr(92))} THEN {raw(chr(92) * 2)}"
+    f" WHEN ch = '\"' THEN {raw(chr(92) + chr(34))}"
+    f" WHEN ascii(ch) = 10 THEN {raw(chr(92) + 'n')}"
+    f" WHEN ascii(ch) = 13 THEN {raw(chr(92) + 'r')}"
+    f" WHEN ascii(ch) = 9 THEN {raw(chr(92) + 't')}"
+    f" WHEN ascii(ch) = 8 THEN {raw(chr(92) + 'b')}"
+    f" WHEN ascii(ch) = 12 THEN {raw(chr(92) + 'f')}"
+    f" WHEN ascii(ch) >= 65536 THEN format_string({raw(chr(92) + 'u%04x' + chr(92) + 'u%04x')},"
+    " 55296 + ((ascii(ch) - 65536) div 1024), 56320 + ((ascii(ch) - 65536) % 1024))"
+    f" WHEN ascii(ch) < 32 OR ascii(ch) > 126 THEN format_string({raw(chr(92) + 'u%04x')}, ascii(ch))"
+    " ELSE ch END"
+)
+
+
+def json_string_sql(x: str) -> str:
+    """SQL text: ``x`` as a quoted JSON string literal, or ``null``."""
+    plain = f"replace(replace({x}, {raw(chr(92))}, {raw(chr(92) * 2)}), '\"', {raw(chr(92) + chr(34))})"
+    escaped = f"array_join(transform(regexp_extract_all({x}, {raw('(?s)(.)')}, 1), ch -> {_ESCAPE_CHAR}), '')"
     return (
-        F.when(ch == F.lit("\\"), F.lit("\\\\"))
-        .when(ch == F.lit('"'), F.lit('\\"'))
-        .when(ch == F.lit("\n"), F.lit("\\n"))
-        .when(ch == F.lit("\r"), F.lit("\\r"))
-        .when(ch == F.lit("\t"), F.lit("\\t"))
-        .when(cp == F.lit(8), F.lit("\\b"))
-        .when(cp == F.lit(12), F.lit("\\f"))
-        .when(cp >= F.lit(65536), F.format_string(
-            "\\u%04x\\u%04x",
-            F.lit(0xD800) + F.floor(astral / F.lit(1024)).cast("int"),
-            F.lit(0xDC00) + (astral % F.lit(1024)).cast("int"),
-        ))
-        .when((cp < F.lit(32)) | (cp > F.lit(126)), F.format_string("\\u%04x", cp))
-        .otherwise(ch)
+        f"CASE WHEN {x} IS NULL THEN 'null' "
+        f"WHEN {x} RLIKE {raw('[^\\x20-\\x7E]')} THEN concat('\"', {escaped}, '\"') "
+        f"ELSE concat('\"', {plain}, '\"') END"
     )
 
 
-def json_string(c: Column) -> Column:
-    """A string column as a quoted JSON string literal; NULL gives the text ``null``."""
-    plain = F.replace(F.replace(c, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
-    chars = F.regexp_extract_all(c, F.lit("(?s)(.)"), F.lit(1))
-    escaped = F.array_join(F.transform(chars, _escape_char), "")
-    body = F.when(c.rlike("[^\\x20-\\x7E]"), escaped).otherwise(plain)
-    return F.when(c.isNull(), F.lit("null")).otherwise(F.concat(F.lit('"'), body, F.lit('"')))
-
+def json_value_sql(x: str, dtype: T.DataType) -> str:
+    """SQL text: a value as JSON (strings quoted and escaped, numbers bare, NULL as ``null``).
 
-def json_number(c: Column, dtype: T.DataType) -> Column:
-    """A numeric column as JSON number text; NULL gives ``null``.
-
-    Integers print unquoted; doubles print as Spark casts them, which matches
-    Python for values written without an exponent (1e-4 <= |x| < 1e7).
-    Floats are widened through their decimal text so ``0.1f`` prints ``0.1``.
+    Doubles print as Spark casts them, which matches Python for values
+    written without an exponent (1e-4 <= |x| < 1e7).
     """
-    if isinstance(dtype, (T.FloatType,)):
-        text = c.cast("string")
-    else:
-        text = c.cast("string")
-    return F.coalesce(text, F.lit("null"))
-
-
-def json_value(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
-        return json_string(c)
+        return json_string_sql(x)
     if isinstance(dtype, (T.DateType, T.TimestampType)):
-        return json_string(c.cast("string"))
-    return json_number(c, dtype)
+        return json_string_sql(f"CAST({x} AS STRING)")
+    return f"coalesce(CAST({x} AS STRING), 'null')"
 
 
-def json_object(fields: Sequence[tuple[str, Column]], compact: bool) -> Column:
-    """JSON object text of ``(name, json_text)`` pairs in the given order.
+def json_object_sql(fields: Sequence[tuple[str, str]], compact: bool) -> str:
+    """SQL text of a JSON object of ``(name, json_text_sql)`` pairs in the given order.
 
     ``compact`` selects ``,``/``:`` separators (as for hashing); otherwise the
     ``, ``/``: `` separators of ``json.dumps`` defaults (as for message values).
     """
     item_sep, kv_sep = (",", ":") if compact else (", ", ": ")
-    parts: list[Column] = [F.lit("{")]
+    parts = ["'{'"]
     for i, (name, text) in enumerate(fields):
         prefix = ("" if i == 0 else item_sep) + '"' + name + '"' + kv_sep
-        parts.extend([F.lit(prefix), text])
-    parts.append(F.lit("}"))
-    return F.concat(*parts)
+        parts.extend([lit(prefix), text])
+    parts.append("'}'")
+    return "concat(" + ", ".join(parts) + ")"
+
+
+def json_string(name: str) -> Column:
+    """A string column, by name, as a quoted JSON string literal; NULL gives ``null``."""
+    return F.expr(json_string_sql(ident(name)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitwall.functions.sqltext import lit
+
 # Text that stands for a missing value in the CSV files: the loader's own tokens
 # (empty, \N, N, NULL, null) and pandas' default NA spellings.
 NULL_TOKENS = (
@@ -31,6 +33,13 @@ NULL_TOKENS = (
     "nan",
 )
 
+_TOKENS_SQL = "(" + ", ".join(lit(t) for t in NULL_TOKENS) + ")"
+
+
+def null_if_token_sql(x: str) -> str:
+    """SQL text: NULL when ``x`` is one of :data:`NULL_TOKENS`, else ``x``."""
+    return f"CASE WHEN {x} IN {_TOKENS_SQL} THEN CAST(NULL AS STRING) ELSE {x} END"
+
 
 def null_if_token(c: Column) -> Column:
     """NULL when the text is one of :data:`NULL_TOKENS`, else the text unchanged."""

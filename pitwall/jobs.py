@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import specs
-from pitwall.plans import maintenance, marts, messages, models, monitoring, quality, reconcile, reports
+from pitwall.plans import loading, maintenance, marts, messages, models, monitoring, quality, reconcile, reports
+from pitwall.plans.audit import AuditLog
 from pitwall.session import new_work_dir, use_utc
 from pitwall.sources.tables import Tables
 
@@ -277,3 +278,24 @@ def expire_load_batches(spark: SparkSession, folder: str) -> DataFrame:
 def expire_run_status(spark: SparkSession, folder: str) -> DataFrame:
     df = _tables(spark, folder)("run_status")
     return maintenance.expire_table(spark, df, "status_time", RETENTION_CLOCK, new_work_dir(spark, "retention/run_status"))
+
+
+# ---- loading ---------------------------------------------------------------------
+
+
+def static_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the dimension CSV files held in ``source_lines`` into fresh raw tables under the work folder."""
+    work = new_work_dir(spark, "static_load")
+    lines = _tables(spark, folder)("source_lines")
+    return loading.static_load(spark, lines, f"{work}/raw", AuditLog(spark, f"{work}/monitoring"))
+
+
+def event_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the event CSV files held in ``source_lines`` to file-backed topics under the work folder."""
+    work = new_work_dir(spark, "event_backfill")
+    lines = _tables(spark, folder)("source_lines")
+    return loading.event_backfill(spark, lines, f"{work}/topics", AuditLog(spark, f"{work}/monitoring"))
+
+
+def replay_batch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.replay_batch_plan(_tables(spark, folder)("source_lines"))

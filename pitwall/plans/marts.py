@@ -141,15 +141,15 @@ def mart_season_summary(races: DataFrame, results: DataFrame, unmatched: str = "
     With the default-filling join a race without results adds driver and
     constructor id 0 and a ``position_order`` of 0, which counts as a podium.
     ``approximate`` swaps the three distinct counts for HyperLogLog++
-    estimates (1% relative standard deviation), which need no Expand and no
+    estimates (2% relative standard deviation), which need no Expand and no
     per-year distinct sets -- the fast refresh for very large result sets.
     """
     rows = _season_rows(races, results, unmatched)
     if approximate:
         distinct = [
-            F.approx_count_distinct("race_id", 0.01).alias("races_count"),
-            F.approx_count_distinct("driver_id", 0.01).alias("drivers_count"),
-            F.approx_count_distinct("constructor_id", 0.01).alias("constructors_count"),
+            F.approx_count_distinct("race_id", 0.02).alias("races_count"),
+            F.approx_count_distinct("driver_id", 0.02).alias("drivers_count"),
+            F.approx_count_distinct("constructor_id", 0.02).alias("constructors_count"),
         ]
     else:
         distinct = [

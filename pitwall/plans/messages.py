@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from pitwall import specs
 from pitwall.functions.ids import event_id
-from pitwall.functions.numbers import whole_number
+from pitwall.functions.conform import typed_sql
+from pitwall.functions.sqltext import ident, lit
 
 CORRUPT = "_corrupt_record"
 PUBLISHED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -51,43 +52,29 @@ def parse_values(records: DataFrame, fields: list[str] | None = None) -> DataFra
     return records.withColumn("j", j).withColumn("parsed", parsed)
 
 
-def typed_field(name: str, col: specs.Col) -> Column:
-    """A text field converted to the declared type; NULL when it cannot be."""
-    raw = F.col(f"j.{name}")
-    if col.is_integral:
-        v = whole_number(raw)
-        if col.range is not None:
-            v = F.when((v >= col.range[0]) & (v <= col.range[1]), v)
-        return v.cast(col.dtype)
-    if col.is_float:
-        return F.trim(raw).try_cast("double").cast(col.dtype)
-    if isinstance(col.dtype, T.DateType):
-        return F.try_to_date(raw, F.lit("yyyy-MM-dd"))
-    return raw
+def typed_field_sql(name: str, col: specs.Col) -> str:
+    """SQL text: a text field of the parsed value converted to the declared type (NULL when it cannot be)."""
+    return typed_sql(f"j.{ident(name)}", col)
 
 
-def row_complete(spec: specs.TableSpec) -> Column:
-    """Every NOT NULL column present, non-null and convertible to its type."""
-    cond = F.lit(True)
-    for c in spec.data_columns:
-        if not c.nullable:
-            cond = cond & typed_field(c.name, c).isNotNull()
-    return cond
+def row_complete_sql(spec: specs.TableSpec) -> str:
+    """SQL text: every NOT NULL column present, non-null and convertible to its type."""
+    return " AND ".join(f"({typed_field_sql(c.name, c)}) IS NOT NULL" for c in spec.data_columns if not c.nullable)
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
     """One row per record: its target table, whether it parses, the envelope, and whether it can land."""
     p = parse_values(records)
     table = target_table(F.col("topic"))
-    complete_expr = F.lit(False)
-    for s in reversed(specs.EVENT_TABLES):
-        complete_expr = F.when(table == F.lit(s.name), row_complete(s)).otherwise(complete_expr)
+    complete_expr = F.expr(
+        "CASE " + " ".join(f"WHEN target_table = {lit(s.name)} THEN {row_complete_sql(s)}" for s in specs.EVENT_TABLES) + " ELSE false END"
+    )
     published = F.try_to_timestamp(F.col("j.published_at"), F.lit(PUBLISHED_AT_FORMAT))
-    return p.select(
+    return p.withColumn("target_table", table).select(
         "topic",
         "partition",
         "offset",
-        table.alias("target_table"),
+        "target_table",
         "parsed",
         F.when(F.col("parsed"), F.col("j.event_id")).alias("event_id"),
         F.when(F.col("parsed"), F.col("j.run_id")).alias("run_id"),
@@ -101,11 +88,11 @@ def decode_rows(records: DataFrame, spec: specs.TableSpec) -> DataFrame:
     """Typed rows of one table's records plus ``complete``; keeps topic, partition, offset and timestamp."""
     fields = list(specs.ENVELOPE_FIELDS) + [c.name for c in spec.data_columns]
     p = parse_values(records, fields)
-    typed = [typed_field(c.name, c).alias(c.name) for c in spec.data_columns]
-    return p.select(
+    typed = [f"{typed_field_sql(c.name, c)} AS {ident(c.name)}" for c in spec.data_columns]
+    return p.selectExpr(
         "topic", "partition", "offset", "timestamp", "parsed",
         *typed,
-        (F.col("parsed") & F.coalesce(row_complete(spec), F.lit(False))).alias("complete"),
+        f"parsed AND coalesce({row_complete_sql(spec)}, false) AS complete",
     )
 
 
