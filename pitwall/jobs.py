@@ -17,7 +17,11 @@ from pitwall import specs
 from pitwall.plans import loading, maintenance, marts, messages, models, monitoring, quality, reconcile, reports
 from pitwall.plans.audit import AuditLog
 from pitwall.session import new_work_dir, use_utc
-from pitwall.sources.tables import Tables
+from pitwall.sources.tables import Tables, table_path
+from pitwall.streaming.ingest import read_landed, start_ingest
+from pitwall.streaming.live import live_mart, start_live
+from pitwall.streaming.rollup import read_rollup, start_rollup
+from pitwall.streaming.sources import table_stream, topic_records
 
 UTC = dt.timezone.utc
 # Clock used by the retention queries' published form: 2026-12-10 00:00:00 UTC.
@@ -299,3 +303,57 @@ def event_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_batch_plan(spark: SparkSession, folder: str) -> DataFrame:
     return loading.replay_batch_plan(_tables(spark, folder)("source_lines"))
+
+
+# ---- streaming -------------------------------------------------------------------
+
+
+def _topic_files(folder: str) -> str:
+    # The stored topic records of a folder, as a file-stream source path.
+    return f"{folder.rstrip('/')}/event_messages*"
+
+
+def _ingest(spark: SparkSession, folder: str, spec: specs.TableSpec) -> DataFrame:
+    use_utc(spark)
+    work = new_work_dir(spark, f"ingest/{spec.name}")
+    records = topic_records(spark, _topic_files(folder), spec.topic)
+    q = start_ingest(records, spec, f"{work}/raw/{spec.name}", f"{work}/quarantine/{spec.name}", f"{work}/checkpoint")
+    q.awaitTermination()
+    return read_landed(spark, spec, f"{work}/raw/{spec.name}")
+
+
+def ingest_results(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, specs.RESULTS)
+
+
+def ingest_qualifying(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, specs.QUALIFYING)
+
+
+def ingest_lap_times(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, specs.LAP_TIMES)
+
+
+def ingest_pit_stops(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, specs.PIT_STOPS)
+
+
+def rollup_1m_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the batch audit log into per-minute partials, then read the summed rollup."""
+    use_utc(spark)
+    work = new_work_dir(spark, "rollup_1m_stream")
+    source = table_path(spark, folder, "load_batches")
+    rows = table_stream(spark, source if not source.endswith(".parquet") else source + "*", specs.LOAD_BATCHES)
+    q = start_rollup(rows, f"{work}/partials", f"{work}/checkpoint")
+    q.awaitTermination()
+    return read_rollup(spark, f"{work}/partials")
+
+
+def live_lap_time_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream lap records into raw laps and maintained partials, then read the live mart."""
+    t = _tables(spark, folder)
+    work = new_work_dir(spark, "live_lap_time_analysis")
+    records = topic_records(spark, _topic_files(folder), specs.LAP_TIMES.topic)
+    q = start_live(records, f"{work}/raw/lap_times", f"{work}/quarantine/lap_times", f"{work}/partials", f"{work}/checkpoint")
+    q.awaitTermination()
+    return live_mart(spark, f"{work}/partials", t("races"), t("circuits"), t("drivers"))

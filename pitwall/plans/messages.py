@@ -85,12 +85,12 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
 
 def decode_rows(records: DataFrame, spec: specs.TableSpec) -> DataFrame:
-    """Typed rows of one table's records plus ``complete``; keeps topic, partition, offset and timestamp."""
+    """Typed rows of one table's records plus ``complete``; keeps the record columns for quarantine."""
     fields = list(specs.ENVELOPE_FIELDS) + [c.name for c in spec.data_columns]
     p = parse_values(records, fields)
     typed = [f"{typed_field_sql(c.name, c)} AS {ident(c.name)}" for c in spec.data_columns]
     return p.selectExpr(
-        "topic", "partition", "offset", "timestamp", "parsed",
+        "topic", "partition", "offset", "timestamp", "value", "parsed",
         *typed,
         f"parsed AND coalesce({row_complete_sql(spec)}, false) AS complete",
     )
@@ -110,3 +110,81 @@ def consumer_progress(records: DataFrame) -> DataFrame:
 def lap_time_event_ids(lap_times: DataFrame) -> DataFrame:
     """Every raw lap row with the id a publisher would key its message with."""
     return lap_times.select("race_id", "driver_id", "lap", "loaded_at", event_id(specs.LAP_TIMES).alias("event_id"))
+
+
+# ---- reference SQL -------------------------------------------------------
+
+_TEXT = "decode(value)"
+_PARSED = f"coalesce(CASE WHEN json_valid({_TEXT}) THEN json_type({_TEXT}) = 'OBJECT' END, false)"
+# Unparseable values read as an empty object so field extraction never raises.
+_SAFE = f"CASE WHEN json_valid({_TEXT}) THEN {_TEXT} ELSE '{{}}' END"
+
+
+def _field_sql(name: str) -> str:
+    return f"json_extract_string({_SAFE}, '$.{name}')"
+
+
+def _typed_field_sql(name: str, col: specs.Col) -> str:
+    x = _field_sql(name)
+    if col.is_integral:
+        d = f"try_cast(trim({x}) AS DECIMAL(38,9))"
+        v = f"CASE WHEN {d} = floor({d}) THEN try_cast(floor({d}) AS BIGINT) END"
+        if col.range is not None:
+            v = f"CASE WHEN {v} BETWEEN {col.range[0]} AND {col.range[1]} THEN {v} END"
+        return f"CAST({v} AS {'BIGINT' if col.dtype == specs.LONG else 'INTEGER'})"
+    if col.is_float:
+        return f"CAST(try_cast(trim({x}) AS DOUBLE) AS {'FLOAT' if col.dtype == specs.FLT else 'DOUBLE'})"
+    return x
+
+
+def _complete_sql(spec: specs.TableSpec) -> str:
+    return " AND ".join(f"({_typed_field_sql(c.name, c)}) IS NOT NULL" for c in spec.data_columns if not c.nullable)
+
+
+def _target_sql() -> str:
+    return "replace(regexp_extract(topic, '^[^.]+\\.raw\\.(.+)\\.v[0-9]+$', 1), '-', '_')"
+
+
+DECODE_MESSAGES_SQL = f"""
+SELECT topic, partition, "offset", target_table, parsed,
+       CASE WHEN parsed THEN {_field_sql('event_id')} END AS event_id,
+       CASE WHEN parsed THEN {_field_sql('run_id')} END AS run_id,
+       CASE WHEN parsed THEN {_field_sql('source_file')} END AS source_file,
+       CASE WHEN parsed THEN CAST(try_strptime({_field_sql('published_at')}, '%Y-%m-%d %H:%M:%S.%f') AS TIMESTAMPTZ) END AS published_at,
+       parsed AND coalesce(CASE {" ".join(f"WHEN target_table = '{s.name}' THEN {_complete_sql(s)}" for s in specs.EVENT_TABLES)} ELSE false END, false) AS complete
+FROM (SELECT *, {_PARSED} AS parsed, {_target_sql()} AS target_table FROM event_messages)
+"""
+
+CONSUMER_PROGRESS_SQL = f"""
+SELECT topic, partition, max("offset") AS last_offset, count(*) AS messages, max(timestamp) AS last_timestamp,
+       CAST(count(*) FILTER (WHERE NOT {_PARSED}) AS BIGINT) AS parse_errors
+FROM event_messages GROUP BY topic, partition
+"""
+
+
+def landed_rows_sql(spec: specs.TableSpec) -> str:
+    """Rows a topic's records land as: complete records, envelope dropped, stamped to the millisecond."""
+    cols = ", ".join(f"{_typed_field_sql(c.name, c)} AS {c.name}" for c in spec.data_columns)
+    return f"""
+SELECT {cols}, date_trunc('millisecond', timestamp) AS loaded_at
+FROM event_messages
+WHERE topic = '{spec.topic}' AND {_PARSED} AND {_complete_sql(spec)}
+"""
+
+
+def _uuid5_duckdb(name_sql: str) -> str:
+    h = f"sha1(unhex('{EVENT_NAMESPACE_HEX}') || encode({name_sql}))"
+    variant = f"lower(printf('%x', (CAST(('0x' || substr({h}, 17, 1)) AS INTEGER) & 3) | 8))"
+    return (
+        f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-5' || substr({h}, 14, 3) || '-' || "
+        f"{variant} || substr({h}, 18, 3) || '-' || substr({h}, 21, 12)"
+    )
+
+
+EVENT_NAMESPACE_HEX = "f2a0bf7c0b1d42ca8ca67d9678ba8685"
+
+LAP_TIME_EVENT_IDS_SQL = f"""
+SELECT race_id, driver_id, lap, loaded_at,
+       {_uuid5_duckdb("'lap_times:{\"driver_id\":' || driver_id || ',\"lap\":' || lap || ',\"lap_time\":' || to_json(lap_time) || ',\"milliseconds\":' || milliseconds || ',\"position\":' || position || ',\"race_id\":' || race_id || '}'")} AS event_id
+FROM lap_times
+"""
