@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import specs
-from pitwall.plans import loading, maintenance, marts, messages, models, monitoring, quality, reconcile, reports
+from pitwall.plans import build, loading, maintenance, marts, messages, models, monitoring, quality, reconcile, reports, walkthrough
 from pitwall.plans.audit import AuditLog
 from pitwall.session import new_work_dir, use_utc
 from pitwall.sources.tables import Tables, table_path
@@ -357,3 +357,25 @@ def live_lap_time_analysis(spark: SparkSession, folder: str) -> DataFrame:
     q = start_live(records, f"{work}/raw/lap_times", f"{work}/quarantine/lap_times", f"{work}/partials", f"{work}/checkpoint")
     q.awaitTermination()
     return live_mart(spark, f"{work}/partials", t("races"), t("circuits"), t("drivers"))
+
+
+# ---- build and reports -------------------------------------------------------------
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, test and publish all models from the raw tables under ``folder``."""
+    result = build.warehouse_build(spark, _tables(spark, folder), new_work_dir(spark, "warehouse"))
+    return build.build_report(spark, result)
+
+
+def demo_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The walkthrough over the raw tables and batch audit log under ``folder``."""
+    t = _tables(spark, folder)
+    return walkthrough.demo_report(t, t("load_batches"))
+
+
+def end_to_end_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the CSV sources under ``folder`` end to end and reconcile published against landed rows."""
+    t = _tables(spark, folder)
+    root = new_work_dir(spark, "end_to_end_replay")
+    return walkthrough.end_to_end_replay(spark, t("source_lines"), t("event_messages"), t("load_batches"), root)

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall import specs
 from pitwall.operators.retention import month_key
@@ -77,7 +78,7 @@ class AuditLog:
 
     def read(self, table: str) -> DataFrame:
         spec = specs.spec(table)
-        return self.spark.read.schema(spec.schema.add("month", "int")).parquet(self.path(table)).select(*spec.names)
+        return self.spark.read.schema(spec.schema.add("month", T.IntegerType())).parquet(self.path(table)).select(*spec.names)
 
     # ---- rows built on the driver (a handful per run) ----
 

@@ -37,18 +37,23 @@ def _finish_measures(position_order: Column) -> list[Column]:
 
 
 def mart_driver_performance(results: DataFrame, drivers: DataFrame, unmatched: str = "default") -> DataFrame:
-    """Career figures per driver id occurring in current results.
+    """Career figures per driver id occurring in current results (from raw tables)."""
+    return driver_performance(models.fact_race_results(results), models.dim_drivers(drivers), unmatched)
+
+
+def driver_performance(fact_results: DataFrame, dim_drivers: DataFrame, unmatched: str = "default") -> DataFrame:
+    """Career figures per driver id occurring in the result fact.
 
     ``points_finishes`` counts top-ten finishes; ``position_order`` 0 counts
     as a podium and a top-ten finish; ``avg_finish_position`` ignores 0.
     """
-    facts = models.fact_race_results(results).select("driver_id", "points", "position_order")
+    facts = fact_results.select("driver_id", "points", "position_order")
     po = F.col("position_order")
     agg = facts.groupBy("driver_id").agg(
         *_finish_measures(po),
         F.avg(F.when(po != 0, po).cast("double")).alias("avg_finish_position"),
     )
-    dims = models.dim_drivers(drivers).select("driver_id", "driver_name", "nationality")
+    dims = dim_drivers.select("driver_id", "driver_name", "nationality")
     out = left_join_defaults(agg, dims, ["driver_id"], ["driver_name", "nationality"], unmatched)
     return out.select(
         "driver_id", "driver_name", "nationality", "race_entries", "total_points", "avg_points_per_race",
@@ -57,10 +62,15 @@ def mart_driver_performance(results: DataFrame, drivers: DataFrame, unmatched: s
 
 
 def mart_constructor_performance(results: DataFrame, constructors: DataFrame, unmatched: str = "default") -> DataFrame:
+    """Figures per constructor id over all its cars (from raw tables)."""
+    return constructor_performance(models.fact_race_results(results), models.dim_constructors(constructors), unmatched)
+
+
+def constructor_performance(fact_results: DataFrame, dim_constructors: DataFrame, unmatched: str = "default") -> DataFrame:
     """Figures per constructor id over all its cars (``race_entries`` counts cars)."""
-    facts = models.fact_race_results(results).select("constructor_id", "points", "position_order")
+    facts = fact_results.select("constructor_id", "points", "position_order")
     agg = facts.groupBy("constructor_id").agg(*_finish_measures(F.col("position_order")))
-    dims = models.dim_constructors(constructors).select("constructor_id", "constructor_name", "nationality")
+    dims = dim_constructors.select("constructor_id", "constructor_name", "nationality")
     out = left_join_defaults(agg, dims, ["constructor_id"], ["constructor_name", "nationality"], unmatched)
     return out.select(
         "constructor_id", "constructor_name", "nationality", "race_entries", "total_points", "avg_points_per_race",
@@ -93,8 +103,19 @@ def timing_by_names(
 
     ``names`` are the output names of count, min, mean and max seconds.
     """
-    race_dim = models.dim_races(races, circuits, unmatched).select("race_id", "year", "race_name", "circuit_name", "country")
-    driver_dim = models.dim_drivers(drivers).select("driver_id", "driver_name")
+    return timing_by_names_of(partials, models.dim_races(races, circuits, unmatched), models.dim_drivers(drivers), names, unmatched)
+
+
+def timing_by_names_of(
+    partials: DataFrame,
+    dim_races: DataFrame,
+    dim_drivers: DataFrame,
+    names: tuple[str, str, str, str],
+    unmatched: str = "default",
+) -> DataFrame:
+    """As :func:`timing_by_names`, from the race and driver dimensions."""
+    race_dim = dim_races.select("race_id", "year", "race_name", "circuit_name", "country")
+    driver_dim = dim_drivers.select("driver_id", "driver_name")
     j = left_join_defaults(partials, race_dim, ["race_id"], ["year", "race_name", "circuit_name", "country"], unmatched)
     j = left_join_defaults(j, driver_dim, ["driver_id"], ["driver_name"], unmatched)
     count_name, min_name, avg_name, max_name = names
@@ -126,16 +147,21 @@ def mart_pit_stop_efficiency(pit_stops: DataFrame, races: DataFrame, circuits: D
     return timing_by_names(partials, races, circuits, drivers, PIT_MEASURES, unmatched)
 
 
-def _season_rows(races: DataFrame, results: DataFrame, unmatched: str) -> DataFrame:
-    # dim_races keeps one row per current race; its circuit attributes play no part here.
-    race_years = models.stg_races(races).select("race_id", "year")
-    facts = models.fact_race_results(results).select("race_id", "driver_id", "constructor_id", "points", "position_order")
+def _season_rows(race_years: DataFrame, fact_results: DataFrame, unmatched: str) -> DataFrame:
+    race_years = race_years.select("race_id", "year")
+    facts = fact_results.select("race_id", "driver_id", "constructor_id", "points", "position_order")
     return left_join_defaults(
         race_years, facts, ["race_id"], ["driver_id", "constructor_id", "points", "position_order"], unmatched
     )
 
 
 def mart_season_summary(races: DataFrame, results: DataFrame, unmatched: str = "default", approximate: bool = False) -> DataFrame:
+    """Season summary from raw tables (see :func:`season_summary`)."""
+    # dim_races keeps one row per current race; its circuit attributes play no part here.
+    return season_summary(models.stg_races(races), models.fact_race_results(results), unmatched, approximate)
+
+
+def season_summary(race_years: DataFrame, fact_results: DataFrame, unmatched: str = "default", approximate: bool = False) -> DataFrame:
     """Per season: races, distinct drivers and constructors, points, wins and podiums.
 
     With the default-filling join a race without results adds driver and
@@ -144,7 +170,7 @@ def mart_season_summary(races: DataFrame, results: DataFrame, unmatched: str = "
     estimates (2% relative standard deviation), which need no Expand and no
     per-year distinct sets -- the fast refresh for very large result sets.
     """
-    rows = _season_rows(races, results, unmatched)
+    rows = _season_rows(race_years, fact_results, unmatched)
     if approximate:
         distinct = [
             F.approx_count_distinct("race_id", 0.02).alias("races_count"),

@@ -81,16 +81,18 @@ def stg_qualifying(qualifying: DataFrame) -> DataFrame:
 
 
 # ---- dimensions and facts ------------------------------------------------
+# Each ``*_of`` function builds the model from its staging model(s), so a build
+# can materialise staging once and derive the rest from it.
 
 
-def dim_drivers(drivers: DataFrame) -> DataFrame:
-    return stg_drivers(drivers).select(
+def dim_drivers_of(stg: DataFrame) -> DataFrame:
+    return stg.select(
         "driver_id", "driver_ref", "driver_name", "forename", "surname", "number", "code", "dob", "nationality", "url"
     )
 
 
-def dim_constructors(constructors: DataFrame) -> DataFrame:
-    return stg_constructors(constructors).select("constructor_id", "constructor_ref", "constructor_name", "nationality", "url")
+def dim_constructors_of(stg: DataFrame) -> DataFrame:
+    return stg.select("constructor_id", "constructor_ref", "constructor_name", "nationality", "url")
 
 
 # Circuit columns attached to races, and which of them are NOT NULL (filled on a miss).
@@ -98,26 +100,50 @@ CIRCUIT_ATTRS = ("circuit_name", "location", "country", "lat", "lng", "alt")
 CIRCUIT_NOT_NULL = ("circuit_name", "location", "country", "lat", "lng")
 
 
-def dim_races(races: DataFrame, circuits: DataFrame, unmatched: str = "default") -> DataFrame:
-    r = stg_races(races).select("race_id", "year", "round", "race_name", "race_date", "race_time", "circuit_id")
-    c = stg_circuits(circuits).select("circuit_id", *CIRCUIT_ATTRS)
+def dim_races_of(stg_races_df: DataFrame, stg_circuits_df: DataFrame, unmatched: str = "default") -> DataFrame:
+    r = stg_races_df.select("race_id", "year", "round", "race_name", "race_date", "race_time", "circuit_id")
+    c = stg_circuits_df.select("circuit_id", *CIRCUIT_ATTRS)
     out = left_join_defaults(r, c, ["circuit_id"], CIRCUIT_NOT_NULL, unmatched)
     return out.select("race_id", "year", "round", "race_name", "race_date", "race_time", "circuit_id", *CIRCUIT_ATTRS)
 
 
-def fact_race_results(results: DataFrame) -> DataFrame:
-    return stg_results(results).select(
+def fact_race_results_of(stg: DataFrame) -> DataFrame:
+    return stg.select(
         "result_id", "race_id", "driver_id", "constructor_id", "grid", "position", "position_text", "position_order",
         "points", "laps", "milliseconds", "fastest_lap", "rank", "fastest_lap_time", "fastest_lap_speed", "status_id",
     )
 
 
+def fact_lap_times_of(stg: DataFrame) -> DataFrame:
+    return stg.drop("loaded_at")
+
+
+def fact_pit_stops_of(stg: DataFrame) -> DataFrame:
+    return stg.drop("loaded_at")
+
+
+def dim_drivers(drivers: DataFrame) -> DataFrame:
+    return dim_drivers_of(stg_drivers(drivers))
+
+
+def dim_constructors(constructors: DataFrame) -> DataFrame:
+    return dim_constructors_of(stg_constructors(constructors))
+
+
+def dim_races(races: DataFrame, circuits: DataFrame, unmatched: str = "default") -> DataFrame:
+    return dim_races_of(stg_races(races), stg_circuits(circuits), unmatched)
+
+
+def fact_race_results(results: DataFrame) -> DataFrame:
+    return fact_race_results_of(stg_results(results))
+
+
 def fact_lap_times(lap_times: DataFrame) -> DataFrame:
-    return stg_lap_times(lap_times).drop("loaded_at")
+    return fact_lap_times_of(stg_lap_times(lap_times))
 
 
 def fact_pit_stops(pit_stops: DataFrame) -> DataFrame:
-    return stg_pit_stops(pit_stops).drop("loaded_at")
+    return fact_pit_stops_of(stg_pit_stops(pit_stops))
 
 
 # ---- reference SQL -------------------------------------------------------
