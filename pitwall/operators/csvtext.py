@@ -30,8 +30,10 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
 
 
-# One CSV field: a quoted field ("" escapes a quote) or a run of non-comma characters.
-_FIELD = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its leading comma: a quoted field ("" escapes a quote) or a run of
+# non-comma characters.  Lines are matched with a comma prepended, so every match is
+# non-empty and an empty first field is not skipped.
+_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
 
 
 def unquote(field: Column) -> Column:
@@ -43,7 +45,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The CSV fields of one line as an array of text, quotes removed."""
-    raw = F.regexp_extract_all(clean_line(line), F.lit(_FIELD), F.lit(1))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), clean_line(line)), F.lit(_FIELD), F.lit(1))
     return F.transform(raw, unquote)
 
 

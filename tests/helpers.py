@@ -40,7 +40,9 @@ def raw_table(spark: SparkSession, spec: specs.TableSpec, rows: list[dict]) -> D
             else:
                 full.append(r.get(c.name, filler(c)))
         out.append(tuple(full))
-    return spark.createDataFrame(out, spec.schema)
+    # Stored tables read back with every column nullable; so do these.
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in spec.schema.fields])
+    return spark.createDataFrame(out, schema)
 
 
 def canon(rows) -> list[tuple]:
