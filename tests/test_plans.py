@@ -20,13 +20,11 @@ def test_no_python_udf(spark, small, name):
 
 
 def test_scans_read_only_needed_columns(spark, small):
-    df = jobs.rollup_1m(spark, small)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    schema = plan[plan.find("ReadSchema"):]
-    schema = schema[: schema.find(">") + 1]
-    assert "started_at" in schema and "rows_loaded" in schema
-    assert "error_message" not in schema and "run_id" not in schema
+    plan = jobs.rollup_1m(spark, small)._jdf.queryExecution().sparkPlan().toString()
+    start = plan.find("FileScan parquet [") + len("FileScan parquet [")
+    read = plan[start: plan.find("]", start)]
+    assert "started_at" in read and "rows_loaded" in read
+    assert "error_message" not in read and "run_id" not in read
 
 
 def test_dedup_reduces_before_the_shuffle(spark, small):
