@@ -9,10 +9,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.functions.sqltext import ident
 from pitwall.specs import Col
 
 DATE_FORMAT = "yyyy-MM-dd"
@@ -56,3 +57,40 @@ def typed(text: Column, col: Col, keep_double: bool = False) -> Column:
     if isinstance(col.dtype, T.StringType):
         return text
     return text.try_cast(col.dtype)
+
+
+def type_columns(df: DataFrame, cols: list[Col], keep_double: bool = False) -> DataFrame:
+    """Convert text columns (named as the declared columns) to their declared types, in place.
+
+    The conversion runs as three successive projections -- decimal parse,
+    whole-number check, range check and cast -- each referring to the
+    previous one's column, so every value is parsed once and the generated
+    code stays small (Catalyst keeps projections apart rather than repeat a
+    non-trivial expression).
+    """
+    names = {c.name for c in cols}
+    by_name = {c.name: c for c in cols}
+
+    def stage(make) -> list[str]:
+        out = []
+        for name in df_cols:
+            x = ident(name)
+            c = by_name.get(name)
+            out.append(f"{make(x, c)} AS {x}" if c is not None else x)
+        return out
+
+    df_cols = df.columns
+    if not names:
+        return df
+    parsed = df.selectExpr(*stage(lambda x, c: f"try_cast(trim({x}) AS DECIMAL(38,9))" if c.is_integral else x))
+    whole = parsed.selectExpr(
+        *stage(lambda x, c: f"CASE WHEN {x} = floor({x}) THEN try_cast(floor({x}) AS BIGINT) END" if c.is_integral else x)
+    )
+
+    def final(x: str, c: Col) -> str:
+        if c.is_integral:
+            v = x if c.range is None else f"CASE WHEN {x} BETWEEN {c.range[0]} AND {c.range[1]} THEN {x} END"
+            return f"CAST({v} AS {c.dtype.simpleString().upper()})"
+        return typed_sql(x, c, keep_double)
+
+    return whole.selectExpr(*stage(final))

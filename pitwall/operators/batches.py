@@ -6,8 +6,9 @@ table into one task, so numbers are built from per-file offsets instead:
 
 * **Fast path.**  Source rows are file lines.  When every file's data lines
   are numbered densely (2, 3, ..., n), a row's number is the lines of
-  earlier files plus ``line_no - 1``; the offsets come from one small
-  aggregate per file.
+  earlier files plus ``line_no - 1``; the offsets are a running sum over one
+  row per file, joined back by path (adaptive execution broadcasts them when
+  their measured size allows).
 * **General path.**  Otherwise rows are range-partitioned on the order,
   sorted inside each partition and tagged with a partition-local index; a
   prefix sum over the (partition, group) segment counts -- at most
@@ -35,12 +36,11 @@ def batch_of(row_number: F.Column, size: int) -> F.Column:
     return ((row_number - F.lit(1)) / F.lit(size)).cast("long") + F.lit(1)
 
 
-def file_offsets(rows: DataFrame, group: str) -> DataFrame:
-    """Per (group, path): rows and line-number span (one row per file)."""
-    per_file = rows.groupBy(group, "path").agg(
+def file_stats(rows: DataFrame, group: str) -> DataFrame:
+    """Per (group, path): rows and line-number span -- one row per file."""
+    return rows.groupBy(group, "path").agg(
         F.count(F.lit(1)).alias("file_rows"), F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")
     )
-    return per_file
 
 
 def number_lines(
@@ -48,31 +48,28 @@ def number_lines(
     group: str,
     out: str = "row_number",
     partitions: int | None = None,
-    files: list[dict] | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows ``1..n`` within ``group`` in ``(path, line_no)`` order; adds column ``out``.
 
-    ``files`` may carry per-file statistics already gathered by the caller
-    (``group``, ``path``, ``file_rows``, ``first_line``, ``last_line``), which
-    saves one pass over the rows.
+    ``files`` may carry the per-file statistics of :func:`file_stats` already
+    gathered (and materialised) by the caller, which saves one pass over the rows.
     """
-    if files is None:
-        files = [r.asDict() for r in file_offsets(rows, group).collect()]
-    dense = all(f["file_rows"] == 0 or (f["first_line"] == 2 and f["last_line"] - 1 == f["file_rows"]) for f in files)
-    if dense:
-        # Offsets per file are computed from one row per file and joined back (size bounded by the file count).
-        before: list[tuple] = []
-        seen: dict = {}
-        for f in sorted(files, key=lambda f: (f[group], f["path"])):
-            before.append((f[group], f["path"], seen.get(f[group], 0)))
-            seen[f[group]] = seen.get(f[group], 0) + f["file_rows"]
-        spark = rows.sparkSession
-        schema = f"{group} string, path string, rows_before long"
-        o = spark.createDataFrame(before, schema)
-        return rows.join(F.broadcast(o), [group, "path"], "inner").withColumn(
-            out, (F.col("rows_before") + F.col("line_no") - F.lit(1)).cast("long")
-        ).drop("rows_before")
-    return number_in_order(rows, [group], ["path", "line_no"], out, partitions)
+    stats = files if files is not None else file_stats(rows, group).checkpoint()
+    dense = stats.agg(
+        F.coalesce(
+            F.bool_and((F.col("file_rows") == 0) | ((F.col("first_line") == 2) & (F.col("last_line") - 1 == F.col("file_rows")))),
+            F.lit(True),
+        )
+    ).first()[0]
+    if not dense:
+        return number_in_order(rows, [group], ["path", "line_no"], out, partitions)
+    # Rows of earlier files of the same group: a running sum over one row per file.
+    w = Window.partitionBy(group).orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(group, "path", F.coalesce(F.sum("file_rows").over(w), F.lit(0)).cast("long").alias("rows_before"))
+    return rows.join(offsets, [group, "path"], "inner").withColumn(
+        out, (F.col("rows_before") + F.col("line_no") - F.lit(1)).cast("long")
+    ).drop("rows_before")
 
 
 def number_in_order(

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall import specs
-from pitwall.functions.conform import typed_sql
+from pitwall.functions.conform import type_columns
 from pitwall.functions.nulls import null_if_token_sql
 from pitwall.functions.sqltext import ident, lit
 
@@ -78,8 +78,7 @@ def conform_lines(lines: DataFrame, spec: specs.TableSpec, folder: str | None =
         pos = f"array_position(header, {lit(c.name)})"
         texts.append(f"{null_if_token_sql(f'CASE WHEN {pos} > 0 THEN try_element_at(fields, CAST({pos} AS INT)) END')} AS {ident(c.name)}")
     text_rows = data.selectExpr("path", "line_no", "coalesce(missing, array()) AS missing", *texts)
-    values = [f"{typed_sql(ident(c.name), c, keep_double)} AS {ident(c.name)}" for c in spec.data_columns]
-    typed_rows = text_rows.selectExpr("path", "line_no", "missing", *values)
+    typed_rows = type_columns(text_rows, list(spec.data_columns), keep_double)
     checks = [f"{ident(c.name)} IS NOT NULL" for c in spec.data_columns if not c.nullable] + ["size(missing) = 0"]
     declared = [c.name for c in spec.data_columns]
     return typed_rows.selectExpr("path", "line_no", *[ident(n) for n in declared], f"({' AND '.join(checks)}) AS row_ok", "missing")

@@ -18,6 +18,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.operators.layout import clustered
+
 POINTERS = "_generations"
 
 
@@ -64,12 +66,7 @@ def publish_generation(
     prev = current_generation(spark, root)
     number = (prev["number"] + 1) if prev else 1
     gen_path = f"{root}/gen-{number:09d}-{uuid.uuid4().hex[:8]}"
-    out = df
-    if partition_by:
-        # Cluster rows by storage partition so each task writes few files, then sort for min/max skipping.
-        out = out.repartition(*partition_by)
-    if sort_within:
-        out = out.sortWithinPartitions(*((partition_by or []) + sort_within))
+    out = clustered(df, partition_by or [], sort_within or [])
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -48,9 +48,9 @@ _TS = {"load_batches": "started_at", "load_errors": "occurred_at", "run_status":
 class AuditLog:
     """Audit tables under ``root``.
 
-    Rows built on the driver are buffered and written in one append per
-    table when a run ends (successfully or not) or on :meth:`flush`, so a
-    run costs three small writes instead of one per row.
+    Rows built on the driver, and batch rows derived from data, are buffered
+    and written in one append per table when a run ends (successfully or
+    not) or on :meth:`flush`, so a run costs at most three small writes.
     """
 
     spark: SparkSession
@@ -72,9 +72,16 @@ class AuditLog:
     def flush(self) -> None:
         """Write buffered rows, one append per audit table."""
         pending, self._pending = self._pending, {}
-        for table, rows in pending.items():
+        for table, items in pending.items():
             spec = specs.spec(table)
-            self._append(self.spark.createDataFrame(rows, spec.schema), table, _TS[table])
+            rows = [i for i in items if isinstance(i, tuple)]
+            frames = [i for i in items if not isinstance(i, tuple)]
+            out = self.spark.createDataFrame(rows, spec.schema) if rows else None
+            for f in frames:
+                f = f.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns])
+                out = f if out is None else out.unionByName(f)
+            if out is not None:
+                self._append(out, table, _TS[table])
 
     def read(self, table: str) -> DataFrame:
         spec = specs.spec(table)
@@ -147,5 +154,5 @@ class AuditLog:
     # ---- rows derived from data ----
 
     def batches_from(self, per_batch: DataFrame) -> None:
-        """Append batch rows given a DataFrame already shaped like ``load_batches``."""
-        self._append(per_batch, "load_batches", "started_at")
+        """Add batch rows given as a DataFrame shaped like ``load_batches`` (written on flush)."""
+        self._buffer("load_batches", per_batch)

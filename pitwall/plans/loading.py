@@ -41,25 +41,17 @@ from pitwall.functions.ids import event_id_sql
 from pitwall.functions.jsontext import json_object_sql, json_string_sql, json_value_sql
 from pitwall.functions.sqltext import ident, lit
 from pitwall.operators.batches import batch_of, check_batch_size, number_lines
+from pitwall.operators.layout import clustered
 from pitwall.operators.csvtext import conform_lines, file_headers, folder_of
 from pitwall.plans.audit import AuditLog, elapsed_ms, millis
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("target_table", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("rows_loaded", T.LongType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-
-
 class LoadError(Exception):
     """A source file or table that cannot be loaded as declared."""
 
 
 def file_checks(lines: DataFrame, spec: specs.TableSpec) -> DataFrame:
-    """Per file of a table: data lines, rows breaking NOT NULL or range rules, missing columns."""
+    """One row per file of a table: data lines, line span, rows breaking NOT NULL or range rules,
+    missing declared columns, and whether (and why) the file fails."""
     rows = conform_lines(lines, spec)
     stats = rows.groupBy("path").agg(
         F.count(F.lit(1)).alias("data_lines"),
@@ -68,7 +60,7 @@ def file_checks(lines: DataFrame, spec: specs.TableSpec) -> DataFrame:
         F.max("line_no").alias("last_line"),
     )
     heads = file_headers(lines, spec).select("path", "missing")
-    return heads.join(stats, "path", "left").select(
+    out = heads.join(stats, "path", "left").select(
         F.lit(spec.name).alias("target_table"),
         "path",
         F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
@@ -77,14 +69,11 @@ def file_checks(lines: DataFrame, spec: specs.TableSpec) -> DataFrame:
         "last_line",
         "missing",
     )
-
-
-def _failure(row) -> str | None:
-    if row["missing"]:
-        return f"missing required columns {list(row['missing'])}"
-    if row["bad_rows"]:
-        return f"{row['bad_rows']} rows with NULL or out-of-range values in NOT NULL columns"
-    return None
+    reason = (
+        F.when(F.size("missing") > 0, F.concat(F.lit("missing required columns "), F.array_join("missing", ", ")))
+        .when(F.col("bad_rows") > 0, F.concat(F.col("bad_rows").cast("string"), F.lit(" rows with NULL or out-of-range values in NOT NULL columns")))
+    )
+    return out.withColumn("reason", reason).withColumn("failed", F.col("reason").isNotNull())
 
 
 def write_raw(df: DataFrame, spec: specs.TableSpec, raw_root: str) -> None:
@@ -92,12 +81,28 @@ def write_raw(df: DataFrame, spec: specs.TableSpec, raw_root: str) -> None:
     out = df.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns])
     path = f"{raw_root}/{spec.name}"
     if spec.partition_expr is None:
-        out.sortWithinPartitions(*spec.key).write.mode("append").parquet(path)
+        clustered(out, [], spec.key).write.mode("append").parquet(path)
         return
     out = out.withColumn(spec.partition_col, F.expr(spec.partition_expr))
-    out.repartition(spec.partition_col).sortWithinPartitions(spec.partition_col, *spec.key).write.mode(
-        "append"
-    ).partitionBy(spec.partition_col).parquet(path)
+    clustered(out, [spec.partition_col], spec.key).write.mode("append").partitionBy(spec.partition_col).parquet(path)
+
+
+def _batch_rows(files: DataFrame, run_id: str, started: dt.datetime, finished: dt.datetime, created: dt.datetime) -> DataFrame:
+    """Successful audit batch rows, one per accepted file, shaped like ``load_batches``."""
+    return files.select(
+        F.expr("uuid()").alias("batch_id"),
+        F.lit(run_id).alias("run_id"),
+        F.col("path").alias("source_name"),
+        F.lit("raw").alias("target_database"),
+        "target_table",
+        F.col("data_lines").alias("rows_loaded"),
+        F.lit(started).cast("timestamp").alias("started_at"),
+        F.lit(finished).cast("timestamp").alias("finished_at"),
+        F.lit(elapsed_ms(started, finished)).cast("long").alias("duration_ms"),
+        F.lit("success").alias("status"),
+        F.lit("").alias("error_message"),
+        F.lit(created).cast("timestamp").alias("created_at"),
+    )
 
 
 def static_load(
@@ -107,47 +112,49 @@ def static_load(
     audit: AuditLog,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Load the dimension CSV files into raw tables; returns one report row per processed file."""
+    """Load the dimension CSV files into raw tables; returns one report row per processed file.
+
+    Validation is distributed; what reaches the driver is one value, the
+    first failing file in processing order.  The per-file table is
+    checkpointed (one row per file) so the report, the writes and the audit
+    rows do not re-parse the sources.
+    """
     run_id = run_id or str(uuid.uuid4())
     clock = audit.clock
+    order = {s.name: i for i, s in enumerate(specs.STATIC_TABLES)}
     checks = None
     for spec in specs.STATIC_TABLES:
-        c = file_checks(lines, spec)
+        c = file_checks(lines, spec).withColumn("table_order", F.lit(order[spec.name]))
         checks = c if checks is None else checks.unionByName(c)
-    # One row per file comes back to the driver: the order and stopping point of the run.
-    files = {s.name: [] for s in specs.STATIC_TABLES}
-    for r in checks.collect():
-        files[r["target_table"]].append(r.asDict())
-    report: list[tuple] = []
+    checks = checks.checkpoint()
+    first_fail = checks.where("failed").agg(F.min(F.struct("table_order", "path", "reason")).alias("f")).first()["f"]
+    processed = checks
+    if first_fail is not None:
+        processed = checks.where(F.struct("table_order", "path") <= F.struct(F.lit(first_fail["table_order"]), F.lit(first_fail["path"])))
     try:
         with audit.run("load_static", run_id):
             for spec in specs.STATIC_TABLES:
-                accepted: list[tuple[str, dt.datetime, int]] = []
-                failure = None
-                for f in sorted(files[spec.name], key=lambda r: r["path"]):
-                    reason = _failure(f)
-                    if reason is not None:
-                        failure = LoadError(f"{f['path']}: {reason}"), f["path"]
-                        break
-                    accepted.append((f["path"], millis(clock()), f["data_lines"]))
-                if accepted:
-                    # Accepted files of this table go out in one write, each with its own stamp.
-                    started = clock()
-                    stamps = spark.createDataFrame([(p, t) for p, t, _ in accepted], "path string, loaded_at timestamp")
-                    rows = conform_lines(lines, spec).join(F.broadcast(stamps), "path", "inner")
-                    write_raw(rows, spec, raw_root)
-                    finished = clock()
-                    for path, _, n in accepted:
-                        audit.batch(run_id, path, spec.name, n, started, finished, "success")
-                        report.append((spec.name, path, n, "success"))
-                if failure is not None:
-                    err, path = failure
-                    audit.failed_batch(run_id, path, spec.name, clock(), err)
-                    report.append((spec.name, path, 0, "failed"))
-                    raise err
+                if first_fail is not None and order[spec.name] > first_fail["table_order"]:
+                    break
+                accepted = processed.where((F.col("target_table") == spec.name) & ~F.col("failed"))
+                started = clock()
+                # One loaded_at for the table's accepted files, all written in one job.
+                rows = conform_lines(lines, spec).join(accepted.select("path"), "path", "left_semi")
+                write_raw(rows.withColumn("loaded_at", F.lit(millis(started)).cast("timestamp")), spec, raw_root)
+                audit.batches_from(_batch_rows(accepted, run_id, started, clock(), clock()))
+            if first_fail is not None:
+                err = LoadError(f"{first_fail['path']}: {first_fail['reason']}")
+                table = specs.STATIC_TABLES[first_fail["table_order"]].name
+                audit.failed_batch(run_id, first_fail["path"], table, clock(), err)
+                raise err
     except LoadError:
         pass
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+    return processed.orderBy("table_order", "path").select(
+        "target_table",
+        "path",
+        F.when(F.col("failed"), F.lit(0)).otherwise(F.col("data_lines")).cast("long").alias("rows_loaded"),
+        F.when(F.col("failed"), F.lit("failed")).otherwise(F.lit("success")).alias("status"),
+    )
 
 
 # ---- event backfill ------------------------------------------------------------
@@ -243,22 +250,27 @@ def event_backfill(
     run_id = run_id or str(uuid.uuid4())
     clock = audit.clock
     published: list[DataFrame] = []
+    # Validate every chosen table in one pass; one row per file, materialised once.
+    checks = None
+    for spec in chosen:
+        c = file_checks(lines, spec)
+        checks = c if checks is None else checks.unionByName(c)
+    checks = checks.checkpoint()
+    # At most a few failing files come back, for the error message.
+    failing = checks.where("failed").orderBy("target_table", "path").limit(20).collect()
     try:
         with audit.run("replay_loader", run_id):
             for spec in chosen:
                 started = clock()
-                checks = file_checks(lines, spec).collect()
-                reasons = [f"{r['path']}: {_failure(r)}" for r in checks if _failure(r)]
-                if reasons:
-                    err = LoadError("; ".join(reasons))
+                bad = [r for r in failing if r["target_table"] == spec.name]
+                if bad:
+                    err = LoadError("; ".join(f"{r['path']}: {r['reason']}" for r in bad))
                     audit.failed_batch(run_id, f"{spec.name}.csv", spec.name, started, err)
                     raise err
                 rows = conform_lines(lines, spec, keep_double=True).withColumn("table", F.lit(spec.name))
-                files = [
-                    {"table": spec.name, "path": r["path"], "file_rows": r["data_lines"],
-                     "first_line": r["first_line"], "last_line": r["last_line"]}
-                    for r in checks
-                ]
+                files = checks.where(F.col("target_table") == spec.name).select(
+                    F.lit(spec.name).alias("table"), "path", F.col("data_lines").alias("file_rows"), "first_line", "last_line"
+                )
                 numbered = number_lines(rows, "table", files=files)
                 numbered = numbered.withColumn("batch_number", batch_of(F.col("row_number"), batch_size))
                 topic = specs.topic_for(spec.name)

@@ -16,13 +16,22 @@ from pyspark.sql import types as T
 
 from pitwall import specs
 from pitwall.functions.ids import event_id
-from pitwall.functions.conform import typed_sql
+from pitwall.functions.conform import type_columns, typed_sql
 from pitwall.functions.sqltext import ident, lit
 
 CORRUPT = "_corrupt_record"
 PUBLISHED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
+def _all_typed_columns() -> list[specs.Col]:
+    """Every row field of the event tables once, with its declared type (nullability aside)."""
+    out: dict[str, specs.Col] = {}
+    for s in specs.EVENT_TABLES:
+        for c in s.data_columns:
+            out.setdefault(c.name, c)
+    return list(out.values())
+
+
 def _all_fields() -> list[str]:
     names: list[str] = list(specs.ENVELOPE_FIELDS)
     for s in specs.EVENT_TABLES:
@@ -64,13 +73,20 @@ def row_complete_sql(spec: specs.TableSpec) -> str:
 
 def decode_messages(records: DataFrame) -> DataFrame:
     """One row per record: its target table, whether it parses, the envelope, and whether it can land."""
-    p = parse_values(records)
-    table = target_table(F.col("topic"))
+    p = parse_values(records).withColumn("target_table", target_table(F.col("topic")))
+    # Each field is typed once (fields shared by tables have one declared type);
+    # completeness is then a test on the typed columns of the record's table.
+    cols = _all_typed_columns()
+    texts = p.selectExpr("*", *[f"j.{ident(c.name)} AS {ident(c.name)}" for c in cols])
+    p = type_columns(texts, cols)
+    required = {
+        s.name: " AND ".join(f"{ident(c.name)} IS NOT NULL" for c in s.data_columns if not c.nullable) for s in specs.EVENT_TABLES
+    }
     complete_expr = F.expr(
-        "CASE " + " ".join(f"WHEN target_table = {lit(s.name)} THEN {row_complete_sql(s)}" for s in specs.EVENT_TABLES) + " ELSE false END"
+        "CASE " + " ".join(f"WHEN target_table = {lit(t)} THEN {cond}" for t, cond in required.items()) + " ELSE false END"
     )
     published = F.try_to_timestamp(F.col("j.published_at"), F.lit(PUBLISHED_AT_FORMAT))
-    return p.withColumn("target_table", table).select(
+    return p.select(
         "topic",
         "partition",
         "offset",
@@ -88,12 +104,13 @@ def decode_rows(records: DataFrame, spec: specs.TableSpec) -> DataFrame:
     """Typed rows of one table's records plus ``complete``; keeps the record columns for quarantine."""
     fields = list(specs.ENVELOPE_FIELDS) + [c.name for c in spec.data_columns]
     p = parse_values(records, fields)
-    typed = [f"{typed_field_sql(c.name, c)} AS {ident(c.name)}" for c in spec.data_columns]
-    return p.selectExpr(
+    texts = p.selectExpr(
         "topic", "partition", "offset", "timestamp", "value", "parsed",
-        *typed,
-        f"parsed AND coalesce({row_complete_sql(spec)}, false) AS complete",
+        *[f"j.{ident(c.name)} AS {ident(c.name)}" for c in spec.data_columns],
     )
+    typed = type_columns(texts, list(spec.data_columns))
+    required = " AND ".join(f"{ident(c.name)} IS NOT NULL" for c in spec.data_columns if not c.nullable)
+    return typed.selectExpr("*", f"parsed AND coalesce({required}, false) AS complete")
 
 
 def consumer_progress(records: DataFrame) -> DataFrame:

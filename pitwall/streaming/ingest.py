@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall import specs
+from pitwall.operators.layout import clustered
 from pitwall.plans.messages import decode_rows, landed_rows_sql
 
 QUARANTINE_COLUMNS = ("topic", "partition", "offset", "timestamp", "parsed", "value")
@@ -45,11 +46,9 @@ def write_landed(rows: DataFrame, spec: specs.TableSpec, table_root: str, batch_
     target = f"{table_root}/batch={batch_id}"
     if spec.partition_expr is not None:
         out = out.withColumn(spec.partition_col, F.expr(spec.partition_expr))
-        out.repartition(spec.partition_col).sortWithinPartitions(spec.partition_col, *spec.key).write.mode(
-            "overwrite"
-        ).partitionBy(spec.partition_col).parquet(target)
+        clustered(out, [spec.partition_col], spec.key).write.mode("overwrite").partitionBy(spec.partition_col).parquet(target)
     else:
-        out.sortWithinPartitions(*spec.key).write.mode("overwrite").parquet(target)
+        clustered(out, [], spec.key).write.mode("overwrite").parquet(target)
 
 
 def write_quarantine(bad: DataFrame, quarantine_root: str, batch_id: int) -> None:
