@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.jsontext import json_object_sql, json_value_sql
@@ -35,9 +35,13 @@ def uuid5(name: Column, namespace: uuid.UUID = EVENT_NAMESPACE) -> Column:
     )
 
 
-def uuid5_sql(name_sql: str, namespace: uuid.UUID = EVENT_NAMESPACE) -> str:
-    """SQL text of :func:`uuid5` over a string expression."""
-    h = f"sha1(concat(unhex('{namespace.hex}'), encode({name_sql}, 'UTF-8')))"
+def sha1_sql(name_sql: str, namespace: uuid.UUID = EVENT_NAMESPACE) -> str:
+    """SQL text: hex SHA-1 of the namespace bytes followed by the UTF-8 name."""
+    return f"sha1(concat(unhex('{namespace.hex}'), encode({name_sql}, 'UTF-8')))"
+
+
+def uuid_from_sha1_sql(h: str) -> str:
+    """SQL text: a version-5 UUID laid out from a 40-digit hex SHA-1 column."""
     variant = f"lower(conv(CAST((CAST(conv(substring({h}, 17, 1), 16, 10) AS INT) & 3) | 8 AS STRING), 10, 16))"
     return (
         f"concat_ws('-', substring({h}, 1, 8), substring({h}, 9, 4), concat('5', substring({h}, 14, 3)), "
@@ -45,6 +49,11 @@ def uuid5_sql(name_sql: str, namespace: uuid.UUID = EVENT_NAMESPACE) -> str:
     )
 
 
+def uuid5_sql(name_sql: str, namespace: uuid.UUID = EVENT_NAMESPACE) -> str:
+    """SQL text of :func:`uuid5` over a string expression."""
+    return uuid_from_sha1_sql(sha1_sql(name_sql, namespace))
+
+
 def row_json_sql(spec: TableSpec, columns: Sequence[str] | None = None, keep_double: bool = False) -> str:
     """Compact, key-sorted JSON text of a row's data columns (``loaded_at`` excluded)."""
     cols = sorted((c for c in spec.data_columns if columns is None or c.name in columns), key=lambda c: c.name)
@@ -59,3 +68,14 @@ def event_id_sql(spec: TableSpec, columns: Sequence[str] | None = None) -> str:
 def event_id(spec: TableSpec, columns: Sequence[str] | None = None) -> Column:
     """The id a publisher keys a row's message with: uuid5 of ``'<table>:' + compact sorted JSON``."""
     return F.expr(event_id_sql(spec, columns))
+
+
+def with_event_id(df: DataFrame, spec: TableSpec, out: str = "event_id", columns: Sequence[str] | None = None) -> DataFrame:
+    """Add the row's event id as ``out``, hashing each row once.
+
+    The name text and its digest are computed in their own projections so
+    the digest, which the UUID layout reads six times, is evaluated once.
+    """
+    named = df.selectExpr("*", f"concat({lit(spec.name + ':')}, {row_json_sql(spec, columns)}) AS __event_name")
+    hashed = named.selectExpr("*", f"{sha1_sql('__event_name')} AS __event_sha1").drop("__event_name")
+    return hashed.selectExpr("*", f"{uuid_from_sha1_sql('__event_sha1')} AS {ident(out)}").drop("__event_sha1")

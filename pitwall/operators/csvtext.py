@@ -49,6 +49,9 @@ def split_fields(line: Column) -> Column:
     return F.transform(raw, unquote)
 
 
+_POS = "__pos_"
+
+
 def folder_of(path: Column) -> Column:
     """The folder a file sits in (``drivers/drivers_000.csv`` -> ``drivers``)."""
     return F.element_at(F.split(path, "/"), -2)
@@ -71,12 +74,16 @@ def conform_lines(lines: DataFrame, spec: specs.TableSpec, folder: str | None =
     mine = lines.where(folder_of(F.col("path")) == F.lit(folder)).select(
         "path", "line_no", split_fields(F.col("line")).alias("fields")
     )
-    header = file_headers(lines, spec, folder)
+    # Where each declared column sits is worked out once per file, on the header row.
+    header = file_headers(lines, spec, folder).selectExpr(
+        "path",
+        "missing",
+        *[f"CAST(nullif(array_position(header, {lit(c.name)}), 0) AS INT) AS {ident(_POS + c.name)}" for c in spec.data_columns],
+    )
     data = mine.where(F.col("line_no") > 1).join(header, "path", "left")
-    texts = []
-    for c in spec.data_columns:
-        pos = f"array_position(header, {lit(c.name)})"
-        texts.append(f"{null_if_token_sql(f'CASE WHEN {pos} > 0 THEN try_element_at(fields, CAST({pos} AS INT)) END')} AS {ident(c.name)}")
+    texts = [
+        f"{null_if_token_sql(f'try_element_at(fields, {ident(_POS + c.name)})')} AS {ident(c.name)}" for c in spec.data_columns
+    ]
     text_rows = data.selectExpr("path", "line_no", "coalesce(missing, array()) AS missing", *texts)
     typed_rows = type_columns(text_rows, list(spec.data_columns), keep_double)
     checks = [f"{ident(c.name)} IS NOT NULL" for c in spec.data_columns if not c.nullable] + ["size(missing) = 0"]

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall import specs
-from pitwall.functions.ids import event_id_sql
+from pitwall.functions.ids import with_event_id
 from pitwall.functions.jsontext import json_object_sql, json_string_sql, json_value_sql
 from pitwall.functions.sqltext import ident, lit
 from pitwall.operators.batches import batch_of, check_batch_size, number_lines
@@ -202,7 +202,7 @@ def event_messages(rows: DataFrame, spec: specs.TableSpec, run_id: str, publishe
         + [(c.name, json_value_sql(ident(c.name), T.DoubleType() if c.is_float else c.dtype)) for c in data],
         compact=False,
     )
-    with_id = rows.selectExpr("*", f"{event_id_sql(spec)} AS event_id")
+    with_id = with_event_id(rows, spec)
     return with_id.selectExpr(
         "path", "line_no", f"{lit(topic)} AS topic", "event_id", "batch_number", f"{value} AS value", "row_number"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall import specs
-from pitwall.functions.ids import event_id
+from pitwall.functions.ids import with_event_id
 from pitwall.functions.conform import type_columns, typed_sql
 from pitwall.functions.sqltext import ident, lit
 
@@ -126,7 +126,7 @@ def consumer_progress(records: DataFrame) -> DataFrame:
 
 def lap_time_event_ids(lap_times: DataFrame) -> DataFrame:
     """Every raw lap row with the id a publisher would key its message with."""
-    return lap_times.select("race_id", "driver_id", "lap", "loaded_at", event_id(specs.LAP_TIMES).alias("event_id"))
+    return with_event_id(lap_times, specs.LAP_TIMES).select("race_id", "driver_id", "lap", "loaded_at", "event_id")
 
 
 # ---- reference SQL -------------------------------------------------------
