@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pitwall import specs
 from pitwall.operators.dedup import latest_version, latest_version_within
 from pitwall.operators.generations import publish_generation, read_generation
-from pitwall.operators.retention import expire_rows, month_key
+from pitwall.operators.retention import expire_rows, expired_months, month_key
 from pitwall.plans.monitoring import sum_partials
 from pitwall.plans.sqltext import latest_rows_sql
 
@@ -64,7 +64,17 @@ def compact_rollup(spark: SparkSession, partials: DataFrame, root: str, last_bat
 
 
 def expire_table(spark: SparkSession, df: DataFrame, ts_col: str, now: dt.datetime, root: str) -> DataFrame:
-    """Apply the retention at ``now`` and publish the remaining rows, stored by month."""
+    """Apply the retention at ``now`` and publish the remaining rows, stored by month.
+
+    When the source is stored by month (a ``month`` partition column), months
+    wholly past the horizon are excluded by partition pruning and never read.
+    """
+    if "month" in df.columns:
+        months = [r[0] for r in df.select("month").distinct().collect()]
+        gone = expired_months(now, months)
+        if gone:
+            df = df.where(~F.col("month").isin(gone))
+        df = df.drop("month")
     kept = expire_rows(df, ts_col, now).withColumn("month", month_key(F.col(ts_col)))
     publish_generation(spark, root, kept, partition_by=["month"], sort_within=[ts_col])
     return read_generation(spark, root).drop("month").select(*df.columns)

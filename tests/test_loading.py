@@ -171,3 +171,16 @@ def test_numbering_general_path_matches_brute_force(spark):
     assert got == expect
     direct = number_in_order(df, ["grp"], ["path", "line_no"], partitions=5).collect()
     assert {(r.grp, r.path, r.line_no): r.row_number for r in direct} == expect
+
+
+def test_csv_lines_from_files(spark, scratch):
+    # Made-up CSV files: CRLF endings, a quoted comma, a trailing line break.
+    os.makedirs(f"{scratch}/src/drivers")
+    with open(f"{scratch}/src/drivers/d.csv", "w", newline="") as fh:
+        fh.write('driverId,driverRef\r\n1,"a,b"\r\n2,c\r\n')
+    from pitwall.sources.csvfiles import csv_lines
+
+    got = sorted(tuple(r) for r in csv_lines(spark, f"{scratch}/src").collect())
+    assert got == [("drivers/d.csv", 1, "driverId,driverRef"), ("drivers/d.csv", 2, '1,"a,b"'), ("drivers/d.csv", 3, "2,c")]
+    with pytest.raises(FileNotFoundError):
+        csv_lines(spark, f"{scratch}/nothing-here/*.csv")

@@ -72,3 +72,12 @@ def test_expire_job_rewrites_by_month(spark, small, scratch):
     want = batches.where(F.date_trunc("second", "started_at") + F.expr("INTERVAL 30 DAYS") > F.lit(now))
     assert canon(out.collect()) == canon(want.collect())
     assert "month" in spark.read.parquet(current_generation(spark, f"{scratch}/batches")["path"]).columns
+
+
+def test_expire_skips_whole_expired_months(spark, scratch):
+    rows = [(dt.datetime(2026, 10, 5, tzinfo=UTC), 202610), (dt.datetime(2026, 11, 20, tzinfo=UTC), 202611)]
+    df = spark.createDataFrame(rows, "ts timestamp, month int")
+    df.write.partitionBy("month").parquet(f"{scratch}/audit")
+    stored = spark.read.parquet(f"{scratch}/audit")
+    out = maintenance.expire_table(spark, stored, "ts", dt.datetime(2026, 12, 10, tzinfo=UTC), f"{scratch}/gen")
+    assert [r.ts for r in out.collect()] == [dt.datetime(2026, 11, 20)]
