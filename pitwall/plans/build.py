@@ -15,6 +15,7 @@ are the same on every rebuild from unchanged raw tables.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,21 +129,40 @@ def _run_tests(spark: SparkSession, name: str, df: DataFrame, root: str, result:
     return passed
 
 
+def _levels() -> list[list[str]]:
+    """Models grouped so each group depends only on earlier groups (in declaration order)."""
+    level: dict[str, int] = {}
+    for name, (_, deps) in GRAPH.items():
+        level[name] = 1 + max((level[d] for d in deps), default=-1)
+    out: list[list[str]] = [[] for _ in range(max(level.values()) + 1)]
+    for name in GRAPH:
+        out[level[name]].append(name)
+    return out
+
+
 def warehouse_build(
-    spark: SparkSession, raw: Callable[[str], DataFrame], root: str, register: bool = True
+    spark: SparkSession,
+    raw: Callable[[str], DataFrame],
+    root: str,
+    register: bool = True,
+    parallelism: int = 4,
 ) -> BuildResult:
-    """Build, test and publish every model; returns what was published, tested and skipped."""
+    """Build, test and publish every model; returns what was published, tested and skipped.
+
+    Models of one dependency level are independent, so their Spark jobs are
+    submitted concurrently (``parallelism`` at a time) and share the
+    cluster; each model is written, counted from its file footers and tested
+    before the next level starts.
+    """
     result = BuildResult()
     built: dict[str, DataFrame] = {}
     blocked: set[str] = set()
     if register:
         for db in LAYERS.values():
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    for name, (layer, deps) in GRAPH.items():
-        if any(d in blocked for d in deps):
-            blocked.add(name)
-            result.skipped.append(name)
-            continue
+
+    def make(name: str) -> tuple[str, DataFrame, int, BuildResult]:
+        layer, deps = GRAPH[name]
         if name in _STAGING_RAW:
             table, fn = _STAGING_RAW[name]
             df = fn(raw(table))
@@ -151,13 +171,32 @@ def warehouse_build(
         path = f"{root}/{layer}/{name}"
         df.write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
-        built[name] = stored
-        if register:
-            spark.sql(f"DROP TABLE IF EXISTS {LAYERS[layer]}.{name}")
-            spark.catalog.createTable(f"{LAYERS[layer]}.{name}", path=path, source="parquet")
-        result.published.append((layer, name, stored.count()))
-        if not _run_tests(spark, name, stored, root, result):
-            blocked.add(name)
+        own = BuildResult()
+        _run_tests(spark, name, stored, root, own)
+        return name, stored, stored.count(), own
+
+    for names in _levels():
+        todo = []
+        for name in names:
+            if any(d in blocked for d in GRAPH[name][1]):
+                blocked.add(name)
+                result.skipped.append(name)
+            else:
+                todo.append(name)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            done = list(pool.map(make, todo))
+        for name, stored, rows, own in done:
+            layer = GRAPH[name][0]
+            built[name] = stored
+            if register:
+                spark.sql(f"DROP TABLE IF EXISTS {LAYERS[layer]}.{name}")
+                spark.catalog.createTable(f"{LAYERS[layer]}.{name}", path=f"{root}/{layer}/{name}", source="parquet")
+            result.published.append((layer, name, rows))
+            result.tests.extend(own.tests)
+            if any(t[4] == "fail" for t in own.tests):
+                blocked.add(name)
+    order = {n: i for i, n in enumerate(GRAPH)}
+    result.published.sort(key=lambda t: order[t[1]])
     return result
 
 

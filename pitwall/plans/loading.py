@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,17 +132,22 @@ def static_load(
     processed = checks
     if first_fail is not None:
         processed = checks.where(F.struct("table_order", "path") <= F.struct(F.lit(first_fail["table_order"]), F.lit(first_fail["path"])))
+    last = first_fail["table_order"] if first_fail is not None else len(specs.STATIC_TABLES) - 1
+
+    def load(spec: specs.TableSpec) -> None:
+        accepted = processed.where((F.col("target_table") == spec.name) & ~F.col("failed"))
+        started = clock()
+        # One loaded_at for the table's accepted files, all written in one job.
+        rows = conform_lines(lines, spec).join(accepted.select("path"), "path", "left_semi")
+        write_raw(rows.withColumn("loaded_at", F.lit(millis(started)).cast("timestamp")), spec, raw_root)
+        audit.batches_from(_batch_rows(accepted, run_id, started, clock(), clock()))
+
     try:
         with audit.run("load_static", run_id):
-            for spec in specs.STATIC_TABLES:
-                if first_fail is not None and order[spec.name] > first_fail["table_order"]:
-                    break
-                accepted = processed.where((F.col("target_table") == spec.name) & ~F.col("failed"))
-                started = clock()
-                # One loaded_at for the table's accepted files, all written in one job.
-                rows = conform_lines(lines, spec).join(accepted.select("path"), "path", "left_semi")
-                write_raw(rows.withColumn("loaded_at", F.lit(millis(started)).cast("timestamp")), spec, raw_root)
-                audit.batches_from(_batch_rows(accepted, run_id, started, clock(), clock()))
+            # Accepted files of different tables are independent: their writes run concurrently.
+            tables = [s for s in specs.STATIC_TABLES if order[s.name] <= last]
+            with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+                list(pool.map(load, tables))
             if first_fail is not None:
                 err = LoadError(f"{first_fail['path']}: {first_fail['reason']}")
                 table = specs.STATIC_TABLES[first_fail["table_order"]].name
@@ -249,7 +255,6 @@ def event_backfill(
     chosen = select_tables(tables)
     run_id = run_id or str(uuid.uuid4())
     clock = audit.clock
-    published: list[DataFrame] = []
     # Validate every chosen table in one pass; one row per file, materialised once.
     checks = None
     for spec in chosen:
@@ -258,41 +263,55 @@ def event_backfill(
     checks = checks.checkpoint()
     # At most a few failing files come back, for the error message.
     failing = checks.where("failed").orderBy("target_table", "path").limit(20).collect()
+    bad_tables = {r["target_table"] for r in failing}
+    # Tables before the first failing one are published; the rest never are.
+    to_publish: list[specs.TableSpec] = []
+    for spec in chosen:
+        if spec.name in bad_tables:
+            break
+        to_publish.append(spec)
+
+    def publish(spec: specs.TableSpec) -> DataFrame:
+        started = clock()
+        rows = conform_lines(lines, spec, keep_double=True).withColumn("table", F.lit(spec.name))
+        files = checks.where(F.col("target_table") == spec.name).select(
+            F.lit(spec.name).alias("table"), "path", F.col("data_lines").alias("file_rows"), "first_line", "last_line"
+        )
+        numbered = number_lines(rows, "table", files=files)
+        numbered = numbered.withColumn("batch_number", batch_of(F.col("row_number"), batch_size))
+        topic = specs.topic_for(spec.name)
+        msgs = event_messages(numbered, spec, run_id, started, topic).checkpoint()
+        write_topic(msgs, topic, topic_root, started, fmt, options)
+        finished = clock()
+        per_batch = msgs.groupBy("batch_number").agg(F.count(F.lit(1)).alias("rows_loaded")).select(
+            F.expr("uuid()").alias("batch_id"),
+            F.lit(run_id).alias("run_id"),
+            F.lit(f"{spec.name}.csv").alias("source_name"),
+            F.lit("raw").alias("target_database"),
+            F.lit(spec.name).alias("target_table"),
+            F.col("rows_loaded").cast("long"),
+            F.lit(started).cast("timestamp").alias("started_at"),
+            F.lit(finished).cast("timestamp").alias("finished_at"),
+            F.lit(elapsed_ms(started, finished)).cast("long").alias("duration_ms"),
+            F.lit("success").alias("status"),
+            F.lit("").alias("error_message"),
+            F.lit(clock()).cast("timestamp").alias("created_at"),
+        )
+        audit.batches_from(per_batch)
+        return msgs.drop("row_number")
+
+    published: list[DataFrame] = []
     try:
         with audit.run("replay_loader", run_id):
-            for spec in chosen:
-                started = clock()
+            # Tables are independent once validated: their jobs are submitted concurrently.
+            with ThreadPoolExecutor(max_workers=max(1, len(to_publish))) as pool:
+                published = list(pool.map(publish, to_publish))
+            if len(to_publish) < len(chosen):
+                spec = chosen[len(to_publish)]
                 bad = [r for r in failing if r["target_table"] == spec.name]
-                if bad:
-                    err = LoadError("; ".join(f"{r['path']}: {r['reason']}" for r in bad))
-                    audit.failed_batch(run_id, f"{spec.name}.csv", spec.name, started, err)
-                    raise err
-                rows = conform_lines(lines, spec, keep_double=True).withColumn("table", F.lit(spec.name))
-                files = checks.where(F.col("target_table") == spec.name).select(
-                    F.lit(spec.name).alias("table"), "path", F.col("data_lines").alias("file_rows"), "first_line", "last_line"
-                )
-                numbered = number_lines(rows, "table", files=files)
-                numbered = numbered.withColumn("batch_number", batch_of(F.col("row_number"), batch_size))
-                topic = specs.topic_for(spec.name)
-                msgs = event_messages(numbered, spec, run_id, started, topic).checkpoint()
-                write_topic(msgs, topic, topic_root, started, fmt, options)
-                finished = clock()
-                per_batch = msgs.groupBy("batch_number").agg(F.count(F.lit(1)).alias("rows_loaded")).select(
-                    F.expr("uuid()").alias("batch_id"),
-                    F.lit(run_id).alias("run_id"),
-                    F.lit(f"{spec.name}.csv").alias("source_name"),
-                    F.lit("raw").alias("target_database"),
-                    F.lit(spec.name).alias("target_table"),
-                    F.col("rows_loaded").cast("long"),
-                    F.lit(started).cast("timestamp").alias("started_at"),
-                    F.lit(finished).cast("timestamp").alias("finished_at"),
-                    F.lit(elapsed_ms(started, finished)).cast("long").alias("duration_ms"),
-                    F.lit("success").alias("status"),
-                    F.lit("").alias("error_message"),
-                    F.lit(clock()).cast("timestamp").alias("created_at"),
-                )
-                audit.batches_from(per_batch)
-                published.append(msgs.drop("row_number"))
+                err = LoadError("; ".join(f"{r['path']}: {r['reason']}" for r in bad))
+                audit.failed_batch(run_id, f"{spec.name}.csv", spec.name, clock(), err)
+                raise err
     except LoadError:
         pass
     if not published:
