@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from pitwall.functions.sqltext import lit
 
 # Text that stands for a missing value in the CSV files: the loader's own tokens
@@ -41,6 +38,3 @@ def null_if_token_sql(x: str) -> str:
     return f"CASE WHEN {x} IN {_TOKENS_SQL} THEN CAST(NULL AS STRING) ELSE {x} END"
 
 
-def null_if_token(c: Column) -> Column:
-    """NULL when the text is one of :data:`NULL_TOKENS`, else the text unchanged."""
-    return F.when(c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)

@@ -28,13 +28,6 @@ def whole_number(text: Column) -> Column:
     return F.when(d == F.floor(d), F.floor(d).try_cast("long"))
 
 
-def in_range(c: Column, bounds: tuple[int, int] | None) -> Column:
-    if bounds is None:
-        return F.lit(True)
-    lo, hi = bounds
-    return (c >= F.lit(lo)) & (c <= F.lit(hi))
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double, NULL when the denominator is 0 or NULL."""
     return numerator.cast("double") / F.nullif(denominator, F.lit(0)).cast("double")

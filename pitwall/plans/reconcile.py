@@ -18,7 +18,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall import specs
 
 RAW_ORDER = ("drivers", "constructors", "circuits", "races", "results", "qualifying", "lap_times", "pit_stops")
 EVENT_ORDER = ("results", "qualifying", "lap_times", "pit_stops")

@@ -18,7 +18,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitwall import specs
 from pitwall.plans import build, loading, marts, monitoring, reconcile, reports

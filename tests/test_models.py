@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitwall import specs
 from pitwall.operators.dedup import latest_version, latest_version_ranked
