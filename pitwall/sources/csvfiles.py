@@ -17,14 +17,44 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Zero-length files under ``pattern``, from the file system listing.
+
+    Spark's file sources skip zero-length files, so an empty source file would
+    otherwise pass unnoticed; the listing is metadata only.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern_path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = pattern_path.getFileSystem(conf)
+    out: list[str] = []
+    for status in fs.globStatus(pattern_path) or []:
+        if status.isFile():
+            if status.getLen() == 0:
+                out.append(status.getPath().toString())
+            continue
+        it = fs.listFiles(status.getPath(), True)
+        while it.hasNext():
+            f = it.next()
+            name = f.getPath().getName()
+            if f.getLen() == 0 and not name.startswith((".", "_")):
+                out.append(f.getPath().toString())
+    return out
+
+
 def csv_lines(spark: SparkSession, pattern: str, base: str | None = None) -> DataFrame:
     """Numbered lines of the CSV files matching ``pattern`` (``path, line_no, line``)."""
     try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern).select("path", "content")
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
     except AnalysisException as exc:
         raise FileNotFoundError(f"no CSV file matches {pattern}") from exc
-    if files.limit(1).count() == 0:
+    # File sizes come from the listing, so these checks read no content.
+    if found.select("path", "length").limit(1).count() == 0:
         raise FileNotFoundError(f"no CSV file matches {pattern}")
+    empty = empty_files(spark, pattern)
+    if empty:
+        raise ValueError(f"empty CSV files: {empty[:5]}")
+    files = found.select("path", "content")
     prefix = (base or pattern).rstrip("/") + "/"
     rel = F.when(F.col("path").contains(prefix), F.substring_index(F.col("path"), prefix, -1)).otherwise(F.col("path"))
     # Lines end in LF or CRLF; a final line break does not start another line.

@@ -77,3 +77,20 @@ def read_partials(spark: SparkSession, partials_root: str) -> DataFrame:
 def live_mart(spark: SparkSession, partials_root: str, races: DataFrame, circuits: DataFrame, drivers: DataFrame) -> DataFrame:
     """The lap-time mart from the maintained partials."""
     return marts.timing_by_names(read_partials(spark, partials_root), races, circuits, drivers, marts.LAP_MEASURES)
+
+
+# ---- reference SQL -------------------------------------------------------
+
+
+def _live_sql() -> str:
+    from pitwall.plans.marts import LAP_MEASURES, _timing_sql
+    from pitwall.plans.sqltext import latest_rows_sql
+    from pitwall.streaming.ingest import INGEST_LAP_TIMES_SQL
+
+    landed = latest_rows_sql(SPEC, source=f"({INGEST_LAP_TIMES_SQL})")
+    fact = f"SELECT race_id, driver_id, lap, position, lap_time, milliseconds FROM {landed}"
+    return _timing_sql(fact, LAP_MEASURES)
+
+
+# The lap-time mart over the rows the lap topic lands as.
+LIVE_LAP_TIME_ANALYSIS_SQL = _live_sql()

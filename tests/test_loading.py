@@ -184,3 +184,6 @@ def test_csv_lines_from_files(spark, scratch):
     assert got == [("drivers/d.csv", 1, "driverId,driverRef"), ("drivers/d.csv", 2, '1,"a,b"'), ("drivers/d.csv", 3, "2,c")]
     with pytest.raises(FileNotFoundError):
         csv_lines(spark, f"{scratch}/nothing-here/*.csv")
+    open(f"{scratch}/src/drivers/empty.csv", "w").close()
+    with pytest.raises(ValueError):
+        csv_lines(spark, f"{scratch}/src")

@@ -8,7 +8,7 @@ import pytest
 
 from pitwall import jobs
 from pitwall.plans import build, loading, maintenance, marts, messages, models, monitoring, quality, reconcile, reports
-from pitwall.streaming import ingest
+from pitwall.streaming import ingest, live
 
 CASES = {
     "stg_drivers": (jobs.stg_drivers, models.STG_DRIVERS_SQL),
@@ -70,6 +70,7 @@ CASES = {
     "ingest_pit_stops": (jobs.ingest_pit_stops, ingest.INGEST_PIT_STOPS_SQL),
     "rollup_1m_stream": (jobs.rollup_1m_stream, monitoring.ROLLUP_1M_SQL),
     "warehouse_build": (jobs.warehouse_build, build.WAREHOUSE_BUILD_SQL),
+    "live_lap_time_analysis": (jobs.live_lap_time_analysis, live.LIVE_LAP_TIME_ANALYSIS_SQL),
 }
 
 
