@@ -229,7 +229,9 @@ def key_unique_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_suite(quality.tested_models(_tables(spark, folder)))
+    """All twelve key tests; failing rows are kept below the work folder for inspection."""
+    built = quality.tested_models(_tables(spark, folder))
+    return quality.run_quality_suite(built, new_work_dir(spark, "quality/failures"))
 
 
 def raw_row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,6 +96,22 @@ def quality_suite(built: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
 
+def run_quality_suite(built: dict[str, DataFrame], failures_root: str) -> DataFrame:
+    """Run the suite now and keep each failing test's rows under ``failures_root/<test>_<model>``.
+
+    Returns the per-test outcome (one small row per test, materialised).
+    """
+    outcome = quality_suite(built)
+    rows = outcome.collect()
+    spark = outcome.sparkSession
+    for r in rows:
+        if r.status == "fail":
+            df = built[r.model]
+            failing = df.where(F.col(r.column_name).isNull()) if r.test == "not_null" else unique_failures(df, r.column_name)
+            failing.write.mode("overwrite").parquet(f"{failures_root}/{r.test}_{r.model}")
+    return spark.createDataFrame(rows, outcome.schema)
+
+
 # ---- reference SQL -------------------------------------------------------
 
 _MODEL_SQL = {

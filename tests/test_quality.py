@@ -57,3 +57,11 @@ def test_build_publishes_models_in_sql(spark, small, scratch):
     n = spark.sql("SELECT count(*) AS n FROM marts.mart_driver_performance").first().n
     assert n == dict(((m, r) for _, m, r in result.published))["mart_driver_performance"]
     assert spark.sql("SELECT count(*) FROM dwh.stg_lap_times").first()[0] > 0
+
+
+def test_suite_keeps_failing_rows(spark, scratch):
+    raw = _raw_with_null_driver(spark)
+    out = quality.run_quality_suite(quality.tested_models(raw), scratch)
+    assert out.where("status = 'fail'").count() == 1
+    kept = spark.read.parquet(f"{scratch}/not_null_stg_drivers")
+    assert kept.count() == 1
