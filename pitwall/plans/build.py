@@ -204,7 +204,7 @@ def build_report(spark: SparkSession, result: BuildResult) -> DataFrame:
     return spark.createDataFrame(result.published, BUILD_SCHEMA)
 
 
-# ---- reference SQL -------------------------------------------------------
+# ---- the results as SQL ------------------------------------------------
 
 
 def _build_sql() -> str:

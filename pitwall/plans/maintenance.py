@@ -80,7 +80,7 @@ def expire_table(spark: SparkSession, df: DataFrame, ts_col: str, now: dt.dateti
     return read_generation(spark, root).drop("month").select(*df.columns)
 
 
-# ---- reference SQL -------------------------------------------------------
+# ---- the results as SQL ------------------------------------------------
 
 COMPACT_LAP_TIMES_SQL = f"SELECT * FROM {latest_rows_sql(specs.LAP_TIMES)}"
 

@@ -206,7 +206,7 @@ def mart_season_summary_standard(races: DataFrame, results: DataFrame) -> DataFr
     return mart_season_summary(races, results, unmatched="null")
 
 
-# ---- reference SQL -------------------------------------------------------
+# ---- the results as SQL ------------------------------------------------
 
 MART_DRIVER_PERFORMANCE_SQL = f"""
 SELECT f.driver_id, coalesce(d.driver_name, '') AS driver_name, coalesce(d.nationality, '') AS nationality,

@@ -119,7 +119,7 @@ def lap_time_event_ids(lap_times: DataFrame) -> DataFrame:
     return with_event_id(lap_times, specs.LAP_TIMES).select("race_id", "driver_id", "lap", "loaded_at", "event_id")
 
 
-# ---- reference SQL -------------------------------------------------------
+# ---- the results as SQL ------------------------------------------------
 
 _TEXT = "decode(value)"
 _PARSED = f"coalesce(CASE WHEN json_valid({_TEXT}) THEN json_type({_TEXT}) = 'OBJECT' END, false)"

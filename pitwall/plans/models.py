@@ -146,7 +146,7 @@ def fact_pit_stops(pit_stops: DataFrame) -> DataFrame:
     return fact_pit_stops_of(stg_pit_stops(pit_stops))
 
 
-# ---- reference SQL -------------------------------------------------------
+# ---- the results as SQL ------------------------------------------------
 
 STG_DRIVERS_SQL = f"""
 SELECT driver_id, driver_ref, number, code, forename, surname, forename || ' ' || surname AS driver_name,

@@ -140,7 +140,7 @@ def producer_summary(load_batches: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL -------------------------------------------------------
+# ---- the results as SQL ------------------------------------------------
 
 ROLLUP_1M_SQL = """
 SELECT date_trunc('minute', started_at) AS minute, source_name, target_table,

@@ -112,7 +112,7 @@ def run_quality_suite(built: dict[str, DataFrame], failures_root: str) -> DataFr
     return spark.createDataFrame(rows, outcome.schema)
 
 
-# ---- reference SQL -------------------------------------------------------
+# ---- the results as SQL ------------------------------------------------
 
 _MODEL_SQL = {
     "stg_drivers": STG_DRIVERS_SQL,

@@ -87,7 +87,7 @@ def ingestion_complete(source_lines: DataFrame, raw: Callable[[str], DataFrame])
     return _ordered(out, "target_table", EVENT_ORDER)
 
 
-# ---- reference SQL -------------------------------------------------------
+# ---- the results as SQL ------------------------------------------------
 
 RAW_ROW_COUNTS_SQL = " UNION ALL ".join(f"SELECT 'raw.{t}' AS table_name, count(*) AS rows_count FROM {t}" for t in RAW_ORDER)
 

@@ -65,7 +65,7 @@ def best_laps(lap_mart: DataFrame, n: int = 10) -> DataFrame:
     ).select(*GROUP_COLUMNS, "laps_count", "best_lap_seconds")
 
 
-# ---- reference SQL (n = 10) ----------------------------------------------
+# ---- the results as SQL (n = 10) --------------------------------------
 
 TOP_DRIVERS_SQL = f"""
 SELECT driver_name, round_even(total_points * 100, 0) / 100 AS total_points, wins, podiums, race_entries

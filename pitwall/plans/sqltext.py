@@ -1,4 +1,4 @@
-"""Helpers that write the reference SQL kept beside each model as its executable specification.
+"""Helpers that write the SQL statement kept beside each model as an executable statement of its result.
 
 The SQL is plain ANSI-style text (window functions, ``coalesce``, ``count(DISTINCT ...)``)
 over tables registered under their raw names; tests run it on an embedded

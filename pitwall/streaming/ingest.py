@@ -102,7 +102,7 @@ def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
     return spark.read.parquet(quarantine_root).select(*QUARANTINE_COLUMNS)
 
 
-# ---- reference SQL -------------------------------------------------------
+# ---- the results as SQL ------------------------------------------------
 
 INGEST_RESULTS_SQL = landed_rows_sql(specs.RESULTS)
 INGEST_QUALIFYING_SQL = landed_rows_sql(specs.QUALIFYING)

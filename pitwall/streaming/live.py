@@ -79,7 +79,7 @@ def live_mart(spark: SparkSession, partials_root: str, races: DataFrame, circuit
     return marts.timing_by_names(read_partials(spark, partials_root), races, circuits, drivers, marts.LAP_MEASURES)
 
 
-# ---- reference SQL -------------------------------------------------------
+# ---- the results as SQL ------------------------------------------------
 
 
 def _live_sql() -> str:

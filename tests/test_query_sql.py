@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement gives the same rows as that SQL on an embedded engine."""
+"""Every query with a SQL statement of its result gives the same rows as that SQL on an embedded engine."""
 
 import math
 import os
@@ -104,7 +104,7 @@ def engines(data_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_dir, engines, scale, name):
+def test_query_matches_its_sql(spark, data_dir, engines, scale, name):
     job, sql = CASES[name]
     got = _rows(job(spark, os.path.join(data_dir, scale)).collect())
     want = _rows(engines[scale].execute(sql).fetchall())
