@@ -90,12 +90,19 @@ def start_ingest(
     return writer.start()
 
 
-def read_landed(spark: SparkSession, spec: specs.TableSpec, table_root: str) -> DataFrame:
-    """The landed raw rows (all batches), with the declared columns."""
+def read_landed(spark: SparkSession, spec: specs.TableSpec, table_root: str, parts: list[int] | None = None) -> DataFrame:
+    """The landed raw rows (all batches), with the declared columns.
+
+    ``parts`` restricts the read to those storage partitions; the filter is on
+    the partition column, so other partitions' folders are never opened.
+    """
     schema = spec.schema.add("batch", "long")
     if spec.partition_col:
         schema = schema.add(spec.partition_col, "long")
-    return spark.read.schema(schema).parquet(table_root).select(*spec.names)
+    df = spark.read.schema(schema).parquet(table_root)
+    if parts is not None and spec.partition_col:
+        df = df.where(F.col(spec.partition_col).isin(parts))
+    return df.select(*spec.names)
 
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:

@@ -35,7 +35,7 @@ def refresh_partials(spark: SparkSession, table_root: str, partials_root: str, p
     """Recompute per-(race, driver) lap partials for the given storage partitions."""
     if not parts:
         return
-    laps = read_landed(spark, SPEC, table_root).where(F.expr(SPEC.partition_expr).isin(parts))
+    laps = read_landed(spark, SPEC, table_root, parts)
     partials = marts.per_race_driver(models.fact_lap_times(laps).select("race_id", "driver_id", "milliseconds"))
     partials = partials.withColumn(SPEC.partition_col, F.expr(SPEC.partition_expr))
     partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SPEC.partition_col).parquet(
