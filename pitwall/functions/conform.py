@@ -25,7 +25,7 @@ def typed_sql(x: str, col: Col, keep_double: bool = False) -> str:
     computed from the unnarrowed value, as the publisher sees it).
     """
     if col.is_integral:
-        d = f"try_cast(trim({x}) AS DECIMAL(38,9))"
+        d = f"try_cast(trim({x}) AS DECIMAL(28,9))"
         v = f"try_cast(CASE WHEN {d} = floor({d}) THEN floor({d}) END AS BIGINT)"
         if col.range is not None:
             v = f"CASE WHEN {v} BETWEEN {col.range[0]} AND {col.range[1]} THEN {v} END"
@@ -63,7 +63,7 @@ def type_columns(df: DataFrame, cols: list[Col], keep_double: bool = False) -> D
     df_cols = df.columns
     if not names:
         return df
-    parsed = df.selectExpr(*stage(lambda x, c: f"try_cast(trim({x}) AS DECIMAL(38,9))" if c.is_integral else x))
+    parsed = df.selectExpr(*stage(lambda x, c: f"try_cast(trim({x}) AS DECIMAL(28,9))" if c.is_integral else x))
     whole = parsed.selectExpr(
         *stage(lambda x, c: f"CASE WHEN {x} = floor({x}) THEN try_cast(floor({x}) AS BIGINT) END" if c.is_integral else x)
     )

@@ -24,7 +24,7 @@ def whole_number(text: Column) -> Column:
     Anything else -- a non-zero fraction, non-numeric text, an empty string --
     gives NULL, so callers can treat it as missing or reject it.
     """
-    d = F.trim(text).try_cast("decimal(38,9)")
+    d = F.trim(text).try_cast("decimal(28,9)")
     return F.when(d == F.floor(d), F.floor(d).try_cast("long"))
 
 

@@ -134,7 +134,7 @@ def _field_sql(name: str) -> str:
 def _typed_field_sql(name: str, col: specs.Col) -> str:
     x = _field_sql(name)
     if col.is_integral:
-        d = f"try_cast(trim({x}) AS DECIMAL(38,9))"
+        d = f"try_cast(trim({x}) AS DECIMAL(28,9))"
         v = f"CASE WHEN {d} = floor({d}) THEN try_cast(floor({d}) AS BIGINT) END"
         if col.range is not None:
             v = f"CASE WHEN {v} BETWEEN {col.range[0]} AND {col.range[1]} THEN {v} END"

@@ -53,3 +53,9 @@ def test_round_half_even_on_binary_doubles(spark):
     df = spark.createDataFrame(cases, "x double, want double")
     for r in df.select("want", round_half_even("x", 2).alias("got")).collect():
         assert abs(r.got - r.want) < 1e-12
+
+
+def test_tiny_fractions_are_not_whole(spark):
+    df = spark.createDataFrame([("12.000000001",), ("12.000000000",)], "t string")
+    got = [r.v for r in df.select(whole_number(F.col("t")).alias("v")).collect()]
+    assert got == [None, 12]
