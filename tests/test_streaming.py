@@ -105,3 +105,23 @@ def test_live_mart_equals_batch_mart(spark, data_dir, scratch):
     got = live.live_mart(spark, partials, t("races"), t("circuits"), t("drivers"))
     want = marts.mart_lap_time_analysis(ingest.read_landed(spark, specs.LAP_TIMES, table), t("races"), t("circuits"), t("drivers"))
     assert canon(got.collect()) == canon(want.collect())
+
+
+def test_compacting_landed_batches_keeps_current_rows(spark, small, scratch):
+    from pitwall.operators.dedup import latest_version
+
+    spec = specs.LAP_TIMES
+    messages = read_table(spark, small, "event_messages").where(F.col("topic") == spec.topic)
+    run = ingest.landing_batch(spec, f"{scratch}/raw", f"{scratch}/q")
+    run(messages, 0)
+    run(messages.where(F.col("offset") % 2 == 0), 1)
+    first = ingest.compact_landed(spark, spec, f"{scratch}/raw", f"{scratch}/gen")
+    assert first["last_batch"] == 1
+    run(messages.where(F.col("offset") % 3 == 0), 2)
+    landed = ingest.read_landed(spark, spec, f"{scratch}/raw")
+    current = ingest.read_raw(spark, spec, f"{scratch}/raw", f"{scratch}/gen")
+    assert canon(latest_version(current, spec.key).collect()) == canon(latest_version(landed, spec.key).collect())
+    second = ingest.compact_landed(spark, spec, f"{scratch}/raw", f"{scratch}/gen")
+    assert second["last_batch"] == 2
+    again = ingest.read_raw(spark, spec, f"{scratch}/raw", f"{scratch}/gen")
+    assert canon(again.collect()) == canon(latest_version(landed, spec.key).collect())
