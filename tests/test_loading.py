@@ -187,3 +187,19 @@ def test_csv_lines_from_files(spark, scratch):
     open(f"{scratch}/src/drivers/empty.csv", "w").close()
     with pytest.raises(ValueError):
         csv_lines(spark, f"{scratch}/src")
+
+
+def test_published_messages_decode_back_to_their_rows(spark, small, scratch):
+    from pitwall.streaming import ingest
+
+    lines = read_table(spark, small, "source_lines")
+    audit = AuditLog(spark, f"{scratch}/monitoring", clock=fixed_clock)
+    for name in ("results", "pit_stops"):
+        spec = specs.RAW_TABLES[name]
+        loading.event_backfill(spark, lines, f"{scratch}/topics", audit, run_id="run-9", tables=[name]).count()
+        records = spark.read.parquet(f"{scratch}/topics/{spec.topic}")
+        landed, bad = ingest.land(records, spec)
+        assert bad.count() == 0
+        data = [c.name for c in spec.data_columns]
+        want = conform_lines(lines, spec).select(*data)
+        assert sorted(map(tuple, landed.select(*data).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
