@@ -145,7 +145,7 @@ def warehouse_build(
     raw: Callable[[str], DataFrame],
     root: str,
     register: bool = True,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> BuildResult:
     """Build, test and publish every model; returns what was published, tested and skipped.
 
