@@ -36,7 +36,11 @@ QUARANTINE_COLUMNS = ("topic", "partition", "offset", "timestamp", "parsed", "va
 
 def land(records: DataFrame, spec: specs.TableSpec) -> tuple[DataFrame, DataFrame]:
     """Split a batch of records into landed raw rows and quarantined records."""
-    decoded = decode_rows(records, spec)
+    return split_decoded(decode_rows(records, spec), spec)
+
+
+def split_decoded(decoded: DataFrame, spec: specs.TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Landed rows and quarantined records of already decoded records."""
     rows = decoded.where(F.col("complete")).select(
         *[c.name for c in spec.data_columns], F.date_trunc("millisecond", F.col("timestamp")).alias(spec.version)
     )
@@ -62,13 +66,14 @@ def landing_batch(spec: specs.TableSpec, table_root: str, quarantine_root: str)
     """The ``foreachBatch`` function that lands one micro-batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Decode once; the landed write (sampling, then shuffle) and the quarantine reuse it.
+        decoded = decode_rows(batch, spec).persist()
         try:
-            rows, bad = land(batch, spec)
+            rows, bad = split_decoded(decoded, spec)
             write_landed(rows, spec, table_root, batch_id)
             write_quarantine(bad, quarantine_root, batch_id)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     return run
 

@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall import specs
 from pitwall.plans import marts, models
-from pitwall.streaming.ingest import land, read_landed, write_landed, write_quarantine
+from pitwall.plans.messages import decode_rows
+from pitwall.streaming.ingest import read_landed, split_decoded, write_landed, write_quarantine
 
 SPEC = specs.LAP_TIMES
 
@@ -45,16 +46,16 @@ def refresh_partials(spark: SparkSession, table_root: str, partials_root: str, p
 
 def live_batch(spark: SparkSession, table_root: str, quarantine_root: str, partials_root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        decoded = decode_rows(batch, SPEC).persist()
         try:
-            rows, bad = land(batch, SPEC)
+            rows, bad = split_decoded(decoded, SPEC)
             write_landed(rows, SPEC, table_root, batch_id)
             write_quarantine(bad, quarantine_root, batch_id)
             # Partitions touched by this batch: at most one row per storage partition comes back.
             parts = [r[0] for r in rows.select(F.expr(SPEC.partition_expr)).distinct().collect()]
             refresh_partials(spark, table_root, partials_root, parts)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     return run
 
