@@ -50,10 +50,13 @@ class LoadError(Exception):
     """A source file or table that cannot be loaded as declared."""
 
 
-def file_checks(lines: DataFrame, spec: specs.TableSpec) -> DataFrame:
+def file_checks(lines: DataFrame, spec: specs.TableSpec, rows: DataFrame | None = None) -> DataFrame:
     """One row per file of a table: data lines, line span, rows breaking NOT NULL or range rules,
-    missing declared columns, and whether (and why) the file fails."""
-    rows = conform_lines(lines, spec)
+    missing declared columns, and whether (and why) the file fails.
+
+    ``rows`` may pass the table's already conformed rows so they are parsed once.
+    """
+    rows = rows if rows is not None else conform_lines(lines, spec)
     stats = rows.groupBy("path").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(~F.col("row_ok")).alias("bad_rows"),
@@ -123,9 +126,11 @@ def static_load(
     run_id = run_id or str(uuid.uuid4())
     clock = audit.clock
     order = {s.name: i for i, s in enumerate(specs.STATIC_TABLES)}
+    # Each table's lines are parsed once: validation and the load reuse the conformed rows.
+    conformed = {s.name: conform_lines(lines, s).persist() for s in specs.STATIC_TABLES}
     checks = None
     for spec in specs.STATIC_TABLES:
-        c = file_checks(lines, spec).withColumn("table_order", F.lit(order[spec.name]))
+        c = file_checks(lines, spec, conformed[spec.name]).withColumn("table_order", F.lit(order[spec.name]))
         checks = c if checks is None else checks.unionByName(c)
     checks = checks.checkpoint()
     first_fail = checks.where("failed").agg(F.min(F.struct("table_order", "path", "reason")).alias("f")).first()["f"]
@@ -138,7 +143,7 @@ def static_load(
         accepted = processed.where((F.col("target_table") == spec.name) & ~F.col("failed"))
         started = clock()
         # One loaded_at for the table's accepted files, all written in one job.
-        rows = conform_lines(lines, spec).join(accepted.select("path"), "path", "left_semi")
+        rows = conformed[spec.name].join(accepted.select("path"), "path", "left_semi")
         write_raw(rows.withColumn("loaded_at", F.lit(millis(started)).cast("timestamp")), spec, raw_root)
         audit.batches_from(_batch_rows(accepted, run_id, started, clock(), clock()))
 
@@ -155,6 +160,9 @@ def static_load(
                 raise err
     except LoadError:
         pass
+    finally:
+        for df in conformed.values():
+            df.unpersist()
     return processed.orderBy("table_order", "path").select(
         "target_table",
         "path",
@@ -255,10 +263,12 @@ def event_backfill(
     chosen = select_tables(tables)
     run_id = run_id or str(uuid.uuid4())
     clock = audit.clock
-    # Validate every chosen table in one pass; one row per file, materialised once.
+    # Each table's lines are parsed once (floats kept as doubles for the ids); validation
+    # of every chosen table is one pass, one row per file, materialised once.
+    conformed = {s.name: conform_lines(lines, s, keep_double=True).persist() for s in chosen}
     checks = None
     for spec in chosen:
-        c = file_checks(lines, spec)
+        c = file_checks(lines, spec, conformed[spec.name])
         checks = c if checks is None else checks.unionByName(c)
     checks = checks.checkpoint()
     # At most a few failing files come back, for the error message.
@@ -273,7 +283,7 @@ def event_backfill(
 
     def publish(spec: specs.TableSpec) -> DataFrame:
         started = clock()
-        rows = conform_lines(lines, spec, keep_double=True).withColumn("table", F.lit(spec.name))
+        rows = conformed[spec.name].withColumn("table", F.lit(spec.name))
         files = checks.where(F.col("target_table") == spec.name).select(
             F.lit(spec.name).alias("table"), "path", F.col("data_lines").alias("file_rows"), "first_line", "last_line"
         )
@@ -314,6 +324,9 @@ def event_backfill(
                 raise err
     except LoadError:
         pass
+    finally:
+        for df in conformed.values():
+            df.unpersist()
     if not published:
         return spark.createDataFrame([], BACKFILL_SCHEMA)
     out = published[0]
