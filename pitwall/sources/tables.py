@@ -56,3 +56,20 @@ class Tables:
 
     def raw(self) -> dict[str, DataFrame]:
         return {name: self(name) for name in specs.RAW_TABLES}
+
+
+def read_stored(spark: SparkSession, path: str, spec: specs.TableSpec, race_ids: list[int] | None = None) -> DataFrame:
+    """Read a raw table stored partitioned by its storage partition (e.g. a compacted generation).
+
+    With ``race_ids`` the read is limited to those races.  A filter on
+    ``race_id`` alone cannot prune ``race_id div 100`` folders, so the
+    derived predicate on the partition column is added as well and only the
+    folders holding those races are opened.
+    """
+    df = spark.read.parquet(path)
+    if race_ids is not None:
+        ids = sorted(set(int(r) for r in race_ids))
+        if spec.partition_col and spec.partition_col in df.columns and spec.partition_expr == "race_id div 100":
+            df = df.where(F.col(spec.partition_col).isin(sorted({r // 100 for r in ids})))
+        df = df.where(F.col("race_id").isin(ids))
+    return conform_to_spec(df, spec)

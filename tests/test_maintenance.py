@@ -81,3 +81,17 @@ def test_expire_skips_whole_expired_months(spark, scratch):
     stored = spark.read.parquet(f"{scratch}/audit")
     out = maintenance.expire_table(spark, stored, "ts", dt.datetime(2026, 12, 10, tzinfo=UTC), f"{scratch}/gen")
     assert [r.ts for r in out.collect()] == [dt.datetime(2026, 11, 20)]
+
+
+def test_reading_races_prunes_storage_partitions(spark, small, scratch):
+    from pitwall.sources.tables import read_stored
+
+    raw = read_table(spark, small, "lap_times")
+    maintenance.compact_table(spark, raw, specs.LAP_TIMES, f"{scratch}/laps")
+    path = current_generation(spark, f"{scratch}/laps")["path"]
+    some = [r.race_id for r in raw.select("race_id").distinct().limit(2).collect()]
+    got = read_stored(spark, path, specs.LAP_TIMES, some)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(race_part" in plan
+    want = latest_version(raw.where(F.col("race_id").isin(some)), specs.LAP_TIMES.key)
+    assert canon(got.collect()) == canon(want.collect())
