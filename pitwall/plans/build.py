@@ -14,6 +14,7 @@ are the same on every rebuild from unchanged raw tables.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -105,6 +106,7 @@ for _m, _c in NOT_NULL_ONLY:
 
 @dataclass
 class BuildResult:
+    root: str = ""
     published: list[tuple[str, str, int]] = field(default_factory=list)
     tests: list[tuple[str, str, str, int, str]] = field(default_factory=list)
     skipped: list[str] = field(default_factory=list)
@@ -125,7 +127,7 @@ def _run_tests(spark: SparkSession, name: str, df: DataFrame, root: str, result:
         if failures:
             passed = False
             rows = not_null_failures(df, col) if test == "not_null" else unique_failures(df, col)
-            rows.write.mode("overwrite").parquet(f"{root}/test_failures/{test}_{name}_{col}")
+            rows.write.mode("errorifexists").parquet(f"{root}/test_failures/{test}_{name}_{col}")
     return passed
 
 
@@ -149,12 +151,15 @@ def warehouse_build(
 ) -> BuildResult:
     """Build, test and publish every model; returns what was published, tested and skipped.
 
-    Models of one dependency level are independent, so their Spark jobs are
+    Each build writes into its own new folder below ``root`` (``build-<id>``)
+    and never touches earlier builds; the catalog tables are switched to the
+    new build's models.  Models of one dependency level are independent, so their Spark jobs are
     submitted concurrently (``parallelism`` at a time) and share the
     cluster; each model is written, counted from its file footers and tested
     before the next level starts.
     """
-    result = BuildResult()
+    root = f"{root.rstrip('/')}/build-{uuid.uuid4().hex}"
+    result = BuildResult(root=root)
     built: dict[str, DataFrame] = {}
     blocked: set[str] = set()
     if register:
@@ -169,7 +174,7 @@ def warehouse_build(
         else:
             df = _DERIVED[name](*[built[d] for d in deps])
         path = f"{root}/{layer}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         stored = spark.read.parquet(path)
         own = BuildResult()
         _run_tests(spark, name, stored, root, own)

@@ -99,6 +99,8 @@ def quality_suite(built: dict[str, DataFrame]) -> DataFrame:
 def run_quality_suite(built: dict[str, DataFrame], failures_root: str) -> DataFrame:
     """Run the suite now and keep each failing test's rows under ``failures_root/<test>_<model>``.
 
+    ``failures_root`` should be a new folder; existing data there is never replaced.
+
     Returns the per-test outcome (one small row per test, materialised).
     """
     outcome = quality_suite(built)
@@ -108,7 +110,7 @@ def run_quality_suite(built: dict[str, DataFrame], failures_root: str) -> DataFr
         if r.status == "fail":
             df = built[r.model]
             failing = df.where(F.col(r.column_name).isNull()) if r.test == "not_null" else unique_failures(df, r.column_name)
-            failing.write.mode("overwrite").parquet(f"{failures_root}/{r.test}_{r.model}")
+            failing.write.mode("errorifexists").parquet(f"{failures_root}/{r.test}_{r.model}")
     return spark.createDataFrame(rows, outcome.schema)
 
 

@@ -49,6 +49,11 @@ def split_decoded(decoded: DataFrame, spec: specs.TableSpec) -> tuple[DataFrame,
 
 
 def write_landed(rows: DataFrame, spec: specs.TableSpec, table_root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows into its own batch folder.
+
+    Overwrite mode only ever replaces this query's own output for the same
+    batch id -- a failed earlier attempt of the batch being retried.
+    """
     out = rows.select(*spec.names)
     target = f"{table_root}/batch={batch_id}"
     if spec.partition_expr is not None:

@@ -45,7 +45,7 @@ def test_build_skips_dependents_of_a_failing_test(spark, scratch):
     assert "stg_drivers" in published
     assert {"dim_drivers", "mart_driver_performance", "mart_lap_time_analysis", "mart_pit_stop_efficiency"} <= set(result.skipped)
     assert "mart_constructor_performance" in published and "mart_season_summary" in published
-    failing = spark.read.parquet(f"{scratch}/test_failures/not_null_stg_drivers_driver_id")
+    failing = spark.read.parquet(f"{result.root}/test_failures/not_null_stg_drivers_driver_id")
     assert failing.count() == 1 and failing.where(F.col("driver_id").isNull()).count() == 1
 
 
