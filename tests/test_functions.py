@@ -1,6 +1,8 @@
 import json
 import uuid
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pitwall import specs
@@ -59,3 +61,13 @@ def test_tiny_fractions_are_not_whole(spark):
     df = spark.createDataFrame([("12.000000001",), ("12.000000000",)], "t string")
     got = [r.v for r in df.select(whole_number(F.col("t")).alias("v")).collect()]
     assert got == [None, 12]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(max_size=12), min_size=1, max_size=30))
+def test_json_and_ids_match_python_on_any_text(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    rows = df.select("s", json_string("s").alias("j"), uuid5(F.col("s")).alias("u")).collect()
+    for r in rows:
+        assert r.j == json.dumps(r.s)
+        assert r.u == str(uuid.uuid5(EVENT_NAMESPACE, r.s))
