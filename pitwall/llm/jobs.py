@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontaminate, packing, pii, quality, simhash
+from pitwall.llm import decontaminate, language_model, packing, pages, pii, quality, simhash, toxicity, urls
 from pitwall.sources.tables import read_table
 
 #: Stands in for the secret key that a deployment passes to ``pii.pseudonymised``.
 PSEUDONYM_KEY = "set-your-own-key"
 
+#: Which hosts and paths are always or never taken; the longest fitting rule decides.
+URL_RULES = (
+    urls.Rule("allow", "org", "/"),
+    urls.Rule("block", "example.org", "/es/"),
+    urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"),
+    urls.Rule("block", "com", "/de/"),
+)
+
 
 def remainder(doc_id: Column, n: int) -> Column:
     """A fixed pseudo-random remainder of a document, from its id alone."""
@@ -52,3 +61,29 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their place in 1,024-token training sequences."""
     return packing.pack(read_table(spark, folder, "documents"), packing.Capacity(tokens=1024))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    found = read_table(spark, folder, "pages").select("page_id", "url", pages.main_text(F.col("html")).alias("text"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    return read_table(spark, folder, "pages").select("page_id", urls.url_verdict(F.col("url"), URL_RULES).alias("u")).select("page_id", "u.*")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, from labels of three quarters of the ids."""
+    docs = read_table(spark, folder, "documents")
+    held_out = remainder(F.col("doc_id"), 4) == 2
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit(docs.select("doc_id", "text", "lang").join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"), toxicity.threshold(F.col("lang"), model).alias("threshold"))
+    return scored.select("*", (F.col("score") >= 0.3).cast("int").alias("predicted"), (F.col("score") >= F.col("threshold")).alias("toxic_in_language"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learnt from nine tenths of the ids."""
+    return language_model.score_texts(read_table(spark, folder, "documents"), remainder(F.col("doc_id"), 10) == 0)

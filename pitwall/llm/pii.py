@@ -111,7 +111,10 @@ def date(value: Column, form: str, key: str) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ``ANY`` found; a value that isn't valid stays as it is."""
-    whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
+
+    def whole(pattern: str) -> Column:
+        return value.rlike(f"^(?:{pattern})$")
+
     octets = longs(F.split(value, r"\."))
     name, place = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[^0-9])|^\+[0-9]", 0)
