@@ -16,7 +16,7 @@ def discounts(counts):
     keep = {}
     for r in range(1, RELIABLE + 1):
         share = ((r + 1) * times[r] / (r * times[r - 1]) - beyond) / (1 - beyond) if times[r - 1] and beyond < 1 else 0
-        keep[r] = share if 0 < share < 1 else (r - 0.5) / r
+        keep[r] = round(65536 * (share if 0 < share < 1 else (r - 0.5) / r)) / 65536
     return lambda c: c * keep.get(c, 1)
 
 
@@ -35,7 +35,7 @@ class Plain:
 
     def word(self, w):
         kept = sum(map(self.word_keep, self.words.values()))
-        whole = self.n if self.n - kept > 1e-9 * self.n else self.n + 1
+        whole = self.n + (self.n > RELIABLE)
         return (self.word_keep(self.words[w]) if w in self.words else whole - kept) / whole
 
     def chance(self, h, w):
@@ -43,7 +43,7 @@ class Plain:
             return self.word(w)
         after = {b: c for (a, b), c in self.pairs.items() if a == h}
         kept = sum(map(self.pair_keep, after.values()))
-        whole = self.contexts[h] if self.contexts[h] - kept > 1e-9 * self.contexts[h] else self.contexts[h] + 1
+        whole = self.contexts[h] + (self.contexts[h] > RELIABLE)
         if w in after:
             return self.pair_keep(after[w]) / whole
         return (1 - kept / whole) / (1 - sum(map(self.word, after))) * self.word(w)
