@@ -173,19 +173,20 @@ def calibrated(scores: np.ndarray, toxic: np.ndarray, default: float) -> float:
     return float((ranked[at] + (ranked[at + 1] if at + 1 < len(ranked) else 0)) / 2)
 
 
-def fit(labelled: DataFrame, most: int = 2000, default: float = 0.3) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, most: int = 2000, default: float = 0.3) -> Model:
     """Train on labelled texts and calibrate a threshold for every language.
 
-    ``labelled`` has ``doc_id, text, lang, toxic``.  At most ``most`` texts of
-    each label are used, drawn by a hash of their ids; a fifth of them is held
-    back for the thresholds.  Rows without a label are left out; a language
+    ``docs`` has ``doc_id, text, lang``, ``labels`` has ``doc_id, toxic``.  At
+    most ``most`` texts of each label are used, drawn by a hash of their ids; a
+    fifth of them is held back for the thresholds.  The draw looks at labels
+    only, and the ids drawn, at most twice ``most``, go to the documents.  Rows
+    without an id or a label are left out; a language
     without both labels, or null, has the default threshold.  Without any
     labelled rows every text scores the same low value.
     """
-    rows = []
-    for label in (0, 1):
-        of_label = labelled.where(F.col("toxic") == label)
-        rows += of_label.orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(most).select("text", "lang", "toxic").collect()
+    drawn = [labels.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(most) for label in (0, 1)]
+    sample = F.broadcast(drawn[0].union(drawn[1]))
+    rows = sorted(docs.select("doc_id", "text", "lang").join(sample, "doc_id").collect(), key=lambda r: (r["toxic"], r["doc_id"]))
     texts = [r["text"].encode() if r["text"] is not None else None for r in rows]
     toxic, langs = np.array([r["toxic"] for r in rows], bool), np.array([r["lang"] or "" for r in rows], object)
     held = np.arange(len(rows)) % 5 == 4

@@ -22,7 +22,8 @@ def sample(n, seed, endings):
 
 def test_held_out_accuracy_on_unseen_forms(spark):
     schema = "doc_id long, text string, lang string, toxic int"
-    model = toxicity.fit(spark.createDataFrame(sample(900, 9, ENDINGS[:4]), schema))
+    known = spark.createDataFrame(sample(900, 9, ENDINGS[:4]), schema)
+    model = toxicity.fit(known.drop("toxic"), known.select("doc_id", "toxic"))
     test = spark.createDataFrame(sample(400, 10, ENDINGS[4:]), schema)
     rows = test.select("toxic", toxicity.toxicity(F.col("text"), model).alias("score"), toxicity.threshold(F.col("lang"), model).alias("t")).collect()
     assert sum((r["score"] >= 0.3) == r["toxic"] for r in rows) >= 0.97 * len(rows)
@@ -33,6 +34,6 @@ def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, toxic int"
     rows = [(1, None, None, 1), (2, "", "en", 0), (3, "a", "en", None), (None, "b " * 50000, "en", 1)]
     df = spark.createDataFrame(rows, schema)
-    for model in (toxicity.fit(df), toxicity.fit(df.limit(0))):
+    for model in (toxicity.fit(df.drop("toxic"), df.select("doc_id", "toxic")), toxicity.fit(df.limit(0), df.limit(0))):
         scores = [r[0] for r in df.select(toxicity.toxicity(F.col("text"), model)).collect()]
         assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
