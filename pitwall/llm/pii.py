@@ -25,6 +25,8 @@ ISO_DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
 DOT_DATE = r"(?<![0-9.])[0-3][0-9]\.[01][0-9]\.(?:19|20)[0-9]{2}(?![0-9])"
 #: Tried in this order at every place of a text.
 ANY = "|".join([EMAIL, SECRET, IP, ISO_DATE, DOT_DATE, SOCIAL, PHONE, CARD])
+#: Found in or before each of them, and quick to look for.
+HINT = "[0-9@=:]|AKIA"
 
 #: 1900-01-01 to 2099-12-31 are 73,049 days, 17 times 4,297: a date is a pair of numbers below these.
 FIRST_DAY, DAY_SIZES = "1900-01-01", (17, 4297)
@@ -135,9 +137,9 @@ def pseudonymised(text: Column, key: str) -> Column:
     between = F.split(text, ANY, -1)
     found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, key))
     joined = F.array_join(F.zip_with(between, F.concat(found, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    return F.when(text.rlike(ANY), joined).otherwise(text)
+    return F.when(text.rlike(HINT) & text.rlike(ANY), joined).otherwise(text)
 
 
 def n_personal(text: Column) -> Column:
     """How many values in a text look personal; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(ANY)), F.lit(0)).cast("long")
+    return F.when(text.rlike(HINT), F.regexp_count(text, F.lit(ANY))).otherwise(0).cast("long")
