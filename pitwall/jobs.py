@@ -24,8 +24,6 @@ from pitwall.streaming.rollup import read_rollup, start_rollup
 from pitwall.streaming.sources import table_stream, topic_records
 
 UTC = dt.timezone.utc
-# Clock used by the retention queries' published form: 2026-12-10 00:00:00 UTC.
-RETENTION_CLOCK = dt.datetime(2026, 12, 10, tzinfo=UTC)
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -169,20 +167,20 @@ def rollup_1m(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.rollup_1m(_batches(spark, folder))
 
 
-def rows_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return monitoring.rows_per_minute(_batches(spark, folder), *monitoring.TEST_RANGE)
+def rows_per_minute(spark: SparkSession, folder: str, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    return monitoring.rows_per_minute(_batches(spark, folder), start, end)
 
 
-def batches_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return monitoring.batches_per_minute(_batches(spark, folder), *monitoring.TEST_RANGE)
+def batches_per_minute(spark: SparkSession, folder: str, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    return monitoring.batches_per_minute(_batches(spark, folder), start, end)
 
 
-def duration_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return monitoring.duration_per_minute(_batches(spark, folder), *monitoring.TEST_RANGE)
+def duration_per_minute(spark: SparkSession, folder: str, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    return monitoring.duration_per_minute(_batches(spark, folder), start, end)
 
 
-def outcomes_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return monitoring.outcomes_per_minute(_batches(spark, folder), *monitoring.TEST_RANGE)
+def outcomes_per_minute(spark: SparkSession, folder: str, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    return monitoring.outcomes_per_minute(_batches(spark, folder), start, end)
 
 
 def rows_published(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,14 +274,14 @@ def compact_lap_times(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.compact_table(spark, raw, specs.LAP_TIMES, new_work_dir(spark, "compact/lap_times"))
 
 
-def expire_load_batches(spark: SparkSession, folder: str) -> DataFrame:
+def expire_load_batches(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     df = _batches(spark, folder)
-    return maintenance.expire_table(spark, df, "started_at", RETENTION_CLOCK, new_work_dir(spark, "retention/load_batches"))
+    return maintenance.expire_table(spark, df, "started_at", now or dt.datetime.now(UTC), new_work_dir(spark, "retention/load_batches"))
 
 
-def expire_run_status(spark: SparkSession, folder: str) -> DataFrame:
+def expire_run_status(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     df = _tables(spark, folder)("run_status")
-    return maintenance.expire_table(spark, df, "status_time", RETENTION_CLOCK, new_work_dir(spark, "retention/run_status"))
+    return maintenance.expire_table(spark, df, "status_time", now or dt.datetime.now(UTC), new_work_dir(spark, "retention/run_status"))
 
 
 # ---- loading ---------------------------------------------------------------------

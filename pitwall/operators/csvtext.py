@@ -33,7 +33,7 @@ def clean_line(line: Column) -> Column:
 # One CSV field after its leading comma: a quoted field ("" escapes a quote) or a run of
 # non-comma characters.  Lines are matched with a comma prepended, so every match is
 # non-empty and an empty first field is not skipped.
-_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
+_FIELD = ',("(?:[^"]|"")*+"|[^,]*)'
 
 
 def unquote(field: Column) -> Column:

@@ -30,10 +30,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,7 +43,8 @@ from pitwall.functions.sqltext import ident, lit
 from pitwall.operators.batches import batch_of, check_batch_size, number_lines
 from pitwall.operators.layout import clustered
 from pitwall.operators.csvtext import conform_lines, file_headers, folder_of
-from pitwall.plans.audit import AuditLog, elapsed_ms, millis
+from pitwall.plans.audit import AuditLog, elapsed_ms
+from pitwall.session import path_exists
 
 class LoadError(Exception):
     """A source file or table that cannot be loaded as declared."""
@@ -142,17 +142,21 @@ def static_load(
     def load(spec: specs.TableSpec) -> None:
         accepted = processed.where((F.col("target_table") == spec.name) & ~F.col("failed"))
         started = clock()
-        # One loaded_at for the table's accepted files, all written in one job.
-        rows = conformed[spec.name].join(accepted.select("path"), "path", "left_semi")
-        write_raw(rows.withColumn("loaded_at", F.lit(millis(started)).cast("timestamp")), spec, raw_root)
+        # Stamps rise in path order, so a correction in a later file is the newer version.
+        nth = F.row_number().over(Window.partitionBy("target_table").orderBy("path"))
+        stamps = accepted.select("path", F.timestamp_millis(F.lit(epoch_micros(started) // 1000) + nth - 1).alias("loaded_at"))
+        try:
+            write_raw(conformed[spec.name].drop("loaded_at").join(stamps, "path"), spec, raw_root)
+        except Exception as err:
+            audit.failed_batch(run_id, spec.name, spec.name, started, err)
+            raise
         audit.batches_from(_batch_rows(accepted, run_id, started, clock(), clock()))
 
     try:
         with audit.run("load_static", run_id):
-            # Accepted files of different tables are independent: their writes run concurrently.
-            tables = [s for s in specs.STATIC_TABLES if order[s.name] <= last]
-            with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-                list(pool.map(load, tables))
+            # In order: nothing is loaded after a failure.
+            for spec in specs.STATIC_TABLES[: last + 1]:
+                load(spec)
             if first_fail is not None:
                 err = LoadError(f"{first_fail['path']}: {first_fail['reason']}")
                 table = specs.STATIC_TABLES[first_fail["table_order"]].name
@@ -199,31 +203,38 @@ def select_tables(tables: str | Sequence[str] | None) -> list[specs.TableSpec]:
     return [s for s in specs.EVENT_TABLES if s.name in names]
 
 
-def event_messages(rows: DataFrame, spec: specs.TableSpec, run_id: str, published_at: dt.datetime, topic: str) -> DataFrame:
+def epoch_micros(t: dt.datetime) -> int:
+    return round(t.timestamp() * 1_000_000)
+
+
+def event_messages(rows: DataFrame, spec: specs.TableSpec, run_id: str, first_published: dt.datetime, topic: str) -> DataFrame:
     """Conformed, numbered rows of one table as keyed messages (plus path, line_no, batch_number).
 
+    Each batch is published a millisecond after the one before, so its
+    corrections are the newer versions.
+
     Floating-point columns are still doubles here, as the publisher holds them.
     """
     data = spec.data_columns
-    stamp = published_at.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+    published = f"timestamp_micros({epoch_micros(first_published)} + (batch_number - 1) * 1000)"
     value = json_object_sql(
         [
             ("event_id", json_string_sql("event_id")),
             ("run_id", json_string_sql(lit(run_id))),
             ("source_file", json_string_sql(lit(f"{spec.name}.csv"))),
-            ("published_at", json_string_sql(lit(stamp))),
+            ("published_at", json_string_sql(f"date_format({published}, '{PUBLISHED_AT_FORMAT}')")),
         ]
         + [(c.name, json_value_sql(ident(c.name), T.DoubleType() if c.is_float else c.dtype)) for c in data],
         compact=False,
     )
     with_id = with_event_id(rows, spec)
     return with_id.selectExpr(
-        "path", "line_no", f"{lit(topic)} AS topic", "event_id", "batch_number", f"{value} AS value", "row_number"
+        "path", "line_no", f"{lit(topic)} AS topic", "event_id", "batch_number", f"{value} AS value", "row_number", f"{published} AS published_at"
     )
 
 
 def write_topic(
-    messages: DataFrame, topic: str, topic_root: str, published_at: dt.datetime, fmt: str = "files", options: dict | None = None
+    messages: DataFrame, topic: str, topic_root: str, first_offset: int = 0, fmt: str = "files", options: dict | None = None
 ) -> None:
     """Write keyed messages to their topic.
 
@@ -233,20 +244,30 @@ def write_topic(
     with offsets in publish order, which keeps corrections in arrival order.
     """
     keyed = messages.select(
-        F.encode("event_id", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), "topic", "row_number"
+        F.encode("event_id", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), "topic", "row_number", "published_at"
     )
     if fmt == "kafka":
-        keyed.drop("row_number").write.format("kafka").options(**(options or {})).save()
+        keyed.drop("row_number", "published_at").write.format("kafka").options(**(options or {})).save()
         return
     if fmt != "files":
         raise ValueError("fmt must be 'files' or 'kafka'")
     records = keyed.select(
-        "key", "value", "topic", F.lit(0).alias("partition"), (F.col("row_number") - 1).alias("offset"),
-        F.lit(published_at).cast("timestamp").alias("timestamp"),
+        "key", "value", "topic", F.lit(0).alias("partition"), (F.col("row_number") - 1 + first_offset).alias("offset"),
+        F.col("published_at").alias("timestamp"),
     )
     records.sortWithinPartitions("offset").write.mode("append").parquet(f"{topic_root}/{topic}")
 
 
+def topic_end(spark: SparkSession, path: str) -> tuple[int, dt.datetime | None]:
+    """The next free offset of a topic kept as files, and the time of its last record."""
+    if not path_exists(spark, path):
+        return 0, None
+    last = spark.read.parquet(path).agg(F.max("offset"), F.unix_micros(F.max("timestamp"))).first()
+    if last[0] is None:
+        return 0, None
+    return last[0] + 1, dt.datetime.fromtimestamp(last[1] / 1_000_000, dt.timezone.utc)
+
+
 def event_backfill(
     spark: SparkSession,
     lines: DataFrame,
@@ -271,13 +292,13 @@ def event_backfill(
         c = file_checks(lines, spec, conformed[spec.name])
         checks = c if checks is None else checks.unionByName(c)
     checks = checks.checkpoint()
-    # At most a few failing files come back, for the error message.
-    failing = checks.where("failed").orderBy("target_table", "path").limit(20).collect()
-    bad_tables = {r["target_table"] for r in failing}
+    # One row for each table with failing files: how many, and the first of them.
+    first = F.min(F.struct("path", "reason")).alias("first")
+    failing = {r["target_table"]: r for r in checks.where("failed").groupBy("target_table").agg(F.count("*").alias("n"), first).collect()}
     # Tables before the first failing one are published; the rest never are.
     to_publish: list[specs.TableSpec] = []
     for spec in chosen:
-        if spec.name in bad_tables:
+        if spec.name in failing:
             break
         to_publish.append(spec)
 
@@ -290,8 +311,14 @@ def event_backfill(
         numbered = number_lines(rows, "table", files=files)
         numbered = numbered.withColumn("batch_number", batch_of(F.col("row_number"), batch_size))
         topic = specs.topic_for(spec.name)
-        msgs = event_messages(numbered, spec, run_id, started, topic).checkpoint()
-        write_topic(msgs, topic, topic_root, started, fmt, options)
+        offset, latest = topic_end(spark, f"{topic_root}/{topic}") if fmt == "files" else (0, None)
+        begin = started if latest is None else max(started, latest + dt.timedelta(milliseconds=1))
+        try:
+            msgs = event_messages(numbered, spec, run_id, begin, topic).checkpoint()
+            write_topic(msgs, topic, topic_root, offset, fmt, options)
+        except Exception as err:
+            audit.failed_batch(run_id, f"{spec.name}.csv", spec.name, started, err)
+            raise
         finished = clock()
         per_batch = msgs.groupBy("batch_number").agg(F.count(F.lit(1)).alias("rows_loaded")).select(
             F.expr("uuid()").alias("batch_id"),
@@ -308,18 +335,17 @@ def event_backfill(
             F.lit(clock()).cast("timestamp").alias("created_at"),
         )
         audit.batches_from(per_batch)
-        return msgs.drop("row_number")
+        return msgs.drop("row_number", "published_at")
 
     published: list[DataFrame] = []
     try:
         with audit.run("replay_loader", run_id):
-            # Tables are independent once validated: their jobs are submitted concurrently.
-            with ThreadPoolExecutor(max_workers=max(1, len(to_publish))) as pool:
-                published = list(pool.map(publish, to_publish))
+            published = [publish(spec) for spec in to_publish]
             if len(to_publish) < len(chosen):
                 spec = chosen[len(to_publish)]
-                bad = [r for r in failing if r["target_table"] == spec.name]
-                err = LoadError("; ".join(f"{r['path']}: {r['reason']}" for r in bad))
+                bad = failing[spec.name]
+                more = f" ({bad['n'] - 1} more files fail)" if bad["n"] > 1 else ""
+                err = LoadError(f"{bad['first']['path']}: {bad['first']['reason']}{more}")
                 audit.failed_batch(run_id, f"{spec.name}.csv", spec.name, clock(), err)
                 raise err
     except LoadError:

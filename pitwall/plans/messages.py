@@ -10,6 +10,8 @@ deduplicated (arrival order decides the winning version later).
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,14 +53,33 @@ def target_table(topic: Column) -> Column:
     return F.replace(F.regexp_extract(topic, r"^[^.]+\.raw\.(.+)\.v[0-9]+$", 1), F.lit("-"), F.lit("_"))
 
 
+STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_values(records: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """Add ``parsed`` and a struct ``j`` of the value's fields as text."""
+    """Add ``parsed`` and a struct ``j`` of the value's fields as text.
+
+    A value parses if it is UTF-8 and one JSON object with nothing but white
+    space around it.  The parser stops at the end of the first value it reads,
+    so the text is read both as the only item of an array and as a field of an
+    object: whatever follows the object breaks one of the two.
+    """
     fields = fields or _all_fields()
     text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
-    j = F.from_json(text, text_schema(fields), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    is_object = F.ltrim(text).startswith("{")
-    parsed = F.coalesce(text.isNotNull() & is_object & j.isNotNull() & F.col(f"j.{CORRUPT}").isNull(), F.lit(False))
-    return records.withColumn("j", j).withColumn("parsed", parsed)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(text_schema(fields)), STRICT_JSON)
+    inner = T.StructType([T.StructField("v", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), inner, STRICT_JSON)
+    read = records.withColumn("items", items).withColumn("field", field)
+    j = F.get("items", F.lit(0))
+    is_object = F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{"))
+    whole = (F.size("items") == 1) & j.isNotNull() & j[CORRUPT].isNull() & F.col(f"field.{CORRUPT}").isNull()
+    parsed = F.coalesce(text.isNotNull() & is_object & whole, F.lit(False))
+    return read.withColumn("j", j).withColumn("parsed", parsed).drop("items", "field")
+
+
+def fitting(columns: list[specs.Col]) -> list[specs.Col]:
+    """The columns without their ranges: a topic's numbers only have to fit the type."""
+    return [dataclasses.replace(c, range=None) for c in columns]
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
@@ -68,7 +89,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
     # completeness is then a test on the typed columns of the record's table.
     cols = _all_typed_columns()
     texts = p.selectExpr("*", *[f"j.{ident(c.name)} AS {ident(c.name)}" for c in cols])
-    p = type_columns(texts, cols)
+    p = type_columns(texts, fitting(cols))
     required = {
         s.name: " AND ".join(f"{ident(c.name)} IS NOT NULL" for c in s.data_columns if not c.nullable) for s in specs.EVENT_TABLES
     }
@@ -98,7 +119,7 @@ def decode_rows(records: DataFrame, spec: specs.TableSpec) -> DataFrame:
         "topic", "partition", "offset", "timestamp", "value", "parsed",
         *[f"j.{ident(c.name)} AS {ident(c.name)}" for c in spec.data_columns],
     )
-    typed = type_columns(texts, list(spec.data_columns))
+    typed = type_columns(texts, fitting(list(spec.data_columns)))
     required = " AND ".join(f"{ident(c.name)} IS NOT NULL" for c in spec.data_columns if not c.nullable)
     return typed.selectExpr("*", f"parsed AND coalesce({required}, false) AS complete")
 

@@ -46,8 +46,10 @@ def sum_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def _in_range(load_batches: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Audit rows whose minute lies in ``[start, end]`` (both inclusive)."""
+def _in_range(load_batches: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    """Audit rows whose minute lies in ``[start, end]``, both inclusive; by default the 30 days up to now."""
+    end = end or dt.datetime.now(dt.timezone.utc)
+    start = start or end - dt.timedelta(days=30)
     lo = F.lit(start).cast("timestamp")
     hi = F.lit(end).cast("timestamp")
     coarse = (F.col("started_at") >= F.date_trunc("minute", lo)) & (
@@ -57,30 +59,30 @@ def _in_range(load_batches: DataFrame, start: dt.datetime, end: dt.datetime) ->
     return load_batches.where(coarse & exact)
 
 
-def _series(load_batches: DataFrame, start: dt.datetime, end: dt.datetime, by_table: bool) -> DataFrame:
+def _series(load_batches: DataFrame, start: dt.datetime | None, end: dt.datetime | None, by_table: bool) -> DataFrame:
     stats = rollup_1m(_in_range(load_batches, start, end))
     keys = [F.col("minute").alias("time")] + ([F.col("target_table")] if by_table else [])
     return stats.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in COUNTERS])
 
 
-def rows_per_minute(load_batches: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def rows_per_minute(load_batches: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
     s = _series(load_batches, start, end, True)
     return s.select("time", "target_table", F.col("rows_loaded").alias("rows_published")).orderBy("time", "target_table")
 
 
-def batches_per_minute(load_batches: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def batches_per_minute(load_batches: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
     s = _series(load_batches, start, end, True)
     return s.select("time", "target_table", "batches_count").orderBy("time", "target_table")
 
 
-def duration_per_minute(load_batches: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def duration_per_minute(load_batches: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
     """Mean batch duration per minute and table, failures included, 2 decimals."""
     s = _series(load_batches, start, end, True)
     avg = round_half_even(ratio(F.col("total_duration_ms"), F.col("batches_count")), 2)
     return s.select("time", "target_table", avg.alias("avg_duration_ms")).orderBy("time", "target_table")
 
 
-def outcomes_per_minute(load_batches: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def outcomes_per_minute(load_batches: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
     s = _series(load_batches, start, end, False)
     return s.select("time", F.col("success_count").alias("successful_batches"), F.col("failed_count").alias("failed_batches")).orderBy("time")
 
@@ -151,9 +153,7 @@ SELECT date_trunc('minute', started_at) AS minute, source_name, target_table,
 FROM load_batches GROUP BY 1, 2, 3
 """
 
-# The dashboard range used when checking the series: November 2026, both ends inclusive.
-TEST_RANGE = (dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc))
-
+# The series over November 2026, both ends inclusive.
 _RANGE_SQL = f"""
 SELECT * FROM ({ROLLUP_1M_SQL})
 WHERE minute BETWEEN TIMESTAMPTZ '2026-11-01 00:00:00+00' AND TIMESTAMPTZ '2026-12-01 00:00:00+00'

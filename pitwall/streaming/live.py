@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall import specs
 from pitwall.plans import marts, models
 from pitwall.plans.messages import decode_rows
+from pitwall.session import path_exists
 from pitwall.streaming.ingest import read_landed, split_decoded, write_landed, write_quarantine
 
 SPEC = specs.LAP_TIMES
@@ -72,6 +73,9 @@ def start_live(
 
 
 def read_partials(spark: SparkSession, partials_root: str) -> DataFrame:
+    """The maintained partials; none before the first lap has landed."""
+    if not path_exists(spark, partials_root):
+        return marts.per_race_driver(spark.createDataFrame([], "race_id bigint, driver_id bigint, milliseconds bigint"))
     return spark.read.parquet(partials_root).drop(SPEC.partition_col)
 
 

@@ -138,7 +138,8 @@ def test_event_backfill_ids_batches_and_topic(spark, small, scratch):
         assert r.batch_number == (k - 1) // 7 + 1
         value = json.loads(r.value)
         assert list(value)[:4] == ["event_id", "run_id", "source_file", "published_at"]
-        assert value["run_id"] == "run-7" and value["published_at"] == "2026-07-21 12:00:00.000000"
+        # Batches are a millisecond apart.
+        assert value["run_id"] == "run-7" and value["published_at"] == f"2026-07-21 12:00:00.{r.batch_number - 1:03d}000"
         assert {c: value[c] for c in row} == row
         assert r.topic == "f1.raw.lap-times.v1"
     records = spark.read.parquet(f"{scratch}/topics/f1.raw.lap-times.v1").collect()
@@ -203,3 +204,89 @@ def test_published_messages_decode_back_to_their_rows(spark, small, scratch):
         data = [c.name for c in spec.data_columns]
         want = conform_lines(lines, spec).select(*data)
         assert sorted(map(tuple, landed.select(*data).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+LAP_HEADER = "raceId,driverId,lap,position,time,milliseconds"
+RESULT_HEADER = "resultId,raceId,driverId,constructorId,number,grid,position,positionText,positionOrder,points,laps,time,milliseconds,fastestLap,rank,fastestLapTime,fastestLapSpeed,statusId"
+
+
+def test_many_failing_files_do_not_hide_another_table(spark, scratch):
+    # Made-up files: 25 lap files and one results file lack a value that must be there.
+    files = {f"lap_times/l{i:02d}.csv": [LAP_HEADER, "1,,1,1,1:30.000,90000"] for i in range(25)}
+    files["results/r.csv"] = [RESULT_HEADER, "1,1,,1,1,1,1,1,1,10,50,1:30:00,5400000,1,1,1:30.0,200,1"]
+    files["qualifying/q.csv"] = ["qualifyId,raceId,driverId,constructorId,number,position,q1,q2,q3", "1,1,1,1,1,1,1:30.0,,"]
+    audit = AuditLog(spark, f"{scratch}/monitoring", clock=fixed_clock)
+    out = loading.event_backfill(spark, lines_df(spark, files), f"{scratch}/topics", audit)
+    assert out.count() == 0 and not os.path.exists(f"{scratch}/topics")
+    failed = audit.read("load_batches").collect()
+    assert [(b.status, b.target_table) for b in failed] == [("failed", "results")]
+    assert [e.batch_id for e in audit.read("load_errors").collect()] == [failed[0].batch_id]
+
+
+def test_later_batches_and_runs_are_newer_and_offsets_go_on(spark, scratch):
+    # Made-up laps: the second batch corrects the first, the second run corrects both.
+    audit = AuditLog(spark, f"{scratch}/monitoring", clock=fixed_clock)
+    for times in ((90000, 80000), (70000, 60000)):
+        files = {"lap_times/l.csv": [LAP_HEADER, *(f"1,1,1,1,1:30.000,{ms}" for ms in times)]}
+        loading.event_backfill(spark, lines_df(spark, files), f"{scratch}/topics", audit, batch_size=1, tables=["lap_times"]).count()
+    records = sorted(spark.read.parquet(f"{scratch}/topics/{specs.LAP_TIMES.topic}").collect(), key=lambda r: r.offset)
+    assert [r.offset for r in records] == [0, 1, 2, 3]
+    assert [json.loads(r.value)["milliseconds"] for r in records] == [90000, 80000, 70000, 60000]
+    assert [r.timestamp for r in records] == sorted({r.timestamp for r in records})
+
+
+def test_later_static_file_is_newer(spark, scratch):
+    header = "constructorId,constructorRef,name,nationality,url"
+    files = {f"constructors/{n}.csv": [header, f"1,a,{n},British,http://c"] for n in ("one", "two", "three")}
+    audit = AuditLog(spark, f"{scratch}/monitoring", clock=fixed_clock)
+    loading.static_load(spark, lines_df(spark, files), f"{scratch}/raw", audit)
+    rows = spark.read.parquet(f"{scratch}/raw/constructors").orderBy("loaded_at").collect()
+    assert [r.name for r in rows] == ["one", "three", "two"] and len({r.loaded_at for r in rows}) == 3
+
+
+def test_failed_write_is_logged_and_stops_the_load(spark, scratch):
+    # A file stands where the constructors' folder should be, so their write fails.
+    os.makedirs(f"{scratch}/raw")
+    open(f"{scratch}/raw/constructors", "w").close()
+    files = {
+        "constructors/c.csv": ["constructorId,constructorRef,name,nationality,url", "1,a,A,British,http://c"],
+        "circuits/c.csv": ["circuitId,circuitRef,name,location,country,lat,lng,alt,url", "1,n,N,L,C,1.0,2.0,10,http://n"],
+    }
+    audit = AuditLog(spark, f"{scratch}/monitoring", clock=fixed_clock)
+    with pytest.raises(Exception):
+        loading.static_load(spark, lines_df(spark, files), f"{scratch}/raw", audit)
+    failed = [b for b in audit.read("load_batches").collect() if b.status == "failed"]
+    assert [b.target_table for b in failed] == ["constructors"] and not os.path.exists(f"{scratch}/raw/circuits")
+    assert [e.batch_id for e in audit.read("load_errors").collect()] == [failed[0].batch_id]
+
+
+def test_long_quoted_field(spark):
+    long = "x" * 100_000 + '""y'
+    df = spark.createDataFrame([(f'1,"{long}",2',)], "line string")
+    assert df.select(split_fields(F.col("line")).alias("f")).first().f == ["1", long.replace('""', '"'), "2"]
+
+
+@pytest.mark.parametrize(
+    "value, parsed",
+    [
+        ('{"event_id":"a"}', True),
+        ('\n {"event_id":"a"} \n', True),
+        ("{}", True),
+        ("{'event_id':'a'}", False),
+        ('{"event_id":"a"} xyz', False),
+        ('{"event_id":NaN}', False),
+        ('{"event_id":"a"}]', False),
+        ('{"event_id":"a"}] }', False),
+        ('{"event_id":"a"}} ,{', False),
+        ('{"event_id":"a"},{"event_id":"b"}', False),
+        ('["event_id"]', False),
+        ('{"event_id":"a"', False),
+        ("null", False),
+        ("", False),
+    ],
+)
+def test_only_whole_json_objects_parse(spark, value, parsed):
+    from pitwall.plans.messages import parse_values
+
+    row = parse_values(spark.createDataFrame([(value.encode(),)], "value binary")).first()
+    assert row.parsed is parsed and (not parsed or row.j.event_id == json.loads(value).get("event_id"))

@@ -1,7 +1,9 @@
 """Every query with a SQL statement of its result gives the same rows as that SQL on an embedded engine."""
 
+import datetime as dt
 import math
 import os
+from functools import partial
 
 import duckdb
 import pytest
@@ -10,6 +12,9 @@ from pitwall import jobs
 from pitwall.plans import build, loading, maintenance, marts, messages, models, monitoring, quality, reconcile, reports
 from pitwall.streaming import ingest, live
 
+# The range and the clock that the statements name.
+FIRST, LAST, LATER = (dt.datetime(2026, m, d, tzinfo=dt.timezone.utc) for m, d in ((11, 1), (12, 1), (12, 10)))
+
 CASES = {
     "stg_drivers": (jobs.stg_drivers, models.STG_DRIVERS_SQL),
     "stg_constructors": (jobs.stg_constructors, models.STG_CONSTRUCTORS_SQL),
@@ -38,10 +43,10 @@ CASES = {
     "fastest_pit_stops": (jobs.fastest_pit_stops, reports.FASTEST_PIT_STOPS_SQL),
     "best_laps": (jobs.best_laps, reports.BEST_LAPS_SQL),
     "rollup_1m": (jobs.rollup_1m, monitoring.ROLLUP_1M_SQL),
-    "rows_per_minute": (jobs.rows_per_minute, monitoring.ROWS_PER_MINUTE_SQL),
-    "batches_per_minute": (jobs.batches_per_minute, monitoring.BATCHES_PER_MINUTE_SQL),
-    "duration_per_minute": (jobs.duration_per_minute, monitoring.DURATION_PER_MINUTE_SQL),
-    "outcomes_per_minute": (jobs.outcomes_per_minute, monitoring.OUTCOMES_PER_MINUTE_SQL),
+    "rows_per_minute": (partial(jobs.rows_per_minute, start=FIRST, end=LAST), monitoring.ROWS_PER_MINUTE_SQL),
+    "batches_per_minute": (partial(jobs.batches_per_minute, start=FIRST, end=LAST), monitoring.BATCHES_PER_MINUTE_SQL),
+    "duration_per_minute": (partial(jobs.duration_per_minute, start=FIRST, end=LAST), monitoring.DURATION_PER_MINUTE_SQL),
+    "outcomes_per_minute": (partial(jobs.outcomes_per_minute, start=FIRST, end=LAST), monitoring.OUTCOMES_PER_MINUTE_SQL),
     "rows_published": (jobs.rows_published, monitoring.ROWS_PUBLISHED_SQL),
     "successful_batches": (jobs.successful_batches, monitoring.SUCCESSFUL_BATCHES_SQL),
     "failed_batches": (jobs.failed_batches, monitoring.FAILED_BATCHES_SQL),
@@ -61,8 +66,8 @@ CASES = {
     "lap_time_event_ids": (jobs.lap_time_event_ids, messages.LAP_TIME_EVENT_IDS_SQL),
     "compact_results": (jobs.compact_results, maintenance.COMPACT_RESULTS_SQL),
     "compact_lap_times": (jobs.compact_lap_times, maintenance.COMPACT_LAP_TIMES_SQL),
-    "expire_load_batches": (jobs.expire_load_batches, maintenance.EXPIRE_LOAD_BATCHES_SQL),
-    "expire_run_status": (jobs.expire_run_status, maintenance.EXPIRE_RUN_STATUS_SQL),
+    "expire_load_batches": (partial(jobs.expire_load_batches, now=LATER), maintenance.EXPIRE_LOAD_BATCHES_SQL),
+    "expire_run_status": (partial(jobs.expire_run_status, now=LATER), maintenance.EXPIRE_RUN_STATUS_SQL),
     "replay_batch_plan": (jobs.replay_batch_plan, loading.REPLAY_BATCH_PLAN_SQL),
     "ingest_results": (jobs.ingest_results, ingest.INGEST_RESULTS_SQL),
     "ingest_qualifying": (jobs.ingest_qualifying, ingest.INGEST_QUALIFYING_SQL),
