@@ -22,7 +22,7 @@ row with NULLs written out.  Messages are written to the table's topic as a
 Kafka sink would receive them; offline the topic is a folder of Parquet
 files with Kafka's record columns, which the ingestion streams read.  All
 batches of a table go out in one distributed write, so they share its start
-and finish times; consumers pace themselves (``maxOffsetsPerTrigger`` /
+and finish times, while their messages are stamped a millisecond apart; consumers pace themselves (``maxOffsetsPerTrigger`` /
 ``maxFilesPerTrigger``) instead of the producer sleeping between batches.
 """
 
