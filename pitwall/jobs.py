@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import specs
-from pitwall.plans import build, loading, maintenance, marts, messages, models, monitoring, quality, reconcile, reports, walkthrough
+from pitwall.plans import build, loading, maintenance, marts, messages, models, monitoring, quality, racing, reconcile, reports, runlog, walkthrough
 from pitwall.plans.audit import AuditLog
 from pitwall.session import new_work_dir, use_utc
 from pitwall.sources.tables import Tables, table_path
@@ -156,6 +156,15 @@ def best_laps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.best_laps(mart_lap_time_analysis(spark, folder))
 
 
+def driver_standings(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return racing.driver_standings(t("results"), t("races"))
+
+
+def race_lap_chart(spark: SparkSession, folder: str) -> DataFrame:
+    return racing.race_lap_chart(_tables(spark, folder)("lap_times"))
+
+
 # ---- monitoring ------------------------------------------------------------------
 
 
@@ -215,6 +224,20 @@ def producer_summary(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.producer_summary(_batches(spark, folder))
 
 
+def load_errors_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return runlog.load_errors_report(t("load_errors"), t("load_batches"))
+
+
+def run_history(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.run_history(_tables(spark, folder)("run_status"))
+
+
+def topic_lag(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return runlog.topic_lag(t("event_messages"), t("landed_records"))
+
+
 # ---- quality and reconciliation ----------------------------------------------------
 
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from pitwall import jobs
-from pitwall.plans import build, loading, maintenance, marts, messages, models, monitoring, quality, reconcile, reports
+from pitwall.plans import build, loading, maintenance, marts, messages, models, monitoring, quality, racing, reconcile, reports, runlog
 from pitwall.streaming import ingest, live
 
 # The range and the clock that the statements name.
@@ -42,6 +42,11 @@ CASES = {
     "wins_podiums": (jobs.wins_podiums, reports.WINS_PODIUMS_SQL),
     "fastest_pit_stops": (jobs.fastest_pit_stops, reports.FASTEST_PIT_STOPS_SQL),
     "best_laps": (jobs.best_laps, reports.BEST_LAPS_SQL),
+    "driver_standings": (jobs.driver_standings, racing.DRIVER_STANDINGS_SQL),
+    "race_lap_chart": (jobs.race_lap_chart, racing.RACE_LAP_CHART_SQL),
+    "load_errors_report": (jobs.load_errors_report, runlog.LOAD_ERRORS_REPORT_SQL),
+    "run_history": (jobs.run_history, runlog.RUN_HISTORY_SQL),
+    "topic_lag": (jobs.topic_lag, runlog.TOPIC_LAG_SQL),
     "rollup_1m": (jobs.rollup_1m, monitoring.ROLLUP_1M_SQL),
     "rows_per_minute": (partial(jobs.rows_per_minute, start=FIRST, end=LAST), monitoring.ROWS_PER_MINUTE_SQL),
     "batches_per_minute": (partial(jobs.batches_per_minute, start=FIRST, end=LAST), monitoring.BATCHES_PER_MINUTE_SQL),
