@@ -298,15 +298,24 @@ def compact_lap_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expire_load_batches(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    df = _batches(spark, folder)
+    df = _tables(spark, folder).by_month("load_batches")
     return maintenance.expire_table(spark, df, "started_at", now or dt.datetime.now(UTC), new_work_dir(spark, "retention/load_batches"))
 
 
 def expire_run_status(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    df = _tables(spark, folder)("run_status")
+    df = _tables(spark, folder).by_month("run_status")
     return maintenance.expire_table(spark, df, "status_time", now or dt.datetime.now(UTC), new_work_dir(spark, "retention/run_status"))
 
 
+def table_upkeep(spark: SparkSession, folder: str, now: dt.datetime | None = None, target: str | None = None) -> DataFrame:
+    """Compact the raw tables and expire old log rows.
+
+    ``target`` is where the tables are kept from then on, and may be ``folder``; a fresh work folder by default.
+    """
+    root = target or new_work_dir(spark, "upkeep")
+    return maintenance.table_upkeep(spark, _tables(spark, folder), root, now or dt.datetime.now(UTC))
+
+
 # ---- loading ---------------------------------------------------------------------
 
 

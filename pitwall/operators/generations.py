@@ -2,13 +2,15 @@
 
 Plain Parquet has no transactions: deleting rows or overwriting a table
 that is being read both fail.  Upkeep jobs (compaction, retention) therefore
-write a complete new generation beside the old one and then publish it by
-creating the next numbered pointer file, ``<root>/_generations/<n>``, whose
-content names the generation folder plus any metadata (e.g. the last
-micro-batch folded in).  Creating a file that must not exist yet is atomic
-on every Hadoop file system, so a second concurrent writer fails instead of
-overwriting, and readers always see either the old or the new generation,
-never a half-written one.  Source data is untouched until the switch.
+write a complete new generation beside the old one and then publish it with
+the next numbered pointer file, ``<root>/_generations/<n>``, whose content
+names the generation folder plus any metadata (e.g. the last micro-batch
+folded in).  The pointer is written under another name and then renamed,
+which fails if the number is taken: a second writer never overwrites the
+first, and readers see either the old or the new generation, never a
+half-written one.  Source data is untouched until the switch, and since the
+generations lie in a folder that table scans ignore, ``<root>`` may be the
+folder of the table itself.
 """
 
 from __future__ import annotations
@@ -65,7 +67,7 @@ def publish_generation(
     """Write ``df`` as the next generation of the table at ``root`` and switch readers to it."""
     prev = current_generation(spark, root)
     number = (prev["number"] + 1) if prev else 1
-    gen_path = f"{root}/gen-{number:09d}-{uuid.uuid4().hex[:8]}"
+    gen_path = f"{root}/{POINTERS}/gen-{number:09d}-{uuid.uuid4().hex[:8]}"
     out = clustered(df, partition_by or [], sort_within or [])
     writer = out.write.mode("errorifexists")
     if partition_by:
@@ -73,14 +75,23 @@ def publish_generation(
     writer.parquet(gen_path)
     meta = dict(metadata or {})
     meta["path"] = gen_path
-    hpath, fs = _fs(spark, f"{root}/{POINTERS}/{number:09d}")
-    stream = fs.create(hpath, False)  # fails if another writer published this number first
+    _write_pointer(spark, f"{root}/{POINTERS}/{number:09d}", json.dumps(meta))
+    meta["number"] = number
+    return meta
+
+
+def _write_pointer(spark: SparkSession, path: str, text: str) -> None:
+    """Make a whole file appear at ``path``; fails if there is one already."""
+    temporary, fs = _fs(spark, f"{path}.{uuid.uuid4().hex}")
+    stream = fs.create(temporary, False)
     try:
-        stream.write(bytearray(json.dumps(meta).encode("utf-8")))
+        stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    meta["number"] = number
-    return meta
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.FileContext.getFileContext(temporary.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    files.rename(files.makeQualified(temporary), files.makeQualified(hadoop.Path(path)), no_options)
 
 
 def read_generation(spark: SparkSession, root: str) -> DataFrame:

@@ -45,15 +45,7 @@ def month_key(ts: Column) -> Column:
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
-def expired_months(now: dt.datetime, months: list[int], days: int = RETENTION_DAYS) -> list[int]:
-    """Months (``yyyymm``) whose every row has expired at ``now``."""
-    horizon = expiry_horizon(now, days)
-    out = []
-    for m in months:
-        y, mo = divmod(m, 100)
-        nxt = dt.datetime(y + (mo == 12), 1 if mo == 12 else mo + 1, 1, tzinfo=horizon.tzinfo)
-        # Every row of the month is before the next month's start; truncated to the
-        # second it is at most next - 1s, so the month is gone when next - 1s <= horizon.
-        if nxt - dt.timedelta(seconds=1) <= horizon:
-            out.append(m)
-    return out
+def first_living_month(now: dt.datetime, days: int = RETENTION_DAYS) -> int:
+    """The earliest month (``yyyymm``) that can hold a row inside the retention period at ``now``."""
+    first = expiry_horizon(now, days).replace(microsecond=0) + dt.timedelta(seconds=1)
+    return first.year * 100 + first.month

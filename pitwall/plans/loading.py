@@ -41,6 +41,7 @@ from pitwall.functions.ids import with_event_id
 from pitwall.functions.jsontext import json_object_sql, json_string_sql, json_value_sql
 from pitwall.functions.sqltext import ident, lit
 from pitwall.operators.batches import batch_of, check_batch_size, number_lines
+from pitwall.operators.generations import current_generation
 from pitwall.operators.layout import clustered
 from pitwall.operators.csvtext import conform_lines, file_headers, folder_of
 from pitwall.plans.audit import AuditLog, elapsed_ms
@@ -81,9 +82,14 @@ def file_checks(lines: DataFrame, spec: specs.TableSpec, rows: DataFrame | None
 
 
 def write_raw(df: DataFrame, spec: specs.TableSpec, raw_root: str) -> None:
-    """Append typed rows to a raw table, laid out by its storage partition and sorted by key."""
+    """Append typed rows to a raw table, laid out by its storage partition and sorted by key.
+
+    A table that upkeep has rewritten grows in its current generation.
+    """
     out = df.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns])
     path = f"{raw_root}/{spec.name}"
+    generation = current_generation(df.sparkSession, path)
+    path = path if generation is None else generation["path"]
     if spec.partition_expr is None:
         clustered(out, [], spec.key).write.mode("append").parquet(path)
         return

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from pitwall import specs
 from pitwall.operators.dedup import latest_version, latest_version_within
-from pitwall.operators.generations import publish_generation, read_generation
-from pitwall.operators.retention import expire_rows, expired_months, month_key
+from pitwall.operators.generations import current_generation, publish_generation, read_generation
+from pitwall.operators.retention import expire_rows, first_living_month, month_key
 from pitwall.plans.monitoring import sum_partials
 from pitwall.plans.sqltext import latest_rows_sql
+from pitwall.sources.tables import Tables
 
 PART = "race_part"
 
@@ -70,16 +71,37 @@ def expire_table(spark: SparkSession, df: DataFrame, ts_col: str, now: dt.dateti
     wholly past the horizon are excluded by partition pruning and never read.
     """
     if "month" in df.columns:
-        months = [r[0] for r in df.select("month").distinct().collect()]
-        gone = expired_months(now, months)
-        if gone:
-            df = df.where(~F.col("month").isin(gone))
-        df = df.drop("month")
+        df = df.where(F.col("month") >= first_living_month(now)).drop("month")
     kept = expire_rows(df, ts_col, now).withColumn("month", month_key(F.col(ts_col)))
     publish_generation(spark, root, kept, partition_by=["month"], sort_within=[ts_col])
     return read_generation(spark, root).drop("month").select(*df.columns)
 
 
+#: The time column of each log that retention applies to.
+LOG_TIMES = {"load_batches": "started_at", "load_errors": "occurred_at", "run_status": "status_time"}
+
+
+def table_upkeep(spark: SparkSession, tables: Tables, root: str, now: dt.datetime) -> DataFrame:
+    """Compact all raw tables and expire old log rows; returns each table's rows before and after.
+
+    Each table becomes a new generation at ``<root>/<name>``, which readers of ``root`` follow
+    from then on.  ``root`` may be the folder of ``tables`` itself.  Later runs start from what
+    ``root`` holds.  Loads into a table and its upkeep must not run at the same time.
+    """
+    kept = Tables(spark, root)
+    report = []
+    for name in [*specs.RAW_TABLES, *LOG_TIMES]:
+        target = f"{root.rstrip('/')}/{name}"
+        source = tables if current_generation(spark, target) is None else kept
+        before = source(name).count()
+        if name in LOG_TIMES:
+            after = expire_table(spark, source.by_month(name), LOG_TIMES[name], now, target)
+        else:
+            after = compact_table(spark, source(name), specs.spec(name), target)
+        report.append((name, before, after.count()))
+    return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
+
+
 # ---- the results as SQL ------------------------------------------------
 
 COMPACT_LAP_TIMES_SQL = f"SELECT * FROM {latest_rows_sql(specs.LAP_TIMES)}"
@@ -101,3 +123,17 @@ EXPIRE_RUN_STATUS_SQL = """
 SELECT * FROM run_status
 WHERE date_trunc('second', status_time) + INTERVAL 30 DAY > TIMESTAMPTZ '2026-12-10 00:00:00+00'
 """
+
+_STORED_IN = {s.name: (s.partition_expr or "0").replace(" div ", " // ") for s in specs.RAW_TABLES.values()}
+TABLE_UPKEEP_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_before, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(specs.spec(name).key)}, {part} FROM {name})) AS rows_after"
+        for name, part in _STORED_IN.items()
+    ]
+    + [
+        f"SELECT '{name}', count(*), "
+        f"count(*) FILTER (WHERE date_trunc('second', {time}) + INTERVAL 30 DAY > TIMESTAMPTZ '2026-12-10 00:00:00+00') FROM {name}"
+        for name, time in LOG_TIMES.items()
+    ]
+)

@@ -1,7 +1,8 @@
 """Reading stored tables.
 
 A table lives at ``<folder>/<name>.parquet`` or ``<folder>/<name>/`` (a
-partitioned directory).  Readers project the declared columns with their
+partitioned directory).  Once upkeep has published a new generation of it
+below ``<folder>/<name>/``, that is what readers see.  Readers project the declared columns with their
 declared types so downstream plans see one schema however the files were
 written; Catalyst prunes the projection down to the columns a plan uses and
 pushes filters into the Parquet scan.
@@ -13,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import specs
+from pitwall.operators.generations import current_generation
 from pitwall.session import path_exists
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     folder = folder.rstrip("/")
+    generation = current_generation(spark, f"{folder}/{name}")
+    if generation is not None:
+        return generation["path"]
     for candidate in (f"{folder}/{name}.parquet", f"{folder}/{name}"):
         if path_exists(spark, candidate):
             return candidate
@@ -54,6 +59,11 @@ class Tables:
     def __call__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def by_month(self, name: str) -> DataFrame:
+        """A log with its ``month`` column, if it is stored by month."""
+        df = self.spark.read.parquet(table_path(self.spark, self.folder, name))
+        return df.select(*specs.spec(name).names, *[c for c in df.columns if c == "month"])
+
     def raw(self) -> dict[str, DataFrame]:
         return {name: self(name) for name in specs.RAW_TABLES}
 

@@ -1,12 +1,17 @@
 import datetime as dt
+import os
+import shutil
 
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from pitwall import specs
+from pitwall import jobs, specs
 from pitwall.operators.dedup import latest_version
-from pitwall.operators.generations import current_generation
-from pitwall.operators.retention import expire_rows, expired_months
+from pitwall.operators.generations import _write_pointer, current_generation
+from pitwall.operators.retention import expire_rows, first_living_month
 from pitwall.plans import maintenance
+from pitwall.plans.loading import write_raw
 from pitwall.sources.tables import read_table
 
 from .helpers import canon, raw_table
@@ -62,7 +67,9 @@ def test_retention_boundary(spark):
     df = spark.createDataFrame(rows, "ts timestamp")
     kept = [r.ts for r in expire_rows(df, "ts", now).collect()]
     assert kept == [dt.datetime(2026, 11, 10, 0, 0, 1)]
-    assert expired_months(now, [202610, 202611, 202612]) == [202610]
+    assert first_living_month(now) == 202611
+    # The last second of November leaves nothing of November alive.
+    assert first_living_month(dt.datetime(2026, 12, 30, 23, 59, 59, tzinfo=UTC)) == 202612
 
 
 def test_expire_job_rewrites_by_month(spark, small, scratch):
@@ -95,3 +102,33 @@ def test_reading_races_prunes_storage_partitions(spark, small, scratch):
     assert "PartitionFilters: [isnotnull(race_part" in plan
     want = latest_version(raw.where(F.col("race_id").isin(some)), specs.LAP_TIMES.key)
     assert canon(got.collect()) == canon(want.collect())
+
+
+def test_readers_follow_upkeep_of_their_own_folder(spark, data_dir, scratch):
+    folder = f"{scratch}/tables"
+    shutil.copytree(os.path.join(data_dir, "odd"), folder)
+    now = dt.datetime(2026, 12, 10, tzinfo=UTC)
+    models = (jobs.stg_results, jobs.stg_races, jobs.stg_drivers, jobs.stg_lap_times)
+    before = [canon(m(spark, folder).collect()) for m in models]
+    first = {r.table_name: (r.rows_before, r.rows_after) for r in jobs.table_upkeep(spark, folder, now, folder).collect()}
+    assert "_generations" in jobs.stg_results(spark, folder).inputFiles()[0]
+    assert [canon(m(spark, folder).collect()) for m in models] == before
+    assert first["lap_times"][1] == len(before[3]) < first["lap_times"][0]
+    again = {r.table_name: (r.rows_before, r.rows_after) for r in jobs.table_upkeep(spark, folder, now, folder).collect()}
+    assert again == {name: (after, after) for name, (_, after) in first.items()}
+
+
+def test_loads_after_upkeep_are_seen(spark, scratch):
+    old = raw_table(spark, specs.CONSTRUCTORS, [dict(constructor_id=1, v=0), dict(constructor_id=1, v=1)])
+    write_raw(old, specs.CONSTRUCTORS, scratch)
+    maintenance.compact_table(spark, old, specs.CONSTRUCTORS, f"{scratch}/constructors")
+    write_raw(raw_table(spark, specs.CONSTRUCTORS, [dict(constructor_id=2)]), specs.CONSTRUCTORS, scratch)
+    assert sorted(r.constructor_id for r in read_table(spark, scratch, "constructors").collect()) == [1, 2]
+
+
+def test_second_writer_of_a_generation_fails(spark, scratch):
+    _write_pointer(spark, f"{scratch}/000000001", "first")
+    with pytest.raises(Py4JJavaError):
+        _write_pointer(spark, f"{scratch}/000000001", "second")
+    with open(f"{scratch}/000000001") as f:
+        assert f.read() == "first"

@@ -73,6 +73,7 @@ CASES = {
     "compact_lap_times": (jobs.compact_lap_times, maintenance.COMPACT_LAP_TIMES_SQL),
     "expire_load_batches": (partial(jobs.expire_load_batches, now=LATER), maintenance.EXPIRE_LOAD_BATCHES_SQL),
     "expire_run_status": (partial(jobs.expire_run_status, now=LATER), maintenance.EXPIRE_RUN_STATUS_SQL),
+    "table_upkeep": (partial(jobs.table_upkeep, now=LATER), maintenance.TABLE_UPKEEP_SQL),
     "replay_batch_plan": (jobs.replay_batch_plan, loading.REPLAY_BATCH_PLAN_SQL),
     "ingest_results": (jobs.ingest_results, ingest.INGEST_RESULTS_SQL),
     "ingest_qualifying": (jobs.ingest_qualifying, ingest.INGEST_QUALIFYING_SQL),
