@@ -4,7 +4,9 @@
 ``<name>/`` directories).  Each function wires the readers to a plan and
 returns the lazy result; nothing is collected.  Parameters take their
 documented defaults; call the plan functions directly for other values.
-Jobs that keep state write below the session's ``spark.checkpoint.dir``.
+Jobs that keep state write below the session's ``spark.checkpoint.dir``, into
+a fresh folder, or into the folder given as ``target``: a later call with the
+same target appends to its tables and goes on where the last one stopped.
 """
 
 from __future__ import annotations
@@ -319,16 +321,16 @@ def table_upkeep(spark: SparkSession, folder: str, now: dt.datetime | None = Non
 # ---- loading ---------------------------------------------------------------------
 
 
-def static_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the dimension CSV files held in ``source_lines`` into fresh raw tables under the work folder."""
-    work = new_work_dir(spark, "static_load")
+def static_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the dimension CSV files held in ``source_lines`` into raw tables."""
+    work = target or new_work_dir(spark, "static_load")
     lines = _tables(spark, folder)("source_lines")
     return loading.static_load(spark, lines, f"{work}/raw", AuditLog(spark, f"{work}/monitoring"))
 
 
-def event_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the event CSV files held in ``source_lines`` to file-backed topics under the work folder."""
-    work = new_work_dir(spark, "event_backfill")
+def event_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the event CSV files held in ``source_lines`` to topics kept as files."""
+    work = target or new_work_dir(spark, "event_backfill")
     lines = _tables(spark, folder)("source_lines")
     return loading.event_backfill(spark, lines, f"{work}/topics", AuditLog(spark, f"{work}/monitoring"))
 
@@ -342,38 +344,38 @@ def replay_batch_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def _topic_files(folder: str) -> str:
     # The stored topic records of a folder, as a file-stream source path.
-    return f"{folder.rstrip('/')}/event_messages*"
+    return f"{folder.rstrip('/')}/event_messages{{.parquet,}}"
 
 
-def _ingest(spark: SparkSession, folder: str, spec: specs.TableSpec) -> DataFrame:
+def _ingest(spark: SparkSession, folder: str, spec: specs.TableSpec, target: str | None) -> DataFrame:
     use_utc(spark)
-    work = new_work_dir(spark, f"ingest/{spec.name}")
+    work = target or new_work_dir(spark, f"ingest/{spec.name}")
     records = topic_records(spark, _topic_files(folder), spec.topic)
-    q = start_ingest(records, spec, f"{work}/raw/{spec.name}", f"{work}/quarantine/{spec.name}", f"{work}/checkpoint")
+    q = start_ingest(records, spec, f"{work}/raw/{spec.name}", f"{work}/quarantine/{spec.name}", f"{work}/checkpoints/{spec.name}")
     q.awaitTermination()
     return read_landed(spark, spec, f"{work}/raw/{spec.name}")
 
 
-def ingest_results(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, specs.RESULTS)
+def ingest_results(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, specs.RESULTS, target)
 
 
-def ingest_qualifying(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, specs.QUALIFYING)
+def ingest_qualifying(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, specs.QUALIFYING, target)
 
 
-def ingest_lap_times(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, specs.LAP_TIMES)
+def ingest_lap_times(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, specs.LAP_TIMES, target)
 
 
-def ingest_pit_stops(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, specs.PIT_STOPS)
+def ingest_pit_stops(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, specs.PIT_STOPS, target)
 
 
-def rollup_1m_stream(spark: SparkSession, folder: str) -> DataFrame:
+def rollup_1m_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream the batch audit log into per-minute partials, then read the summed rollup."""
     use_utc(spark)
-    work = new_work_dir(spark, "rollup_1m_stream")
+    work = target or new_work_dir(spark, "rollup_1m_stream")
     source = table_path(spark, folder, "load_batches")
     rows = table_stream(spark, source if not source.endswith(".parquet") else source + "*", specs.LOAD_BATCHES)
     q = start_rollup(rows, f"{work}/partials", f"{work}/checkpoint")
@@ -381,10 +383,10 @@ def rollup_1m_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_rollup(spark, f"{work}/partials")
 
 
-def live_lap_time_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def live_lap_time_analysis(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream lap records into raw laps and maintained partials, then read the live mart."""
     t = _tables(spark, folder)
-    work = new_work_dir(spark, "live_lap_time_analysis")
+    work = target or new_work_dir(spark, "live_lap_time_analysis")
     records = topic_records(spark, _topic_files(folder), specs.LAP_TIMES.topic)
     q = start_live(records, f"{work}/raw/lap_times", f"{work}/quarantine/lap_times", f"{work}/partials", f"{work}/checkpoint")
     q.awaitTermination()

@@ -67,8 +67,13 @@ def write_quarantine(bad: DataFrame, quarantine_root: str, batch_id: int) -> Non
     bad.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
 
 
-def landing_batch(spec: specs.TableSpec, table_root: str, quarantine_root: str) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that lands one micro-batch."""
+def landing_batch(
+    spec: specs.TableSpec, table_root: str, quarantine_root: str, notes: tuple[str, str] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that lands one micro-batch.
+
+    ``notes`` is a folder for the numbers of records landed and set aside, and the name of the run.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         # Decode once; the landed write (sampling, then shuffle) and the quarantine reuse it.
@@ -77,6 +82,11 @@ def landing_batch(spec: specs.TableSpec, table_root: str, quarantine_root: str)
             rows, bad = split_decoded(decoded, spec)
             write_landed(rows, spec, table_root, batch_id)
             write_quarantine(bad, quarantine_root, batch_id)
+            if notes is not None:
+                folder, run_name = notes
+                complete = F.coalesce("complete", F.lit(False))
+                counts = decoded.agg(F.count_if(complete).alias("rows_added"), F.count_if(~complete).alias("set_aside"))
+                counts.withColumn("run", F.lit(run_name)).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
         finally:
             decoded.unpersist()
 
@@ -91,9 +101,10 @@ def start_ingest(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    notes: tuple[str, str] | None = None,
 ) -> StreamingQuery:
     """Start landing a topic stream into a raw table; returns the running query."""
-    writer = records.writeStream.foreachBatch(landing_batch(spec, table_root, quarantine_root)).option(
+    writer = records.writeStream.foreachBatch(landing_batch(spec, table_root, quarantine_root, notes)).option(
         "checkpointLocation", checkpoint
     ).queryName(f"ingest_{spec.name}")
     if available_now:

@@ -3,11 +3,11 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pitwall import specs
+from pitwall import jobs, specs
 from pitwall.plans import marts, monitoring
 from pitwall.plans.maintenance import compact_rollup
 from pitwall.sources.tables import read_table
-from pitwall.streaming import ingest, live, rollup
+from pitwall.streaming import ingest, live, rollup, schedule
 from pitwall.streaming.sources import table_stream, topic_records
 
 from .helpers import canon
@@ -125,3 +125,29 @@ def test_compacting_landed_batches_keeps_current_rows(spark, small, scratch):
     assert second["last_batch"] == 2
     again = ingest.read_raw(spark, spec, f"{scratch}/raw", f"{scratch}/gen")
     assert canon(again.collect()) == canon(latest_version(landed, spec.key).collect())
+
+
+def test_scheduled_runs_append_and_report_the_same_when_repeated(spark, small, scratch):
+    messages = read_table(spark, small, "event_messages")
+    staged = _split(messages, "timestamp", 2, f"{scratch}/staged")
+    source, root = f"{scratch}/source", f"{scratch}/landed"
+    reports = []
+    for k, part in enumerate(staged):
+        _feed(part, source, k)
+        reports.append(canon(schedule.land_new_records(spark, source, root, f"run{k}").collect()))
+        # Nothing new has arrived, so a repeated run appends nothing.
+        assert canon(schedule.land_new_records(spark, source, root, f"run{k}").collect()) == reports[k]
+    assert canon(schedule.run_report(spark, root, "run0").collect()) == reports[0]
+    for spec in specs.EVENT_TABLES:
+        rows, bad = ingest.land(messages.where(F.col("topic") == spec.topic), spec)
+        assert canon(ingest.read_landed(spark, spec, f"{root}/raw/{spec.name}").collect()) == canon(rows.collect())
+        own = [r for report in reports for r in report if r[1] == spec.name]
+        assert own[-1][4] == sum(r[2] for r in own) == rows.count()
+        assert sum(r[3] for r in own) == bad.count()
+    idle = schedule.land_new_records(spark, source, root, "run2").collect()
+    assert all(r.rows_added == r.set_aside == 0 < r.rows_total for r in idle)
+
+
+def test_jobs_go_on_in_a_lasting_target(spark, small, scratch):
+    once = jobs.ingest_pit_stops(spark, small, f"{scratch}/landed").count()
+    assert jobs.ingest_pit_stops(spark, small, f"{scratch}/landed").count() == once > 0
