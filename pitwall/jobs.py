@@ -328,6 +328,10 @@ def static_load(spark: SparkSession, folder: str, target: str | None = None) ->
     return loading.static_load(spark, lines, f"{work}/raw", AuditLog(spark, f"{work}/monitoring"))
 
 
+def check_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.check_source_files(_tables(spark, folder)("source_lines"))
+
+
 def event_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish the event CSV files held in ``source_lines`` to topics kept as files."""
     work = target or new_work_dir(spark, "event_backfill")

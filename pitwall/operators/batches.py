@@ -7,8 +7,7 @@ table into one task, so numbers are built from per-file offsets instead:
 * **Fast path.**  Source rows are file lines.  When every file's data lines
   are numbered densely (2, 3, ..., n), a row's number is the lines of
   earlier files plus ``line_no - 1``; the offsets are a running sum over one
-  row per file, joined back by path (adaptive execution broadcasts them when
-  their measured size allows).
+  row per file, joined back by path (broadcast when their count allows).
 * **General path.**  Otherwise rows are range-partitioned on the order,
   sorted inside each partition and tagged with a partition-local index; a
   prefix sum over the (partition, group) segment counts -- at most
@@ -24,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.csvtext import small_side
+
 
 def check_batch_size(size: int) -> int:
     if not isinstance(size, int) or size < 1:
@@ -67,7 +68,7 @@ def number_lines(
     # Rows of earlier files of the same group: a running sum over one row per file.
     w = Window.partitionBy(group).orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(group, "path", F.coalesce(F.sum("file_rows").over(w), F.lit(0)).cast("long").alias("rows_before"))
-    return rows.join(offsets, [group, "path"], "inner").withColumn(
+    return rows.join(small_side(offsets), [group, "path"], "inner").withColumn(
         out, (F.col("rows_before") + F.col("line_no") - F.lit(1)).cast("long")
     ).drop("rows_before")
 

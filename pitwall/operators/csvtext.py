@@ -1,23 +1,27 @@
 """CSV files held as text lines, parsed and conformed by Spark.
 
 Input is a DataFrame of ``(path, line_no, line)``: one row per line of each
-file, line 1 being the header.  Every line is parsed with Spark's CSV parser
-(standard quoting, ``""`` inside quotes), after removing a byte-order mark
-and a trailing carriage return.  Each file's header decides where each
-declared column sits, so files of one table may order, add or omit columns
-differently; the header row is joined back to the data lines by path.
+file, line 1 being the header.  :func:`read_sources` first makes one row of
+every record whose quoted fields run over several lines, drops blank lines and
+looks at each file's header once.  Records are then split with standard CSV
+quoting (``""`` inside quotes), after removing a byte-order mark and a
+trailing carriage return.  Each file's header decides where each declared
+column sits, so files of one table may order, add or omit columns differently.
 
 Conforming (per table spec): camelCase id headers become snake_case, the
 table's own header renames apply, extra columns are dropped, null tokens
 become NULL even when quoted, and values are typed (see
 :mod:`pitwall.functions.conform`).  ``missing`` lists declared columns the
 header lacks and ``row_ok`` says whether every NOT NULL column is present,
-non-null and in range, so callers can fail a whole file.
+non-null and in range and no field is left over, so callers can fail a whole
+file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall import specs
@@ -57,6 +61,76 @@ def folder_of(path: Column) -> Column:
     return F.element_at(F.split(path, "/"), -2)
 
 
+#: Tables of one row per file are broadcast up to this many files, and joined by shuffle beyond.
+BROADCAST_FILES = 100_000
+#: Lines are counted in blocks of this many, so that no task sees a whole file.
+BLOCK_LINES = 50_000
+
+
+@dataclass
+class Sources:
+    """CSV files ready to be conformed."""
+
+    records: DataFrame  #: ``path, line_no, line``: one row per record, headers included
+    headers: DataFrame  #: ``path, line``: each file's header
+    spans: dict[str, tuple[str, str]]  #: first and last path of each folder
+
+
+def small_side(files: DataFrame) -> DataFrame:
+    """A stored table of one row per file as the smaller side of a join: broadcast if its count allows."""
+    return F.broadcast(files) if files.count() <= BROADCAST_FILES else files
+
+
+def read_sources(lines: DataFrame) -> Sources:
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
+    odd = (quotes % 2).cast("long")
+    files = lines.groupBy("path").agg(F.max(odd).alias("torn")).checkpoint()
+    torn = files.where("torn = 1").select("path")
+    records = lines.select("path", "line_no", "line")
+    if torn.isEmpty():
+        records = not_blank(records)
+    else:
+        torn = small_side(torn)
+        whole = records.join(torn, "path", "left_anti")
+        records = not_blank(whole).unionByName(join_lines(records.join(torn, "path", "left_semi"), odd))
+    headers = records.where("line_no = 1").select("path", "line").checkpoint()
+    # One row per folder.
+    spans = files.groupBy(folder_of(F.col("path")).alias("folder")).agg(F.min("path"), F.max("path")).collect()
+    return Sources(records, headers, {folder: (first, last) for folder, first, last in spans})
+
+
+def not_blank(lines: DataFrame) -> DataFrame:
+    return lines.where("btrim(line, ' \\t\\r') <> ''")
+
+
+def join_lines(lines: DataFrame, odd: Column) -> DataFrame:
+    """One row per record, at its first line's number, of files where quoted fields hold line breaks.
+
+    A line starts inside a quoted field if the quotes before it in the file are odd in number.
+    They are counted within blocks of lines, and the blocks' sums are added up.  An unclosed
+    quote runs to the end of its file.
+    """
+    blocks = lines.withColumn("odd", odd).withColumn("block", F.floor(F.col("line_no") / BLOCK_LINES))
+    sums = blocks.groupBy("path", "block").agg(F.sum("odd").alias("n"))
+    earlier_blocks = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("path", "block", F.coalesce(F.sum("n").over(earlier_blocks), F.lit(0)).alias("earlier"))
+    earlier_lines = Window.partitionBy("path", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum("odd").over(earlier_lines), F.lit(0))
+    placed = blocks.withColumn("within", within).join(sums, ["path", "block"]).withColumn("before", F.col("within") + F.col("earlier"))
+    part = (F.col("before") % 2 == 1) | (F.col("odd") == 1)
+    text = F.struct("line_no", F.regexp_replace("line", "\r$", "").alias("line"))
+    joined = placed.where(part).groupBy("path", F.floor(F.col("before") / 2)).agg(F.array_sort(F.collect_list(text)).alias("parts"))
+    return not_blank(placed.where(~part).select("path", "line_no", "line")).unionByName(
+        joined.select("path", F.col("parts")[0]["line_no"].alias("line_no"), F.array_join("parts.line", "\n").alias("line"))
+    )
+
+
+def of_folder(df: DataFrame, sources: Sources, folder: str) -> DataFrame:
+    """The rows of one folder's files; the range of paths lets Parquet skip the others."""
+    first, last = sources.spans.get(folder, ("", ""))
+    return df.where(F.col("path").between(first, last) & (folder_of(F.col("path")) == folder))
+
+
 def header_name(h: Column, spec: specs.TableSpec) -> Column:
     """A header spelling mapped to the stored column name."""
     mapping = {**specs.CAMEL_CASE_HEADERS, **spec.header_renames}
@@ -65,39 +139,36 @@ def header_name(h: Column, spec: specs.TableSpec) -> Column:
     return F.coalesce(F.element_at(lookup, name), name)
 
 
-def conform_lines(lines: DataFrame, spec: specs.TableSpec, folder: str | None = None, keep_double: bool = False) -> DataFrame:
+def conform_lines(lines: DataFrame | Sources, spec: specs.TableSpec, keep_double: bool = False) -> DataFrame:
     """Typed rows of one table's CSV files.
 
     Returns ``path, line_no, <declared data columns>, row_ok, missing``.
     """
-    folder = folder or spec.name
-    mine = lines.where(folder_of(F.col("path")) == F.lit(folder)).select(
-        "path", "line_no", split_fields(F.col("line")).alias("fields")
-    )
+    sources = lines if isinstance(lines, Sources) else read_sources(lines)
+    mine = of_folder(sources.records, sources, spec.name).where("line_no > 1")
     # Where each declared column sits is worked out once per file, on the header row.
-    header = file_headers(lines, spec, folder).selectExpr(
+    header = file_headers(sources, spec).selectExpr(
         "path",
         "missing",
+        "size(header) AS width",
         *[f"CAST(nullif(array_position(header, {lit(c.name)}), 0) AS INT) AS {ident(_POS + c.name)}" for c in spec.data_columns],
     )
-    data = mine.where(F.col("line_no") > 1).join(header, "path", "left")
+    data = mine.select("path", "line_no", split_fields(F.col("line")).alias("fields")).join(header, "path", "left")
     texts = [
         f"{null_if_token_sql(f'try_element_at(fields, {ident(_POS + c.name)})')} AS {ident(c.name)}" for c in spec.data_columns
     ]
-    text_rows = data.selectExpr("path", "line_no", "coalesce(missing, array()) AS missing", *texts)
+    text_rows = data.selectExpr(
+        "path", "line_no", "coalesce(missing, array()) AS missing", "coalesce(size(fields) <= width, false) AS fits", *texts
+    )
     typed_rows = type_columns(text_rows, list(spec.data_columns), keep_double)
-    checks = [f"{ident(c.name)} IS NOT NULL" for c in spec.data_columns if not c.nullable] + ["size(missing) = 0"]
+    checks = [f"{ident(c.name)} IS NOT NULL" for c in spec.data_columns if not c.nullable] + ["size(missing) = 0", "fits"]
     declared = [c.name for c in spec.data_columns]
     return typed_rows.selectExpr("path", "line_no", *[ident(n) for n in declared], f"({' AND '.join(checks)}) AS row_ok", "missing")
 
 
-def file_headers(lines: DataFrame, spec: specs.TableSpec, folder: str | None = None) -> DataFrame:
+def file_headers(sources: Sources, spec: specs.TableSpec) -> DataFrame:
     """One row per file of the table: ``path``, mapped ``header`` and ``missing`` declared columns."""
-    folder = folder or spec.name
-    declared = [c.name for c in spec.data_columns]
-    h = lines.where((folder_of(F.col("path")) == F.lit(folder)) & (F.col("line_no") == 1)).select(
-        "path", F.transform(split_fields(F.col("line")), lambda x: header_name(x, spec)).alias("header")
-    )
-    return h.withColumn(
-        "missing", F.filter(F.array(*[F.lit(n) for n in declared]), lambda n: ~F.array_contains(F.col("header"), n))
-    )
+    declared = F.array(*[F.lit(c.name) for c in spec.data_columns])
+    names = F.transform(split_fields(F.col("line")), lambda x: header_name(x, spec))
+    headers = of_folder(small_side(sources.headers), sources, spec.name).select("path", names.alias("header"))
+    return headers.withColumn("missing", F.filter(declared, lambda n: ~F.array_contains(F.col("header"), n)))

@@ -31,6 +31,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ from pitwall.functions.sqltext import ident, lit
 from pitwall.operators.batches import batch_of, check_batch_size, number_lines
 from pitwall.operators.generations import current_generation
 from pitwall.operators.layout import clustered
-from pitwall.operators.csvtext import conform_lines, file_headers, folder_of
+from pitwall.operators.csvtext import Sources, conform_lines, file_headers, folder_of, read_sources, small_side
 from pitwall.plans.audit import AuditLog, elapsed_ms
 from pitwall.session import path_exists
 
@@ -51,20 +52,17 @@ class LoadError(Exception):
     """A source file or table that cannot be loaded as declared."""
 
 
-def file_checks(lines: DataFrame, spec: specs.TableSpec, rows: DataFrame | None = None) -> DataFrame:
+def file_checks(sources: Sources, spec: specs.TableSpec) -> DataFrame:
     """One row per file of a table: data lines, line span, rows breaking NOT NULL or range rules,
-    missing declared columns, and whether (and why) the file fails.
-
-    ``rows`` may pass the table's already conformed rows so they are parsed once.
-    """
-    rows = rows if rows is not None else conform_lines(lines, spec)
+    missing declared columns, and whether (and why) the file fails."""
+    rows = conform_lines(sources, spec)
     stats = rows.groupBy("path").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(~F.col("row_ok")).alias("bad_rows"),
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
     )
-    heads = file_headers(lines, spec).select("path", "missing")
+    heads = file_headers(sources, spec).select("path", "missing")
     out = heads.join(stats, "path", "left").select(
         F.lit(spec.name).alias("target_table"),
         "path",
@@ -76,7 +74,7 @@ def file_checks(lines: DataFrame, spec: specs.TableSpec, rows: DataFrame | None
     )
     reason = (
         F.when(F.size("missing") > 0, F.concat(F.lit("missing required columns "), F.array_join("missing", ", ")))
-        .when(F.col("bad_rows") > 0, F.concat(F.col("bad_rows").cast("string"), F.lit(" rows with NULL or out-of-range values in NOT NULL columns")))
+        .when(F.col("bad_rows") > 0, F.concat(F.col("bad_rows").cast("string"), F.lit(" rows with surplus fields, or NULL or out-of-range values in NOT NULL columns")))
     )
     return out.withColumn("reason", reason).withColumn("failed", F.col("reason").isNotNull())
 
@@ -126,17 +124,15 @@ def static_load(
 
     Validation is distributed; what reaches the driver is one value, the
     first failing file in processing order.  The per-file table is
-    checkpointed (one row per file) so the report, the writes and the audit
-    rows do not re-parse the sources.
+    checkpointed (one row per file) for the report, the writes and the audit.
     """
     run_id = run_id or str(uuid.uuid4())
     clock = audit.clock
     order = {s.name: i for i, s in enumerate(specs.STATIC_TABLES)}
-    # Each table's lines are parsed once: validation and the load reuse the conformed rows.
-    conformed = {s.name: conform_lines(lines, s).persist() for s in specs.STATIC_TABLES}
+    sources = read_sources(lines)
     checks = None
     for spec in specs.STATIC_TABLES:
-        c = file_checks(lines, spec, conformed[spec.name]).withColumn("table_order", F.lit(order[spec.name]))
+        c = file_checks(sources, spec).withColumn("table_order", F.lit(order[spec.name]))
         checks = c if checks is None else checks.unionByName(c)
     checks = checks.checkpoint()
     first_fail = checks.where("failed").agg(F.min(F.struct("table_order", "path", "reason")).alias("f")).first()["f"]
@@ -152,7 +148,7 @@ def static_load(
         nth = F.row_number().over(Window.partitionBy("target_table").orderBy("path"))
         stamps = accepted.select("path", F.timestamp_millis(F.lit(epoch_micros(started) // 1000) + nth - 1).alias("loaded_at"))
         try:
-            write_raw(conformed[spec.name].drop("loaded_at").join(stamps, "path"), spec, raw_root)
+            write_raw(conform_lines(sources, spec).join(small_side(stamps), "path"), spec, raw_root)
         except Exception as err:
             audit.failed_batch(run_id, spec.name, spec.name, started, err)
             raise
@@ -170,9 +166,6 @@ def static_load(
                 raise err
     except LoadError:
         pass
-    finally:
-        for df in conformed.values():
-            df.unpersist()
     return processed.orderBy("table_order", "path").select(
         "target_table",
         "path",
@@ -290,12 +283,10 @@ def event_backfill(
     chosen = select_tables(tables)
     run_id = run_id or str(uuid.uuid4())
     clock = audit.clock
-    # Each table's lines are parsed once (floats kept as doubles for the ids); validation
-    # of every chosen table is one pass, one row per file, materialised once.
-    conformed = {s.name: conform_lines(lines, s, keep_double=True).persist() for s in chosen}
+    sources = read_sources(lines)
     checks = None
     for spec in chosen:
-        c = file_checks(lines, spec, conformed[spec.name])
+        c = file_checks(sources, spec)
         checks = c if checks is None else checks.unionByName(c)
     checks = checks.checkpoint()
     # One row for each table with failing files: how many, and the first of them.
@@ -310,7 +301,8 @@ def event_backfill(
 
     def publish(spec: specs.TableSpec) -> DataFrame:
         started = clock()
-        rows = conformed[spec.name].withColumn("table", F.lit(spec.name))
+        # Floats stay doubles, as the event ids need them.
+        rows = conform_lines(sources, spec, keep_double=True).withColumn("table", F.lit(spec.name))
         files = checks.where(F.col("target_table") == spec.name).select(
             F.lit(spec.name).alias("table"), "path", F.col("data_lines").alias("file_rows"), "first_line", "last_line"
         )
@@ -320,19 +312,22 @@ def event_backfill(
         offset, latest = topic_end(spark, f"{topic_root}/{topic}") if fmt == "files" else (0, None)
         begin = started if latest is None else max(started, latest + dt.timedelta(milliseconds=1))
         try:
-            msgs = event_messages(numbered, spec, run_id, begin, topic).checkpoint()
+            msgs = event_messages(numbered, spec, run_id, begin, topic)
             write_topic(msgs, topic, topic_root, offset, fmt, options)
         except Exception as err:
             audit.failed_batch(run_id, f"{spec.name}.csv", spec.name, started, err)
             raise
         finished = clock()
-        per_batch = msgs.groupBy("batch_number").agg(F.count(F.lit(1)).alias("rows_loaded")).select(
+        # All batches are full but the last.
+        total = files.agg(F.sum("file_rows")).first()[0] or 0
+        rows_in_batch = F.least(F.lit(batch_size), F.lit(total) - F.col("id") * batch_size)
+        per_batch = spark.range(-(-total // batch_size)).select(
             F.expr("uuid()").alias("batch_id"),
             F.lit(run_id).alias("run_id"),
             F.lit(f"{spec.name}.csv").alias("source_name"),
             F.lit("raw").alias("target_database"),
             F.lit(spec.name).alias("target_table"),
-            F.col("rows_loaded").cast("long"),
+            rows_in_batch.cast("long").alias("rows_loaded"),
             F.lit(started).cast("timestamp").alias("started_at"),
             F.lit(finished).cast("timestamp").alias("finished_at"),
             F.lit(elapsed_ms(started, finished)).cast("long").alias("duration_ms"),
@@ -356,9 +351,6 @@ def event_backfill(
                 raise err
     except LoadError:
         pass
-    finally:
-        for df in conformed.values():
-            df.unpersist()
     if not published:
         return spark.createDataFrame([], BACKFILL_SCHEMA)
     out = published[0]
@@ -367,10 +359,26 @@ def event_backfill(
     return out
 
 
+def check_source_files(lines: DataFrame) -> DataFrame:
+    """Before a load: one row per CSV file, and one per raw table that has none, with what would fail."""
+    sources = read_sources(lines)
+    checks = reduce(DataFrame.unionByName, [file_checks(sources, spec) for spec in specs.RAW_TABLES.values()])
+    absent = [(name,) for name in specs.RAW_TABLES if name not in sources.spans]
+    found = checks.select(
+        "target_table", "path", F.col("data_lines").alias("records"), F.array_sort("missing").alias("missing_columns"),
+        F.when(F.size("missing") == 0, F.col("bad_rows")).alias("bad_records"), (~F.col("failed")).alias("loadable"),
+    )
+    nothing = lines.sparkSession.createDataFrame(absent, "target_table string").select(
+        "target_table", F.lit(None).cast("string").alias("path"), F.lit(0).cast("long").alias("records"),
+        F.lit(None).cast("array<string>").alias("missing_columns"), F.lit(None).cast("long").alias("bad_records"), F.lit(False).alias("loadable"),
+    )
+    return found.unionByName(nothing)
+
+
 def replay_batch_plan(lines: DataFrame, batch_size: int = 1000) -> DataFrame:
     """Per event table and batch: rows and the first and last source line of the batch."""
     check_batch_size(batch_size)
-    rows = lines.where(F.col("line_no") > 1).select(
+    rows = read_sources(lines).records.where(F.col("line_no") > 1).select(
         folder_of(F.col("path")).alias("target_table"), "path", "line_no"
     ).where(F.col("target_table").isin(*EVENT_TABLE_NAMES))
     numbered = number_lines(rows, "target_table")

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pitwall import specs
 from pitwall.functions.ids import EVENT_NAMESPACE
 from pitwall.operators.batches import number_in_order, number_lines
+from pitwall.operators import csvtext
 from pitwall.operators.csvtext import conform_lines, split_fields
 from pitwall.plans import loading
 from pitwall.plans.audit import AuditLog
+from pitwall.sources.csvfiles import csv_lines
 from pitwall.sources.tables import read_table
 
 FIXED = dt.datetime(2026, 7, 21, 12, 0, tzinfo=dt.timezone.utc)
@@ -179,8 +181,6 @@ def test_csv_lines_from_files(spark, scratch):
     os.makedirs(f"{scratch}/src/drivers")
     with open(f"{scratch}/src/drivers/d.csv", "w", newline="") as fh:
         fh.write('driverId,driverRef\r\n1,"a,b"\r\n2,c\r\n')
-    from pitwall.sources.csvfiles import csv_lines
-
     got = sorted(tuple(r) for r in csv_lines(spark, f"{scratch}/src").collect())
     assert got == [("drivers/d.csv", 1, "driverId,driverRef"), ("drivers/d.csv", 2, '1,"a,b"'), ("drivers/d.csv", 3, "2,c")]
     with pytest.raises(FileNotFoundError):
@@ -290,3 +290,53 @@ def test_only_whole_json_objects_parse(spark, value, parsed):
 
     row = parse_values(spark.createDataFrame([(value.encode(),)], "value binary")).first()
     assert row.parsed is parsed and (not parsed or row.j.event_id == json.loads(value).get("event_id"))
+
+
+def test_quoted_line_breaks_stay_in_their_record(spark, monkeypatch):
+    monkeypatch.setattr(csvtext, "BLOCK_LINES", 2)
+    # Made-up circuits: names over several lines, a blank line inside one of them and one between records.
+    text = (
+        "circuitId,circuitRef,name,location,country,lat,lng,alt,url\n"
+        '1,a,"North\r\n\n""Ring""",X,Y,1,2,3,u\n'
+        "2,b,South,X,Y,1,2,3,u\n\n"
+        '3,c,"East\nRing","X\nX",Y,1,2,3,u\n'
+        '4,d,"We,st",X,Y,1,2,3,u'
+    )
+    rows = conform_lines(lines_df(spark, {"circuits/c.csv": text.split("\n")}), specs.CIRCUITS).orderBy("line_no").collect()
+    assert [(r.line_no, r.name, r.location, r.row_ok) for r in rows] == [
+        (2, 'North\n\n"Ring"', "X", True), (5, "South", "X", True), (7, "East\nRing", "X\nX", True), (10, "We,st", "X", True),
+    ]
+
+
+def test_long_files_are_numbered_across_their_parts(spark, scratch):
+    os.makedirs(f"{scratch}/src/laps")
+    for name, n in (("a", 5000), ("b", 3)):
+        with open(f"{scratch}/src/laps/{name}.csv", "w") as f:
+            f.writelines(f"{name}{i}\n" for i in range(1, n + 1))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = csv_lines(spark, f"{scratch}/src").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 5003
+    assert all(r.line == f"{r.path[5]}{r.line_no}" for r in rows)
+
+
+def test_source_lines_are_not_shuffled_by_path(spark, small):
+    rows = conform_lines(read_table(spark, small, "source_lines"), specs.LAP_TIMES)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(path,lap_times/" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_check_source_files(spark):
+    # Made-up files: one sound, one with a surplus field and a missing driver, one without a column.
+    files = {
+        "pit_stops/a.csv": ["raceId,driverId,stop,lap,time,duration,milliseconds", "1,2,1,9,14:00:00,20.1,20100", ""],
+        "pit_stops/b.csv": ["raceId,driverId,stop,lap,time,duration,milliseconds", "1,2,1,9,14:00:00,20.1,20100,x", "1,NA,1,9,14:00:00,20.1,20100"],
+        "lap_times/a.csv": ["raceId,lap,position,time,milliseconds"],
+    }
+    got = {(r.target_table, r.path): tuple(r)[2:] for r in loading.check_source_files(lines_df(spark, files)).collect()}
+    assert got.pop(("pit_stops", "pit_stops/a.csv")) == (1, [], 0, True)
+    assert got.pop(("pit_stops", "pit_stops/b.csv")) == (2, [], 2, False)
+    assert got.pop(("lap_times", "lap_times/a.csv")) == (0, ["driver_id"], None, False)
+    assert got == {(t, None): (0, None, None, False) for t in specs.RAW_TABLES if t not in ("pit_stops", "lap_times")}
