@@ -72,7 +72,7 @@ class Sources:
     """CSV files ready to be conformed."""
 
     records: DataFrame  #: ``path, line_no, line``: one row per record, headers included
-    headers: DataFrame  #: ``path, line``: each file's header
+    headers: DataFrame  #: ``path, names``: each file's header
     spans: dict[str, tuple[str, str]]  #: first and last path of each folder
 
 
@@ -93,7 +93,7 @@ def read_sources(lines: DataFrame) -> Sources:
         torn = small_side(torn)
         whole = records.join(torn, "path", "left_anti")
         records = not_blank(whole).unionByName(join_lines(records.join(torn, "path", "left_semi"), odd))
-    headers = records.where("line_no = 1").select("path", "line").checkpoint()
+    headers = small_side(records.where("line_no = 1").select("path", split_fields(F.col("line")).alias("names")).checkpoint())
     # One row per folder.
     spans = files.groupBy(folder_of(F.col("path")).alias("folder")).agg(F.min("path"), F.max("path")).collect()
     return Sources(records, headers, {folder: (first, last) for folder, first, last in spans})
@@ -169,6 +169,6 @@ def conform_lines(lines: DataFrame | Sources, spec: specs.TableSpec, keep_double
 def file_headers(sources: Sources, spec: specs.TableSpec) -> DataFrame:
     """One row per file of the table: ``path``, mapped ``header`` and ``missing`` declared columns."""
     declared = F.array(*[F.lit(c.name) for c in spec.data_columns])
-    names = F.transform(split_fields(F.col("line")), lambda x: header_name(x, spec))
-    headers = of_folder(small_side(sources.headers), sources, spec.name).select("path", names.alias("header"))
+    names = F.transform("names", lambda x: header_name(x, spec))
+    headers = of_folder(sources.headers, sources, spec.name).select("path", names.alias("header"))
     return headers.withColumn("missing", F.filter(declared, lambda n: ~F.array_contains(F.col("header"), n)))

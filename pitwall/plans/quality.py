@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitwall.operators.quality import key_test_counts, null_count, unique_failures
@@ -36,6 +36,12 @@ NOT_NULL_ONLY = (
     ("mart_constructor_performance", "constructor_id"),
 )
 
+#: Tested models that the marts are built on.
+BUILT_ON = {
+    "mart_driver_performance": ("stg_drivers", "fact_race_results"),
+    "mart_constructor_performance": ("stg_constructors", "fact_race_results"),
+}
+
 
 def tested_models(raw: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
     """The models the key tests cover, built from raw tables."""
@@ -55,11 +61,12 @@ def _label(df: DataFrame, model: str, column: str) -> DataFrame:
 
 
 def suite_counts(built: dict[str, DataFrame]) -> DataFrame:
-    """One row per model: null key rows and repeated key values (NULL where the test is not declared)."""
-    parts = [_label(key_test_counts(built[m], c), m, c) for m, c in KEYED_MODELS]
+    """One row per given model: null key rows and repeated key values (NULL where the test is not declared)."""
+    parts = [_label(key_test_counts(built[m], c), m, c) for m, c in KEYED_MODELS if m in built]
     parts += [
         _label(null_count(built[m], c), m, c).withColumn("repeated_values", F.lit(None).cast("long"))
         for m, c in NOT_NULL_ONLY
+        if m in built
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -100,18 +107,25 @@ def run_quality_suite(built: dict[str, DataFrame], failures_root: str) -> DataFr
     """Run the suite now and keep each failing test's rows under ``failures_root/<test>_<model>``.
 
     ``failures_root`` should be a new folder; existing data there is never replaced.
+    Marts built on a model with a failing test are neither built nor tested: their tests have
+    status ``skip`` and no count.
 
     Returns the per-test outcome (one small row per test, materialised).
     """
-    outcome = quality_suite(built)
+    outcome = quality_suite({m: df for m, df in built.items() if m not in BUILT_ON})
     rows = outcome.collect()
     spark = outcome.sparkSession
+    failing_models = {r.model for r in rows if r.status == "fail"}
+    ready = {m: built[m] for m, bases in BUILT_ON.items() if failing_models.isdisjoint(bases)}
+    if ready:
+        rows += quality_suite(ready).collect()
+    rows += [Row(model=m, column_name=c, test="not_null", failures=None, status="skip") for m, c in NOT_NULL_ONLY if m not in ready]
     for r in rows:
         if r.status == "fail":
             df = built[r.model]
             failing = df.where(F.col(r.column_name).isNull()) if r.test == "not_null" else unique_failures(df, r.column_name)
             failing.write.mode("errorifexists").parquet(f"{failures_root}/{r.test}_{r.model}")
-    return spark.createDataFrame(rows, outcome.schema)
+    return spark.createDataFrame(rows, "model string, column_name string, test string, failures bigint, status string")
 
 
 # ---- the results as SQL ------------------------------------------------

@@ -62,6 +62,8 @@ def test_build_publishes_models_in_sql(spark, small, scratch):
 def test_suite_keeps_failing_rows(spark, scratch):
     raw = _raw_with_null_driver(spark)
     out = quality.run_quality_suite(quality.tested_models(raw), scratch)
-    assert out.where("status = 'fail'").count() == 1
+    assert out.count() == 12 and out.where("status = 'fail'").count() == 1
+    # The driver mart is built on the failing model.
+    assert [(r.model, r.failures) for r in out.where("status = 'skip'").collect()] == [("mart_driver_performance", None)]
     kept = spark.read.parquet(f"{scratch}/not_null_stg_drivers")
     assert kept.count() == 1
