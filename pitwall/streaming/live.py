@@ -8,14 +8,14 @@ need retraction.  Instead each micro-batch
    (:mod:`pitwall.streaming.ingest`), then
 2. recomputes the per-(race, driver) partial aggregates -- laps, min, max
    and integer sum of milliseconds over the latest version of each lap --
-   for the storage partitions (``race_id div 100``) the batch touched, and
-   overwrites just those partitions of the partials table (dynamic partition
-   overwrite).
-
-The mart is then a cheap read: partials joined to races, circuits and
-drivers and regrouped by names.  Work per batch is proportional to the
-partitions it touches, late and corrected laps update their old groups, and
-a retried batch recomputes the same partitions to the same values.
+   for the races the batch touched, and writes them into the batch's own
+   folder of the partials table.
+
+The mart is then a cheap read: each race's partials from the newest batch
+that has the race, joined to races, circuits and drivers and regrouped by
+names.  Work per batch is proportional to the races it touches, late and
+corrected laps update their old groups, readers never see a half-written
+race, and a retried batch replaces its own folder with the same values.
 """
 
 from __future__ import annotations
@@ -33,16 +33,18 @@ from pitwall.streaming.ingest import read_landed, split_decoded, write_landed, w
 SPEC = specs.LAP_TIMES
 
 
-def refresh_partials(spark: SparkSession, table_root: str, partials_root: str, parts: list[int]) -> None:
-    """Recompute per-(race, driver) lap partials for the given storage partitions."""
+def refresh_partials(spark: SparkSession, table_root: str, partials_root: str, rows: DataFrame, batch_id: int) -> None:
+    """Recompute the lap partials of all races that ``rows``, a landed batch, holds laps of."""
+    # At most one value for each storage partition comes back.
+    touched = rows.agg(F.collect_set(F.expr(SPEC.partition_expr)), F.min("race_id"), F.max("race_id")).first()
+    parts, first, last = touched
     if not parts:
         return
-    laps = read_landed(spark, SPEC, table_root, parts)
+    # Laps are stored by partition and sorted by race: the range lets Parquet skip other races.
+    laps = read_landed(spark, SPEC, table_root, parts).where(F.col("race_id").between(first, last))
+    laps = laps.join(rows.select("race_id").distinct(), "race_id", "left_semi").select(*SPEC.names)
     partials = marts.per_race_driver(models.fact_lap_times(laps).select("race_id", "driver_id", "milliseconds"))
-    partials = partials.withColumn(SPEC.partition_col, F.expr(SPEC.partition_expr))
-    partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SPEC.partition_col).parquet(
-        partials_root
-    )
+    partials.write.mode("overwrite").parquet(f"{partials_root}/batch={batch_id}")
 
 
 def live_batch(spark: SparkSession, table_root: str, quarantine_root: str, partials_root: str):
@@ -52,9 +54,7 @@ def live_batch(spark: SparkSession, table_root: str, quarantine_root: str, parti
             rows, bad = split_decoded(decoded, SPEC)
             write_landed(rows, SPEC, table_root, batch_id)
             write_quarantine(bad, quarantine_root, batch_id)
-            # Partitions touched by this batch: at most one row per storage partition comes back.
-            parts = [r[0] for r in rows.select(F.expr(SPEC.partition_expr)).distinct().collect()]
-            refresh_partials(spark, table_root, partials_root, parts)
+            refresh_partials(spark, table_root, partials_root, rows, batch_id)
         finally:
             decoded.unpersist()
 
@@ -76,7 +76,9 @@ def read_partials(spark: SparkSession, partials_root: str) -> DataFrame:
     """The maintained partials; none before the first lap has landed."""
     if not path_exists(spark, partials_root):
         return marts.per_race_driver(spark.createDataFrame([], "race_id bigint, driver_id bigint, milliseconds bigint"))
-    return spark.read.parquet(partials_root).drop(SPEC.partition_col)
+    partials = spark.read.parquet(partials_root)
+    newest = partials.groupBy("race_id").agg(F.max("batch").alias("batch"))
+    return partials.join(newest, ["race_id", "batch"], "left_semi").drop("batch")
 
 
 def live_mart(spark: SparkSession, partials_root: str, races: DataFrame, circuits: DataFrame, drivers: DataFrame) -> DataFrame:
