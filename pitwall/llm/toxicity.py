@@ -1,9 +1,10 @@
 """Toxicity scores from a small convolutional text classifier.
 
-A word's embedding is the mean of those of its hashed pieces (the word and its
-4- and 5-byte parts), so inflected and unseen forms resemble the words they come
-from.  Filters over one, two and three words slide along the text, the strongest
-response of each is kept, and a logistic layer turns these into a score.
+A word's embedding is a weighted mean of those of its hashed pieces (the word, its
+beginnings and its 4- and 5-byte parts), so inflected and unseen forms resemble the
+words they come from.  Pieces that tell toxic texts from others weigh most, so that
+one telling stem isn't lost among the many parts of a long word.  Filters over one, two and three words slide along the text, the strongest
+responses of each are kept, and a logistic layer turns these into a score.
 Everything is trained in numpy on a bounded sample of labelled texts.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,16 @@ from pitwall.llm.decontaminate import words_of
 WIDTHS = (1, 2, 3)
 FILTERS = 4
 SLOTS = sum(WIDTHS)  # one for each place under a filter of each width
-BUCKETS = 1 << 17
+BUCKETS = 1 << 20
 DIMENSIONS = 8
+#: Bytes of the longest word beginning that is a piece of its own.
+LONGEST_BEGINNING = 10
+#: Responses of a filter that count in a text.
+STRONGEST = 3
+#: Sightings of a piece in one text that count as evidence.
+MOST_SIGHTINGS = 3
+#: Sightings that every piece is given beforehand, in the proportion of the labels.
+PRIOR = 30
 #: Words whose responses a task remembers at a time.
 REMEMBERED = 200_000
 
@@ -34,14 +44,16 @@ def pieces(word: bytes) -> list[int]:
     """Hash buckets of a word and its parts."""
     marked = b"<" + word + b">"
     parts = {marked[i : i + n] for n in (4, 5) for i in range(len(marked) - n + 1)} | {marked}
+    parts |= {marked[:n] for n in range(6, min(len(marked), LONGEST_BEGINNING + 2))}
     return [zlib.crc32(p) % BUCKETS for p in parts]
 
 
 @dataclass
 class Model:
-    """Embeddings by bucket, filter weights ``[slot, dimension, filter]`` and the output layer."""
+    """Embeddings and their weights by bucket, filter weights ``[slot, dimension, filter]`` and the output layer."""
 
     embeddings: np.ndarray
+    weights: np.ndarray
     filters: np.ndarray
     shift: np.ndarray
     output: np.ndarray
@@ -50,17 +62,19 @@ class Model:
 
 
 def pooled(responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Strongest response of every filter and where it begins, from ``[word, slot, filter]``.
+    """Mean of the strongest responses of every filter and where they begin, from ``[word, slot, filter]``.
 
-    Words before and after the text respond with 0, so every text has room for every filter.
+    Several places have to speak for a filter, so one chance find in a long text
+    doesn't decide.  Words before and after the text respond with 0, so every text has room for every filter.
     """
-    padded = np.concatenate([np.zeros((2, *responses.shape[1:]), np.float32), responses, np.zeros((2, *responses.shape[1:]), np.float32)])
+    around = np.zeros((STRONGEST, *responses.shape[1:]), np.float32)
+    padded = np.concatenate([around, responses, around])
     n, slot, best, where = len(padded), 0, [], []
     for width in WIDTHS:
         total = sum(padded[j : n - width + 1 + j, slot + j] for j in range(width))
-        at = total.argmax(0)
-        best.append(total[at, np.arange(FILTERS)])
-        where.append(at - 2)
+        at = np.argpartition(total, -STRONGEST, axis=0)[-STRONGEST:]
+        best.append(np.take_along_axis(total, at, 0).mean(0))
+        where.append(at.T - STRONGEST)
         slot += width
     return np.concatenate(best), np.concatenate(where)
 
@@ -72,6 +86,7 @@ def sigmoid(x: float) -> float:
 def scorer(model: Model) -> Callable[[bytes | None], float]:
     """A function that scores one text; it remembers how words respond."""
     flat = model.filters.transpose(1, 0, 2).reshape(DIMENSIONS, -1)
+    weighted = np.column_stack([model.embeddings * model.weights[:, None], model.weights])
     known: dict[bytes, int] = {}
     table = np.zeros((1024, SLOTS, FILTERS), np.float32)
 
@@ -84,11 +99,11 @@ def scorer(model: Model) -> Callable[[bytes | None], float]:
         if new:
             places = [pieces(w) for w in new]
             sizes = np.fromiter(map(len, places), np.int64, len(places))
-            sums = np.add.reduceat(model.embeddings[np.concatenate(places)], np.cumsum(sizes) - sizes)
+            sums = np.add.reduceat(weighted[np.concatenate(places)], np.cumsum(sizes) - sizes)
             base = len(known)
             while base + len(new) > len(table):
                 table = np.concatenate([table, np.zeros_like(table)])
-            table[base : base + len(new)] = (sums / sizes[:, None] @ flat).reshape(-1, SLOTS, FILTERS)
+            table[base : base + len(new)] = (sums[:, :-1] / sums[:, -1:] @ flat).reshape(-1, SLOTS, FILTERS)
             known.update((w, base + i) for i, w in enumerate(new))
         best, _ = pooled(table[[known[w] for w in words]])
         return sigmoid(np.maximum(best + model.shift, 0) @ model.output + model.bias)
@@ -100,27 +115,30 @@ def start(texts: list[list[np.ndarray]], toxic: np.ndarray, rng: np.random.Gener
     """A model whose first dimension holds how much a bucket speaks for toxic texts, the rest noise.
 
     Evidence from a few texts counts little, so that chance finds in long texts don't add up.
+    A bucket weighs by the square of what it tells.
     """
     seen = np.zeros((2, BUCKETS))
     for words, label in zip(texts, toxic, strict=True):
         if words:
-            seen[int(label), np.unique(np.concatenate(words))] += 1
-    n = np.bincount(toxic.astype(int), minlength=2)[:, None]
-    rate = np.log((seen + 0.5) / (n + 1))
+            found, times = np.unique(np.concatenate(words), return_counts=True)
+            seen[int(label), found] += np.minimum(times, MOST_SIGHTINGS)
+    expected = PRIOR * (np.bincount(toxic.astype(int), minlength=2)[:, None] + 1) / (len(toxic) + 2)
+    rate = np.log((seen + expected) / expected)
     embeddings = rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32)
-    embeddings[:, 0] = (rate[1] - rate[0]) * seen.sum(0) / (seen.sum(0) + 10)
+    embeddings[:, 0] = rate[1] - rate[0]
+    weights = (embeddings[:, 0] ** 2 + 0.01).astype(np.float32)
     filters = rng.normal(0, 0.05, (SLOTS, DIMENSIONS, FILTERS)).astype(np.float32)
     slot = 0
     for width in WIDTHS:
         filters[slot : slot + width, 0] += 1 / width
         slot += width
-    return Model(embeddings, filters, np.full(len(WIDTHS) * FILTERS, -1.0, np.float32), np.full(len(WIDTHS) * FILTERS, 0.2, np.float32), -1.5)
+    return Model(embeddings, weights, filters, np.full(len(WIDTHS) * FILTERS, -1.0, np.float32), np.full(len(WIDTHS) * FILTERS, 0.2, np.float32), -1.5)
 
 
 def train(texts: Iterable[bytes | None], toxic: Iterable[int], epochs: int = 3, rate: float = 0.05, seed: int = 7) -> Model:
     """Fit a model by gradient descent, text by text.
 
-    Only the words under each filter's strongest response take part in a
+    Only the words under each filter's strongest responses take part in a
     step.  Toxic texts weigh a quarter of the total, however rare they are.
     """
     rng, labels = np.random.default_rng(seed), np.array(list(toxic), bool)
@@ -135,27 +153,31 @@ def train(texts: Iterable[bytes | None], toxic: Iterable[int], epochs: int = 3,
             if not words:
                 continue
             sizes = np.fromiter(map(len, words), np.int64, len(words))
-            vectors = np.add.reduceat(model.embeddings[np.concatenate(words)], np.cumsum(sizes) - sizes) / sizes[:, None]
+            places, starts = np.concatenate(words), np.cumsum(sizes) - sizes
+            shares = model.weights[places]
+            totals = np.add.reduceat(shares, starts)
+            vectors = np.add.reduceat(model.embeddings[places] * shares[:, None], starts) / totals[:, None]
             best, where = pooled(np.einsum("wd,sdf->wsf", vectors, model.filters, optimize=True))
             active = np.maximum(best + model.shift, 0)
             wrong = min(4.0, weights[i]) * (sigmoid(active @ model.output + model.bias) - labels[i])
             if abs(wrong) < 0.01:
                 continue
             back = wrong * model.output * (best + model.shift > 0)
-            model.output -= step * wrong * active / (1 + active @ active)
+            model.output = np.maximum(model.output - step * wrong * active / (1 + active @ active), 0.02)
             model.bias -= step * wrong
             model.shift -= step * back
             slot = 0
             for g, width in enumerate(WIDTHS):
                 for f in range(FILTERS):
                     k = g * FILTERS + f
-                    for j in range(width if back[k] else 0):
-                        at = where[k] + j
+                    for at, j in product(where[k] if back[k] else (), range(width)):
+                        at += j
                         if 0 <= at < len(words):
-                            change = step * back[k]
+                            change = step * back[k] / STRONGEST
                             old = model.filters[slot + j, :, f].copy()
-                            model.filters[slot + j, :, f] -= 0.1 * change * vectors[at]
-                            model.embeddings[words[at]] -= change * old
+                            model.filters[slot + j, :, f] -= 0.1 * change * vectors[at] / (1 + vectors[at] @ vectors[at])
+                            share = model.weights[words[at]] / totals[at]
+                            model.embeddings[words[at]] -= change * share[:, None] * old
                 slot += width
     return model
 
@@ -202,7 +224,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 2000, default: float = 0
 def toxicity(text: Column, model: Model) -> Column:
     """A text's score from 0 to 1; null and empty texts get that of a text without words.
 
-    The model has a fixed size of about 4 MB, whatever it was trained on.
+    The model has a fixed size of about 38 MB, whatever it was trained on.
     """
     sent = SparkSession.active().sparkContext.broadcast(model)
     return text_function(lambda: scorer(sent.value), pa.float64())(text)

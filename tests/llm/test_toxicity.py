@@ -30,6 +30,23 @@ def test_held_out_accuracy_on_unseen_forms(spark):
     assert sum((r["score"] >= r["t"]) == r["toxic"] for r in rows) >= 0.97 * len(rows)
 
 
+def test_stems_in_long_words_are_found():
+    # Made-up words of many syllables; toxic texts hold some that begin like an invented insult.
+    rng = random.Random(11)
+    syllables = [a + b for a in "bdfklmnprst" for b in "aeiou"]
+    word = lambda n: "".join(rng.choices(syllables, k=n))
+
+    def texts(n):
+        for i in range(n):
+            words = [word(rng.randrange(2, 12)) for _ in range(rng.randrange(50, 300))]
+            words[:: len(words) // 5] = [(rng.choice(["damosi", "fepuro"]) if i % 8 == 0 else "") + word(9) for _ in words[:: len(words) // 5]]
+            yield " ".join(words).encode(), int(i % 8 == 0)
+
+    score = toxicity.scorer(toxicity.train(*zip(*texts(400), strict=True)))
+    found = [(score(text) >= 0.3, toxic) for text, toxic in texts(200)]
+    assert sum(f for f, toxic in found if toxic) >= 23 and sum(f for f, toxic in found if not toxic) <= 9
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, toxic int"
     rows = [(1, None, None, 1), (2, "", "en", 0), (3, "a", "en", None), (None, "b " * 50000, "en", 1)]
