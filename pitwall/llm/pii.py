@@ -9,6 +9,8 @@ and different values never share one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,13 +20,21 @@ EMAIL = r"(?<![\w.%+-])[A-Za-z0-9_.%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 IP = rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])"
 SECRET = r"(?i:(?<=(?:password|passwd|token|secret|api_key) ?[=:] ?[\"']?))[A-Za-z0-9_+/-]{12,}|(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-PHONE = r"(?<![0-9])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
+#: Digits, spaces and hyphens in a row, with enough digits for a card number.
+RUN = r"(?<![0-9+])[0-9](?=(?:[ -]?[0-9]){12})[0-9 -]*+"
+#: Card numbers as they are grouped: in fours, 4-6-5 or 4-6-4, and without a gap.
+CARD = r"(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19})(?![0-9])"
+#: Longer and rarer ones: a rest after four groups of four, or a few long groups that stand alone.
+LONG_CARD = r"(?:[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}(?![0-9])|(?<![0-9][ -])[0-9]{4,11}(?:[ -][0-9]{4,11}){1,3}(?![ -]?[0-9]))"
+DIGIT = r"[ .()-]{0,2}[0-9]"
+#: Numbers of countries where all have the same length, so that a number behind them stays apart.
+FIXED_PHONE = rf"(?<![0-9])\+(?:(?:1|7|44|91)(?:[ .-]?\(0\))?(?:{DIGIT}){{10}}|(?:31|33|34|41|48|61)(?:[ .-]?\(0\))?(?:{DIGIT}){{9}})(?![0-9])"
+PHONE = rf"{FIXED_PHONE}|" r"(?<![0-9])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
 SOCIAL = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
 ISO_DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
 DOT_DATE = r"(?<![0-9.])[0-3][0-9]\.[01][0-9]\.(?:19|20)[0-9]{2}(?![0-9])"
-#: Tried in this order at every place of a text.
-ANY = "|".join([EMAIL, SECRET, IP, ISO_DATE, DOT_DATE, SOCIAL, PHONE, CARD])
+#: Tried in this order at every place of a text, after card numbers have been replaced.
+ANY = "|".join([EMAIL, SECRET, IP, ISO_DATE, DOT_DATE, SOCIAL, PHONE])
 #: Found in or before each of them, and quick to look for.
 HINT = "[0-9@=:]|AKIA"
 
@@ -98,7 +108,23 @@ def card(value: Column, key: str) -> Column:
     """Permute all but the last digit of a valid card number, which is then computed anew."""
     body = permuted(F.left(value, F.length(value) - 1), key, "card")
     check = (10 - luhn_sum(digits_of(body), 0) % 10) % 10
-    return F.when(luhn_sum(digits_of(value), 1) % 10 == 0, F.concat(body, check.cast("string"))).otherwise(value)
+    return F.concat(body, check.cast("string"))
+
+
+def cards_replaced(run: Column, key: str) -> Column:
+    """A run of digits with the valid card numbers in it replaced, whatever numbers stand beside them.
+
+    Candidates begin at every group of digits.  Those that begin like the cards
+    of the large issuers come first, then the usual groupings.
+    """
+    every = F.concat(*(F.regexp_extract_all(run, F.lit(rf"(?<![0-9])(?=({form}))"), F.lit(1)) for form in (CARD, LONG_CARD)))
+    valid = F.filter(every, lambda c: F.length(digits_of(c)).between(13, 19) & (luhn_sum(digits_of(c), 1) % 10 == 0))
+    ordered = F.concat(F.filter(valid, lambda c: c.rlike("^[3-6]")), F.filter(valid, lambda c: ~c.rlike("^[3-6]")))
+
+    def replaced(text: Column, c: Column) -> Column:
+        return F.regexp_replace(text, F.concat(F.lit("(?<![0-9])"), c, F.lit("(?![0-9])")), card(c, key))
+
+    return F.aggregate(F.array_distinct(ordered), run, replaced)
 
 
 def date(value: Column, form: str, key: str) -> Column:
@@ -127,19 +153,23 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(DOT_DATE), date(value, "dd.MM.yyyy", key))
         .when(whole(SOCIAL), permuted(value, key, "social"))
         .when(value.startswith("+"), F.concat(country, permuted(F.substr(value, F.length(country) + 1), key, "phone")))
-        .when(whole(CARD), card(value, key))
         .otherwise(permuted(value, key, "secret"))
     )
 
 
+def each_replaced(text: Column, pattern: str, change: Callable[[Column], Column]) -> Column:
+    """The text with every match of a pattern changed."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), change)
+    joined = F.array_join(F.zip_with(F.split(text, pattern, -1), F.concat(found, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    return F.when(text.rlike(HINT) & text.rlike(pattern), joined).otherwise(text)
+
+
 def pseudonymised(text: Column, key: str) -> Column:
     """The text with every personal value replaced by its pseudonym; null stays null."""
-    between = F.split(text, ANY, -1)
-    found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, key))
-    joined = F.array_join(F.zip_with(between, F.concat(found, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    return F.when(text.rlike(HINT) & text.rlike(ANY), joined).otherwise(text)
+    without_cards = F.transform(F.array(text), lambda t: each_replaced(t, RUN, lambda run: cards_replaced(run, key)))
+    return F.transform(without_cards, lambda t: each_replaced(t, ANY, lambda value: pseudonym(value, key)))[0]
 
 
 def n_personal(text: Column) -> Column:
     """How many values in a text look personal; 0 for null."""
-    return F.when(text.rlike(HINT), F.regexp_count(text, F.lit(ANY))).otherwise(0).cast("long")
+    return F.when(text.rlike(HINT), F.regexp_count(text, F.lit(rf"{ANY}|(?<![0-9]){CARD}|(?<![0-9]){LONG_CARD}"))).otherwise(0).cast("long")
