@@ -3,8 +3,10 @@
 Markup is stripped into lines, one for each block of text.  The lengths of the
 text outside links are summed over sliding windows of lines.  Where the sums
 surge the main text begins, where they dive it ends, and the lines between are
-kept.  Markup still has a say: parts that are never content, such as menus and
-scripts, leave only blank lines, and lines inside an article count as long ones.
+kept.  Markup still has a say: parts that are never content, such as menus,
+leave only blank lines, or none if they show nothing, and lines inside an article
+count as long ones.  Short stretches stay if they share their parent element with
+the longest one.
 """
 
 from __future__ import annotations
@@ -30,10 +32,14 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 #: Elements whose content is text for the browser, up to their own end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "noframes", "xmp"}
 NEVER_CONTENT = RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "object", "canvas", "audio", "video"}
+#: Parts of which a reader sees no text; they don't separate what stands around them.
+UNSEEN = {"script", "style", "noscript", "template", "iframe", "noframes", "title", "svg", "object", "canvas", "audio", "video"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike strong sub sup td th time tt u var wbr".split()
 )
+#: Blocks within running text; the blocks in them belong to the element around them.
+RUNNING = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption table thead tbody tr td th".split())
 #: Words in a class, id or role that name something other than the main text.
 OTHER_PARTS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr "
@@ -58,6 +64,8 @@ class Line:
     text: str = ""
     length: int = 0
     article: bool = False
+    #: Number of the element that holds the line's block beside others.
+    parent: int = 0
 
 
 def other_part(name: str, rest: str) -> bool:
@@ -74,10 +82,11 @@ def other_part(name: str, rest: str) -> bool:
 
 
 def lines_of(page: str, gap: int, hints: bool = True) -> list[Line]:
-    """The page's blocks of text; ``gap`` blank lines stand for every part that was left out."""
+    """The page's blocks of text; ``gap`` blank lines stand for every part that was left out and shows text."""
     lines: list[Line] = []
     texts: list[str] = []
-    stack: list[tuple[str, bool]] = []
+    #: Open elements: name, whether left out, and the parents of text and of blocks in them.
+    stack: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
     depth: Counter[str] = Counter()
     left_out = linked = at = 0
 
@@ -92,7 +101,7 @@ def lines_of(page: str, gap: int, hints: bool = True) -> list[Line]:
         if texts:
             text = " ".join(html.unescape("".join(texts)).split())
             if text:
-                lines.append(Line(text, max(0, len(text) - linked), depth["article"] + depth["main"] > 0))
+                lines.append(Line(text, max(0, len(text) - linked), depth["article"] + depth["main"] > 0, stack[-1][2]))
             texts.clear()
         linked = 0
 
@@ -108,7 +117,7 @@ def lines_of(page: str, gap: int, hints: bool = True) -> list[Line]:
             take(" ")
         if found["end"] or found["end2"]:
             while depth[name]:
-                last, out = stack.pop()
+                last, out, _, _ = stack.pop()
                 depth[last] -= 1
                 left_out -= out
                 if last == name:
@@ -124,13 +133,16 @@ def lines_of(page: str, gap: int, hints: bool = True) -> list[Line]:
         if out and not left_out:
             if name in INLINE:
                 take(" ")
-            else:
+            elif name not in UNSEEN:
                 lines += [Line()] * gap
         if name in RAW:
             closing = re.compile(rf"</{re.escape(name)}[\s/>]", re.I).search(page, at)
             at = closing.start() if closing else len(page)
         if not rest.endswith("/") or name not in ("svg", "path"):
-            stack.append((name, out))
+            _, _, around, inside = stack[-1]
+            if name not in INLINE:
+                around, inside = inside, inside if name in RUNNING else at
+            stack.append((name, out, around, inside))
             depth[name] += 1
             left_out += out
     take(page[at:])
@@ -166,8 +178,10 @@ def between_surge_and_dive(lines: list[Line], windows: Windows) -> list[Line]:
     found = [trimmed(lines[max(0, s[0] - size + 1) : s[-1] + 1]) for s in stretches]
     if any(x.article for s in found for x in s):
         return [x for s in found for x in s if x.article]
-    most = max((sum(x.length for x in s) for s in found), default=0)
-    return [x for s in found if sum(x.length for x in s) >= windows.least_share * most for x in s]
+    totals = [sum(x.length for x in s) for s in found]
+    most = max(totals, default=0)
+    parents = {x.parent for s, total in zip(found, totals, strict=True) if total == most for x in s}
+    return [x for s, total in zip(found, totals, strict=True) for x in s if total >= windows.least_share * most or x.parent in parents]
 
 
 def extractor(windows: Windows) -> Callable[[bytes | None], str]:

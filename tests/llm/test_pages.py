@@ -25,6 +25,14 @@ def test_distribution_decides_without_an_article(spark):
     assert texts(spark, [page]) == [f"Title\n{LONG}\nShort.\n{LONG}"]
 
 
+def test_parts_between_paragraphs_end_nothing(spark):
+    # Pages made up for the test.
+    many, menu = f"<p>{LONG * 4}</p>" * 5, "<div><a href='/'>Home</a> | site of the day</div>"
+    parts = ["<script>var x;</script>", '<div class="ad">Buy</div>', "<form>Your name</form>", "<iframe src=x></iframe>"]
+    pages_ = [f"<body>{menu}<nav>N</nav><div>{many}{part}<p>{LONG}<p>The end.</div><footer>F</footer><div>Some place</div>" for part in parts]
+    assert texts(spark, pages_) == ["\n".join([LONG * 4] * 5 + [LONG, "The end."])] * 4
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "plain", "<p>a</p><p>b</p>", "<form><p>all in a form</form>", "<p title='>open", "<!-- never closed <p>x", "<a href=x>link</a>"]
     assert texts(spark, odd) == ["", "", "", "plain", "a\nb", "all in a form", "open", "", ""]
