@@ -2,7 +2,8 @@
 
 Running prose compresses by a factor that depends on little but its length.
 Repeated or padded text compresses better, keys and encoded data compress
-worse.  A text is rejected when its ratio as a whole, or that of most of its
+worse.  For this, letters of all scripts are coded alike, so that it doesn't matter
+how many bytes they take in UTF-8.  A text is rejected when its ratio as a whole, or that of most of its
 fixed-size chunks, lies outside the band for its length.
 """
 
@@ -41,7 +42,7 @@ MEASURES = pa.struct(
 
 @dataclass(frozen=True)
 class Bands:
-    """Lowest and highest compression ratio of prose by length in bytes.
+    """Lowest and highest compression ratio of prose by length in bytes as ``letters`` codes it.
 
     The defaults suit running prose; reference manuals and source code, which
     repeat themselves more, need higher upper limits.  Limits between two
@@ -82,6 +83,28 @@ def repeated_window_words(words: list[bytes], size: int = WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
+def letters(data: bytes) -> bytes:
+    """A text with about as many bytes for each letter as Latin prose has, whatever its script.
+
+    Latin letters keep their UTF-8 bytes, letters of other alphabets become one
+    byte.  Ideographs and Hangul syllables tell about as much as three letters
+    and become three bytes, their digits to base 28.
+    """
+    if data.isascii():
+        return data
+    codes = np.frombuffer(data.decode("utf-8", "replace").encode("utf-32-le"), "<u4")
+    accented = (codes >= 0x80) & (codes < 0x250)
+    wide = (codes >= 0x3400) & (codes < 0xD7A4) | (codes >= 0x20000) & (codes < 0x32000)
+    sizes = 1 + accented + 2 * wide
+    coded = np.repeat(np.where(codes < 128, codes, 128 + codes % 128).astype(np.uint8), sizes)
+    starts = np.cumsum(sizes) - sizes
+    coded[starts[accented]] = 0xC0 + codes[accented] // 64
+    coded[starts[accented] + 1] = 0x80 + codes[accented] % 64
+    for i, part in enumerate((784, 28, 1)):
+        coded[starts[wide] + i] = 128 + codes[wide] // part % 28
+    return coded.tobytes()
+
+
 def judge(bands: Bands) -> Callable[[bytes | None], dict]:
     marks = np.log2(bands.lengths)
     compress = zstandard.ZstdCompressor(level=bands.level).compress
@@ -91,7 +114,8 @@ def judge(bands: Bands) -> Callable[[bytes | None], dict]:
         at = np.log2(len(data))
         return r, bool(np.interp(at, marks, bands.lowest) <= r <= np.interp(at, marks, bands.highest))
 
-    def verdict(data: bytes) -> tuple[float | None, float | None, bool]:
+    def verdict(text: bytes) -> tuple[float | None, float | None, bool]:
+        data = letters(text)
         if len(data) < bands.lengths[0]:
             return None, None, True
         whole, fits = ratio(data)
