@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontaminate, language_model, packing, pages, pii, quality, simhash, toxicity, urls
+from pitwall.llm import decontaminate, filter_audit, language_model, licenses, packing, pages, pii, quality, simhash, toxicity, urls
 from pitwall.sources.tables import read_table
 
 #: Stands in for the secret key that a deployment passes to ``pii.pseudonymised``.
@@ -87,3 +87,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document, learnt from nine tenths of the ids."""
     return language_model.score_texts(read_table(spark, folder, "documents"), remainder(F.col("doc_id"), 10) == 0)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases of every document, and the licences that it declares, misspelt or not."""
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", licenses.license_notices(F.col("text")).alias("l"))
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "l.n_words",
+        F.size("l.places").cast("long").alias("n_base"),
+        F.array_min("l.places.first_word").alias("first_word"),
+        F.array_max("l.places.first_word").alias("last_word"),
+        joined(F.col("l.places.label")).alias("base_labels"),
+        joined(F.concat("l.places.label", "l.notices.label")).alias("labels"),
+        "l.score",
+        "l.notices",
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    labels = read_table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.interactions(read_table(spark, folder, "documents"), F.col("source"), filter_audit.text_filters(), "E", labels)
