@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 #: White space between words.
 SPACE = "[ \\x09-\\x0D]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def words(text: Column) -> Column:
@@ -31,15 +30,14 @@ def failure_bits(failures: list[Column]) -> Column:
 
 
 def repeats(docs: DataFrame) -> DataFrame:
-    """The rows of ``doc_id, text, ...`` whose text also stands under a smaller id, without their text.
+    """The rows of ``doc_id, part, text, hash`` whose text also stands under a smaller id, without their text.
 
     Of each repeated text only the smallest id goes into the join, so copies meet that
     one row and not each other.
     """
-    hashed = docs.withColumn("hash", F.xxhash64("text"))
-    firsts = hashed.groupBy("hash", "text").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    firsts = docs.groupBy("hash", "text").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     same = (F.col("d.hash") == F.col("f.hash")) & (F.col("d.text") == F.col("f.text")) & (F.col("f.first") < F.col("d.doc_id"))
-    return hashed.alias("d").join(firsts.alias("f"), same, "left_semi").drop("text", "hash")
+    return docs.alias("d").join(firsts.alias("f"), same, "left_semi").drop("text")
 
 
 def combinations(docs: DataFrame, part: Column, failures: list[Column], labels: DataFrame) -> DataFrame:
@@ -47,15 +45,15 @@ def combinations(docs: DataFrame, part: Column, failures: list[Column], labels:
 
     ``labels`` has ``doc_id, good, toxic``.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(part.cast("string"), F.lit("")).alias("part"))
-    marked = texts.withColumn("mask", failure_bits(failures))
-    again = repeats(marked)
-    # A repeat leaves the combination it was counted in and joins the one that has the repeat bit.
-    counted = marked.drop("text").withColumn("n", F.lit(1)).unionByName(
-        again.withColumn("n", F.explode(F.array(F.lit(-1), F.lit(1)))).withColumn("mask", F.expr(f"if(n > 0, mask + {1 << len(failures)}, mask)"))
-    )
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", F.coalesce(part.cast("string"), F.lit("")).alias("part"), text.alias("text"), F.xxhash64(text).alias("hash"))
+    judged = texts.withColumn("mask", failure_bits(failures)).drop("text").withColumn("again", F.lit(0))
+    # Rows equal in id, part and hash have the same text, so the repeat filter judges them alike.
+    both = judged.unionByName(repeats(texts).withColumn("again", F.lit(1)), allowMissingColumns=True)
+    rows = both.groupBy("doc_id", "part", "hash").agg(F.max("mask").alias("mask"), F.count_if(F.expr("again = 0")).alias("n"), F.max("again").alias("again"))
+    rows = rows.withColumn("mask", F.col("mask") + F.col("again") * (1 << len(failures)))
     known = labels.groupBy("doc_id").agg(F.max("good").alias("good"), F.max("toxic").alias("toxic"))
-    by_mask = counted.join(known, "doc_id", "left").groupBy("part", "mask").agg(
+    by_mask = rows.join(known, "doc_id", "left").groupBy("part", "mask").agg(
         F.sum("n").alias("n"),
         F.sum(F.when(F.col("good"), F.col("n")).otherwise(0)).alias("good"),
         F.sum(F.when(F.col("toxic"), F.col("n")).otherwise(0)).alias("toxic"),
@@ -116,10 +114,9 @@ def interactions(docs: DataFrame, part: Column, filters: dict[str, Column], repe
 def text_filters() -> dict[str, Column]:
     """Failure conditions of common filters: short, repetitive, upper-case and symbol-laden texts."""
     text, found = F.col("text"), words(F.col("text"))
-    capitals = F.length(text) - F.length(F.translate(text, CAPITALS, ""))
     return {
         "A": F.size(found) < 200,
         "B": 100 * F.size(F.array_distinct(found)) < 50 * F.size(found),
-        "C": 100 * capitals > 2 * F.length(text),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 2 * F.length(text),
         "D": text.rlike("[#$%&*|]"),
     }
