@@ -14,6 +14,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Tasks that the copies of one text are dealt to.
+SHARES = 8
 #: White space between words.
 SPACE = "[ \\x09-\\x0D]+"
 
@@ -33,11 +35,13 @@ def repeats(docs: DataFrame) -> DataFrame:
     """The rows of ``doc_id, part, text, hash`` whose text also stands under a smaller id, without their text.
 
     Of each repeated text only the smallest id goes into the join, so copies meet that
-    one row and not each other.
+    one row and not each other.  It goes to every share of the copies, so that no task gets them all.
     """
+    share = F.pmod("doc_id", F.lit(SHARES))
     firsts = docs.groupBy("hash", "text").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    same = (F.col("d.hash") == F.col("f.hash")) & (F.col("d.text") == F.col("f.text")) & (F.col("f.first") < F.col("d.doc_id"))
-    return docs.alias("d").join(firsts.alias("f"), same, "left_semi").drop("text")
+    firsts = firsts.withColumn("share", F.explode(F.expr(f"sequence(0L, {SHARES - 1}L)")))
+    same = [F.col(f"d.{c}") == F.col(f"f.{c}") for c in ("hash", "text", "share")]
+    return docs.withColumn("share", share).alias("d").join(firsts.alias("f"), [*same, F.col("f.first") < F.col("d.doc_id")], "left_semi").drop("text", "share")
 
 
 def combinations(docs: DataFrame, part: Column, failures: list[Column], labels: DataFrame) -> DataFrame:
