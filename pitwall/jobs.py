@@ -19,7 +19,7 @@ from pitwall import specs
 from pitwall.plans import build, loading, maintenance, marts, messages, models, monitoring, quality, racing, reconcile, reports, runlog, walkthrough
 from pitwall.plans.audit import AuditLog
 from pitwall.session import new_work_dir, use_utc
-from pitwall.sources.tables import Tables, table_path
+from pitwall.sources.tables import Tables
 from pitwall.streaming.ingest import read_landed, start_ingest
 from pitwall.streaming.live import live_mart, start_live
 from pitwall.streaming.rollup import read_rollup, start_rollup
@@ -290,23 +290,21 @@ def lap_time_event_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_results(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _tables(spark, folder)("results")
-    return maintenance.compact_table(spark, raw, specs.RESULTS, new_work_dir(spark, "compact/results"))
+    return maintenance.compact_table(spark, specs.RESULTS, new_work_dir(spark, "compact"), _tables(spark, folder)("results"))
 
 
 def compact_lap_times(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _tables(spark, folder)("lap_times")
-    return maintenance.compact_table(spark, raw, specs.LAP_TIMES, new_work_dir(spark, "compact/lap_times"))
+    return maintenance.compact_table(spark, specs.LAP_TIMES, new_work_dir(spark, "compact"), _tables(spark, folder)("lap_times"))
 
 
 def expire_load_batches(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    df = _tables(spark, folder).by_month("load_batches")
-    return maintenance.expire_table(spark, df, "started_at", now or dt.datetime.now(UTC), new_work_dir(spark, "retention/load_batches"))
+    rows = _tables(spark, folder)("load_batches")
+    return maintenance.expire_log(spark, "load_batches", now or dt.datetime.now(UTC), new_work_dir(spark, "retention"), rows)
 
 
 def expire_run_status(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    df = _tables(spark, folder).by_month("run_status")
-    return maintenance.expire_table(spark, df, "status_time", now or dt.datetime.now(UTC), new_work_dir(spark, "retention/run_status"))
+    rows = _tables(spark, folder)("run_status")
+    return maintenance.expire_log(spark, "run_status", now or dt.datetime.now(UTC), new_work_dir(spark, "retention"), rows)
 
 
 def table_upkeep(spark: SparkSession, folder: str, now: dt.datetime | None = None, target: str | None = None) -> DataFrame:
@@ -346,15 +344,15 @@ def replay_batch_plan(spark: SparkSession, folder: str) -> DataFrame:
 # ---- streaming -------------------------------------------------------------------
 
 
-def _topic_files(folder: str) -> str:
-    # The stored topic records of a folder, as a file-stream source path.
-    return f"{folder.rstrip('/')}/event_messages{{.parquet,}}"
+def _stored(folder: str, name: str) -> str:
+    """All files of a table, as a file-stream source path."""
+    return f"{folder.rstrip('/')}/{name}{{.parquet,}}"
 
 
 def _ingest(spark: SparkSession, folder: str, spec: specs.TableSpec, target: str | None) -> DataFrame:
     use_utc(spark)
     work = target or new_work_dir(spark, f"ingest/{spec.name}")
-    records = topic_records(spark, _topic_files(folder), spec.topic)
+    records = topic_records(spark, _stored(folder, "event_messages"), spec.topic)
     q = start_ingest(records, spec, f"{work}/raw/{spec.name}", f"{work}/quarantine/{spec.name}", f"{work}/checkpoints/{spec.name}")
     q.awaitTermination()
     return read_landed(spark, spec, f"{work}/raw/{spec.name}")
@@ -380,18 +378,16 @@ def rollup_1m_stream(spark: SparkSession, folder: str, target: str | None = None
     """Stream the batch audit log into per-minute partials, then read the summed rollup."""
     use_utc(spark)
     work = target or new_work_dir(spark, "rollup_1m_stream")
-    source = table_path(spark, folder, "load_batches")
-    rows = table_stream(spark, source if not source.endswith(".parquet") else source + "*", specs.LOAD_BATCHES)
-    q = start_rollup(rows, f"{work}/partials", f"{work}/checkpoint")
-    q.awaitTermination()
-    return read_rollup(spark, f"{work}/partials")
+    rows = table_stream(spark, _stored(folder, "load_batches"), specs.LOAD_BATCHES)
+    start_rollup(rows, work, f"{work}/checkpoint").awaitTermination()
+    return read_rollup(spark, work)
 
 
 def live_lap_time_analysis(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream lap records into raw laps and maintained partials, then read the live mart."""
     t = _tables(spark, folder)
     work = target or new_work_dir(spark, "live_lap_time_analysis")
-    records = topic_records(spark, _topic_files(folder), specs.LAP_TIMES.topic)
+    records = topic_records(spark, _stored(folder, "event_messages"), specs.LAP_TIMES.topic)
     q = start_live(records, f"{work}/raw/lap_times", f"{work}/quarantine/lap_times", f"{work}/partials", f"{work}/checkpoint")
     q.awaitTermination()
     return live_mart(spark, f"{work}/partials", t("races"), t("circuits"), t("drivers"))

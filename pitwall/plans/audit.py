@@ -1,4 +1,4 @@
-"""The loader's audit log: batches, errors and run status, stored as month-partitioned Parquet.
+"""The loader's audit log: batches, errors and run status, stored by month.
 
 Rows are appended; retention (30 days) is applied by the upkeep job.  A
 failed batch and its error share one ``batch_id``.  Run status rows follow
@@ -18,10 +18,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitwall import specs
-from pitwall.operators.retention import month_key
+from pitwall.sources.growing import add_arrival
+from pitwall.sources.tables import read_table
 
 Clock = Callable[[], dt.datetime]
 
@@ -41,9 +41,6 @@ def millis(ts: dt.datetime) -> dt.datetime:
     return ts.replace(microsecond=ts.microsecond // 1000 * 1000)
 
 
-_TS = {"load_batches": "started_at", "load_errors": "occurred_at", "run_status": "status_time"}
-
-
 @dataclass
 class AuditLog:
     """Audit tables under ``root``.
@@ -61,11 +58,6 @@ class AuditLog:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _append(self, df: DataFrame, table: str, ts_col: str) -> None:
-        spec = specs.spec(table)
-        out = df.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns]).withColumn("month", month_key(F.col(ts_col)))
-        out.write.mode("append").partitionBy("month").parquet(self.path(table))
-
     def _buffer(self, table: str, row: tuple) -> None:
         self._pending.setdefault(table, []).append(row)
 
@@ -81,11 +73,10 @@ class AuditLog:
                 f = f.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns])
                 out = f if out is None else out.unionByName(f)
             if out is not None:
-                self._append(out, table, _TS[table])
+                add_arrival(out, spec, self.path(table), "log", small=True)
 
     def read(self, table: str) -> DataFrame:
-        spec = specs.spec(table)
-        return self.spark.read.schema(spec.schema.add("month", T.IntegerType())).parquet(self.path(table)).select(*spec.names)
+        return read_table(self.spark, self.root, table)
 
     # ---- rows built on the driver (a handful per run) ----
 

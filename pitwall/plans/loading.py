@@ -42,11 +42,10 @@ from pitwall.functions.ids import with_event_id
 from pitwall.functions.jsontext import json_object_sql, json_string_sql, json_value_sql
 from pitwall.functions.sqltext import ident, lit
 from pitwall.operators.batches import batch_of, check_batch_size, number_lines
-from pitwall.operators.generations import current_generation
-from pitwall.operators.layout import clustered
 from pitwall.operators.csvtext import Sources, conform_lines, file_headers, folder_of, read_sources, small_side
 from pitwall.plans.audit import AuditLog, elapsed_ms
 from pitwall.session import path_exists
+from pitwall.sources.growing import add_arrival
 
 class LoadError(Exception):
     """A source file or table that cannot be loaded as declared."""
@@ -79,22 +78,6 @@ def file_checks(sources: Sources, spec: specs.TableSpec) -> DataFrame:
     return out.withColumn("reason", reason).withColumn("failed", F.col("reason").isNotNull())
 
 
-def write_raw(df: DataFrame, spec: specs.TableSpec, raw_root: str) -> None:
-    """Append typed rows to a raw table, laid out by its storage partition and sorted by key.
-
-    A table that upkeep has rewritten grows in its current generation.
-    """
-    out = df.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns])
-    path = f"{raw_root}/{spec.name}"
-    generation = current_generation(df.sparkSession, path)
-    path = path if generation is None else generation["path"]
-    if spec.partition_expr is None:
-        clustered(out, [], spec.key).write.mode("append").parquet(path)
-        return
-    out = out.withColumn(spec.partition_col, F.expr(spec.partition_expr))
-    clustered(out, [spec.partition_col], spec.key).write.mode("append").partitionBy(spec.partition_col).parquet(path)
-
-
 def _batch_rows(files: DataFrame, run_id: str, started: dt.datetime, finished: dt.datetime, created: dt.datetime) -> DataFrame:
     """Successful audit batch rows, one per accepted file, shaped like ``load_batches``."""
     return files.select(
@@ -148,7 +131,7 @@ def static_load(
         nth = F.row_number().over(Window.partitionBy("target_table").orderBy("path"))
         stamps = accepted.select("path", F.timestamp_millis(F.lit(epoch_micros(started) // 1000) + nth - 1).alias("loaded_at"))
         try:
-            write_raw(conform_lines(sources, spec).join(small_side(stamps), "path"), spec, raw_root)
+            add_arrival(conform_lines(sources, spec).join(small_side(stamps), "path"), spec, f"{raw_root}/{spec.name}")
         except Exception as err:
             audit.failed_batch(run_id, spec.name, spec.name, started, err)
             raise

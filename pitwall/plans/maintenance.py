@@ -1,20 +1,19 @@
 """Table upkeep: version compaction, rollup compaction and audit retention.
 
-All three rewrite a table as a new generation (see
-:mod:`pitwall.operators.generations`) under a single writer; readers switch
-atomically and the source stays untouched until then.
+All three fold what has arrived into a table's kept rows and switch readers
+with its catalog view (see :mod:`pitwall.sources.growing`): old rows stay
+readable until the switch, and rows that arrive later show at once.
 
 * Compacting a raw table keeps the latest version of each key *within its
   storage partition* (``race_id div 100``), as a background merge would.
   Because it uses the same tie-break as the global deduplication,
   deduplicating the compacted table gives exactly the models of the
-  uncompacted one.  The new generation is laid out partitioned by
-  ``race_id div 100`` and sorted by key, so Parquet min/max statistics skip
-  row groups for key lookups.
-* Compacting the rollup sums partial rows per key; partials of micro-batches
-  later than the recorded last folded batch stay outside and are added on read.
+  uncompacted one.  Partitions are sorted by key, so Parquet min/max
+  statistics skip row groups for key lookups.
+* Compacting the rollup sums partial rows per key.
 * Retention keeps rows whose second-truncated timestamp plus 30 days is still
-  after ``now``; months wholly past the horizon are never read.
+  after ``now``.  Logs are stored by month: expired months are dropped, and
+  only the month that the limit falls into is written again.
 """
 
 from __future__ import annotations
@@ -26,14 +25,13 @@ from pyspark.sql import functions as F
 
 from pitwall import specs
 from pitwall.operators.dedup import latest_version, latest_version_within
-from pitwall.operators.generations import current_generation, publish_generation, read_generation
-from pitwall.operators.retention import expire_rows, first_living_month, month_key
+from pitwall.operators.retention import expire_rows, first_living_month
 from pitwall.plans.monitoring import sum_partials
 from pitwall.plans.sqltext import latest_rows_sql
+from pitwall.session import path_exists
+from pitwall.sources.growing import add_arrival, fold
 from pitwall.sources.tables import Tables
 
-PART = "race_part"
-
 
 def compacted_versions(raw: DataFrame, spec: specs.TableSpec) -> DataFrame:
     """Latest version per key within each storage partition; all columns unchanged."""
@@ -42,62 +40,41 @@ def compacted_versions(raw: DataFrame, spec: specs.TableSpec) -> DataFrame:
     return latest_version_within(raw, spec.key, spec.partition_expr, spec.version)
 
 
-def compact_table(spark: SparkSession, raw: DataFrame, spec: specs.TableSpec, root: str) -> DataFrame:
-    """Compact a raw table into a new generation at ``root`` and return the published rows."""
-    out = compacted_versions(raw, spec)
-    part_cols = []
-    if spec.partition_expr is not None:
-        out = out.withColumn(spec.partition_col, F.expr(spec.partition_expr))
-        part_cols = [spec.partition_col]
-    publish_generation(spark, root, out, partition_by=part_cols, sort_within=list(spec.key))
-    return read_generation(spark, root).select(*spec.names)
-
+def compact_table(spark: SparkSession, spec: specs.TableSpec, folder: str, first: DataFrame | None = None) -> DataFrame:
+    """Compact a raw table of ``folder`` and return it; ``first`` gives the rows of a new one."""
+    return fold(spark, folder, spec, lambda rows: compacted_versions(rows, spec), first)
 
-def compact_rollup(spark: SparkSession, partials: DataFrame, root: str, last_batch: int | None = None) -> DataFrame:
-    """Fold partial rollup rows into one row per key as a new generation; return it.
 
-    ``last_batch`` is recorded with the generation so later readers add only
-    partials of newer micro-batches.
-    """
-    merged = sum_partials(partials)
-    publish_generation(spark, root, merged, sort_within=["minute"], metadata={"last_batch": last_batch})
-    return read_generation(spark, root).select(*specs.ROLLUP_1M.names)
-
-
-def expire_table(spark: SparkSession, df: DataFrame, ts_col: str, now: dt.datetime, root: str) -> DataFrame:
-    """Apply the retention at ``now`` and publish the remaining rows, stored by month.
-
-    When the source is stored by month (a ``month`` partition column), months
-    wholly past the horizon are excluded by partition pruning and never read.
-    """
-    if "month" in df.columns:
-        df = df.where(F.col("month") >= first_living_month(now)).drop("month")
-    kept = expire_rows(df, ts_col, now).withColumn("month", month_key(F.col(ts_col)))
-    publish_generation(spark, root, kept, partition_by=["month"], sort_within=[ts_col])
-    return read_generation(spark, root).drop("month").select(*df.columns)
+def compact_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold the partial rows of ``folder``'s rollup into one row per key, and return it summed with later ones."""
+    return sum_partials(fold(spark, folder, specs.ROLLUP_1M, sum_partials))
 
 
 #: The time column of each log that retention applies to.
 LOG_TIMES = {"load_batches": "started_at", "load_errors": "occurred_at", "run_status": "status_time"}
 
 
-def table_upkeep(spark: SparkSession, tables: Tables, root: str, now: dt.datetime) -> DataFrame:
+def expire_log(spark: SparkSession, name: str, now: dt.datetime, folder: str, first: DataFrame | None = None) -> DataFrame:
+    """Apply the retention at ``now`` to a log of ``folder`` and return it; ``first`` gives the rows of a new one."""
+    month = first_living_month(now)
+    return fold(spark, folder, specs.spec(name), lambda rows: expire_rows(rows, LOG_TIMES[name], now), first, again=[month], since=month)
+
+
+def table_upkeep(spark: SparkSession, tables: Tables, folder: str, now: dt.datetime) -> DataFrame:
     """Compact all raw tables and expire old log rows; returns each table's rows before and after.
 
-    Each table becomes a new generation at ``<root>/<name>``, which readers of ``root`` follow
-    from then on.  ``root`` may be the folder of ``tables`` itself.  Later runs start from what
-    ``root`` holds.  Loads into a table and its upkeep must not run at the same time.
+    The tables are kept in ``folder`` from then on.  A table that isn't there yet is copied from ``tables`` first.
+    Loads may go on meanwhile.
     """
-    kept = Tables(spark, root)
+    folder = folder.rstrip("/")
+    kept = Tables(spark, folder)
     report = []
     for name in [*specs.RAW_TABLES, *LOG_TIMES]:
-        target = f"{root.rstrip('/')}/{name}"
-        source = tables if current_generation(spark, target) is None else kept
-        before = source(name).count()
-        if name in LOG_TIMES:
-            after = expire_table(spark, source.by_month(name), LOG_TIMES[name], now, target)
-        else:
-            after = compact_table(spark, source(name), specs.spec(name), target)
+        spec = specs.spec(name)
+        if folder != tables.folder and not path_exists(spark, f"{folder}/{name}"):
+            add_arrival(tables(name), spec, f"{folder}/{name}", "copy")
+        before = kept(name).count()
+        after = expire_log(spark, name, now, folder) if name in LOG_TIMES else compact_table(spark, spec, folder)
         report.append((name, before, after.count()))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
 

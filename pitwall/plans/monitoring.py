@@ -1,8 +1,8 @@
 """Load monitoring: the per-minute rollup, dashboard tiles and series, and log tails.
 
 The rollup is additive: every counter is a sum, so partial rollups of any
-split of the audit log (micro-batches, late arrivals, compaction
-generations) add up to the rollup of the whole log.  Series therefore always
+split of the audit log (micro-batches, late arrivals, compacted
+rows) add up to the rollup of the whole log.  Series therefore always
 re-sum on read.  Time-range filters are stated on the minute and mirrored as
 a coarse bound on ``started_at`` so Parquet can skip row groups.
 """

@@ -3,7 +3,7 @@
 Every timestamp the platform stores is UTC, so jobs pin the session time zone
 to UTC before they truncate or format times.  Jobs that must persist
 intermediate state (streaming checkpoints, landed micro-batches, compacted
-generations, audit logs) write below the folder named by the cluster's
+tables, audit logs) write below the folder named by the cluster's
 ``spark.checkpoint.dir`` setting, which on a cluster is shared storage that
 survives the loss of any executor.
 """
@@ -45,3 +45,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly below a folder; none if it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []

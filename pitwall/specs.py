@@ -49,6 +49,11 @@ class TableSpec:
     date_columns: tuple[str, ...] = ()
     topic: str | None = None
 
+    @property
+    def storage(self) -> tuple[str, str]:
+        """Storage partition column and its SQL expression; other tables have one partition."""
+        return (self.partition_col, self.partition_expr) if self.partition_expr else ("part", "0")
+
     @property
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
@@ -98,6 +103,12 @@ CAMEL_CASE_HEADERS = {
 _LOADED = Col("loaded_at", TS)
 _RACE_PART = "race_id div 100"
 
+
+def _month(column: str) -> dict[str, str]:
+    """Stored by month, as ``yyyymm``."""
+    return {"partition_expr": f"year({column}) * 100 + month({column})", "partition_col": "month"}
+
+
 DRIVERS = TableSpec(
     "drivers",
     (
@@ -279,6 +290,7 @@ LOAD_BATCHES = TableSpec(
     ),
     key=("source_name", "target_table", "started_at", "batch_id"),
     version="created_at",
+    **_month("started_at"),
 )
 
 LOAD_ERRORS = TableSpec(
@@ -296,6 +308,7 @@ LOAD_ERRORS = TableSpec(
     ),
     key=("source_name", "target_table", "occurred_at", "error_id"),
     version="occurred_at",
+    **_month("occurred_at"),
 )
 
 RUN_STATUS = TableSpec(
@@ -309,6 +322,7 @@ RUN_STATUS = TableSpec(
     ),
     key=("component", "status_time"),
     version="status_time",
+    **_month("status_time"),
 )
 
 ROLLUP_1M = TableSpec(
@@ -325,6 +339,7 @@ ROLLUP_1M = TableSpec(
     ),
     key=("minute", "source_name", "target_table"),
     version="minute",
+    **_month("minute"),
 )
 
 # Topic record columns as a Kafka consumer receives them.

@@ -8,14 +8,12 @@ quarantine with their topic, partition and offset.  Nothing is deduplicated:
 repeats and corrections all land, and latest-version reads decide later.
 
 Exactly-once on plain Parquet: a micro-batch writes into its own folder,
-``<table>/batch=<id>/``, in overwrite mode.  A batch retried after a failure
+``<table>/source=topic/batch=<id>/``, in overwrite mode.  A batch retried after a failure
 has the same id and the same offsets, so it replaces its own partial output
 instead of adding rows twice; the query's checkpoint makes a restart resume
 after the last committed batch.  Inside a batch folder rows are partitioned
-by ``race_id div 100`` and sorted by key.  Compaction folds the batch folders
-into a generation that records the last batch folded in
-(:func:`compact_landed`); readers take that generation plus newer batches
-(:func:`read_raw`).
+by ``race_id div 100`` and sorted by key.  Upkeep
+compacts the table while landing goes on (see :mod:`pitwall.sources.growing`).
 """
 
 from __future__ import annotations
@@ -27,9 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall import specs
-from pitwall.operators.generations import current_generation
-from pitwall.operators.layout import clustered
 from pitwall.plans.messages import decode_rows, landed_rows_sql
+from pitwall.sources.growing import add_arrival, read_arrivals
 
 QUARANTINE_COLUMNS = ("topic", "partition", "offset", "timestamp", "parsed", "value")
 
@@ -54,13 +51,7 @@ def write_landed(rows: DataFrame, spec: specs.TableSpec, table_root: str, batch_
     Overwrite mode only ever replaces this query's own output for the same
     batch id -- a failed earlier attempt of the batch being retried.
     """
-    out = rows.select(*spec.names)
-    target = f"{table_root}/batch={batch_id}"
-    if spec.partition_expr is not None:
-        out = out.withColumn(spec.partition_col, F.expr(spec.partition_expr))
-        clustered(out, [spec.partition_col], spec.key).write.mode("overwrite").partitionBy(spec.partition_col).parquet(target)
-    else:
-        clustered(out, [], spec.key).write.mode("overwrite").parquet(target)
+    add_arrival(rows, spec, table_root, "topic", batch_id)
 
 
 def write_quarantine(bad: DataFrame, quarantine_root: str, batch_id: int) -> None:
@@ -115,18 +106,8 @@ def start_ingest(
 
 
 def read_landed(spark: SparkSession, spec: specs.TableSpec, table_root: str, parts: list[int] | None = None) -> DataFrame:
-    """The landed raw rows (all batches), with the declared columns.
-
-    ``parts`` restricts the read to those storage partitions; the filter is on
-    the partition column, so other partitions' folders are never opened.
-    """
-    schema = spec.schema.add("batch", "long")
-    if spec.partition_col:
-        schema = schema.add(spec.partition_col, "long")
-    df = spark.read.schema(schema).parquet(table_root)
-    if parts is not None and spec.partition_col:
-        df = df.where(F.col(spec.partition_col).isin(parts))
-    return df.select(*spec.names)
+    """The landed raw rows (all batches), or those of some storage partitions, with the declared columns."""
+    return read_arrivals(spark, spec, table_root, parts).select(*spec.names)
 
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
@@ -140,43 +121,3 @@ INGEST_QUALIFYING_SQL = landed_rows_sql(specs.QUALIFYING)
 INGEST_LAP_TIMES_SQL = landed_rows_sql(specs.LAP_TIMES)
 INGEST_PIT_STOPS_SQL = landed_rows_sql(specs.PIT_STOPS)
 
-
-def compact_landed(spark: SparkSession, spec: specs.TableSpec, table_root: str, generation_root: str) -> dict:
-    """Fold every landed micro-batch so far into a compacted generation of the raw table.
-
-    The generation records the last batch folded in; :func:`read_raw` adds only
-    later batches, so landing can continue while compaction runs (single
-    compaction writer).  Returns the published generation's metadata.
-    """
-    from pitwall.operators.generations import publish_generation
-    from pitwall.plans.maintenance import compacted_versions
-
-    schema = spec.schema.add("batch", "long")
-    if spec.partition_col:
-        schema = schema.add(spec.partition_col, "long")
-    landed = spark.read.schema(schema).parquet(table_root)
-    last = landed.agg(F.max("batch")).first()[0]
-    done = landed.where(F.col("batch") <= F.lit(last)).select(*spec.names)
-    prev = current_generation(spark, generation_root)
-    if prev is not None:
-        done = spark.read.parquet(prev["path"]).select(*spec.names).unionByName(
-            landed.where((F.col("batch") > F.lit(prev["last_batch"])) & (F.col("batch") <= F.lit(last))).select(*spec.names)
-        )
-    out = compacted_versions(done, spec)
-    parts = []
-    if spec.partition_expr is not None:
-        out = out.withColumn(spec.partition_col, F.expr(spec.partition_expr))
-        parts = [spec.partition_col]
-    return publish_generation(spark, generation_root, out, partition_by=parts, sort_within=list(spec.key), metadata={"last_batch": last})
-
-
-def read_raw(spark: SparkSession, spec: specs.TableSpec, table_root: str, generation_root: str) -> DataFrame:
-    """The raw table as readers see it: the compacted generation plus batches landed after it."""
-    gen = current_generation(spark, generation_root)
-    if gen is None:
-        return read_landed(spark, spec, table_root)
-    schema = spec.schema.add("batch", "long")
-    if spec.partition_col:
-        schema = schema.add(spec.partition_col, "long")
-    newer = spark.read.schema(schema).parquet(table_root).where(F.col("batch") > F.lit(gen["last_batch"])).select(*spec.names)
-    return spark.read.parquet(gen["path"]).select(*spec.names).unionByName(newer)

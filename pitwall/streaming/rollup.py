@@ -3,52 +3,37 @@
 Every micro-batch adds partial counters to the minutes of its rows'
 ``started_at``; a row arriving days late still counts in its own minute,
 because no watermark is used and the rollup is never finalised.  Partials are
-written per micro-batch into ``partials/batch=<id>/`` in overwrite mode, so a
-retried batch replaces itself instead of counting twice; readers always sum
-the partials per key (and compaction folds them into a generation, recording
-the last batch folded).  The audit log's 30-day retention does not touch the
-rollup.
+arrivals of the rollup table, one batch each, so a retried batch replaces
+itself instead of counting twice.  Readers always sum the partials per key, and
+compaction folds them while the stream goes on.  The audit log's 30-day
+retention does not touch the rollup.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall import specs
-from pitwall.operators.generations import current_generation
 from pitwall.plans.monitoring import rollup_1m, sum_partials
+from pitwall.sources.growing import add_arrival
+from pitwall.sources.tables import read_table
 
+SPEC = specs.ROLLUP_1M
 
-def partial_batch(partials_root: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        rollup_1m(batch).write.mode("overwrite").parquet(f"{partials_root}/batch={batch_id}")
 
-    return run
+def start_rollup(audit_rows: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the rollup table of ``folder`` current from a stream of the audit log."""
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_arrival(rollup_1m(batch), SPEC, f"{folder}/{SPEC.name}", "stream", batch_id, small=True)
 
-def start_rollup(audit_rows: DataFrame, partials_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = audit_rows.writeStream.foreachBatch(partial_batch(partials_root)).option("checkpointLocation", checkpoint)
-    writer = writer.queryName("rollup_1m_stream")
+    writer = audit_rows.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).queryName("rollup_1m_stream")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_partials(spark: SparkSession, partials_root: str, after_batch: int | None = None) -> DataFrame:
-    """Partial rollup rows with their micro-batch id (``batch``), optionally only those after a batch."""
-    schema = specs.ROLLUP_1M.schema.add("batch", "long")
-    df = spark.read.schema(schema).parquet(partials_root)
-    if after_batch is not None:
-        df = df.where(F.col("batch") > F.lit(after_batch))
-    return df
-
-
-def read_rollup(spark: SparkSession, partials_root: str, compacted_root: str | None = None) -> DataFrame:
-    """The current rollup: the compacted generation plus newer partials, summed per key."""
-    gen = current_generation(spark, compacted_root) if compacted_root else None
-    partials = read_partials(spark, partials_root, gen.get("last_batch") if gen else None).select(*specs.ROLLUP_1M.names)
-    if gen is not None:
-        partials = spark.read.parquet(gen["path"]).select(*specs.ROLLUP_1M.names).unionByName(partials)
-    return sum_partials(partials)
+def read_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rollup of ``folder``: all its partial rows, summed per key."""
+    return sum_partials(read_table(spark, folder, SPEC.name))

@@ -44,8 +44,8 @@ def topic_records(
 
 
 def table_stream(spark: SparkSession, source: str, spec: specs.TableSpec, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of rows appended to a stored table (Parquet files under ``source``)."""
-    reader = spark.readStream.schema(spec.schema)
+    """A stream of rows appended to a stored table (Parquet files under ``source``, at any depth)."""
+    reader = spark.readStream.schema(spec.schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source).select(*spec.names)

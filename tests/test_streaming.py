@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall import jobs, specs
 from pitwall.plans import marts, monitoring
-from pitwall.plans.maintenance import compact_rollup
+from pitwall.plans.maintenance import compact_rollup, compact_table
 from pitwall.sources.tables import read_table
 from pitwall.streaming import ingest, live, rollup, schedule
 from pitwall.streaming.sources import table_stream, topic_records
@@ -69,7 +69,7 @@ def test_retried_batch_replaces_itself(spark, small, scratch):
 def test_rollup_stream_equals_batch_rollup_and_survives_compaction(spark, small, scratch):
     batches = read_table(spark, small, "load_batches")
     staged = _split(batches, "created_at", 3, f"{scratch}/staged")
-    partials, ckpt = f"{scratch}/partials", f"{scratch}/ckpt"
+    folder, ckpt = f"{scratch}/rollup", f"{scratch}/ckpt"
     want = canon(monitoring.rollup_1m(batches).collect())
     source = f"{scratch}/source"
     os.makedirs(source)
@@ -78,14 +78,12 @@ def test_rollup_stream_equals_batch_rollup_and_survives_compaction(spark, small,
             if f.endswith(".parquet"):
                 os.link(os.path.join(part, f), os.path.join(source, f"p{k}-{f}"))
         if k == 1:
-            # Fold what has arrived so far into a generation, then keep streaming.
-            done = rollup.read_partials(spark, partials)
-            last = done.agg(F.max("batch")).first()[0]
-            compact_rollup(spark, done.drop("batch"), f"{scratch}/compacted", last)
+            # Fold what has arrived so far, then keep streaming.
+            compact_rollup(spark, folder)
         stream = table_stream(spark, source, specs.LOAD_BATCHES, max_files_per_trigger=1)
-        _drain(spark, rollup.start_rollup(stream, partials, ckpt))
-    assert canon(rollup.read_rollup(spark, partials).collect()) == want
-    assert canon(rollup.read_rollup(spark, partials, f"{scratch}/compacted").collect()) == want
+        _drain(spark, rollup.start_rollup(stream, folder, ckpt))
+    assert canon(rollup.read_rollup(spark, folder).collect()) == want
+    assert canon(compact_rollup(spark, folder).collect()) == want
 
 
 def test_live_mart_equals_batch_mart(spark, data_dir, scratch):
@@ -112,19 +110,17 @@ def test_compacting_landed_batches_keeps_current_rows(spark, small, scratch):
 
     spec = specs.LAP_TIMES
     messages = read_table(spark, small, "event_messages").where(F.col("topic") == spec.topic)
-    run = ingest.landing_batch(spec, f"{scratch}/raw", f"{scratch}/q")
+    run = ingest.landing_batch(spec, f"{scratch}/{spec.name}", f"{scratch}/q")
     run(messages, 0)
     run(messages.where(F.col("offset") % 2 == 0), 1)
-    first = ingest.compact_landed(spark, spec, f"{scratch}/raw", f"{scratch}/gen")
-    assert first["last_batch"] == 1
+    compact_table(spark, spec, scratch)
     run(messages.where(F.col("offset") % 3 == 0), 2)
-    landed = ingest.read_landed(spark, spec, f"{scratch}/raw")
-    current = ingest.read_raw(spark, spec, f"{scratch}/raw", f"{scratch}/gen")
-    assert canon(latest_version(current, spec.key).collect()) == canon(latest_version(landed, spec.key).collect())
-    second = ingest.compact_landed(spark, spec, f"{scratch}/raw", f"{scratch}/gen")
-    assert second["last_batch"] == 2
-    again = ingest.read_raw(spark, spec, f"{scratch}/raw", f"{scratch}/gen")
-    assert canon(again.collect()) == canon(latest_version(landed, spec.key).collect())
+    # A batch that is folded already may be written again by a restarted stream.
+    run(messages.where(F.col("offset") % 2 == 0), 1)
+    landed = latest_version(ingest.read_landed(spark, spec, f"{scratch}/{spec.name}"), spec.key)
+    current = read_table(spark, scratch, spec.name)
+    assert current.count() > landed.count() and canon(latest_version(current, spec.key).collect()) == canon(landed.collect())
+    assert canon(compact_table(spark, spec, scratch).collect()) == canon(landed.collect())
 
 
 def test_scheduled_runs_append_and_report_the_same_when_repeated(spark, small, scratch):
