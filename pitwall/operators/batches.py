@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.csvtext import small_side
+from pitwall.operators.joins import small_side
 
 
 def check_batch_size(size: int) -> int:

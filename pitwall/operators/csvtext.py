@@ -1,24 +1,24 @@
-"""CSV files held as text lines, parsed and conformed by Spark.
+"""CSV files held as text lines, parsed by Spark's CSV reader and conformed.
 
 Input is a DataFrame of ``(path, line_no, line)``: one row per line of each
-file, line 1 being the header.  :func:`read_sources` first makes one row of
-every record whose quoted fields run over several lines, drops blank lines and
-looks at each file's header once.  Records are then split with standard CSV
-quoting (``""`` inside quotes), after removing a byte-order mark and a
-trailing carriage return.  Each file's header decides where each declared
-column sits, so files of one table may order, add or omit columns differently.
+file, line 1 being the header.  :func:`read_sources` looks at every file once.
+The headers come to the driver, one for each file as in any file listing, and
+say where each declared column sits, so files of one table may order, add or
+omit columns.  Records whose quoted fields run over several lines become one
+row; Spark then splits records with standard CSV quoting (``from_csv``).
 
 Conforming (per table spec): camelCase id headers become snake_case, the
 table's own header renames apply, extra columns are dropped, null tokens
 become NULL even when quoted, and values are typed (see
-:mod:`pitwall.functions.conform`).  ``missing`` lists declared columns the
-header lacks and ``row_ok`` says whether every NOT NULL column is present,
-non-null and in range and no field is left over, so callers can fail a whole
-file.
+:mod:`pitwall.functions.conform`).  ``row_ok`` says whether every NOT NULL
+column is present, non-null and in range, no field is left over and no quote is
+left open, so callers can fail a whole file.
 """
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,146 +29,127 @@ from pitwall.functions.conform import type_columns
 from pitwall.functions.nulls import null_if_token_sql
 from pitwall.functions.sqltext import ident, lit
 
+#: Ends every record before it is split: its place tells how many fields there are, and an open quote swallows it.
+END = "\x01"
+CSV_OPTIONS = {"escape": '"', "multiLine": "true"}
+#: A line up to a quoted field that it opens and doesn't close.
+LEFT_OPEN = '^(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+,|[^",][^,]*+,|,)*+"[^"]*+(?:""[^"]*+)*+$'
+
+
 def clean_line(line: Column) -> Column:
     """Drop a leading byte-order mark and a trailing carriage return."""
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
 
 
-# One CSV field after its leading comma: a quoted field ("" escapes a quote) or a run of
-# non-comma characters.  Lines are matched with a comma prepended, so every match is
-# non-empty and an empty first field is not skipped.
-_FIELD = ',("(?:[^"]|"")*+"|[^,]*)'
-
+def split_fields(record: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV record as an array of text; :data:`END` follows the last."""
+    names = [f"c{i}" for i in range(width)]
+    fields = F.from_csv(F.concat(clean_line(record), F.lit("," + END)), ", ".join(f"{n} string" for n in names), CSV_OPTIONS)
+    return F.transform(F.array(fields), lambda f: F.array(*[f[n] for n in names]))[0]
 
-def unquote(field: Column) -> Column:
-    """Strip the quotes of a quoted field and undo its doubled quotes."""
-    inner = F.regexp_extract(field, '^"((?s).*)"$', 1)
-    quoted = field.rlike('^"(?s).*"$')
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
+def folder_of(path: Column) -> Column:
+    """The folder a file sits in (``drivers/drivers_000.csv`` -> ``drivers``)."""
+    return F.element_at(F.split(path, "/"), -2)
 
-def split_fields(line: Column) -> Column:
-    """The CSV fields of one line as an array of text, quotes removed."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), clean_line(line)), F.lit(_FIELD), F.lit(1))
-    return F.transform(raw, unquote)
 
+@dataclass(frozen=True)
+class SourceFile:
+    """A CSV file and its header's names."""
 
-_POS = "__pos_"
+    path: str
+    names: tuple[str, ...]
 
+    @property
+    def table(self) -> str:
+        return self.path.split("/")[-2] if "/" in self.path else ""
 
-def folder_of(path: Column) -> Column:
-    """The folder a file sits in (``drivers/drivers_000.csv`` -> ``drivers``)."""
-    return F.element_at(F.split(path, "/"), -2)
+    def columns(self, spec: specs.TableSpec) -> list[str]:
+        """The header with stored column names."""
+        renames = {**specs.CAMEL_CASE_HEADERS, **spec.header_renames}
+        return [renames.get(name.strip(" "), name.strip(" ")) for name in self.names]
 
+    def missing(self, spec: specs.TableSpec) -> list[str]:
+        """Declared columns that the header lacks."""
+        found = self.columns(spec)
+        return [c.name for c in spec.data_columns if c.name not in found]
 
-#: Tables of one row per file are broadcast up to this many files, and joined by shuffle beyond.
-BROADCAST_FILES = 100_000
-#: Lines are counted in blocks of this many, so that no task sees a whole file.
-BLOCK_LINES = 50_000
 
-
-@dataclass
+@dataclass(frozen=True)
 class Sources:
     """CSV files ready to be conformed."""
 
     records: DataFrame  #: ``path, line_no, line``: one row per record, headers included
-    headers: DataFrame  #: ``path, names``: each file's header
-    spans: dict[str, tuple[str, str]]  #: first and last path of each folder
-
+    files: tuple[SourceFile, ...]  #: in path order
 
-def small_side(files: DataFrame) -> DataFrame:
-    """A stored table of one row per file as the smaller side of a join: broadcast if its count allows."""
-    return F.broadcast(files) if files.count() <= BROADCAST_FILES else files
+    def of(self, table: str) -> list[SourceFile]:
+        return [f for f in self.files if f.table == table]
 
 
 def read_sources(lines: DataFrame) -> Sources:
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
-    odd = (quotes % 2).cast("long")
-    files = lines.groupBy("path").agg(F.max(odd).alias("torn")).checkpoint()
-    torn = files.where("torn = 1").select("path")
+    """Look at every file's header, and join the lines of records that run over several."""
+    header = F.max(F.when(F.col("line_no") == 1, F.col("line")))
+    found = lines.groupBy("path").agg(header.alias("header"), F.max(F.col("line").rlike(LEFT_OPEN)).alias("torn")).collect()
+    files = [SourceFile(r["path"], tuple(next(csv.reader([(r["header"] or "").removeprefix("\ufeff").removesuffix("\r")]), ()))) for r in found]
+    torn = [r["path"] for r in found if r["torn"]]
     records = lines.select("path", "line_no", "line")
-    if torn.isEmpty():
-        records = not_blank(records)
-    else:
-        torn = small_side(torn)
-        whole = records.join(torn, "path", "left_anti")
-        records = not_blank(whole).unionByName(join_lines(records.join(torn, "path", "left_semi"), odd))
-    headers = small_side(records.where("line_no = 1").select("path", split_fields(F.col("line")).alias("names")).checkpoint())
-    # One row per folder.
-    spans = files.groupBy(folder_of(F.col("path")).alias("folder")).agg(F.min("path"), F.max("path")).collect()
-    return Sources(records, headers, {folder: (first, last) for folder, first, last in spans})
-
-
-def not_blank(lines: DataFrame) -> DataFrame:
-    return lines.where("btrim(line, ' \\t\\r') <> ''")
+    if torn:
+        records = records.where(~F.col("path").isin(torn)).unionByName(join_lines(records.where(F.col("path").isin(torn))))
+    return Sources(records.where("btrim(line, ' \\t\\r') <> ''"), tuple(sorted(files, key=lambda f: f.path)))
 
 
-def join_lines(lines: DataFrame, odd: Column) -> DataFrame:
+def join_lines(lines: DataFrame) -> DataFrame:
     """One row per record, at its first line's number, of files where quoted fields hold line breaks.
 
-    A line starts inside a quoted field if the quotes before it in the file are odd in number.
-    They are counted within blocks of lines, and the blocks' sums are added up.  An unclosed
-    quote runs to the end of its file.
+    Every line says for both possible starts, outside and inside quotes, whether it ends inside them.
+    If both answers agree, the next line's start is known; otherwise the line keeps or turns the state it
+    began in.  The lines of a file whose last quote is never closed stay apart: one of them then is a bad record.
+    As with Spark's own ``multiLine`` option, such a file is read by one task.
     """
-    blocks = lines.withColumn("odd", odd).withColumn("block", F.floor(F.col("line_no") / BLOCK_LINES))
-    sums = blocks.groupBy("path", "block").agg(F.sum("odd").alias("n"))
-    earlier_blocks = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select("path", "block", F.coalesce(F.sum("n").over(earlier_blocks), F.lit(0)).alias("earlier"))
-    earlier_lines = Window.partitionBy("path", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    within = F.coalesce(F.sum("odd").over(earlier_lines), F.lit(0))
-    placed = blocks.withColumn("within", within).join(sums, ["path", "block"]).withColumn("before", F.col("within") + F.col("earlier"))
-    part = (F.col("before") % 2 == 1) | (F.col("odd") == 1)
+    order = Window.partitionBy("path").orderBy("line_no")
+    outside, inside = F.col("line").rlike(LEFT_OPEN), F.concat(F.lit('"'), "line").rlike(LEFT_OPEN)
+    answers = lines.select("*", outside.cast("int").alias("outside"), inside.cast("int").alias("inside"))
+    turns = answers.withColumn("turns", F.sum((F.col("outside") > F.col("inside")).cast("int")).over(order))
+    known = F.last(F.when(F.col("outside") == F.col("inside"), F.struct("outside", "turns")), ignorenulls=True).over(order)
+    ends = F.pmod(F.coalesce(F.col("known.outside"), F.lit(0)) + F.col("turns") - F.coalesce(F.col("known.turns"), F.lit(0)), F.lit(2))
+    ended = turns.withColumn("known", known).withColumn("open", ends == 1)
+    starts = F.when(~F.lag("open", 1, False).over(order), F.col("line_no"))
+    placed = ended.withColumn("starts", starts).withColumn("first", F.max("starts").over(order))
+    never_closed = [r["path"] for r in placed.groupBy("path").agg(F.max_by("open", "line_no").alias("open")).where("open").collect()]
+    first = F.when(F.col("path").isin(never_closed), F.col("line_no")).otherwise(F.col("first")) if never_closed else F.col("first")
     text = F.struct("line_no", F.regexp_replace("line", "\r$", "").alias("line"))
-    joined = placed.where(part).groupBy("path", F.floor(F.col("before") / 2)).agg(F.array_sort(F.collect_list(text)).alias("parts"))
-    return not_blank(placed.where(~part).select("path", "line_no", "line")).unionByName(
-        joined.select("path", F.col("parts")[0]["line_no"].alias("line_no"), F.array_join("parts.line", "\n").alias("line"))
-    )
+    joined = placed.groupBy("path", first.alias("first")).agg(F.array_sort(F.collect_list(text)).alias("parts"))
+    return joined.select("path", F.col("first").alias("line_no"), F.array_join("parts.line", "\n").alias("line"))
 
 
-def of_folder(df: DataFrame, sources: Sources, folder: str) -> DataFrame:
-    """The rows of one folder's files; the range of paths lets Parquet skip the others."""
-    first, last = sources.spans.get(folder, ("", ""))
-    return df.where(F.col("path").between(first, last) & (folder_of(F.col("path")) == folder))
-
-
-def header_name(h: Column, spec: specs.TableSpec) -> Column:
-    """A header spelling mapped to the stored column name."""
-    mapping = {**specs.CAMEL_CASE_HEADERS, **spec.header_renames}
-    lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    name = F.trim(h)
-    return F.coalesce(F.element_at(lookup, name), name)
+def by_file(files: list[SourceFile], value: Callable[[SourceFile], int]) -> str:
+    """SQL for a number that depends on the file; most files of a table agree."""
+    paths: dict[int, list[str]] = {}
+    for f in files:
+        paths.setdefault(value(f), []).append(f.path)
+    common = max(paths, key=lambda v: len(paths[v]))
+    cases = [f"WHEN path IN ({', '.join(map(lit, p))}) THEN {v}" for v, p in paths.items() if v != common]
+    return f"CASE {' '.join(cases)} ELSE {common} END" if cases else str(common)
 
 
 def conform_lines(lines: DataFrame | Sources, spec: specs.TableSpec, keep_double: bool = False) -> DataFrame:
-    """Typed rows of one table's CSV files.
-
-    Returns ``path, line_no, <declared data columns>, row_ok, missing``.
-    """
+    """Typed rows of one table's CSV files: ``path, line_no, <declared data columns>, row_ok``."""
     sources = lines if isinstance(lines, Sources) else read_sources(lines)
-    mine = of_folder(sources.records, sources, spec.name).where("line_no > 1")
-    # Where each declared column sits is worked out once per file, on the header row.
-    header = file_headers(sources, spec).selectExpr(
-        "path",
-        "missing",
-        "size(header) AS width",
-        *[f"CAST(nullif(array_position(header, {lit(c.name)}), 0) AS INT) AS {ident(_POS + c.name)}" for c in spec.data_columns],
-    )
-    data = mine.select("path", "line_no", split_fields(F.col("line")).alias("fields")).join(header, "path", "left")
-    texts = [
-        f"{null_if_token_sql(f'try_element_at(fields, {ident(_POS + c.name)})')} AS {ident(c.name)}" for c in spec.data_columns
-    ]
-    text_rows = data.selectExpr(
-        "path", "line_no", "coalesce(missing, array()) AS missing", "coalesce(size(fields) <= width, false) AS fits", *texts
-    )
-    typed_rows = type_columns(text_rows, list(spec.data_columns), keep_double)
-    checks = [f"{ident(c.name)} IS NOT NULL" for c in spec.data_columns if not c.nullable] + ["size(missing) = 0", "fits"]
-    declared = [c.name for c in spec.data_columns]
-    return typed_rows.selectExpr("path", "line_no", *[ident(n) for n in declared], f"({' AND '.join(checks)}) AS row_ok", "missing")
-
-
-def file_headers(sources: Sources, spec: specs.TableSpec) -> DataFrame:
-    """One row per file of the table: ``path``, mapped ``header`` and ``missing`` declared columns."""
-    declared = F.array(*[F.lit(c.name) for c in spec.data_columns])
-    names = F.transform("names", lambda x: header_name(x, spec))
-    headers = of_folder(sources.headers, sources, spec.name).select("path", names.alias("header"))
-    return headers.withColumn("missing", F.filter(declared, lambda n: ~F.array_contains(F.col("header"), n)))
+    files = sources.of(spec.name) or [SourceFile("", ())]
+    # The range of paths lets Parquet skip the other tables' files.
+    mine = F.col("path").between(files[0].path, files[-1].path) & (folder_of(F.col("path")) == spec.name)
+    width = max(len(f.names) for f in files)
+    fields = sources.records.where(mine & (F.col("line_no") > 1)).select("path", "line_no", split_fields(F.col("line"), width + 2).alias("fields"))
+
+    def place(name: str) -> Callable[[SourceFile], int]:
+        return lambda f: f.columns(spec).index(name) + 1 if name in f.columns(spec) else 0
+
+    cells = [(c.name, by_file(files, place(c.name))) for c in spec.data_columns]
+    texts = [f"try_element_at(fields, nullif({at}, 0)) AS {ident(name)}" for name, at in cells]
+    fits = f"coalesce(array_position(fields, '{END}') BETWEEN 1 AND 1 + {by_file(files, lambda f: len(f.names))}, false) AS fits"
+    cut = fields.selectExpr("path", "line_no", fits, *texts)
+    # An absent field reads the end mark if it is the first one missing.
+    clean = [f"{null_if_token_sql(f'nullif({ident(name)}, {lit(END)})')} AS {ident(name)}" for name, _ in cells]
+    typed = type_columns(cut.selectExpr("path", "line_no", "fits", *clean), list(spec.data_columns), keep_double)
+    checks = [f"{ident(c.name)} IS NOT NULL" for c in spec.data_columns if not c.nullable] + ["fits"]
+    return typed.selectExpr("path", "line_no", *[ident(c.name) for c in spec.data_columns], f"({' AND '.join(checks)}) AS row_ok")

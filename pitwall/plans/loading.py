@@ -1,14 +1,14 @@
 """Loading CSV sources: the static load of dimensions and the event backfill through topics.
 
 Both read CSV files as text lines ``(path, line_no, line)`` and conform them
-with :mod:`pitwall.operators.csvtext`.
+with :mod:`pitwall.operators.csvtext`.  Lines are parsed once, into typed rows in
+a working folder; these are checked file by file, and only then published.
 
 **Static load.**  Files of drivers, constructors, circuits and races run in
 that table order, then by path.  A file that lacks a declared column, or
-has a NULL or out-of-range value in a NOT NULL column, fails whole; the first
-failure ends the run and later files are not loaded.  Validation is one
-distributed aggregate per table (one row per file comes back); the rows of
-the accepted files are then appended in one write per table, each file
+has a NULL or out-of-range value in a NOT NULL column, fails whole, and so does
+a table without a file; the first failure ends the run and later files are not
+loaded.  The rows of a table's accepted files are appended as one arrival, each file
 stamped with its own ``loaded_at``.  Every processed file logs one audit
 batch; a failure also logs an error sharing the batch id and ends the run's
 status with ``failed``.
@@ -24,6 +24,9 @@ files with Kafka's record columns, which the ingestion streams read.  All
 batches of a table go out in one distributed write, so they share its start
 and finish times, while their messages are stamped a millisecond apart; consumers pace themselves (``maxOffsetsPerTrigger`` /
 ``maxFilesPerTrigger``) instead of the producer sleeping between batches.
+
+**Archive import.**  All eight tables' files go straight into raw tables: every
+good file, or nothing at all if a table has no file.
 """
 
 from __future__ import annotations
@@ -31,9 +34,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,58 +47,73 @@ from pitwall.functions.ids import with_event_id
 from pitwall.functions.jsontext import json_object_sql, json_string_sql, json_value_sql
 from pitwall.functions.sqltext import ident, lit
 from pitwall.operators.batches import batch_of, check_batch_size, number_lines
-from pitwall.operators.csvtext import Sources, conform_lines, file_headers, folder_of, read_sources, small_side
+from pitwall.operators.csvtext import Sources, conform_lines, folder_of, read_sources
 from pitwall.plans.audit import AuditLog, elapsed_ms
-from pitwall.session import path_exists
+from pitwall.session import new_work_dir, path_exists
 from pitwall.sources.growing import add_arrival
 
+
 class LoadError(Exception):
     """A source file or table that cannot be loaded as declared."""
 
 
-def file_checks(sources: Sources, spec: specs.TableSpec) -> DataFrame:
-    """One row per file of a table: data lines, line span, rows breaking NOT NULL or range rules,
-    missing declared columns, and whether (and why) the file fails."""
-    rows = conform_lines(sources, spec)
-    stats = rows.groupBy("path").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(~F.col("row_ok")).alias("bad_rows"),
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
-    )
-    heads = file_headers(sources, spec).select("path", "missing")
-    out = heads.join(stats, "path", "left").select(
-        F.lit(spec.name).alias("target_table"),
-        "path",
-        F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
-        F.coalesce("bad_rows", F.lit(0)).cast("long").alias("bad_rows"),
-        "first_line",
-        "last_line",
-        "missing",
-    )
-    reason = (
-        F.when(F.size("missing") > 0, F.concat(F.lit("missing required columns "), F.array_join("missing", ", ")))
-        .when(F.col("bad_rows") > 0, F.concat(F.col("bad_rows").cast("string"), F.lit(" rows with surplus fields, or NULL or out-of-range values in NOT NULL columns")))
-    )
-    return out.withColumn("reason", reason).withColumn("failed", F.col("reason").isNotNull())
-
-
-def _batch_rows(files: DataFrame, run_id: str, started: dt.datetime, finished: dt.datetime, created: dt.datetime) -> DataFrame:
-    """Successful audit batch rows, one per accepted file, shaped like ``load_batches``."""
-    return files.select(
-        F.expr("uuid()").alias("batch_id"),
-        F.lit(run_id).alias("run_id"),
-        F.col("path").alias("source_name"),
-        F.lit("raw").alias("target_database"),
-        "target_table",
-        F.col("data_lines").alias("rows_loaded"),
-        F.lit(started).cast("timestamp").alias("started_at"),
-        F.lit(finished).cast("timestamp").alias("finished_at"),
-        F.lit(elapsed_ms(started, finished)).cast("long").alias("duration_ms"),
-        F.lit("success").alias("status"),
-        F.lit("").alias("error_message"),
-        F.lit(created).cast("timestamp").alias("created_at"),
-    )
+@dataclass(frozen=True)
+class FileCheck:
+    """What parsing a file found."""
+
+    path: str
+    records: int
+    bad_records: int
+    first_line: int | None
+    last_line: int | None
+    missing: list[str]
+
+    @property
+    def fault(self) -> str | None:
+        """Why the file can't be loaded."""
+        if self.missing:
+            return f"missing required columns {', '.join(self.missing)}"
+        if self.bad_records:
+            return f"{self.bad_records} rows with surplus fields, an open quote, or NULL or out-of-range values in NOT NULL columns"
+        return None
+
+
+@dataclass(frozen=True)
+class Parsed:
+    """A table's typed rows in a working folder, and its files in path order."""
+
+    spec: specs.TableSpec
+    rows: DataFrame
+    files: list[FileCheck]
+
+
+def parse_table(sources: Sources, spec: specs.TableSpec, work: str, keep_double: bool = False) -> Parsed:
+    """Parse all lines of a table once and check every file."""
+    spark, path = sources.records.sparkSession, f"{work}/{spec.name}"
+    conform_lines(sources, spec, keep_double).write.parquet(path)
+    rows = spark.read.parquet(path)
+    found = rows.groupBy("path").agg(F.count("*").alias("n"), F.count_if(~F.col("row_ok")).alias("bad"), F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+    # One row for each file, as in a file listing.
+    counts = {r["path"]: tuple(r)[1:] for r in found.collect()}
+    return Parsed(spec, rows, [FileCheck(f.path, *counts.get(f.path, (0, 0, None, None)), f.missing(spec)) for f in sources.of(spec.name)])
+
+
+def parse_tables(lines: DataFrame, tables: Sequence[specs.TableSpec], keep_double: bool = False) -> list[Parsed]:
+    """Parse tables side by side."""
+    sources, work = read_sources(lines), new_work_dir(lines.sparkSession, "parsed")
+    with ThreadPoolExecutor(len(tables)) as pool:
+        return list(pool.map(lambda spec: parse_table(sources, spec, work, keep_double), tables))
+
+
+def append_files(parsed: Parsed, files: Sequence[FileCheck], raw_root: str, started: dt.datetime) -> None:
+    """Append the rows of some files to the raw table.
+
+    Stamps rise in path order, so a correction in a later file is the newer version.
+    """
+    spark = parsed.rows.sparkSession
+    stamps = [(f.path, epoch_micros(started) // 1000 + i) for i, f in enumerate(files)]
+    loaded = spark.createDataFrame(stamps, "path string, ms long").select("path", F.timestamp_millis("ms").alias("loaded_at"))
+    add_arrival(parsed.rows.join(loaded, "path"), parsed.spec, f"{raw_root}/{parsed.spec.name}")
 
 
 def static_load(
@@ -103,58 +123,81 @@ def static_load(
     audit: AuditLog,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Load the dimension CSV files into raw tables; returns one report row per processed file.
-
-    Validation is distributed; what reaches the driver is one value, the
-    first failing file in processing order.  The per-file table is
-    checkpointed (one row per file) for the report, the writes and the audit.
-    """
+    """Load the dimension CSV files into raw tables; returns one report row per processed file."""
     run_id = run_id or str(uuid.uuid4())
     clock = audit.clock
-    order = {s.name: i for i, s in enumerate(specs.STATIC_TABLES)}
-    sources = read_sources(lines)
-    checks = None
-    for spec in specs.STATIC_TABLES:
-        c = file_checks(sources, spec).withColumn("table_order", F.lit(order[spec.name]))
-        checks = c if checks is None else checks.unionByName(c)
-    checks = checks.checkpoint()
-    first_fail = checks.where("failed").agg(F.min(F.struct("table_order", "path", "reason")).alias("f")).first()["f"]
-    processed = checks
-    if first_fail is not None:
-        processed = checks.where(F.struct("table_order", "path") <= F.struct(F.lit(first_fail["table_order"]), F.lit(first_fail["path"])))
-    last = first_fail["table_order"] if first_fail is not None else len(specs.STATIC_TABLES) - 1
-
-    def load(spec: specs.TableSpec) -> None:
-        accepted = processed.where((F.col("target_table") == spec.name) & ~F.col("failed"))
-        started = clock()
-        # Stamps rise in path order, so a correction in a later file is the newer version.
-        nth = F.row_number().over(Window.partitionBy("target_table").orderBy("path"))
-        stamps = accepted.select("path", F.timestamp_millis(F.lit(epoch_micros(started) // 1000) + nth - 1).alias("loaded_at"))
+    report: list[tuple] = []
+
+    def load(parsed: Parsed) -> None:
+        table, started = parsed.spec.name, clock()
+        good = parsed.files[: next((i for i, f in enumerate(parsed.files) if f.fault), None)]
         try:
-            add_arrival(conform_lines(sources, spec).join(small_side(stamps), "path"), spec, f"{raw_root}/{spec.name}")
+            if good:
+                append_files(parsed, good, raw_root, started)
         except Exception as err:
-            audit.failed_batch(run_id, spec.name, spec.name, started, err)
+            audit.failed_batch(run_id, table, table, started, err)
             raise
-        audit.batches_from(_batch_rows(accepted, run_id, started, clock(), clock()))
+        for f in good:
+            audit.batch(run_id, f.path, table, f.records, started, clock(), "success")
+            report.append((table, f.path, f.records, "success"))
+        if not parsed.files or len(good) < len(parsed.files):
+            source, fault = (parsed.files[len(good)].path, parsed.files[len(good)].fault) if parsed.files else (table, "no source file")
+            err = LoadError(f"{source}: {fault}")
+            audit.failed_batch(run_id, source, table, started, err)
+            if parsed.files:
+                report.append((table, source, 0, "failed"))
+            raise err
 
     try:
         with audit.run("load_static", run_id):
             # In order: nothing is loaded after a failure.
-            for spec in specs.STATIC_TABLES[: last + 1]:
-                load(spec)
-            if first_fail is not None:
-                err = LoadError(f"{first_fail['path']}: {first_fail['reason']}")
-                table = specs.STATIC_TABLES[first_fail["table_order"]].name
-                audit.failed_batch(run_id, first_fail["path"], table, clock(), err)
-                raise err
+            for parsed in parse_tables(lines, specs.STATIC_TABLES):
+                load(parsed)
     except LoadError:
         pass
-    return processed.orderBy("table_order", "path").select(
-        "target_table",
-        "path",
-        F.when(F.col("failed"), F.lit(0)).otherwise(F.col("data_lines")).cast("long").alias("rows_loaded"),
-        F.when(F.col("failed"), F.lit("failed")).otherwise(F.lit("success")).alias("status"),
-    )
+    return spark.createDataFrame(report, "target_table string, path string, rows_loaded bigint, status string")
+
+
+def archive_import(spark: SparkSession, lines: DataFrame, raw_root: str, audit: AuditLog, run_id: str | None = None) -> DataFrame:
+    """Load every good CSV file of all raw tables, or nothing if a table has no file.
+
+    One report row per file, and one for each table without any: ``missing``, ``skipped``, ``loaded`` or ``refused``.
+    """
+    run_id = run_id or str(uuid.uuid4())
+    clock = audit.clock
+    report: list[tuple] = []
+
+    def refuse(table: str, path: str | None, fault: str) -> None:
+        audit.failed_batch(run_id, path or table, table, clock(), LoadError(f"{path or table}: {fault}"))
+
+    try:
+        with audit.run("archive_import", run_id):
+            tables = parse_tables(lines, list(specs.RAW_TABLES.values()))
+            absent = [p.spec.name for p in tables if not p.files]
+            for parsed in tables:
+                table, started = parsed.spec.name, clock()
+                if table in absent:
+                    refuse(table, None, "no source file")
+                    report.append((table, None, "missing", 0))
+                if absent:
+                    report += [(table, f.path, "skipped", 0) for f in parsed.files]
+                    continue
+                good = [f for f in parsed.files if not f.fault]
+                if good:
+                    append_files(parsed, good, raw_root, started)
+                for f in parsed.files:
+                    if f.fault:
+                        refuse(table, f.path, f.fault)
+                        report.append((table, f.path, "refused", 0))
+                    else:
+                        audit.batch(run_id, f.path, table, f.records, started, clock(), "success")
+                        report.append((table, f.path, "loaded", f.records))
+            faulty = sum(status in ("missing", "refused") for _, _, status, _ in report)
+            if faulty:
+                raise LoadError(f"{faulty} files or tables were not loaded")
+    except LoadError:
+        pass
+    return spark.createDataFrame(report, "target_table string, path string, status string, rows_loaded bigint")
 
 
 # ---- event backfill ------------------------------------------------------------
@@ -223,19 +266,21 @@ def write_topic(
     ``fmt="kafka"`` uses Spark's Kafka sink (``options`` carry
     ``kafka.bootstrap.servers``); ``"files"`` writes Parquet with Kafka's
     record columns under ``<topic_root>/<topic>/``, one partition per topic
-    with offsets in publish order, which keeps corrections in arrival order.
+    with offsets in publish order, which keeps corrections in arrival order,
+    and notes which source line and batch each record came from.
     """
     keyed = messages.select(
-        F.encode("event_id", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), "topic", "row_number", "published_at"
+        F.encode("event_id", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), "topic",
+        "row_number", "published_at", "path", "line_no", "batch_number",
     )
     if fmt == "kafka":
-        keyed.drop("row_number", "published_at").write.format("kafka").options(**(options or {})).save()
+        keyed.select("key", "value", "topic").write.format("kafka").options(**(options or {})).save()
         return
     if fmt != "files":
         raise ValueError("fmt must be 'files' or 'kafka'")
     records = keyed.select(
         "key", "value", "topic", F.lit(0).alias("partition"), (F.col("row_number") - 1 + first_offset).alias("offset"),
-        F.col("published_at").alias("timestamp"),
+        F.col("published_at").alias("timestamp"), "path", "line_no", "batch_number",
     )
     records.sortWithinPartitions("offset").write.mode("append").parquet(f"{topic_root}/{topic}")
 
@@ -266,48 +311,39 @@ def event_backfill(
     chosen = select_tables(tables)
     run_id = run_id or str(uuid.uuid4())
     clock = audit.clock
-    sources = read_sources(lines)
-    checks = None
-    for spec in chosen:
-        c = file_checks(sources, spec)
-        checks = c if checks is None else checks.unionByName(c)
-    checks = checks.checkpoint()
-    # One row for each table with failing files: how many, and the first of them.
-    first = F.min(F.struct("path", "reason")).alias("first")
-    failing = {r["target_table"]: r for r in checks.where("failed").groupBy("target_table").agg(F.count("*").alias("n"), first).collect()}
-    # Tables before the first failing one are published; the rest never are.
-    to_publish: list[specs.TableSpec] = []
-    for spec in chosen:
-        if spec.name in failing:
-            break
-        to_publish.append(spec)
-
-    def publish(spec: specs.TableSpec) -> DataFrame:
-        started = clock()
-        # Floats stay doubles, as the event ids need them.
-        rows = conform_lines(sources, spec, keep_double=True).withColumn("table", F.lit(spec.name))
-        files = checks.where(F.col("target_table") == spec.name).select(
-            F.lit(spec.name).alias("table"), "path", F.col("data_lines").alias("file_rows"), "first_line", "last_line"
+
+    def publish(parsed: Parsed) -> DataFrame:
+        spec, started = parsed.spec, clock()
+        source = f"{spec.name}.csv"
+        faults = [f"{f.path}: {f.fault}" for f in parsed.files if f.fault] if parsed.files else [f"{spec.name}: no source file"]
+        if faults:
+            more = f" ({len(faults) - 1} more files fail)" if len(faults) > 1 else ""
+            err = LoadError(faults[0] + more)
+            audit.failed_batch(run_id, source, spec.name, started, err)
+            raise err
+        files = spark.createDataFrame(
+            [(spec.name, f.path, f.records, f.first_line, f.last_line) for f in parsed.files],
+            "table string, path string, file_rows long, first_line long, last_line long",
         )
-        numbered = number_lines(rows, "table", files=files)
+        numbered = number_lines(parsed.rows.withColumn("table", F.lit(spec.name)), "table", files=files)
         numbered = numbered.withColumn("batch_number", batch_of(F.col("row_number"), batch_size))
         topic = specs.topic_for(spec.name)
         offset, latest = topic_end(spark, f"{topic_root}/{topic}") if fmt == "files" else (0, None)
         begin = started if latest is None else max(started, latest + dt.timedelta(milliseconds=1))
+        messages = event_messages(numbered, spec, run_id, begin, topic)
         try:
-            msgs = event_messages(numbered, spec, run_id, begin, topic)
-            write_topic(msgs, topic, topic_root, offset, fmt, options)
+            write_topic(messages, topic, topic_root, offset, fmt, options)
         except Exception as err:
-            audit.failed_batch(run_id, f"{spec.name}.csv", spec.name, started, err)
+            audit.failed_batch(run_id, source, spec.name, started, err)
             raise
         finished = clock()
         # All batches are full but the last.
-        total = files.agg(F.sum("file_rows")).first()[0] or 0
+        total = sum(f.records for f in parsed.files)
         rows_in_batch = F.least(F.lit(batch_size), F.lit(total) - F.col("id") * batch_size)
         per_batch = spark.range(-(-total // batch_size)).select(
             F.expr("uuid()").alias("batch_id"),
             F.lit(run_id).alias("run_id"),
-            F.lit(f"{spec.name}.csv").alias("source_name"),
+            F.lit(source).alias("source_name"),
             F.lit("raw").alias("target_database"),
             F.lit(spec.name).alias("target_table"),
             rows_in_batch.cast("long").alias("rows_loaded"),
@@ -319,49 +355,38 @@ def event_backfill(
             F.lit(clock()).cast("timestamp").alias("created_at"),
         )
         audit.batches_from(per_batch)
-        return msgs.drop("row_number", "published_at")
+        if fmt == "files":
+            stored = spark.read.parquet(f"{topic_root}/{topic}").where(F.col("offset") >= offset)
+            messages = stored.withColumn("event_id", F.decode("key", "UTF-8")).withColumn("value", F.decode("value", "UTF-8"))
+        return messages.select(*BACKFILL_SCHEMA.names)
 
     published: list[DataFrame] = []
     try:
         with audit.run("replay_loader", run_id):
-            published = [publish(spec) for spec in to_publish]
-            if len(to_publish) < len(chosen):
-                spec = chosen[len(to_publish)]
-                bad = failing[spec.name]
-                more = f" ({bad['n'] - 1} more files fail)" if bad["n"] > 1 else ""
-                err = LoadError(f"{bad['first']['path']}: {bad['first']['reason']}{more}")
-                audit.failed_batch(run_id, f"{spec.name}.csv", spec.name, clock(), err)
-                raise err
+            # Floats stay doubles, as the event ids need them.  In order: nothing is published after a failure.
+            for parsed in parse_tables(lines, chosen, keep_double=True):
+                published.append(publish(parsed))
     except LoadError:
         pass
-    if not published:
-        return spark.createDataFrame([], BACKFILL_SCHEMA)
-    out = published[0]
-    for p in published[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, published, spark.createDataFrame([], BACKFILL_SCHEMA))
 
 
 def check_source_files(lines: DataFrame) -> DataFrame:
     """Before a load: one row per CSV file, and one per raw table that has none, with what would fail."""
-    sources = read_sources(lines)
-    checks = reduce(DataFrame.unionByName, [file_checks(sources, spec) for spec in specs.RAW_TABLES.values()])
-    absent = [(name,) for name in specs.RAW_TABLES if name not in sources.spans]
-    found = checks.select(
-        "target_table", "path", F.col("data_lines").alias("records"), F.array_sort("missing").alias("missing_columns"),
-        F.when(F.size("missing") == 0, F.col("bad_rows")).alias("bad_records"), (~F.col("failed")).alias("loadable"),
-    )
-    nothing = lines.sparkSession.createDataFrame(absent, "target_table string").select(
-        "target_table", F.lit(None).cast("string").alias("path"), F.lit(0).cast("long").alias("records"),
-        F.lit(None).cast("array<string>").alias("missing_columns"), F.lit(None).cast("long").alias("bad_records"), F.lit(False).alias("loadable"),
-    )
-    return found.unionByName(nothing)
+    report: list[tuple] = []
+    for parsed in parse_tables(lines, list(specs.RAW_TABLES.values())):
+        table = parsed.spec.name
+        report += [(table, f.path, f.records, sorted(f.missing), None if f.missing else f.bad_records, not f.fault) for f in parsed.files]
+        if not parsed.files:
+            report.append((table, None, 0, None, None, False))
+    schema = "target_table string, path string, records bigint, missing_columns array<string>, bad_records bigint, loadable boolean"
+    return lines.sparkSession.createDataFrame(report, schema)
 
 
 def replay_batch_plan(lines: DataFrame, batch_size: int = 1000) -> DataFrame:
     """Per event table and batch: rows and the first and last source line of the batch."""
     check_batch_size(batch_size)
-    rows = read_sources(lines).records.where(F.col("line_no") > 1).select(
+    rows = lines.where(F.col("line_no") > 1).select(
         folder_of(F.col("path")).alias("target_table"), "path", "line_no"
     ).where(F.col("target_table").isin(*EVENT_TABLE_NAMES))
     numbered = number_lines(rows, "target_table")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from pitwall.operators.csvtext import small_side
+from pitwall.operators.joins import small_side
 
 
 def empty_files(spark: SparkSession, pattern: str) -> list[str]:

@@ -11,6 +11,7 @@ from pitwall import specs
 from pitwall.functions.ids import EVENT_NAMESPACE
 from pitwall.operators.batches import number_in_order, number_lines
 from pitwall.operators import csvtext
+from pitwall.operators.dedup import latest_version
 from pitwall.operators.csvtext import conform_lines, split_fields
 from pitwall.plans import loading
 from pitwall.plans.audit import AuditLog
@@ -32,10 +33,10 @@ def lines_df(spark, files: dict[str, list[str]]):
 def test_split_fields_matches_csv_module(spark):
     odd = ['a,b,c', '"x,y",z', '"he said ""hi""",2', ',,', '﻿id,name', 'a,b\r', '"",N,"NULL"', 'é,ü', 'last,']
     df = spark.createDataFrame([(s,) for s in odd], "line string")
-    got = [r.f for r in df.select(split_fields(F.col("line")).alias("f")).collect()]
+    got = [r.f for r in df.select(split_fields(F.col("line"), 5).alias("f")).collect()]
     for line, fields in zip(odd, got):
         want = next(csv.reader([line.lstrip("﻿").rstrip("\r")]))
-        assert fields == want
+        assert [f or "" for f in fields[: fields.index(csvtext.END)]] == want
 
 
 def test_conform_nulls_types_and_renames(spark):
@@ -235,9 +236,24 @@ def test_later_batches_and_runs_are_newer_and_offsets_go_on(spark, scratch):
     assert [r.timestamp for r in records] == sorted({r.timestamp for r in records})
 
 
+#: One made-up file of every dimension.
+DIMENSIONS = {
+    "drivers/d.csv": ["driverId,driverRef,number,code,forename,surname,dob,nationality,url", "1,ada,7,ADA,Ada,Stone,1990-01-01,British,http://a"],
+    "constructors/c.csv": ["constructorId,constructorRef,name,nationality,url", "1,a,A,British,http://c"],
+    "circuits/c.csv": ["circuitId,circuitRef,name,location,country,lat,lng,alt,url", "1,n,North,L,C,1.0,2.0,10,http://n"],
+    "races/r.csv": ["raceId,year,round,circuitId,name,date,time,url", "1,2020,1,1,North GP,2020-03-01,\\N,http://r"],
+}
+EVENTS = {
+    "results/r.csv": [RESULT_HEADER, "1,1,1,1,1,1,1,1,1,10,50,1:30:00,5400000,1,1,1:30.0,200,1"],
+    "qualifying/q.csv": ["qualifyId,raceId,driverId,constructorId,number,position,q1,q2,q3", "1,1,1,1,1,1,1:30.0,,"],
+    "lap_times/l.csv": [LAP_HEADER, "1,1,1,1,1:30.000,90000"],
+    "pit_stops/p.csv": ["raceId,driverId,stop,lap,time,duration,milliseconds", "1,2,1,9,14:00:00,20.1,20100"],
+}
+
+
 def test_later_static_file_is_newer(spark, scratch):
     header = "constructorId,constructorRef,name,nationality,url"
-    files = {f"constructors/{n}.csv": [header, f"1,a,{n},British,http://c"] for n in ("one", "two", "three")}
+    files = {k: v for k, v in DIMENSIONS.items() if "constructors" not in k} | {f"constructors/{n}.csv": [header, f"1,a,{n},British,http://c"] for n in ("one", "two", "three")}
     audit = AuditLog(spark, f"{scratch}/monitoring", clock=fixed_clock)
     loading.static_load(spark, lines_df(spark, files), f"{scratch}/raw", audit)
     rows = spark.read.parquet(f"{scratch}/raw/constructors").orderBy("loaded_at").collect()
@@ -248,13 +264,9 @@ def test_failed_write_is_logged_and_stops_the_load(spark, scratch):
     # A file stands where the constructors' folder should be, so their write fails.
     os.makedirs(f"{scratch}/raw")
     open(f"{scratch}/raw/constructors", "w").close()
-    files = {
-        "constructors/c.csv": ["constructorId,constructorRef,name,nationality,url", "1,a,A,British,http://c"],
-        "circuits/c.csv": ["circuitId,circuitRef,name,location,country,lat,lng,alt,url", "1,n,N,L,C,1.0,2.0,10,http://n"],
-    }
     audit = AuditLog(spark, f"{scratch}/monitoring", clock=fixed_clock)
     with pytest.raises(Exception):
-        loading.static_load(spark, lines_df(spark, files), f"{scratch}/raw", audit)
+        loading.static_load(spark, lines_df(spark, DIMENSIONS), f"{scratch}/raw", audit)
     failed = [b for b in audit.read("load_batches").collect() if b.status == "failed"]
     assert [b.target_table for b in failed] == ["constructors"] and not os.path.exists(f"{scratch}/raw/circuits")
     assert [e.batch_id for e in audit.read("load_errors").collect()] == [failed[0].batch_id]
@@ -263,7 +275,7 @@ def test_failed_write_is_logged_and_stops_the_load(spark, scratch):
 def test_long_quoted_field(spark):
     long = "x" * 100_000 + '""y'
     df = spark.createDataFrame([(f'1,"{long}",2',)], "line string")
-    assert df.select(split_fields(F.col("line")).alias("f")).first().f == ["1", long.replace('""', '"'), "2"]
+    assert df.select(split_fields(F.col("line"), 4).alias("f")).first().f == ["1", long.replace('""', '"'), "2", csvtext.END]
 
 
 @pytest.mark.parametrize(
@@ -292,8 +304,7 @@ def test_only_whole_json_objects_parse(spark, value, parsed):
     assert row.parsed is parsed and (not parsed or row.j.event_id == json.loads(value).get("event_id"))
 
 
-def test_quoted_line_breaks_stay_in_their_record(spark, monkeypatch):
-    monkeypatch.setattr(csvtext, "BLOCK_LINES", 2)
+def test_quoted_line_breaks_stay_in_their_record(spark):
     # Made-up circuits: names over several lines, a blank line inside one of them and one between records.
     text = (
         "circuitId,circuitRef,name,location,country,lat,lng,alt,url\n"
@@ -340,3 +351,56 @@ def test_check_source_files(spark):
     assert got.pop(("pit_stops", "pit_stops/b.csv")) == (2, [], 2, False)
     assert got.pop(("lap_times", "lap_times/a.csv")) == (0, ["driver_id"], None, False)
     assert got == {(t, None): (0, None, None, False) for t in specs.RAW_TABLES if t not in ("pit_stops", "lap_times")}
+
+
+def logged(audit):
+    """Failed batches by their source, whether each has its error, and the last status."""
+    batches = {b.batch_id: b for b in audit.read("load_batches").where("status = 'failed'").collect()}
+    assert sorted(e.batch_id for e in audit.read("load_errors").collect()) == sorted(batches)
+    return sorted(b.source_name for b in batches.values()), {r.status for r in audit.read("run_status").collect()}
+
+
+def test_a_missing_source_file_fails_the_load(spark, scratch):
+    files = {k: v for k, v in DIMENSIONS.items() if "circuits" not in k}
+    audit = AuditLog(spark, f"{scratch}/static", clock=fixed_clock)
+    report = loading.static_load(spark, lines_df(spark, files), f"{scratch}/raw", audit).collect()
+    assert [r.target_table for r in report] == ["drivers", "constructors"] and not os.path.exists(f"{scratch}/raw/races")
+    assert logged(audit) == (["circuits"], {"started", "failed"})
+
+    audit = AuditLog(spark, f"{scratch}/events", clock=fixed_clock)
+    files = {k: v for k, v in EVENTS.items() if "qualifying" not in k}
+    published = loading.event_backfill(spark, lines_df(spark, files), f"{scratch}/topics", audit).collect()
+    assert {r.topic for r in published} == {specs.RESULTS.topic} and os.listdir(f"{scratch}/topics") == [specs.RESULTS.topic]
+    assert logged(audit) == (["qualifying.csv"], {"started", "failed"})
+
+
+def test_quotes_inside_fields_and_open_quotes(spark):
+    # Made-up circuits: inch marks in two names, and a second file with a quote that is never closed.
+    header = DIMENSIONS["circuits/c.csv"][0]
+    files = {
+        "circuits/a.csv": [header, '1,a,5" wheel,X,Y,1,2,3,u', "2,b,South,X,Y,1,2,3,u", '3,c,6" wheel,X,Y,1,2,3,u', '4,d,"East', 'Ring",X,Y,1,2,3,u'],
+        "circuits/b.csv": [header, '5,e,"open,X,Y,1,2,3,u'] + [f"{i},f,F,X,Y,1,2,3,u" for i in range(6, 40)],
+    }
+    rows = conform_lines(lines_df(spark, files), specs.CIRCUITS).orderBy("path", "line_no").collect()
+    assert [r.name for r in rows[:4]] == ['5" wheel', "South", '6" wheel', "East\nRing"]
+    assert [r.row_ok for r in rows] == [True] * 4 + [False] + [True] * 34
+
+
+def test_archive_import_loads_good_files_only(spark, scratch):
+    bad = ["raceId,driverId,stop,lap,time,duration,milliseconds", "1,,1,9,14:00:00,20.1,20100"]
+    files = DIMENSIONS | EVENTS | {"pit_stops/b.csv": bad, "lap_times/m.csv": [LAP_HEADER, "1,1,1,1,1:20.000,80000", "1,1,2,1,1:20.000,80000"]}
+    audit = AuditLog(spark, f"{scratch}/audit", clock=fixed_clock)
+    report = {r.path: (r.status, r.rows_loaded) for r in loading.archive_import(spark, lines_df(spark, files), scratch, audit).collect()}
+    assert report == {p: ("refused", 0) if p == "pit_stops/b.csv" else ("loaded", len(lines) - 1) for p, lines in files.items()}
+    laps = latest_version(read_table(spark, scratch, "lap_times"), specs.LAP_TIMES.key).collect()
+    assert sorted((r.lap, r.milliseconds) for r in laps) == [(1, 80000), (2, 80000)]
+    assert read_table(spark, scratch, "pit_stops").count() == 1
+    assert logged(audit) == (["pit_stops/b.csv"], {"started", "failed"})
+
+
+def test_archive_import_without_a_table_loads_nothing(spark, scratch):
+    files = {k: v for k, v in (DIMENSIONS | EVENTS).items() if "results" not in k}
+    audit = AuditLog(spark, f"{scratch}/audit", clock=fixed_clock)
+    report = loading.archive_import(spark, lines_df(spark, files), f"{scratch}/raw", audit).collect()
+    assert {(r.path, r.status) for r in report} == {(p, "skipped") for p in files} | {(None, "missing")}
+    assert not os.path.exists(f"{scratch}/raw") and logged(audit) == (["results"], {"started", "failed"})
