@@ -49,14 +49,9 @@ def number_lines(
     group: str,
     out: str = "row_number",
     partitions: int | None = None,
-    files: DataFrame | None = None,
 ) -> DataFrame:
-    """Number rows ``1..n`` within ``group`` in ``(path, line_no)`` order; adds column ``out``.
-
-    ``files`` may carry the per-file statistics of :func:`file_stats` already
-    gathered (and materialised) by the caller, which saves one pass over the rows.
-    """
-    stats = files if files is not None else file_stats(rows, group).checkpoint()
+    """Number rows ``1..n`` within ``group`` in ``(path, line_no)`` order; adds column ``out``."""
+    stats = file_stats(rows, group).checkpoint()
     dense = stats.agg(
         F.coalesce(
             F.bool_and((F.col("file_rows") == 0) | ((F.col("first_line") == 2) & (F.col("last_line") - 1 == F.col("file_rows")))),

@@ -37,6 +37,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ from pitwall import specs
 from pitwall.functions.ids import with_event_id
 from pitwall.functions.jsontext import json_object_sql, json_string_sql, json_value_sql
 from pitwall.functions.sqltext import ident, lit
-from pitwall.operators.batches import batch_of, check_batch_size, number_lines
+from pitwall.operators.batches import batch_of, check_batch_size, number_in_order, number_lines
 from pitwall.operators.csvtext import Sources, conform_lines, folder_of, read_sources
 from pitwall.plans.audit import AuditLog, elapsed_ms
 from pitwall.session import new_work_dir, path_exists
@@ -105,6 +106,16 @@ def parse_tables(lines: DataFrame, tables: Sequence[specs.TableSpec], keep_doubl
         return list(pool.map(lambda spec: parse_table(sources, spec, work, keep_double), tables))
 
 
+def in_order(parsed: Parsed) -> DataFrame:
+    """The rows with their ``row_number`` from 1, by path and line."""
+    if any(f.records and (f.first_line, f.last_line) != (2, f.records + 1) for f in parsed.files):
+        return number_in_order(parsed.rows, [], ["path", "line_no"])
+    # Every line after the header is a record: a row's number follows from its line and the files before.
+    before = list(accumulate((f.records for f in parsed.files), initial=-1))
+    offsets = parsed.rows.sparkSession.createDataFrame([(f.path, n) for f, n in zip(parsed.files, before)], "path string, before long")
+    return parsed.rows.join(offsets, "path").withColumn("row_number", F.col("before") + F.col("line_no"))
+
+
 def append_files(parsed: Parsed, files: Sequence[FileCheck], raw_root: str, started: dt.datetime) -> None:
     """Append the rows of some files to the raw table.
 
@@ -321,12 +332,7 @@ def event_backfill(
             err = LoadError(faults[0] + more)
             audit.failed_batch(run_id, source, spec.name, started, err)
             raise err
-        files = spark.createDataFrame(
-            [(spec.name, f.path, f.records, f.first_line, f.last_line) for f in parsed.files],
-            "table string, path string, file_rows long, first_line long, last_line long",
-        )
-        numbered = number_lines(parsed.rows.withColumn("table", F.lit(spec.name)), "table", files=files)
-        numbered = numbered.withColumn("batch_number", batch_of(F.col("row_number"), batch_size))
+        numbered = in_order(parsed).withColumn("batch_number", batch_of(F.col("row_number"), batch_size))
         topic = specs.topic_for(spec.name)
         offset, latest = topic_end(spark, f"{topic_root}/{topic}") if fmt == "files" else (0, None)
         begin = started if latest is None else max(started, latest + dt.timedelta(milliseconds=1))
@@ -363,9 +369,14 @@ def event_backfill(
     published: list[DataFrame] = []
     try:
         with audit.run("replay_loader", run_id):
-            # Floats stay doubles, as the event ids need them.  In order: nothing is published after a failure.
-            for parsed in parse_tables(lines, chosen, keep_double=True):
-                published.append(publish(parsed))
+            # Floats stay doubles, as the event ids need them.
+            tables = parse_tables(lines, chosen, keep_double=True)
+            sound = next((i for i, p in enumerate(tables) if not p.files or any(f.fault for f in p.files)), len(tables))
+            # Tables before the first faulty one go out side by side; nothing after it does.
+            with ThreadPoolExecutor(len(tables)) as pool:
+                published = list(pool.map(publish, tables[:sound]))
+            for parsed in tables[sound : sound + 1]:
+                publish(parsed)
     except LoadError:
         pass
     return reduce(DataFrame.unionByName, published, spark.createDataFrame([], BACKFILL_SCHEMA))

@@ -62,7 +62,7 @@ def batches_of(spark: SparkSession, writer: str) -> list[int]:
 def add_arrival(rows: DataFrame, spec: specs.TableSpec, table: str, source: str = "load", batch: int | None = None, small: bool = False) -> None:
     """Append rows to the table at path ``table``, laid out by storage partition and sorted by key.
 
-    ``small`` arrivals, such as log rows, are written as they come.
+    ``small`` arrivals, such as log rows, are only merged into few files.
 
     Each writer has its own ``source`` name and adds one batch at a time.  A writer that numbers its
     batches itself replaces what an earlier attempt at the same batch wrote.
@@ -71,8 +71,7 @@ def add_arrival(rows: DataFrame, spec: specs.TableSpec, table: str, source: str
     writer = f"{table}/source={source}"
     number = max(batches_of(spark, writer), default=-1) + 1 if batch is None else batch
     out = rows.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns]).withColumn(part, F.expr(expression))
-    if not small:
-        out = clustered(out, [part] if spec.partition_expr else [], spec.key)
+    out = out.hint("rebalance", part) if small else clustered(out, [part] if spec.partition_expr else [], spec.key)
     out.write.mode("errorifexists" if batch is None else "overwrite").partitionBy(part).parquet(f"{writer}/batch={number}")
 
 
