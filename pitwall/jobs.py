@@ -326,6 +326,12 @@ def static_load(spark: SparkSession, folder: str, target: str | None = None) ->
     return loading.static_load(spark, lines, f"{work}/raw", AuditLog(spark, f"{work}/monitoring"))
 
 
+def archive_import(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the CSV files held in ``source_lines`` straight into all eight raw tables."""
+    work = target or new_work_dir(spark, "archive_import")
+    return loading.archive_import(spark, _tables(spark, folder)("source_lines"), f"{work}/raw", AuditLog(spark, f"{work}/monitoring"))
+
+
 def check_source_files(spark: SparkSession, folder: str) -> DataFrame:
     return loading.check_source_files(_tables(spark, folder)("source_lines"))
 

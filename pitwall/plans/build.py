@@ -1,10 +1,11 @@
 """The warehouse build: staging, dimensions, facts and marts, tested and published.
 
-Models are built in dependency order and each is written once as Parquet
-under ``<root>/<layer>/<model>`` and registered in the session catalog as
-``dwh.<model>`` or ``marts.<model>``, so every model is queryable by name in
-SQL.  Later layers read the written models instead of recomputing them, so
-each raw table is deduplicated exactly once per build.
+Models are built in dependency order.  Staging models and marts are written
+once as Parquet under ``<root>/<layer>/<model>``, so each raw table is
+deduplicated exactly once per build; dimensions and facts are views over the
+staging models and store nothing.  Every model is registered in the session
+catalog as ``dwh.<model>`` or ``marts.<model>``.  Each name is a view that the
+next build replaces in one step, so readers always find a model.
 
 The declared key tests run as soon as their model is written.  A failing
 test keeps its failing rows under ``<root>/test_failures/<test>`` for
@@ -15,7 +16,7 @@ are the same on every rebuild from unchanged raw tables.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -23,9 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall import specs
 from pitwall.operators.quality import key_test_counts, not_null_failures, null_count, unique_failures
 from pitwall.plans import marts, models
 from pitwall.plans.quality import KEYED_MODELS, NOT_NULL_ONLY
+from pitwall.sources.growing import open_view, view_of
 
 BUILD_SCHEMA = T.StructType(
     [
@@ -72,6 +75,26 @@ _STAGING_RAW = {
 }
 
 
+STAGING_VIEWS = {name: f"{LAYERS['dwh']}.{name}" for name in _STAGING_RAW}
+
+
+def publish_live_models(spark: SparkSession, folder: str, tables: Iterable[specs.TableSpec]) -> dict[str, DataFrame]:
+    """Staging models and facts as views over tables that go on growing; they need no rebuild.
+
+    The views stand beside the tables' own in the folder's database, and show every row as soon as it lands.
+    """
+    for spec in tables:
+        open_view(spark, folder, spec)
+        text = models.staging_sql(spec.name, view_of(folder, spec.name))
+        spark.sql(f"CREATE OR REPLACE VIEW {view_of(folder, f'stg_{spec.name}')} AS {text}")
+    views = {f"stg_{spec.name}": view_of(folder, f"stg_{spec.name}") for spec in tables}
+    for name, text in models.FROM_STAGING_SQL.items():
+        if set(GRAPH[name][1]) <= set(views):
+            spark.sql(f"CREATE OR REPLACE VIEW {view_of(folder, name)} AS {text.format(**views)}")
+            views[name] = view_of(folder, name)
+    return {name: spark.table(view) for name, view in views.items()}
+
+
 def _lap_mart(fact: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
     partials = marts.per_race_driver(fact.select("race_id", "driver_id", "milliseconds"))
     return marts.timing_by_names_of(partials, races, drivers, marts.LAP_MEASURES)
@@ -152,11 +175,10 @@ def warehouse_build(
     """Build, test and publish every model; returns what was published, tested and skipped.
 
     Each build writes into its own new folder below ``root`` (``build-<id>``)
-    and never touches earlier builds; the catalog tables are switched to the
+    and never touches earlier builds; the catalog names are switched to the
     new build's models.  Models of one dependency level are independent, so their Spark jobs are
     submitted concurrently (``parallelism`` at a time) and share the
-    cluster; each model is written, counted from its file footers and tested
-    before the next level starts.
+    cluster; each model is built, counted and tested before the next level starts.
     """
     root = f"{root.rstrip('/')}/build-{uuid.uuid4().hex}"
     result = BuildResult(root=root)
@@ -173,9 +195,11 @@ def warehouse_build(
             df = fn(raw(table))
         else:
             df = _DERIVED[name](*[built[d] for d in deps])
-        path = f"{root}/{layer}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        stored = spark.read.parquet(path)
+        stored = df
+        if name not in models.FROM_STAGING_SQL:
+            path = f"{root}/{layer}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            stored = spark.read.parquet(path)
         own = BuildResult()
         _run_tests(spark, name, stored, root, own)
         return name, stored, stored.count(), own
@@ -194,8 +218,8 @@ def warehouse_build(
             layer = GRAPH[name][0]
             built[name] = stored
             if register:
-                spark.sql(f"DROP TABLE IF EXISTS {LAYERS[layer]}.{name}")
-                spark.catalog.createTable(f"{LAYERS[layer]}.{name}", path=f"{root}/{layer}/{name}", source="parquet")
+                text = models.FROM_STAGING_SQL.get(name, f"SELECT * FROM parquet.`{root}/{layer}/{name}`")
+                spark.sql(f"CREATE OR REPLACE VIEW {LAYERS[layer]}.{name} AS {text.format(**STAGING_VIEWS)}")
             result.published.append((layer, name, rows))
             result.tests.extend(own.tests)
             if any(t[4] == "fail" for t in own.tests):

@@ -148,55 +148,73 @@ def fact_pit_stops(pit_stops: DataFrame) -> DataFrame:
 
 # ---- the results as SQL ------------------------------------------------
 
-STG_DRIVERS_SQL = f"""
+#: Staging models over the latest rows of their raw table.
+STAGING_SQL = {
+    "drivers": """
 SELECT driver_id, driver_ref, number, code, forename, surname, forename || ' ' || surname AS driver_name,
        dob, nationality, url, loaded_at
-FROM {latest_rows_sql(specs.DRIVERS)}
-"""
-STG_CONSTRUCTORS_SQL = f"""
-SELECT constructor_id, constructor_ref, name AS constructor_name, nationality, url, loaded_at
-FROM {latest_rows_sql(specs.CONSTRUCTORS)}
-"""
-STG_CIRCUITS_SQL = f"""
-SELECT circuit_id, circuit_ref, name AS circuit_name, location, country, lat, lng, alt, url, loaded_at
-FROM {latest_rows_sql(specs.CIRCUITS)}
-"""
-STG_RACES_SQL = f"""
-SELECT race_id, year, round, circuit_id, name AS race_name, race_date, race_time, url, loaded_at
-FROM {latest_rows_sql(specs.RACES)}
-"""
-STG_RESULTS_SQL = f"SELECT * FROM {latest_rows_sql(specs.RESULTS)}"
-STG_LAP_TIMES_SQL = f"""
-SELECT race_id, driver_id, lap, position, lap_time, milliseconds, milliseconds / 1000.0 AS lap_seconds, loaded_at
-FROM {latest_rows_sql(specs.LAP_TIMES)}
-"""
-STG_PIT_STOPS_SQL = f"""
-SELECT race_id, driver_id, stop, lap, pit_time, duration, milliseconds, milliseconds / 1000.0 AS pit_stop_seconds, loaded_at
-FROM {latest_rows_sql(specs.PIT_STOPS)}
-"""
-STG_QUALIFYING_SQL = f"SELECT * FROM {latest_rows_sql(specs.QUALIFYING)}"
-
-DIM_DRIVERS_SQL = f"""
-SELECT driver_id, driver_ref, driver_name, forename, surname, number, code, dob, nationality, url
-FROM ({STG_DRIVERS_SQL})
-"""
-DIM_CONSTRUCTORS_SQL = f"""
-SELECT constructor_id, constructor_ref, constructor_name, nationality, url FROM ({STG_CONSTRUCTORS_SQL})
-"""
-DIM_RACES_SQL = f"""
+FROM {rows}
+""",
+    "constructors": "SELECT constructor_id, constructor_ref, name AS constructor_name, nationality, url, loaded_at FROM {rows}",
+    "circuits": "SELECT circuit_id, circuit_ref, name AS circuit_name, location, country, lat, lng, alt, url, loaded_at FROM {rows}",
+    "races": "SELECT race_id, year, round, circuit_id, name AS race_name, race_date, race_time, url, loaded_at FROM {rows}",
+    "results": "SELECT * FROM {rows}",
+    "lap_times": """
+SELECT race_id, driver_id, lap, position, lap_time, milliseconds, milliseconds / CAST(1000 AS DOUBLE) AS lap_seconds, loaded_at
+FROM {rows}
+""",
+    "pit_stops": """
+SELECT race_id, driver_id, stop, lap, pit_time, duration, milliseconds, milliseconds / CAST(1000 AS DOUBLE) AS pit_stop_seconds,
+       loaded_at
+FROM {rows}
+""",
+    "qualifying": "SELECT * FROM {rows}",
+}
+
+
+def staging_sql(table: str, source: str | None = None) -> str:
+    """The staging model of a raw table, which may go by another name."""
+    return STAGING_SQL[table].format(rows=latest_rows_sql(specs.RAW_TABLES[table], source))
+
+
+#: Dimensions and facts over their staging models.
+FROM_STAGING_SQL = {
+    "dim_drivers": """
+SELECT driver_id, driver_ref, driver_name, forename, surname, number, code, dob, nationality, url FROM {stg_drivers}
+""",
+    "dim_constructors": "SELECT constructor_id, constructor_ref, constructor_name, nationality, url FROM {stg_constructors}",
+    "dim_races": """
 SELECT r.race_id, r.year, r.round, r.race_name, r.race_date, r.race_time, r.circuit_id,
        coalesce(c.circuit_name, '') AS circuit_name, coalesce(c.location, '') AS location,
        coalesce(c.country, '') AS country, coalesce(c.lat, 0.0) AS lat, coalesce(c.lng, 0.0) AS lng, c.alt
-FROM ({STG_RACES_SQL}) r LEFT JOIN ({STG_CIRCUITS_SQL}) c ON r.circuit_id = c.circuit_id
-"""
-FACT_RACE_RESULTS_SQL = f"""
+FROM {stg_races} r LEFT JOIN {stg_circuits} c ON r.circuit_id = c.circuit_id
+""",
+    "fact_race_results": """
 SELECT result_id, race_id, driver_id, constructor_id, grid, position, position_text, position_order, points, laps,
        milliseconds, fastest_lap, rank, fastest_lap_time, fastest_lap_speed, status_id
-FROM ({STG_RESULTS_SQL})
-"""
-FACT_LAP_TIMES_SQL = f"""
-SELECT race_id, driver_id, lap, position, lap_time, milliseconds, lap_seconds FROM ({STG_LAP_TIMES_SQL})
-"""
-FACT_PIT_STOPS_SQL = f"""
-SELECT race_id, driver_id, stop, lap, pit_time, duration, milliseconds, pit_stop_seconds FROM ({STG_PIT_STOPS_SQL})
-"""
+FROM {stg_results}
+""",
+    "fact_lap_times": "SELECT race_id, driver_id, lap, position, lap_time, milliseconds, lap_seconds FROM {stg_lap_times}",
+    "fact_pit_stops": "SELECT race_id, driver_id, stop, lap, pit_time, duration, milliseconds, pit_stop_seconds FROM {stg_pit_stops}",
+}
+
+
+def from_raw_sql(model: str) -> str:
+    """A dimension or fact over the raw tables."""
+    return FROM_STAGING_SQL[model].format(**{f"stg_{name}": f"({staging_sql(name)})" for name in STAGING_SQL})
+
+
+STG_DRIVERS_SQL = staging_sql("drivers")
+STG_CONSTRUCTORS_SQL = staging_sql("constructors")
+STG_CIRCUITS_SQL = staging_sql("circuits")
+STG_RACES_SQL = staging_sql("races")
+STG_RESULTS_SQL = staging_sql("results")
+STG_LAP_TIMES_SQL = staging_sql("lap_times")
+STG_PIT_STOPS_SQL = staging_sql("pit_stops")
+STG_QUALIFYING_SQL = staging_sql("qualifying")
+DIM_DRIVERS_SQL = from_raw_sql("dim_drivers")
+DIM_CONSTRUCTORS_SQL = from_raw_sql("dim_constructors")
+DIM_RACES_SQL = from_raw_sql("dim_races")
+FACT_RACE_RESULTS_SQL = from_raw_sql("fact_race_results")
+FACT_LAP_TIMES_SQL = from_raw_sql("fact_lap_times")
+FACT_PIT_STOPS_SQL = from_raw_sql("fact_pit_stops")

@@ -4,14 +4,22 @@ Every run is the four ingestion streams (:mod:`pitwall.streaming.ingest`) with t
 checkpoints kept below the same root: they take what arrived since the last run and stop.
 Each micro-batch notes which run landed it and how many records it landed and set aside,
 so a run that was stopped halfway and started again reports what both attempts did.
+
+A nightly cycle also compacts the raw tables after landing.  Models over them are views that
+are published once (:func:`pitwall.plans.build.publish_live_models`) and need no rebuild.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import specs
+from pitwall.plans.maintenance import compact_table
+from pitwall.session import path_exists
+from pitwall.sources.growing import view_of
 from pitwall.streaming.ingest import start_ingest
 from pitwall.streaming.sources import topic_records
 
@@ -48,3 +56,34 @@ def run_report(spark: SparkSession, root: str, run: str) -> DataFrame:
     )
     tables = spark.createDataFrame([(run, s.name) for s in specs.EVENT_TABLES], "run string, target_table string")
     return tables.join(totals, "target_table", "left").na.fill(0).select("run", "target_table", "rows_added", "set_aside", "rows_total")
+
+
+CYCLE_SCHEMA = "run string, target_table string, rows_landed bigint, rows_removed bigint, rows_total bigint, model_rows bigint"
+
+
+def nightly_cycle(spark: SparkSession, source: str, root: str, run: str, fmt: str = "files", options: dict | None = None) -> DataFrame:
+    """Land what is new in every event topic, then compact the raw tables; one report row per table.
+
+    Takes the arguments of :func:`land_new_records`.  The models of ``<root>/raw`` are published before the
+    first night.  ``rows_removed`` counts superseded versions, and ``model_rows`` what the staging model then returns.
+    """
+    folder, notes = f"{root}/raw", f"{root}/nights"
+    landed = {r["target_table"]: r["rows_added"] for r in land_new_records(spark, source, root, run, fmt, options).collect()}
+    # A few rows for each night.
+    past = spark.read.schema(CYCLE_SCHEMA).parquet(notes).where(F.col("run") <= run).collect() if path_exists(spark, notes) else []
+    done = [r for r in past if r["run"] == run]
+    if done and {r["target_table"]: r["rows_landed"] for r in done} == landed:
+        return spark.createDataFrame(done, CYCLE_SCHEMA)
+    last = max((r["run"] for r in past if r["run"] < run), default=None)
+    before = {r["target_table"]: r["rows_total"] for r in past if r["run"] == last}
+
+    def compact(spec: specs.TableSpec) -> tuple:
+        total = compact_table(spark, spec, folder).count()
+        removed = before.get(spec.name, 0) + landed[spec.name] - total
+        return run, spec.name, landed[spec.name], removed, total, spark.table(view_of(folder, f"stg_{spec.name}")).count()
+
+    with ThreadPoolExecutor(len(specs.EVENT_TABLES)) as pool:
+        report = spark.createDataFrame(list(pool.map(compact, specs.EVENT_TABLES)), CYCLE_SCHEMA)
+    # An earlier attempt at this night may have left its note.
+    report.drop("run").coalesce(1).write.mode("overwrite").parquet(f"{notes}/run={run}")
+    return report
