@@ -25,13 +25,22 @@ KINDS = {
 }
 
 
+def same(a: object, b: object) -> bool:
+    """Whether two JSON values are equal: 1 is 1.0, but not true."""
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(map(same, a, b))
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(same(v, b[k]) for k, v in a.items())
+    return isinstance(a, bool) == isinstance(b, bool) and a == b
+
+
 def faults(value: object, schema: dict, at: str = "$") -> list[str]:
     """Where a JSON value breaks a schema: type, enum, bounds, lengths, required, properties and items are checked."""
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
     if kinds and not any(KINDS[k](value) for k in kinds):
         return [f"{at}: not of type {' or '.join(kinds)}"]
-    found = [f"{at}: not one of the allowed values"] if "enum" in schema and value not in schema["enum"] else []
+    found = [f"{at}: not one of the allowed values"] if "enum" in schema and not any(same(value, v) for v in schema["enum"]) else []
     if KINDS["number"](value):
         found += [f"{at}: below {schema['minimum']}"] if value < schema.get("minimum", value) else []
         found += [f"{at}: above {schema['maximum']}"] if value > schema.get("maximum", value) else []
@@ -64,6 +73,8 @@ def formatter(schemas: dict[str, dict]) -> Callable[..., dict]:
     def write(call_id: str | None, name: str | None, arguments: str | None, result: str | None, answered: bool) -> dict:
         try:
             given = json.loads(arguments or "", parse_constant=refuse)
+            # Numbers out of range and half characters can't be written again.
+            canonical(given).encode()
             found = faults(given, schemas[name]) if name in schemas else [f"$: no tool named {name}"]
         except (ValueError, RecursionError):
             given, found = None, ["$: arguments are not JSON"]

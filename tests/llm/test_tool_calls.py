@@ -33,3 +33,17 @@ def test_empty_tables(spark):
 @pytest.mark.parametrize("value, schema, wrong", [(True, {"type": "integer"}, 1), (2.0, {"type": "integer"}, 0), ([1, "a"], {"items": {"type": "string"}}, 1), ("ab", {"maxLength": 1}, 1), ({}, {}, 0)])
 def test_schemas(value, schema, wrong):
     assert len(tool_calls.faults(value, schema)) == wrong
+
+
+def test_arguments_that_cannot_be_written_are_faults_of_their_call(spark):
+    # Arguments made up for the test.
+    broken = ['{"x":1e999}', '{"x":"\\ud800"}', '{"\\udfff":1}', "[" * 100_000 + "]" * 100_000, '{"x":' + "9" * 5000 + "}", "NaN"]
+    calls = [(1, str(i), i, "f", a, None) for i, a in enumerate([*broken, '{"x":1}'])]
+    got = {r["call_id"]: r for r in tool_calls.link(spark.createDataFrame(calls, CALL), spark.createDataFrame([(1, "6", 9, "r")], RESULT), SCHEMAS).collect()}
+    assert [got[str(i)]["faults"] for i in range(len(broken))] == [["$: arguments are not JSON"]] * len(broken)
+    assert got["6"]["status"] == "ok" and len(got) == len(calls)
+
+
+@pytest.mark.parametrize("value, allowed, fits", [(True, [1], False), (1.0, [1], True), ([True], [[1]], False), ({"a": 0}, [{"a": False}], False), (None, [None], True)])
+def test_allowed_values_tell_true_from_one(value, allowed, fits):
+    assert (tool_calls.faults(value, {"enum": allowed}) == []) == fits
