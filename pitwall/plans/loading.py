@@ -362,7 +362,10 @@ def event_backfill(
         )
         audit.batches_from(per_batch)
         if fmt == "files":
-            stored = spark.read.parquet(f"{topic_root}/{topic}").where(F.col("offset") >= offset)
+            # Earlier records of the topic may lack the columns that say where a record came from.
+            origin = "path string, line_no long, batch_number long"
+            schema = T.StructType([*specs.TOPIC_RECORD_SCHEMA, *T.StructType.fromDDL(origin)])
+            stored = spark.read.schema(schema).parquet(f"{topic_root}/{topic}").where(F.col("offset") >= offset)
             messages = stored.withColumn("event_id", F.decode("key", "UTF-8")).withColumn("value", F.decode("value", "UTF-8"))
         return messages.select(*BACKFILL_SCHEMA.names)
 

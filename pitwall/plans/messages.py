@@ -143,7 +143,7 @@ def lap_time_event_ids(lap_times: DataFrame) -> DataFrame:
 # ---- the results as SQL ------------------------------------------------
 
 _TEXT = "decode(value)"
-_PARSED = f"coalesce(CASE WHEN json_valid({_TEXT}) THEN json_type({_TEXT}) = 'OBJECT' END, false)"
+PARSED_SQL = f"coalesce(CASE WHEN json_valid({_TEXT}) THEN json_type({_TEXT}) = 'OBJECT' END, false)"
 # Unparseable values read as an empty object so field extraction never raises.
 _SAFE = f"CASE WHEN json_valid({_TEXT}) THEN {_TEXT} ELSE '{{}}' END"
 
@@ -180,12 +180,12 @@ SELECT topic, partition, "offset", target_table, parsed,
        CASE WHEN parsed THEN {_field_sql('source_file')} END AS source_file,
        CASE WHEN parsed THEN CAST(try_strptime({_field_sql('published_at')}, '%Y-%m-%d %H:%M:%S.%f') AS TIMESTAMPTZ) END AS published_at,
        parsed AND coalesce(CASE {" ".join(f"WHEN target_table = '{s.name}' THEN {_complete_sql(s)}" for s in specs.EVENT_TABLES)} ELSE false END, false) AS complete
-FROM (SELECT *, {_PARSED} AS parsed, {_target_sql()} AS target_table FROM event_messages)
+FROM (SELECT *, {PARSED_SQL} AS parsed, {_target_sql()} AS target_table FROM event_messages)
 """
 
 CONSUMER_PROGRESS_SQL = f"""
 SELECT topic, partition, max("offset") AS last_offset, count(*) AS messages, max(timestamp) AS last_timestamp,
-       CAST(count(*) FILTER (WHERE NOT {_PARSED}) AS BIGINT) AS parse_errors
+       CAST(count(*) FILTER (WHERE NOT {PARSED_SQL}) AS BIGINT) AS parse_errors
 FROM event_messages GROUP BY topic, partition
 """
 
@@ -196,7 +196,7 @@ def landed_rows_sql(spec: specs.TableSpec) -> str:
     return f"""
 SELECT {cols}, date_trunc('millisecond', timestamp) AS loaded_at
 FROM event_messages
-WHERE topic = '{spec.topic}' AND {_PARSED} AND {_complete_sql(spec)}
+WHERE topic = '{spec.topic}' AND {PARSED_SQL} AND {_complete_sql(spec)}
 """
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pitwall import specs
 from pitwall.plans import build, loading, marts, monitoring, reconcile, reports
 from pitwall.plans.audit import AuditLog
-from pitwall.streaming.ingest import read_landed, start_ingest
+from pitwall.sources.growing import open_view
+from pitwall.streaming.ingest import start_ingest
 from pitwall.streaming.sources import topic_records
 
 SECTIONS = ("raw_row_counts", "reconcile_published", "top_drivers", "top_constructors", "recent_batches", "producer_summary")
@@ -104,10 +105,8 @@ def end_to_end_replay(
         q.awaitTermination()
 
     def raw(name: str) -> DataFrame:
-        spec = specs.RAW_TABLES[name]
-        if spec in specs.EVENT_TABLES:
-            return read_landed(spark, spec, f"{raw_root}/{name}")
-        return spark.read.parquet(f"{raw_root}/{name}").select(*spec.names)
+        # A table that a failed load left out is empty.
+        return open_view(spark, raw_root, specs.RAW_TABLES[name])
 
     build.warehouse_build(spark, raw, f"{root}/warehouse")
     batches = prior_batches.select(*specs.LOAD_BATCHES.names).unionByName(audit.read("load_batches"))

@@ -47,7 +47,9 @@ def land_new_records(spark: SparkSession, source: str, root: str, run: str, fmt:
 
 def run_report(spark: SparkSession, root: str, run: str) -> DataFrame:
     """Rows that a run added and records that it set aside, and each table's rows after it."""
-    notes = spark.read.schema(NOTES_SCHEMA).parquet(f"{root}/notes").where(F.col("run") <= run)
+    # There are no notes before the first record.
+    stored = spark.read.schema(NOTES_SCHEMA).parquet(f"{root}/notes") if path_exists(spark, f"{root}/notes") else spark.createDataFrame([], NOTES_SCHEMA)
+    notes = stored.where(F.col("run") <= run)
     own = F.col("run") == run
     totals = notes.groupBy("target_table").agg(
         F.sum(F.when(own, F.col("rows_added")).otherwise(0)).alias("rows_added"),
@@ -70,7 +72,8 @@ def nightly_cycle(spark: SparkSession, source: str, root: str, run: str, fmt: st
     folder, notes = f"{root}/raw", f"{root}/nights"
     landed = {r["target_table"]: r["rows_added"] for r in land_new_records(spark, source, root, run, fmt, options).collect()}
     # A few rows for each night.
-    past = spark.read.schema(CYCLE_SCHEMA).parquet(notes).where(F.col("run") <= run).collect() if path_exists(spark, notes) else []
+    stored = spark.read.schema(CYCLE_SCHEMA).parquet(notes) if path_exists(spark, notes) else spark.createDataFrame([], CYCLE_SCHEMA)
+    past = stored.where(F.col("run") <= run).select("run", "target_table", "rows_landed", "rows_removed", "rows_total", "model_rows").collect()
     done = [r for r in past if r["run"] == run]
     if done and {r["target_table"]: r["rows_landed"] for r in done} == landed:
         return spark.createDataFrame(done, CYCLE_SCHEMA)

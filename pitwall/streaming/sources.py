@@ -18,12 +18,12 @@ from pitwall import specs
 def topic_records(
     spark: SparkSession,
     source: str,
-    topic: str,
+    topic: str | None,
     fmt: str = "files",
     max_per_trigger: int | None = None,
     options: dict | None = None,
 ) -> DataFrame:
-    """A stream of one topic's records.
+    """A stream of one topic's records, or of all records of the source if ``topic`` is None (files only).
 
     ``source`` is a folder or glob of record files (``fmt="files"``) or the
     Kafka bootstrap servers (``fmt="kafka"``).  ``max_per_trigger`` caps a
@@ -40,7 +40,7 @@ def topic_records(
     reader = spark.readStream.schema(specs.TOPIC_RECORD_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return reader.options(**(options or {})).parquet(source).where(F.col("topic") == F.lit(topic))
+    return reader.options(**(options or {})).parquet(source).where(F.lit(True) if topic is None else F.col("topic") == topic)
 
 
 def table_stream(spark: SparkSession, source: str, spec: specs.TableSpec, max_files_per_trigger: int | None = None) -> DataFrame:

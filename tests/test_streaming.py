@@ -4,10 +4,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall import jobs, specs
-from pitwall.plans import marts, monitoring
+from pitwall.plans import marts, models, monitoring
+from pitwall.plans.build import publish_live_models
 from pitwall.plans.maintenance import compact_rollup, compact_table
+from pitwall.plans.messages import consumer_progress
+from pitwall.sources.growing import view_of
 from pitwall.sources.tables import read_table
-from pitwall.streaming import ingest, live, rollup, schedule
+from pitwall.streaming import consumption, ingest, live, rollup, schedule
 from pitwall.streaming.sources import table_stream, topic_records
 
 from .helpers import canon
@@ -147,3 +150,38 @@ def test_scheduled_runs_append_and_report_the_same_when_repeated(spark, small, s
 def test_jobs_go_on_in_a_lasting_target(spark, small, scratch):
     once = jobs.ingest_pit_stops(spark, small, f"{scratch}/landed").count()
     assert jobs.ingest_pit_stops(spark, small, f"{scratch}/landed").count() == once > 0
+    empty = schedule.land_new_records(spark, f"{source}/no-topic-yet*", f"{scratch}/new", "run0").collect()
+    assert [tuple(r)[2:] for r in empty] == [(0, 0, 0)] * 4
+
+
+def test_repeated_nights_report_the_same(spark, small, scratch):
+    messages = read_table(spark, small, "event_messages")
+    staged = _split(messages, "timestamp", 2, f"{scratch}/staged")
+    source, root = f"{scratch}/source", f"{scratch}/landed"
+    stored = publish_live_models(spark, f"{root}/raw", specs.EVENT_TABLES)
+    reports = []
+    for k, part in enumerate(staged):
+        _feed(part, source, k)
+        reports.append(canon(schedule.nightly_cycle(spark, source, root, f"night{k}").collect()))
+        assert canon(schedule.nightly_cycle(spark, source, root, f"night{k}").collect()) == reports[k]
+    assert canon(schedule.nightly_cycle(spark, source, root, "night0").collect()) == reports[0]
+    assert set(stored) == {f"stg_{s.name}" for s in specs.EVENT_TABLES} | {"fact_race_results", "fact_lap_times", "fact_pit_stops"}
+    for _, table, _, removed, total, model_rows in reports[1]:
+        landed = ingest.read_landed(spark, specs.RAW_TABLES[table], f"{root}/raw/{table}")
+        want = getattr(models, f"stg_{table}")(landed)
+        assert canon(spark.table(view_of(f"{root}/raw", f"stg_{table}")).collect()) == canon(want.collect())
+        assert model_rows == want.count() <= total and removed >= 0
+
+
+def test_consumer_log_goes_on_after_a_stop(spark, small, scratch):
+    messages = read_table(spark, small, "event_messages")
+    staged = _split(messages, "timestamp", 2, f"{scratch}/staged")
+    for k, part in enumerate(staged):
+        _feed(part, f"{scratch}/source", k)
+        for _ in range(2):
+            _drain(spark, consumption.start_log(topic_records(spark, f"{scratch}/source", None), f"{scratch}/log", f"{scratch}/ckpt", f"run{k}"))
+    got = consumption.consumer_log(spark, f"{scratch}/log", "run1").drop("run", "messages_read", "last_error_offset")
+    want = consumer_progress(messages).select("topic", "partition", "last_offset", "last_timestamp", "parse_errors")
+    assert canon(got.collect()) == canon(want.collect())
+    runs = [consumption.consumer_log(spark, f"{scratch}/log", run).agg(F.sum("messages_read")).first()[0] for run in ("run0", "run1")]
+    assert sum(runs) == messages.count() and min(runs) > 0
