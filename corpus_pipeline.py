@@ -12,18 +12,24 @@ from pitwall.sources.tables import read_table
 
 
 def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return docs.where(quality.quality(F.col("text"))["kept"])
+    """Documents that pass the quality rules.
+
+    Null and empty texts, and those under 20 words, go; texts in scripts without spaces are measured by their letters.
+    """
+    return docs.where(quality.quality(F.col("text"), unspaced=True)["kept"])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every near-duplicate group, the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id stay as they are.
+    Rows that repeat an id are told apart by their text: a unique text stays whatever else
+    has its id, and of rows equal in both one stays.  Rows without an id stay as they are.
     """
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    text = F.xxhash64("text").alias("hash")
+    known = docs.where("doc_id is not null").withColumn("key", F.struct("doc_id", text))
+    groups = simhash.near_duplicates(known, doc_id="key")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    kept = known.join(first, "key", "left_semi").dropDuplicates(["key"]).drop("key")
     return kept.unionByName(docs.where("doc_id is null"))
 
 
@@ -53,10 +59,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; each stage's rows are written to the shared folder."""
-    docs, work = read_table(spark, folder, "documents"), new_work_dir(spark, "corpus")
-    for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{work}/{i}")
-        docs = spark.read.parquet(f"{work}/{i}")
+def run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder, and return where every piece lies in the training sequences.
+
+    The rows that each stage kept are written to ``<target>/<stage>``, with white space as ``-``; so the cleaned
+    texts are at ``<target>/personal-data``.  Without a target they lie in a fresh folder below the shared one.
+    """
+    docs, work = read_table(spark, folder, "documents"), target or new_work_dir(spark, "corpus")
+    for name, stage in STAGES:
+        path = f"{work}/{name.replace(' ', '-')}"
+        stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
