@@ -5,8 +5,8 @@ text outside links are summed over sliding windows of lines.  Where the sums
 surge the main text begins, where they dive it ends, and the lines between are
 kept.  Markup still has a say: parts that are never content, such as menus,
 leave only blank lines, or none if they show nothing, and lines inside an article
-count as long ones.  Short stretches stay if they share their parent element with
-the longest one.
+count as long ones.  Stretches too short to surge by themselves stay if they share
+their parent element with the longest one.
 """
 
 from __future__ import annotations
@@ -46,6 +46,10 @@ OTHER_PARTS = set(
     "header login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo promoted recommended related respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing about what a part holds.
+NEUTRAL = set("area bar block body bottom box button buttons container form group inner item items left link links list outer post posts right row section slot text title top unit".split())
+#: Parts of an article that a name alone doesn't remove.
+BODY = set("h1 h2 h3 h4 h5 h6 p table pre code figure header".split())
 #: Words beside those that speak of the page's layout instead, as in "with-sidebar".
 LAYOUT = {"has", "with", "no", "without", "main", "wrapper", "layout", "content", "page"}
 
@@ -56,7 +60,6 @@ class Windows:
 
     lines: int = 3
     surge: int = 80
-    least_share: float = 0.3
 
 
 @dataclass
@@ -68,14 +71,19 @@ class Line:
     parent: int = 0
 
 
-def other_part(name: str, rest: str) -> bool:
-    """Whether an element's attributes mark it as hidden or as something beside the main text."""
+def other_part(name: str, rest: str, in_article: bool) -> bool:
+    """Whether an element's attributes mark it as hidden or as something beside the main text.
+
+    Inside an article all words of a name must say so: "share-prices" or "article-header" belong to it.
+    """
     for key, *values in ATTRIBUTE.findall(rest):
         value = "".join(values)
         if key.lower() == "hidden" or key.lower() == "aria-hidden" and value == "true":
             return True
         for one in value.split():
             parts = {p.lower() for p in NAME_PART.findall(one)}
+            if in_article and (name in BODY or parts - OTHER_PARTS - NEUTRAL or parts - NEUTRAL == {"header"}):
+                continue
             if parts & OTHER_PARTS and not parts & LAYOUT:
                 return True
     return False
@@ -126,8 +134,9 @@ def lines_of(page: str, gap: int, hints: bool = True) -> list[Line]:
         if name in EMPTY:
             continue
         rest = found["rest"] or found["rest2"] or ""
-        out = name in NEVER_CONTENT or name == "header" and not depth["article"]
-        out = out or hints and name not in ("html", "body", "main") and other_part(name, rest)
+        in_article = depth["article"] + depth["main"] > 0
+        out = name in NEVER_CONTENT or name == "header" and not in_article
+        out = out or hints and name not in ("html", "body", "main") and other_part(name, rest, in_article)
         if out and not hints and name == "form":
             out = False
         if out and not left_out:
@@ -178,10 +187,9 @@ def between_surge_and_dive(lines: list[Line], windows: Windows) -> list[Line]:
     found = [trimmed(lines[max(0, s[0] - size + 1) : s[-1] + 1]) for s in stretches]
     if any(x.article for s in found for x in s):
         return [x for s in found for x in s if x.article]
-    totals = [sum(x.length for x in s) for s in found]
-    most = max(totals, default=0)
-    parents = {x.parent for s, total in zip(found, totals, strict=True) if total == most for x in s}
-    return [x for s, total in zip(found, totals, strict=True) for x in s if total >= windows.least_share * most or x.parent in parents]
+    most = max(found, key=lambda s: sum(x.length for x in s), default=[])
+    parents = {x.parent for x in most}
+    return [x for s in found for x in s if sum(y.length for y in s) >= surge or x.parent in parents]
 
 
 def extractor(windows: Windows) -> Callable[[bytes | None], str]:

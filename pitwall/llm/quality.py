@@ -9,6 +9,7 @@ fixed-size chunks, lies outside the band for its length.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -23,6 +24,9 @@ from pitwall.llm.columns import WHITE_SPACE, text_function
 SYMBOLS = b"#*$%&|<>"
 #: Bytes that continue a character in UTF-8; all others begin one.
 CONTINUATION = bytes(range(0x80, 0xC0))
+#: Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and ideographs.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U00031fff]")
+LEAST_WORDS = 20
 WINDOW = 8
 
 MEASURES = pa.struct(
@@ -105,7 +109,14 @@ def letters(data: bytes) -> bytes:
     return coded.tobytes()
 
 
-def judge(bands: Bands) -> Callable[[bytes | None], dict]:
+def enough_words(text: bytes, n_words: int, unspaced: bool) -> bool:
+    """Whether a text is long enough; two letters of an unspaced script can count as a word."""
+    if unspaced and n_words < LEAST_WORDS:
+        n_words += len(UNSPACED.findall(text.decode("utf-8", "replace"))) // 2
+    return n_words >= LEAST_WORDS
+
+
+def judge(bands: Bands, unspaced: bool = False) -> Callable[[bytes | None], dict]:
     marks = np.log2(bands.lengths)
     compress = zstandard.ZstdCompressor(level=bands.level).compress
 
@@ -129,7 +140,7 @@ def judge(bands: Bands) -> Callable[[bytes | None], dict]:
         words = data.split()
         lines = [x for x in data.split(b"\n") if x.strip(WHITE_SPACE)]
         repeats = repeated_window_words(words)
-        failed = len(words) < 20 or 100 * repeats > 30 * len(words)
+        failed = not enough_words(data, len(words), unspaced) or 100 * repeats > 30 * len(words)
         whole, bad, good = verdict(data)
         return {
             "n_words": len(words),
@@ -146,14 +157,15 @@ def judge(bands: Bands) -> Callable[[bytes | None], dict]:
     return measure
 
 
-def quality(text: Column, bands: Bands = Bands()) -> Column:
+def quality(text: Column, bands: Bands = Bands(), unspaced: bool = False) -> Column:
     """Measures and verdict of a text as a struct (see ``MEASURES``).
 
     ``base_failed`` marks texts under 20 words and those with over 30 % of
     their words in repeated 8-word windows; ``kept`` also needs the
-    compression bands to hold.  ``ratio`` and ``bad_chunks`` are null for
+    compression bands to hold.  Words stand between white space; with ``unspaced``,
+    texts in scripts without spaces, such as Chinese or Thai, aren't taken for short ones.  ``ratio`` and ``bad_chunks`` are null for
     texts too short to judge by compression.  A null text has no words and
     fails; rows are judged on their own, so ties and repeated rows get equal
     results, and an empty table stays empty.
     """
-    return text_function(lambda: judge(bands), MEASURES)(text)
+    return text_function(lambda: judge(bands, unspaced), MEASURES)(text)

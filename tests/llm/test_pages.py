@@ -33,6 +33,26 @@ def test_parts_between_paragraphs_end_nothing(spark):
     assert texts(spark, pages_) == ["\n".join([LONG * 4] * 5 + [LONG, "The end."])] * 4
 
 
+def test_names_inside_an_article_remove_only_other_parts(spark):
+    # Pages made up for the test.
+    parts = [
+        '<h1 class="article-header">Title</h1>',
+        '<h2 class="section-header">Part</h2>',
+        '<table class="share-prices"><tr><td>A</td><td>1</td></tr></table>',
+        '<div class="code-widget"><pre>x = 1</pre></div>',
+        '<div class="share-buttons">Share this</div><div class="ad-slot">Buy</div><div id="comments">Me too</div>',
+    ]
+    want = f"Title\nPart\nA 1\nx = 1\n{LONG}"
+    around = ["<article>{}</article>", "<main><header>{}</header></main>", "<main><div class='header-block'>{}</div></main>"]
+    assert texts(spark, [f"<body><nav>Menu</nav>{a.format(''.join(parts) + f'<p>{LONG}</p>')}" for a in around]) == [want] * 3
+
+
+def test_short_sections_stay_without_an_article(spark):
+    menu = "<ul class=menu><li><a href=/>Home</a></ul>"
+    page = f"<body><section><p>{LONG * 9}</p></section>{menu}<section><p>{LONG}</p></section>"
+    assert texts(spark, [page]) == [f"{LONG * 9}\n{LONG}"]
+
+
 def test_odd_pages(spark):
     odd = [None, "", "   ", "plain", "<p>a</p><p>b</p>", "<form><p>all in a form</form>", "<p title='>open", "<!-- never closed <p>x", "<a href=x>link</a>"]
     assert texts(spark, odd) == ["", "", "", "plain", "a\nb", "all in a form", "open", "", ""]

@@ -63,6 +63,9 @@ def test_prose_in_other_scripts_is_kept():
     assert quality.letters("Añb ß".encode()) == "Añb ß".encode()
     found = {k: quality.judge(quality.Bands())(t.encode()) for k, t in texts.items()}
     assert all(r["ratio"] is not None and r["bad_chunks"] == 0 for r in found.values()), found
-    assert found["hi"]["kept"]
+    assert found["hi"]["kept"] and not found["zh"]["kept"]
+    # Chinese puts no spaces between words.
+    assert quality.judge(quality.Bands(), unspaced=True)(texts["zh"].encode())["kept"]
+    assert not quality.judge(quality.Bands(), unspaced=True)(texts["zh"][:30].encode())["kept"]
     repeated = quality.judge(quality.Bands())((texts["hi"] * 8).encode())
     assert not repeated["kept"] and repeated["bad_chunks"] == 1
