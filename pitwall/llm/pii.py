@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9_.%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 IP = rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])"
 SECRET = r"(?i:(?<=(?:password|passwd|token|secret|api_key) ?[=:] ?[\"']?))[A-Za-z0-9_+/-]{12,}|(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
@@ -26,15 +26,23 @@ RUN = r"(?<![0-9+])[0-9](?=(?:[ -]?[0-9]){12})[0-9 -]*+"
 CARD = r"(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19})(?![0-9])"
 #: Longer and rarer ones: a rest after four groups of four, or a few long groups that stand alone.
 LONG_CARD = r"(?:[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}(?![0-9])|(?<![0-9][ -])[0-9]{4,11}(?:[ -][0-9]{4,11}){1,3}(?![ -]?[0-9]))"
+#: Account numbers: country, check digits and up to 30 characters, mostly in fours.
+IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 DIGIT = r"[ .()-]{0,2}[0-9]"
 #: Numbers of countries where all have the same length, so that a number behind them stays apart.
 FIXED_PHONE = rf"(?<![0-9])\+(?:(?:1|7|44|91)(?:[ .-]?\(0\))?(?:{DIGIT}){{10}}|(?:31|33|34|41|48|61)(?:[ .-]?\(0\))?(?:{DIGIT}){{9}})(?![0-9])"
 PHONE = rf"{FIXED_PHONE}|" r"(?<![0-9])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
+#: Without a country: 555-010-9999, (555) 010-9999, and numbers that begin with a trunk 0.
+NATIONAL_PHONE = (
+    r"(?<![0-9]|[0-9A-Z][ .-])(?:(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}"
+    r"|\(?0[1-9][0-9]{1,3}\)?[ /-](?:[0-9]{5,8}|[0-9]{3,4}[ -][0-9]{3,4}))(?![0-9]|[.-][0-9]| [0-9]{4})"
+)
 SOCIAL = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
 ISO_DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])"
 DOT_DATE = r"(?<![0-9.])[0-3][0-9]\.[01][0-9]\.(?:19|20)[0-9]{2}(?![0-9])"
+SLASH_DATE = r"(?<![0-9/])[0-3][0-9]/[0-3][0-9]/(?:19|20)[0-9]{2}(?![0-9/])"
 #: Tried in this order at every place of a text, after card numbers have been replaced.
-ANY = "|".join([EMAIL, SECRET, IP, ISO_DATE, DOT_DATE, SOCIAL, PHONE])
+ANY = "|".join([EMAIL, SECRET, IP, ISO_DATE, DOT_DATE, SLASH_DATE, SOCIAL, PHONE, NATIONAL_PHONE])
 #: Found in or before each of them, and quick to look for.
 HINT = "[0-9@=:]|AKIA"
 
@@ -85,8 +93,9 @@ def permuted(value: Column, key: str, kind: str) -> Column:
     def size(c: Column) -> Column:
         return F.when(c.between(48, 57), 10).when(c.between(65, 90) | c.between(97, 122), 26).otherwise(1)
 
-    mixed = feistel(longs(F.transform(codes, lambda c: c - first(c))), longs(F.transform(codes, size)), key, kind)
-    return F.array_join(F.zip_with(mixed, codes, lambda v, c: F.char(v + first(c))), "")
+    mixed = feistel(longs(F.transform(codes, lambda c: F.when(size(c) > 1, c - first(c)).otherwise(0))), longs(F.transform(codes, size)), key, kind)
+    changed = F.zip_with(mixed, codes, lambda v, c: F.when(size(c) > 1, F.char(v + first(c))))
+    return F.array_join(F.zip_with(changed, F.split(value, ""), lambda v, c: F.coalesce(v, c)), "")
 
 
 def luhn_sum(digits: Column, doubled: int) -> Column:
@@ -127,6 +136,35 @@ def cards_replaced(run: Column, key: str) -> Column:
     return F.aggregate(F.array_distinct(ordered), run, replaced)
 
 
+def remainder(text: Column) -> Column:
+    """What an account number leaves over modulo 97, with letters as 10 to 35."""
+
+    def add(total: Column, c: Column) -> Column:
+        code = F.ascii(c)
+        return F.when(code < 65, total * 10 + code - 48).otherwise(total * 100 + code - 55) % 97
+
+    return F.aggregate(F.split(F.replace(text, F.lit(" ")), ""), F.lit(0), add)
+
+
+def iban(value: Column, key: str) -> Column:
+    """Permute a valid account number within its country, and compute its check digits anew."""
+    country, number = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
+    new = permuted(number, key, "iban")
+    check = F.lpad((98 - remainder(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+    return F.when(remainder(F.concat(number, F.left(value, F.lit(4)))) == 1, F.concat(country, check, new)).otherwise(value)
+
+
+def slash_date(value: Column, key: str) -> Column:
+    """Permute 02/28/1987 among dates that begin with the month, and 28/02/1987 among those that can't."""
+    day_first = "dd/MM/yyyy"
+
+    def step(found: Column, _: Column) -> Column:
+        # A date that could begin with the month is permuted again, until one can't.
+        return F.when((found == value) | (F.left(found, F.lit(2)) <= "12"), date(found, day_first, key)).otherwise(found)
+
+    return F.when(F.left(value, F.lit(2)) <= "12", date(value, "MM/dd/yyyy", key)).otherwise(F.aggregate(F.sequence(F.lit(1), F.lit(64)), value, step))
+
+
 def date(value: Column, form: str, key: str) -> Column:
     """Permute a valid date among all days of 1900 to 2099."""
     day = F.try_to_timestamp(value, F.lit(form)).cast("date")
@@ -151,7 +189,9 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(IP), F.array_join(feistel(octets, longs(F.array_repeat(F.lit(256), 4)), key, "ip").cast("array<string>"), "."))
         .when(whole(ISO_DATE), date(value, "yyyy-MM-dd", key))
         .when(whole(DOT_DATE), date(value, "dd.MM.yyyy", key))
+        .when(whole(SLASH_DATE), slash_date(value, key))
         .when(whole(SOCIAL), permuted(value, key, "social"))
+        .when(whole(NATIONAL_PHONE), F.concat(F.regexp_extract(value, r"^\(?0?", 0), permuted(F.regexp_replace(value, r"^\(?0?", ""), key, "phone")))
         .when(value.startswith("+"), F.concat(country, permuted(F.substr(value, F.length(country) + 1), key, "phone")))
         .otherwise(permuted(value, key, "secret"))
     )
@@ -166,10 +206,15 @@ def each_replaced(text: Column, pattern: str, change: Callable[[Column], Column]
 
 def pseudonymised(text: Column, key: str) -> Column:
     """The text with every personal value replaced by its pseudonym; null stays null."""
-    without_cards = F.transform(F.array(text), lambda t: each_replaced(t, RUN, lambda run: cards_replaced(run, key)))
+
+    def number(found: Column) -> Column:
+        return F.when(found.rlike("^[A-Z]"), iban(found, key)).otherwise(cards_replaced(found, key))
+
+    # Digits of an account number are no card number.
+    without_cards = F.transform(F.array(text), lambda t: each_replaced(t, f"{IBAN}|{RUN}", number))
     return F.transform(without_cards, lambda t: each_replaced(t, ANY, lambda value: pseudonym(value, key)))[0]
 
 
 def n_personal(text: Column) -> Column:
     """How many values in a text look personal; 0 for null."""
-    return F.when(text.rlike(HINT), F.regexp_count(text, F.lit(rf"{ANY}|(?<![0-9]){CARD}|(?<![0-9]){LONG_CARD}"))).otherwise(0).cast("long")
+    return F.when(text.rlike(HINT), F.regexp_count(text, F.lit(rf"{IBAN}|{ANY}|(?<![0-9]){CARD}|(?<![0-9]){LONG_CARD}"))).otherwise(0).cast("long")
