@@ -21,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitwall import specs
 from pitwall.operators.dedup import latest_version, latest_version_within
