@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import specs
-from pitwall.plans import build, loading, maintenance, marts, messages, models, monitoring, quality, racing, reconcile, reports, runlog, walkthrough
+from pitwall.plans import build, changes, comparisons, loading, maintenance, marts, messages, models, monitoring, quality, racing, reconcile, reports, runlog, walkthrough
 from pitwall.plans.audit import AuditLog
 from pitwall.session import new_work_dir, use_utc
 from pitwall.sources.tables import Tables
@@ -158,6 +158,29 @@ def best_laps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.best_laps(mart_lap_time_analysis(spark, folder))
 
 
+def driver_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.driver_ratings(_tables(spark, folder)("results"))
+
+
+def teammate_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return comparisons.teammate_comparison(t("results"), t("qualifying"), t("races"))
+
+
+def stint_pace(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return comparisons.stint_pace(t("lap_times"), t("pit_stops"))
+
+
+def result_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.result_corrections(_tables(spark, folder)("results"))
+
+
+def unknown_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return changes.unknown_keys({name: t(name) for name in specs.RAW_TABLES})
+
+
 def driver_standings(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return racing.driver_standings(t("results"), t("races"))
@@ -231,6 +254,10 @@ def load_errors_report(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.load_errors_report(t("load_errors"), t("load_batches"))
 
 
+def load_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return runlog.load_outages(_tables(spark, folder)("load_batches"))
+
+
 def run_history(spark: SparkSession, folder: str) -> DataFrame:
     return runlog.run_history(_tables(spark, folder)("run_status"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN_PREFIX = "run_id="
@@ -64,6 +64,36 @@ def topic_lag(messages: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def load_outages(batches: DataFrame) -> DataFrame:
+    """Each unbroken series of failed batches of a table, with its last error and the recovery.
+
+    The successful batches before a batch number its series; the success that ends a series has
+    the same number.  They are counted day by day first, so a table with most of the
+    log isn't put in order by one task.
+    """
+    logged = batches.where("status IN ('success', 'failed')").dropDuplicates(["batch_id"])
+    loads = logged.select("target_table", "batch_id", "started_at", "finished_at", "error_message", F.to_date("started_at").alias("day"), (F.col("status") == "success").alias("good"))
+    earlier = Window.partitionBy("target_table").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = loads.groupBy("target_table", "day").agg(F.count_if("good").alias("n")).select("target_table", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    same_day = Window.partitionBy("target_table", "day").orderBy("started_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    series = loads.withColumn("today", F.count_if("good").over(same_day)).join(days, ["target_table", "day"]).withColumn("series", F.col("before") + F.col("today"))
+    failed = ~F.col("good")
+    return (
+        series.groupBy("target_table", "series")
+        .agg(
+            F.min(F.when(failed, F.struct("started_at", "batch_id"))).alias("first"),
+            F.count_if(failed).alias("failed_batches"),
+            F.max(F.when(failed, F.struct("started_at", "batch_id", "error_message"))).alias("last"),
+            F.max(F.when(F.col("good"), F.col("finished_at"))).alias("recovered_at"),
+        )
+        .where("failed_batches > 0")
+        .select(
+            "target_table", F.col("first.batch_id").alias("first_batch_id"), "first.started_at", "failed_batches",
+            F.col("last.error_message").alias("last_error"), "recovered_at",
+        )
+    )
+
+
 # ---- the results as SQL ------------------------------------------------
 
 LOAD_ERRORS_REPORT_SQL = """
@@ -93,3 +123,19 @@ FROM event_messages m LEFT JOIN (SELECT DISTINCT topic, partition, "offset" FROM
   ON l.topic = m.topic AND l.partition = m.partition AND l."offset" = m."offset"
 GROUP BY 1, 2
 """
+
+LOAD_OUTAGES_SQL = """
+WITH loads AS (SELECT DISTINCT ON (batch_id) * FROM load_batches WHERE status IN ('success', 'failed')),
+marked AS (
+  SELECT *, lag(status) OVER w AS before,
+         first_value(CASE WHEN status = 'success' THEN finished_at END IGNORE NULLS) OVER (
+           PARTITION BY target_table ORDER BY started_at, batch_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS recovered_at
+  FROM loads WINDOW w AS (PARTITION BY target_table ORDER BY started_at, batch_id)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE before IS DISTINCT FROM 'failed') OVER (
+    PARTITION BY target_table ORDER BY started_at, batch_id ROWS UNBOUNDED PRECEDING) AS outage
+  FROM marked WHERE status = 'failed')
+SELECT target_table, arg_min(batch_id, (started_at, batch_id)) AS first_batch_id, min(started_at) AS started_at, count(*) AS failed_batches,
+       arg_max(error_message, (started_at, batch_id)) AS last_error, max(recovered_at) AS recovered_at
+FROM numbered GROUP BY target_table, outage
+"""

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from pitwall import jobs
-from pitwall.plans import build, loading, maintenance, marts, messages, models, monitoring, quality, racing, reconcile, reports, runlog
+from pitwall.plans import build, changes, comparisons, loading, maintenance, marts, messages, models, monitoring, quality, racing, reconcile, reports, runlog
 from pitwall.streaming import ingest, live
 
 # The range and the clock that the statements name.
@@ -46,6 +46,11 @@ CASES = {
     "race_lap_chart": (jobs.race_lap_chart, racing.RACE_LAP_CHART_SQL),
     "load_errors_report": (jobs.load_errors_report, runlog.LOAD_ERRORS_REPORT_SQL),
     "run_history": (jobs.run_history, runlog.RUN_HISTORY_SQL),
+    "teammate_comparison": (jobs.teammate_comparison, comparisons.TEAMMATE_COMPARISON_SQL),
+    "stint_pace": (jobs.stint_pace, comparisons.STINT_PACE_SQL),
+    "result_corrections": (jobs.result_corrections, changes.RESULT_CORRECTIONS_SQL),
+    "unknown_keys": (jobs.unknown_keys, changes.UNKNOWN_KEYS_SQL),
+    "load_outages": (jobs.load_outages, runlog.LOAD_OUTAGES_SQL),
     "topic_lag": (jobs.topic_lag, runlog.TOPIC_LAG_SQL),
     "rollup_1m": (jobs.rollup_1m, monitoring.ROLLUP_1M_SQL),
     "rows_per_minute": (partial(jobs.rows_per_minute, start=FIRST, end=LAST), monitoring.ROWS_PER_MINUTE_SQL),
