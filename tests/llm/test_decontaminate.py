@@ -34,8 +34,8 @@ def test_hits_match_a_plain_search(spark):
     docs += [text(10) + (t or "") + text(3) for _, t in items]
     df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(docs)], "doc_id int, text string, n_words int")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    for block in (10**6, 60):
-        for r in decontaminate.with_hits(df, bench, "found", block_bytes=block).collect():
+    for bits in (27, 6):
+        for r in decontaminate.with_hits(df, bench, "found", filter_bits=bits).collect():
             f, t = r["found"], docs[r["doc_id"]]
             assert (f["n_words"], f["n_hit"], {h["item_id"] for h in f["hits"]}) == plain(t, items), t
             for h in f["hits"]:
