@@ -2,7 +2,8 @@
 
 One Aho-Corasick automaton finds all terms of the vocabulary in a URL.  A term
 counts if no letter touches it.  Every distinct term adds its weight once; a
-strict term reaches the limit alone, soft ones only together.
+strict term reaches the limit alone, a soft one with any other term.  Vague terms,
+which ordinary pages use as well, reach it only four together.
 """
 
 from __future__ import annotations
@@ -17,9 +18,15 @@ from pyspark.sql import Column
 
 from pitwall.llm.columns import text_function
 
-STRICT = ("porn", "porno", "xxx", "hentai", "camgirl", "camgirls", "escorts", "milf", "gangbang")
-SOFT = ("adult", "bet", "betting", "bonus", "casino", "cheap", "cialis", "crack", "dating", "erotic", "escort", "free", "gambling", "hot", "jackpot")
-SOFT += ("keygen", "loans", "nude", "nudes", "pharmacy", "pills", "poker", "serial", "sex", "sexy", "slots", "torrent", "viagra", "warez", "webcam")
+# Terms of English, German, French and Spanish URLs, written without accents.
+STRICT = ("porn", "porno", "pornos", "xxx", "hentai", "camgirl", "camgirls", "escorts", "milf", "milfs", "gangbang", "blowjob", "blowjobs")
+STRICT += ("ficken", "sexfilme", "sexkontakte", "huren", "baise", "salopes", "putas", "follar", "follando")
+SOFT = ("bet", "bets", "betting", "casino", "casinos", "gambling", "jackpot", "jackpots", "poker", "slots", "roulette", "blackjack")
+SOFT += ("cialis", "viagra", "levitra", "pills", "erotic", "escort", "nude", "nudes", "sex", "sexy", "keygen", "torrent", "torrents", "warez", "payday")
+SOFT += ("wetten", "sportwetten", "spielautomaten", "gluecksspiel", "potenzmittel", "erotik", "nackt", "nackte")
+SOFT += ("sexe", "erotique", "nue", "nues", "bookmaker", "bookmakers", "sexo", "erotico", "desnuda", "desnudas", "apuestas", "tragaperras")
+VAGUE = ("adult", "adults", "bonus", "cheap", "crack", "dating", "free", "hot", "loans", "pharmacy", "serial", "webcam", "win")
+VAGUE += ("kostenlos", "gratis", "kredite", "apotheke", "gratuit", "gratuits", "rencontres", "pharmacie", "citas", "prestamos", "farmacia")
 
 VERDICT = pa.struct([("host", pa.string()), ("path", pa.string()), ("rule", pa.string()), ("weight", pa.float64()), ("verdict", pa.string())])
 
@@ -33,9 +40,9 @@ class Rule:
     path: str = "/"
 
 
-def vocabulary(strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT, soft_weight: float = 0.5) -> dict[str, float]:
+def vocabulary(strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT, vague: tuple[str, ...] = VAGUE) -> dict[str, float]:
     """Weights by term, in lower-case ASCII; a URL is blocked at a total of 1."""
-    return dict.fromkeys(soft, soft_weight) | dict.fromkeys(strict, 1.0)
+    return dict.fromkeys(vague, 0.25) | dict.fromkeys(soft, 0.75) | dict.fromkeys(strict, 1.0)
 
 
 def parts(url: bytes) -> tuple[bytes, bytes]:

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from pitwall.llm import urls
@@ -25,3 +27,25 @@ def test_parts_rules_and_terms(spark):
     rows = df.orderBy("i").select(urls.url_verdict(F.col("url"), RULES).alias("v")).collect()
     assert [(r["v"]["host"], r["v"]["path"], r["v"]["rule"], r["v"]["verdict"]) for r in rows] == list(cases.values())
     assert df.limit(0).select(urls.url_verdict(F.col("url"))).count() == 0
+
+
+def test_ordinary_pages_pass_in_every_language():
+    judge = urls.judge((), urls.vocabulary())
+    ordinary = ["city.gov/adult-education/free-courses", "uni.edu/serial-port/free-manual", "essex.ac.uk/sussex", "b.de/apotheke/kostenlos", "v.fr/pharmacie/gratuit", "a.es/farmacia-gratis", "n.org/poker"]
+    unwanted = ["x.de/pornos", "free-bets.com/1", "casino-win.com", "w.de/sportwetten-bonus", "j.fr/casino/gratuit", "t.es/apuestas?tragaperras", "a.com/cheap-free-hot-dating"]
+    assert [judge(f"https://{u}".encode())["verdict"] for u in ordinary + unwanted] == ["allow"] * len(ordinary) + ["block"] * len(unwanted)
+
+
+def plain_weight(url, weights):
+    """Every term at every place, with no letter on either side."""
+    url = f" {url.lower()} "
+    return sum(w for t, w in weights.items() if any(url[i : i + len(t)] == t and not url[i - 1].isalpha() and not url[i + len(t)].isalpha() for i in range(1, len(url) - len(t))))
+
+
+def test_weights_match_a_plain_search():
+    rng = random.Random(4)
+    weights = {"ab": 0.25, "abc": 0.75, "b": 0.25, "ca": 1.0}
+    judge = urls.judge((), weights)
+    for _ in range(500):
+        url = "".join(rng.choice("aAbc-/1") for _ in range(rng.randrange(20)))
+        assert judge(url.encode())["weight"] == plain_weight(url, weights), url
