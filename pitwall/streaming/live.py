@@ -16,6 +16,10 @@ that has the race, joined to races, circuits and drivers and regrouped by
 names.  Work per batch is proportional to the races it touches, late and
 corrected laps update their old groups, readers never see a half-written
 race, and a retried batch replaces its own folder with the same values.
+
+Batches are kept in groups.  The first batch of a group carries the partials of all
+earlier ones over into it, and readers open the newest group alone, so a read
+stays as small as the mart however long the stream has run.
 """
 
 from __future__ import annotations
@@ -27,10 +31,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall import specs
 from pitwall.plans import marts, models
 from pitwall.plans.messages import decode_rows
-from pitwall.session import path_exists
+from pitwall.session import names_in, path_exists
 from pitwall.streaming.ingest import read_landed, split_decoded, write_landed, write_quarantine
 
 SPEC = specs.LAP_TIMES
+BATCHES_A_GROUP = 50
+#: Partials that a group took over from the one before; any batch of its own is newer.
+CARRIED = "batch=-1"
+
+
+def newest_group(spark: SparkSession, partials_root: str) -> str | None:
+    """The last group that holds everything before it."""
+    numbers = sorted((int(name.partition("=")[2]) for name in names_in(spark, partials_root) if name.startswith("group=")), reverse=True)
+    groups = (f"{partials_root}/group={n}" for n in numbers)
+    return next((g for g in groups if path_exists(spark, f"{g}/{CARRIED}/_SUCCESS")), None)
 
 
 def refresh_partials(spark: SparkSession, table_root: str, partials_root: str, rows: DataFrame, batch_id: int) -> None:
@@ -44,7 +58,10 @@ def refresh_partials(spark: SparkSession, table_root: str, partials_root: str, r
     laps = read_landed(spark, SPEC, table_root, parts).where(F.col("race_id").between(first, last))
     laps = laps.join(rows.select("race_id").distinct(), "race_id", "left_semi").select(*SPEC.names)
     partials = marts.per_race_driver(models.fact_lap_times(laps).select("race_id", "driver_id", "milliseconds"))
-    partials.write.mode("overwrite").parquet(f"{partials_root}/batch={batch_id}")
+    group = f"{partials_root}/group={batch_id // BATCHES_A_GROUP}"
+    if newest_group(spark, partials_root) != group:
+        read_partials(spark, partials_root).write.mode("overwrite").parquet(f"{group}/{CARRIED}")
+    partials.write.mode("overwrite").parquet(f"{group}/batch={batch_id}")
 
 
 def live_batch(spark: SparkSession, table_root: str, quarantine_root: str, partials_root: str):
@@ -74,9 +91,10 @@ def start_live(
 
 def read_partials(spark: SparkSession, partials_root: str) -> DataFrame:
     """The maintained partials; none before the first lap has landed."""
-    if not path_exists(spark, partials_root):
+    group = newest_group(spark, partials_root)
+    if group is None:
         return marts.per_race_driver(spark.createDataFrame([], "race_id bigint, driver_id bigint, milliseconds bigint"))
-    partials = spark.read.parquet(partials_root)
+    partials = spark.read.parquet(group)
     newest = partials.groupBy("race_id").agg(F.max("batch").alias("batch"))
     return partials.join(newest, ["race_id", "batch"], "left_semi").drop("batch")
 

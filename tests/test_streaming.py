@@ -108,6 +108,17 @@ def test_live_mart_equals_batch_mart(spark, data_dir, scratch):
     assert canon(got.collect()) == canon(want.collect())
 
 
+def test_live_partials_move_on_to_new_groups(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(live, "BATCHES_A_GROUP", 2)
+    messages = read_table(spark, small, "event_messages").where(F.col("topic") == specs.LAP_TIMES.topic)
+    run = live.live_batch(spark, f"{scratch}/raw", f"{scratch}/q", f"{scratch}/partials")
+    for batch in (0, 1, 2, 2, 3, 4):  # one batch is tried again
+        run(messages.where(F.col("offset") % 5 == batch), batch)
+    assert live.newest_group(spark, f"{scratch}/partials") == f"{scratch}/partials/group=2"
+    laps = models.fact_lap_times(ingest.read_landed(spark, specs.LAP_TIMES, f"{scratch}/raw"))
+    assert canon(live.read_partials(spark, f"{scratch}/partials").collect()) == canon(marts.per_race_driver(laps).collect())
+
+
 def test_compacting_landed_batches_keeps_current_rows(spark, small, scratch):
     from pitwall.operators.dedup import latest_version
 
