@@ -36,6 +36,10 @@ STRONGEST = 3
 MOST_SIGHTINGS = 3
 #: Sightings that every piece is given beforehand, in the proportion of the labels.
 PRIOR = 30
+#: Log-odds beyond which a piece tells no more, so that stems of a language with few toxic texts speak as loud as others.
+MOST_TELLING = 0.7
+#: Response from which a filter speaks up before training.
+NOTICED = 0.5
 #: Words whose responses a task remembers at a time.
 REMEMBERED = 200_000
 
@@ -125,14 +129,14 @@ def start(texts: list[list[np.ndarray]], toxic: np.ndarray, rng: np.random.Gener
     expected = PRIOR * (np.bincount(toxic.astype(int), minlength=2)[:, None] + 1) / (len(toxic) + 2)
     rate = np.log((seen + expected) / expected)
     embeddings = rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32)
-    embeddings[:, 0] = rate[1] - rate[0]
+    embeddings[:, 0] = np.clip(rate[1] - rate[0], -MOST_TELLING, MOST_TELLING)
     weights = (embeddings[:, 0] ** 2 + 0.01).astype(np.float32)
     filters = rng.normal(0, 0.05, (SLOTS, DIMENSIONS, FILTERS)).astype(np.float32)
     slot = 0
     for width in WIDTHS:
         filters[slot : slot + width, 0] += 1 / width
         slot += width
-    return Model(embeddings, weights, filters, np.full(len(WIDTHS) * FILTERS, -1.0, np.float32), np.full(len(WIDTHS) * FILTERS, 0.2, np.float32), -1.5)
+    return Model(embeddings, weights, filters, np.full(len(WIDTHS) * FILTERS, -NOTICED, np.float32), np.full(len(WIDTHS) * FILTERS, 0.2, np.float32), -1.5)
 
 
 def train(texts: Iterable[bytes | None], toxic: Iterable[int], epochs: int = 3, rate: float = 0.05, seed: int = 7) -> Model:
