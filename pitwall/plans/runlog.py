@@ -51,11 +51,19 @@ def run_history(status: DataFrame) -> DataFrame:
 
 
 def topic_lag(messages: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per topic partition: records published, landed and waiting, and since when they wait."""
-    position = ["topic", "partition", "offset"]
-    arrived = landed.select(*position).distinct().withColumn("arrived", F.lit(True))
-    waiting = F.col("arrived").isNull()
-    records = messages.select(*position, "timestamp").join(arrived, position, "left")
+    """Per topic partition: records published, landed and waiting, and since when they wait.
+
+    Landed offsets are kept as the bits of one number for each block of 64, since offsets mostly follow
+    one another: a task then holds a row for each block, not for each record.
+    """
+    block = ["topic", "partition", F.expr("shiftright(offset, 6)").alias("block")]
+    bit = F.expr("CAST(offset & 63 AS INT)")
+    landed_bits = landed.select(*block, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
+    arrived = landed_bits.groupBy("topic", "partition", "block").agg(F.bit_or("bit").alias("bits"))
+    # Only the blocks are held for the join; records pass by unsorted.
+    joined = messages.select(*block, bit.alias("bit"), "timestamp").join(arrived.hint("shuffle_hash"), ["topic", "partition", "block"], "left")
+    waiting = F.coalesce(F.getbit("bits", F.col("bit")) == 0, F.lit(True))
+    records = joined.withColumn("arrived", F.when(~waiting, True))
     return records.groupBy("topic", "partition").agg(
         F.count("*").alias("published"),
         F.count("arrived").alias("landed"),

@@ -69,3 +69,16 @@ def test_topic_lag_counts_a_landing_once(spark):
                                    "topic string, partition int, offset long")
     got = {r.partition: (r.published, r.landed, r.lag, r.waiting_since is None) for r in runlog.topic_lag(records, landed).collect()}
     assert got == {0: (3, 2, 1, False), 1: (1, 1, 0, True)}
+
+
+def test_topic_lag_holds_landed_records_in_blocks(spark):
+    # Made-up offsets around the ends of blocks of 64; every third one hasn't landed.
+    offsets = [0, 1, 62, 63, 64, 65, 127, 128, 2**40 - 1, 2**40]
+    at = [BASE + dt.timedelta(seconds=100 - i) for i in range(len(offsets))]
+    records = spark.createDataFrame([("t", 0, o, t) for o, t in zip(offsets, at, strict=True)], "topic string, partition int, offset long, timestamp timestamp")
+    landed = spark.createDataFrame([("t", 0, o) for i, o in enumerate(offsets) if i % 3] * 2 + [("t", 0, 2), ("t", 1, 0)], "topic string, partition int, offset long")
+    lag = runlog.topic_lag(records, landed)
+    assert [tuple(r)[2:5] for r in lag.collect()] == [(10, 6, 4)]
+    assert lag.select((lag.waiting_since == at[9]).alias("last")).first().last
+    plan = lag._jdf.queryExecution().executedPlan().toString()
+    assert "bit_or" in plan and "Sort" not in plan
