@@ -16,10 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def clustered(df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
+def clustered(df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
+    """Rows laid out for a partitioned write, by this many tasks or as many as their size asks for."""
     keys = [*partition_by, *sort_by]
     if not keys:
         return df
     if partition_by:
-        df = df.repartitionByRange(*keys)
+        df = df.repartitionByRange(*keys) if tasks is None else df.repartitionByRange(tasks, *keys)
     return df.sortWithinPartitions(*keys)

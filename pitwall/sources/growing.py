@@ -1,8 +1,10 @@
 """Stored tables that go on growing, and the catalog views that compact them.
 
 Every load and every micro-batch adds a folder of its own to a table,
-``<folder>/<table>/source=<writer>/batch=<n>/<storage partition>/``.  These
-arrivals are never changed.  Upkeep folds them into a kept table, an external
+``<folder>/<table>/source=<writer>/batch=<n>/``.  These arrivals are never
+changed.  They hold their storage partition as a column and are sorted by it:
+with a folder for each partition, a small batch would be thousands of files, and
+every reader would have to list those of all batches.  Upkeep folds them into a kept table, an external
 catalog table with one partition for each storage partition, and names it in a
 view, together with everything that arrives later::
 
@@ -24,6 +26,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 from hashlib import md5
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +63,7 @@ def batches_of(spark: SparkSession, writer: str) -> list[int]:
 
 
 def add_arrival(rows: DataFrame, spec: specs.TableSpec, table: str, source: str = "load", batch: int | None = None, small: bool = False) -> None:
-    """Append rows to the table at path ``table``, laid out by storage partition and sorted by key.
+    """Append rows to the table at path ``table``, sorted by storage partition and key.
 
     ``small`` arrivals, such as log rows, are only merged into few files.
 
@@ -71,12 +74,12 @@ def add_arrival(rows: DataFrame, spec: specs.TableSpec, table: str, source: str
     writer = f"{table}/source={source}"
     number = max(batches_of(spark, writer), default=-1) + 1 if batch is None else batch
     out = rows.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns]).withColumn(part, F.expr(expression))
-    out = out.hint("rebalance", part) if small else clustered(out, [part] if spec.partition_expr else [], spec.key)
-    out.write.mode("errorifexists" if batch is None else "overwrite").partitionBy(part).parquet(f"{writer}/batch={number}")
+    out = out.hint("rebalance") if small else clustered(out, [part] if spec.partition_expr else [], spec.key)
+    out.write.mode("errorifexists" if batch is None else "overwrite").parquet(f"{writer}/batch={number}")
 
 
 def read_arrivals(spark: SparkSession, spec: specs.TableSpec, table: str, parts: list[int] | None = None) -> DataFrame:
-    """All rows that ever arrived, or those of some storage partitions, whose folders alone are then opened."""
+    """All rows that ever arrived, or those of some storage partitions, whose row groups alone are then read."""
     part = spec.storage[0]
     schema = spec.schema.add("source", "string").add("batch", "long")
     rows = spark.read.schema(schema if part in spec.names else schema.add(part, "long")).parquet(table)
@@ -112,9 +115,8 @@ def define_view(spark: SparkSession, folder: str, spec: specs.TableSpec, kept: s
     spark.sql(f"CREATE OR REPLACE VIEW {view_of(folder, spec.name)} TBLPROPERTIES ({properties}) AS {' UNION ALL '.join(texts)}")
 
 
-def open_view(spark: SparkSession, folder: str, spec: specs.TableSpec) -> DataFrame:
-    """The table as a view that shows new rows at once; made if the catalog has none yet."""
-    folder = folder.rstrip("/")
+def ensure_view(spark: SparkSession, folder: str, spec: specs.TableSpec) -> None:
+    """Make the table's view if the catalog has none yet."""
     if not has_view(spark, folder, spec.name):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {ident(database(folder))}")
         table = f"{folder}/{spec.name}"
@@ -123,22 +125,33 @@ def open_view(spark: SparkSession, folder: str, spec: specs.TableSpec) -> DataFr
         none = f"{table}/source=none/batch=0"
         if not path_exists(spark, none):
             # A file without rows, so that the view has a schema before the first arrival.
-            part = spec.storage[0]
-            spark.createDataFrame([], spec.schema).drop(part).write.parquet(f"{none}/{part}=0")
+            spark.createDataFrame([], spec.schema).write.parquet(none)
         define_view(spark, folder, spec)
+
+
+def open_view(spark: SparkSession, folder: str, spec: specs.TableSpec) -> DataFrame:
+    """The table as a view that shows new rows at once; made if the catalog has none yet."""
+    folder = folder.rstrip("/")
+    ensure_view(spark, folder, spec)
     return spark.table(view_of(folder, spec.name))
 
 
 def partitions(spark: SparkSession, kept: str) -> dict[str, str]:
-    """Where each partition of a kept table lies."""
-    found = [r["partition"] for r in spark.sql(f"SHOW PARTITIONS {kept}").collect()]
-    return {p: spark.sql(f"DESCRIBE TABLE EXTENDED {kept} PARTITION ({value_of(p)})").where("col_name = 'Location'").first()["data_type"] for p in found}
+    """Where each partition of a kept table lies, from one listing of its files."""
+    folders = {unquote(file.rpartition("/")[0]) for file in spark.table(kept).inputFiles()}
+    return {at.rpartition("/")[2]: at for at in folders}
+
+
+def value_in(partition: str) -> int | None:
+    """The number in ``part=3``."""
+    value = partition.partition("=")[2]
+    return None if value == NULL_PARTITION else int(value)
 
 
 def value_of(partition: str) -> str:
     """``part=3`` as SQL."""
-    name, _, value = partition.partition("=")
-    return f"{ident(name)} = {'null' if value == NULL_PARTITION else value}"
+    value = value_in(partition)
+    return f"{ident(partition.partition('=')[0])} = {'null' if value is None else value}"
 
 
 def fold(
@@ -157,7 +170,7 @@ def fold(
     table that has none yet.  One upkeep job runs at a time, while loads go on.
     """
     folder = folder.rstrip("/")
-    open_view(spark, folder, spec)
+    ensure_view(spark, folder, spec)
     table, (part, expression) = f"{folder}/{spec.name}", spec.storage
     state = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {view_of(folder, spec.name)}").collect()}
     kept, folded, done = state["kept"], json.loads(state["folded"]), finished(spark, table)
@@ -172,17 +185,21 @@ def fold(
     # At most one value for each storage partition.
     changed = {f"{part}={NULL_PARTITION if v is None else v}" for (v,) in rows.where(living).select(part).distinct().collect()}
     places = partitions(spark, kept) if kept else {}
-    living_places = {p: at for p, at in places.items() if since is None or (not p.endswith(NULL_PARTITION) and int(p.partition("=")[2]) >= since)}
+    living_places = {p: at for p, at in places.items() if since is None or ((value := value_in(p)) is not None and value >= since)}
     changed |= {f"{part}={v}" for v in again} & set(places)
     if kept and not changed and living_places == places:
         return spark.table(view_of(folder, spec.name))
 
     if kept and changed:
-        rows = rows.unionByName(spark.table(kept).where(" OR ".join(value_of(p).replace(" = ", " <=> ") for p in changed)).select(*rows.columns))
+        values = {value_in(p) for p in changed}
+        own = F.col(part).isin(sorted(values - {None})) | (F.col(part).isNull() & F.lit(None in values))
+        rows = rows.unionByName(spark.table(kept).where(own).select(*rows.columns))
     target = f"{folder}/{KEPT}/{spec.name}-{uuid.uuid4().hex}"
     if changed:
         out = keep(rows.where(living).select(*spec.names)).select(*spec.names).withColumn(part, F.expr(expression))
-        clustered(out, [part] if spec.partition_expr else [], spec.key).write.partitionBy(part).parquet(target)
+        # With that many partitions a task's time goes into files, not rows, so small tasks aren't merged.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        clustered(out, [part] if spec.partition_expr else [], spec.key, tasks if len(changed) > tasks else None).write.partitionBy(part).parquet(target)
     written = {name: f"{target}/{name}" for name in names_in(spark, target) if "=" in name}
 
     number = int(kept.rpartition("_")[2].strip("`")) + 1 if kept else 1

@@ -11,8 +11,8 @@ Exactly-once on plain Parquet: a micro-batch writes into its own folder,
 ``<table>/source=topic/batch=<id>/``, in overwrite mode.  A batch retried after a failure
 has the same id and the same offsets, so it replaces its own partial output
 instead of adding rows twice; the query's checkpoint makes a restart resume
-after the last committed batch.  Inside a batch folder rows are partitioned
-by ``race_id div 100`` and sorted by key.  Upkeep
+after the last committed batch.  Inside a batch folder rows are sorted
+by ``race_id div 100`` and key.  Upkeep
 compacts the table while landing goes on (see :mod:`pitwall.sources.growing`).
 """
 
@@ -67,6 +67,10 @@ def landing_batch(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        # One task reads a topic partition or a small file; decoding is dealt to all cores.
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            batch = batch.repartition(cores, "partition", "offset")
         # Decode once; the landed write (sampling, then shuffle) and the quarantine reuse it.
         decoded = decode_rows(batch, spec).persist()
         try:

@@ -204,3 +204,17 @@ def test_foreign_files_are_not_mixed_with_arrivals(spark, scratch):
     assert read_table(spark, scratch, "constructors").count() == 1
     with pytest.raises(ValueError):
         maintenance.compact_table(spark, specs.CONSTRUCTORS, scratch)
+
+
+def test_work_of_a_night_does_not_grow_with_storage_partitions(spark, scratch):
+    def laps(v):
+        return raw_table(spark, specs.LAP_TIMES, [dict(race_id=100 * part, driver_id=1, v=v) for part in range(60)])
+
+    for v in range(2):
+        add_arrival(laps(v), specs.LAP_TIMES, f"{scratch}/lap_times")
+        assert len([f for _, _, files in os.walk(f"{scratch}/lap_times/source=load/batch={v}") for f in files if f.endswith(".parquet")]) < 20
+        spark.sparkContext.setJobGroup(f"{scratch}-{v}", "compaction")
+        out = maintenance.compact_table(spark, specs.LAP_TIMES, scratch)
+        jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}-{v}"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert jobs_run < 30 and out.count() == 60

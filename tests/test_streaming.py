@@ -161,7 +161,7 @@ def test_scheduled_runs_append_and_report_the_same_when_repeated(spark, small, s
 def test_jobs_go_on_in_a_lasting_target(spark, small, scratch):
     once = jobs.ingest_pit_stops(spark, small, f"{scratch}/landed").count()
     assert jobs.ingest_pit_stops(spark, small, f"{scratch}/landed").count() == once > 0
-    empty = schedule.land_new_records(spark, f"{source}/no-topic-yet*", f"{scratch}/new", "run0").collect()
+    empty = schedule.land_new_records(spark, f"{scratch}/no-topic-yet*", f"{scratch}/new", "run0").collect()
     assert [tuple(r)[2:] for r in empty] == [(0, 0, 0)] * 4
 
 
