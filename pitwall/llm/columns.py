@@ -6,7 +6,7 @@ treated exactly, whatever other characters a text holds.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -28,10 +28,20 @@ def text_function(prepare: Callable[[], Callable[[bytes | None], object]], retur
     models are loaded once and not per batch.
     """
 
+    def one_by_one() -> Callable[[list[bytes | None]], Iterable[object]]:
+        apply = prepare()
+        return lambda texts: map(apply, texts)
+
+    return texts_function(one_by_one, returns)
+
+
+def texts_function(prepare: Callable[[], Callable[[list[bytes | None]], Iterable[object]]], returns: pa.DataType) -> Callable[[Column], Column]:
+    """Like ``text_function``, with a function of many texts at a time."""
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         apply = prepare()
         for texts in batches:
-            yield pa.array(map(apply, as_bytes(texts)), type=returns)
+            yield pa.array(apply(as_bytes(texts)), type=returns)
 
     # The hints are set as objects: Spark reads them to choose the iterator form.
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

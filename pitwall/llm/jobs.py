@@ -79,7 +79,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = remainder(F.col("doc_id"), 4) == 2
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.fit(docs, labels)
+    model = toxicity.fit(docs.where(~held_out), labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"), toxicity.threshold(F.col("lang"), model).alias("threshold"))
     return scored.select("*", (F.col("score") >= 0.3).cast("int").alias("predicted"), (F.col("score") >= F.col("threshold")).alias("toxic_in_language"))
 

@@ -47,6 +47,17 @@ def test_stems_in_long_words_are_found():
     assert sum(f for f, toxic in found if toxic) >= 23 and sum(f for f, toxic in found if not toxic) <= 9
 
 
+def test_every_labelled_text_counts(spark):
+    # Every toxic text has a made-up word of its own; four fifths of the texts train the model.
+    rng = random.Random(12)
+    own = ["".join(rng.choices("bdfklmnprstaeiou", k=12)) for _ in range(6000)]
+    rows = [(i, f"{word} {word} {word}", "en", i % 2) for i, word in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(3)
+    model = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    whole = [toxicity.pieces([word.encode()])[0][-1] for word in own[1::2]]
+    assert 0.75 <= (model.embeddings[whole, 0] > 0.1).mean() <= 0.85
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, toxic int"
     rows = [(1, None, None, 1), (2, "", "en", 0), (3, "a", "en", None), (None, "b " * 50000, "en", 1)]
